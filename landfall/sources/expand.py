@@ -1,0 +1,48 @@
+"""Run a Python parser over a frame of files, for the formats that no Spark expression reads exactly."""
+
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
+
+RECORDS_PER_BATCH = 10_000
+
+# What a parser yields: the column names and values of a well-formed record, or the text of a malformed one.
+Record = tuple[Sequence[str], Sequence[str | None]] | str
+
+_RECORD_FIELDS = [
+    T.StructField("record_seq", T.LongType()),
+    T.StructField("columns", T.ArrayType(T.StringType())),
+    T.StructField("values", T.ArrayType(T.StringType())),
+    T.StructField("corrupt_record", T.StringType()),
+]
+
+
+def expand_records(files: DataFrame, payload: Column, parse: Callable[..., Iterable[Record]]) -> DataFrame:
+    """The records that ``parse`` finds in each file's ``payload``, handed back in batches of bounded length."""
+    kept = files.drop("content")
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string()]
+        for batch in batches:
+            for records in itertools.batched(_numbered(batch["_payload"], parse), RECORDS_PER_BATCH):
+                file_indices, *parts = zip(*records)
+                result = batch.drop_columns("_payload").take(pa.array(file_indices))
+                for field, kind, part in zip(_RECORD_FIELDS, kinds, parts):
+                    result = result.append_column(field.name, pa.array(part, kind))
+                yield result
+
+    schema = T.StructType(kept.schema.fields + _RECORD_FIELDS)
+    return files.select(*kept.columns, payload.alias("_payload")).mapInArrow(expand, schema)
+
+
+def _numbered(payloads: pa.Array, parse: Callable[..., Iterable[Record]]) -> Iterator[tuple]:
+    for file_index, payload in enumerate(payloads):
+        positions = itertools.count()
+        for record in parse(payload.as_py()):
+            if isinstance(record, str):
+                yield file_index, None, None, None, record
+            else:
+                yield file_index, next(positions), *record, None
