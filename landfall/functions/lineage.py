@@ -48,9 +48,9 @@ def quarantine_lineage(run: Run) -> list[Column]:
     ]
 
 
-def raw_lineage(run: Run, stable_row_ids: bool = False) -> list[Column]:
-    """The eight lineage columns of a raw row; they also need ``record_seq``."""
-    row_id = stable_row_id("content_hash", "record_seq") if stable_row_ids else F.expr("uuid()")
+def raw_lineage(run: Run, row_id: Column | None = None) -> list[Column]:
+    """The eight lineage columns of a raw row; they also need ``record_seq``. The row id defaults to a new UUID."""
+    row_id = F.expr("uuid()") if row_id is None else row_id
     return [
         *quarantine_lineage(run),
         F.to_date(moment(run.started_at)).alias("_ingestion_date"),

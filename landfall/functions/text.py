@@ -12,9 +12,14 @@ from landfall.functions.files import starts_with
 _TO_THE_END = 2**31 - 1
 
 
+def quoted(name: str) -> str:
+    """A name as an SQL identifier, even if it holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def decode(content: Column, encoding: str = "utf-8") -> Column:

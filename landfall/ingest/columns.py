@@ -18,12 +18,12 @@ OVERFLOW_COLUMN = "other_columns"
 
 
 def source_values(records: DataFrame, max_columns: int = MAX_COLUMNS) -> list[Column]:
-    """One string column for every name that well-formed ``records`` use; null where a record lacks it.
+    """One string column for every name that the well-formed ``records`` use; null where a record lacks it.
 
     Names stay as they are written, except where Spark could not tell them apart: spellings that
     differ by case alone share a column, and a name that one record uses again gets ``_2``, ``_3``...
     """
-    layouts = records.where("corrupt_record is null").groupBy("columns").agg(F.count("*").alias("records"))
+    layouts = records.groupBy("columns").agg(F.count("*").alias("records"))
     names = (
         layouts.selectExpr("*", "posexplode(columns) as (place, name)")
         .groupBy("name")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.lineage import Run, quarantine_lineage, raw_lineage
+from landfall.functions.lineage import Run, quarantine_lineage, raw_lineage, stable_row_id
 from landfall.functions.times import moment
 from landfall.ingest.columns import source_values
 from landfall.ingest.run_log import RunLog
@@ -90,7 +90,9 @@ def load_job(
 
 def raw_rows(records: DataFrame, run: Run, stable_row_ids: bool = False) -> DataFrame:
     """The well-formed records as rows of a raw table."""
-    return records.where("corrupt_record is null").select(*source_values(records), *raw_lineage(run, stable_row_ids))
+    well_formed = records.where("corrupt_record is null")
+    row_id = stable_row_id("content_hash", "record_seq") if stable_row_ids else None
+    return well_formed.select(*source_values(well_formed), *raw_lineage(run, row_id))
 
 
 def quarantine_rows(records: DataFrame, run: Run) -> DataFrame:

@@ -20,26 +20,24 @@ from landfall.plans.contents import pending_files
 from landfall.runtime import checkpoint
 from landfall.schemas import LINEAGE_COLUMNS, LOAD_ORDER, source_columns
 from landfall.snapshot import Sandbox
+from landfall.snapshot.datasets import CUSTOMER_COLUMNS, INSURANCE_COLUMNS, ORDER_COLUMNS
 from landfall.sources import FolderLanding, Landing
 
 # Rehearsals record a fixed id and time, so that their results can be compared from one day to the next.
 REHEARSAL_RUN = Run("0a1b2c3d-0000-4000-8000-000000000001", datetime(2025, 4, 1, 6))
 MONTHLY_RUNS = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime(2025, 4, 1))
 
-CUSTOMER_COLUMNS = ("id", "name", "email", "city", "address", "note", "loyalty_tier")
-ORDER_COLUMNS = ("order_id", "customer_id", "ordered_at", "status", "total", "items", "shipping", "channel")
-INSURANCE_COLUMNS = ("age", "sex", "bmi", "children", "smoker", "region", "charges")
 RECORD_ORIGIN = ("_source_file_hash", "_record_seq", "_source_file_name")
 
 
 def ingest_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customer table after loading the new CSV and JSON-lines files into it."""
-    return _load_into_existing(spark, sf_dir, "customers_raw", CUSTOMER_COLUMNS)
+    return _load_into_existing(spark, sf_dir, "customers_raw", (*CUSTOMER_COLUMNS, "loyalty_tier"))
 
 
 def ingest_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order table after loading the new files, mostly whole-file JSON arrays with nested values."""
-    return _load_into_existing(spark, sf_dir, "orders_raw", ORDER_COLUMNS)
+    return _load_into_existing(spark, sf_dir, "orders_raw", (*ORDER_COLUMNS, "channel"))
 
 
 def ingest_medical_insurance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,8 +106,8 @@ def ingest_typed_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed order export as an all-string raw table."""
     sandbox = Sandbox(spark, sf_dir)
     raw = sandbox.raw("order_export")
-    load_typed_source(spark, "order_export_raw", sandbox.snapshot.location("order_export"), raw, REHEARSAL_RUN)
-    return listed_columns(raw.read(), spark.read.parquet(sandbox.snapshot.location("order_export")).columns)
+    columns = load_typed_source(spark, "order_export_raw", sandbox.snapshot.location("order_export"), raw, REHEARSAL_RUN)
+    return raw.read_columns(columns).select(*columns)
 
 
 def run_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -153,7 +151,7 @@ def force_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = Run()
     load_job(spark, job, run=run, force=True)
     loads = tally_by_hash(
-        {"raw_rows": sandbox.raw(job.dataset).read_common(), "quarantine_rows": sandbox.quarantine.read()}, "_run_id"
+        {"raw_rows": sandbox.raw(job.dataset).read_columns(), "quarantine_rows": sandbox.quarantine.read()}, "_run_id"
     )
     return loads.groupBy("content_hash").agg(
         F.bool_or(F.col("_run_id") == run.run_id).alias("reloaded"),
@@ -177,7 +175,7 @@ def split_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     write_csv_chunks(sandbox.snapshot.raw("medical_insurance"), INSURANCE_COLUMNS, LOAD_ORDER, job.source_uri, "insurance", 5)
     load_job(spark, job, run=REHEARSAL_RUN)
-    return listed_columns(sandbox.raw(job.dataset).read(), ["_source_file_name", "_record_seq", *INSURANCE_COLUMNS])
+    return sandbox.raw(job.dataset).read_columns(INSURANCE_COLUMNS).select("_source_file_name", "_record_seq", *INSURANCE_COLUMNS)
 
 
 def quarantine_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -193,18 +191,12 @@ def quarantine_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sandbox.quarantine.read()
 
 
-def listed_columns(raw: DataFrame, names: list[str]) -> DataFrame:
-    """The named columns of a raw table; null for those that no file has brought yet."""
-    present = {name.lower() for name in raw.columns}
-    return raw.select(*((column(name) if name.lower() in present else F.lit(None).cast("string")).alias(name) for name in names))
-
-
 def _load_into_existing(spark: SparkSession, sf_dir: str, job_id: str, columns: tuple[str, ...]) -> DataFrame:
     sandbox = Sandbox(spark, sf_dir)
     job = sandbox.job(job_id)
     sandbox.restore(landing=[job_id], raw=[job.dataset], ledger=True, quarantine=True)
     load_job(spark, job, run=REHEARSAL_RUN)
-    return listed_columns(sandbox.raw(job.dataset).read(), [*columns, *LINEAGE_COLUMNS])
+    return sandbox.raw(job.dataset).read_columns(columns).select(*columns, *LINEAGE_COLUMNS)
 
 
 def _load_into_new(spark: SparkSession, sf_dir: str, job_id: str, columns: list[str], **settings: object) -> DataFrame:
@@ -212,9 +204,9 @@ def _load_into_new(spark: SparkSession, sf_dir: str, job_id: str, columns: list[
     job = sandbox.job(job_id, **settings)
     sandbox.restore(landing=[job_id], ledger=True)
     load_job(spark, job, run=REHEARSAL_RUN)
-    return listed_columns(sandbox.raw(job.dataset).read(), [*RECORD_ORIGIN, *columns])
+    return sandbox.raw(job.dataset).read_columns(columns).select(*RECORD_ORIGIN, *columns)
 
 
 def _ledger_with_rows(sandbox: Sandbox, job: Job) -> DataFrame:
-    stored = {"raw_rows": sandbox.raw(job.dataset).read_common(), "quarantine_rows": sandbox.quarantine.read()}
+    stored = {"raw_rows": sandbox.raw(job.dataset).read_columns(), "quarantine_rows": sandbox.quarantine.read()}
     return with_tallies(sandbox.ledger.read(), stored)

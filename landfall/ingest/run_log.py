@@ -38,7 +38,7 @@ class RunLog:
         """Log the contents that are ``skipped``, and those that are ``recovered`` from rows already in ``raw``."""
         if self._table is None:
             return
-        stored = raw.read_common().selectExpr("_source_file_hash as content_hash").distinct()
+        stored = raw.read_columns().selectExpr("_source_file_hash as content_hash").distinct()
         self.note_files("skipped", contents.where("is_loaded"))
         self.note_files("recovered", contents.where("not is_loaded").join(stored, "content_hash", "left_semi"))
 

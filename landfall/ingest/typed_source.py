@@ -14,11 +14,14 @@ from landfall.storage import Table
 from landfall.storage.filesystem import listed_files, literal_path
 
 
-def load_typed_source(spark: SparkSession, job_id: str, location: str, raw: Table, run: Run | None = None) -> None:
+def load_typed_source(spark: SparkSession, job_id: str, location: str, raw: Table, run: Run | None = None) -> list[str]:
     """Append all rows of the Parquet file or folder at ``location`` to ``raw``, as plain text with lineage.
 
     This is for one-off exports whose files share a schema. It consults no ledger, and the rows go
     from Spark's Parquet reader to its writer without a cache or Python in between.
+
+    Returns:
+        The names of the source's columns in the raw table.
     """
     source = spark.read.parquet(literal_path(location))
     metadata = source.metadataColumn("_metadata")
@@ -35,9 +38,8 @@ def load_typed_source(spark: SparkSession, job_id: str, location: str, raw: Tabl
         file_name("uri").alias("file_name"),
         stored_fingerprint("uri")["content_hash"].alias("content_hash"),
     )
-    texts = [
-        F.col("texts")[name].alias(SOURCE_PREFIX + name if name.lower() in LINEAGE_COLUMNS else name)
-        for name in source.columns
-    ]
+    names = {name: SOURCE_PREFIX + name if name.lower() in LINEAGE_COLUMNS else name for name in source.columns}
+    texts = [F.col("texts")[name].alias(stored_name) for name, stored_name in names.items()]
     with_files = rows.join(broadcast_if_small(files, listing_bytes), "uri")
     raw.append(with_files.select(*texts, *raw_lineage(run or Run())))
+    return list(names.values())

@@ -26,6 +26,11 @@ def loaded_hashes(ledger: DataFrame, name: str = "content_hash") -> DataFrame:
     return load_entries(ledger).select(F.col("content_hash").alias(name)).distinct()
 
 
+def first_loads(ledger: DataFrame) -> DataFrame:
+    """Each loaded ``content_hash`` with the earliest time among its load entries, ``loaded_at``; null if none has one."""
+    return load_entries(ledger).groupBy("content_hash").agg(F.min("ingestion_timestamp").alias("loaded_at"))
+
+
 def with_is_loaded(contents: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``is_loaded`` to a frame that has few rows per ``content_hash``."""
     loaded = loaded_hashes(ledger).withColumn("is_loaded", F.lit(True))

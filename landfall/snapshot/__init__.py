@@ -1,6 +1,6 @@
 """Query an exported copy of a lake, and rehearse jobs on it without touching the original."""
 
 from landfall.snapshot.sandbox import Sandbox
-from landfall.snapshot.tables import Snapshot
+from landfall.snapshot.tables import SNAPSHOT_TIME, Snapshot
 
-__all__ = ["Sandbox", "Snapshot"]
+__all__ = ["SNAPSHOT_TIME", "Sandbox", "Snapshot"]

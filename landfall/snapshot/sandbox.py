@@ -53,6 +53,10 @@ class Sandbox:
         """The raw table of a dataset."""
         return raw_table(self.spark, self.location(dataset))
 
+    def table(self, name: str, schema: str) -> Table:
+        """A table for a job's output."""
+        return Table(self.spark, self.location(name), schema)
+
     def stores(self, dataset: str) -> Stores:
         """The raw table of a dataset with the quarantine and the ledger."""
         return Stores(self.raw(dataset), self.quarantine, self.ledger)

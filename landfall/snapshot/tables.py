@@ -1,14 +1,20 @@
 """A lake at one moment, exported as one Parquet table per store."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.config import Job, jobs_from_table, select_jobs
+from landfall.operators.commits import committed_rows
 from landfall.runtime import concurrently
-from landfall.schemas import LANDING_SCHEMA, LEDGER_SCHEMA, QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
+from landfall.schemas import LANDING_SCHEMA, LEDGER_SCHEMA, LINEAGE_SCHEMA, QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
+from landfall.sources import Landing
 from landfall.storage.filesystem import FileSystem
 
+# The moment that the ready-made queries take for "now" when they apply retention periods.
+SNAPSHOT_TIME = datetime(2025, 4, 1)
+
 _RAW_PREFIX = "raw_"
 _SUFFIX = ".parquet"
 
@@ -42,6 +48,10 @@ class Snapshot:
         """All files of the landing storage."""
         return self._read("landing_files", LANDING_SCHEMA)
 
+    def inventory(self) -> DataFrame:
+        """One row per job and file of that job."""
+        return Landing(self.landing_files, self.jobs).inventory()
+
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger that all jobs share."""
@@ -68,12 +78,21 @@ class Snapshot:
         """The raw table of one dataset."""
         return self.spark.read.parquet(self.location(_RAW_PREFIX + dataset))
 
+    def committed(self, dataset: str) -> DataFrame:
+        """The rows of a raw table whose file the ledger has as loaded."""
+        return committed_rows(self.raw(dataset), self.ledger)
+
     @cached_property
     def raw_tables(self) -> dict[str, DataFrame]:
         """All raw tables by dataset."""
         opened = concurrently(self.spark, [lambda dataset=dataset: self.raw(dataset) for dataset in self.datasets])
         return dict(zip(self.datasets, opened))
 
+    @cached_property
+    def raw_lineage(self) -> dict[str, DataFrame]:
+        """The lineage columns of all raw tables, which can be opened without looking at their files."""
+        return {dataset: self._read(_RAW_PREFIX + dataset, LINEAGE_SCHEMA) for dataset in self.datasets}
+
     @property
     def established_jobs(self) -> list[Job]:
         """The jobs whose dataset has a raw table."""

@@ -3,7 +3,7 @@
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.text import quoted
 from landfall.operators.joins import lookup_join
 from landfall.runtime import empty_frame
 from landfall.storage.filesystem import FileSystem, literal_path
@@ -70,13 +71,17 @@ class Table:
         reader = self.spark.read.option("mergeSchema", True) if self.evolving else self.spark.read.schema(self.schema)
         return self._read(reader, data_files)
 
-    def read_common(self) -> DataFrame:
-        """Only the columns that every file has, which saves reading the footers of an evolving table."""
-        return self._read(self.spark.read.schema(self.schema), None)
+    def read_columns(self, further: Sequence[str] = ()) -> DataFrame:
+        """The columns that every file has, and ``further`` string columns, which are null where a file lacks them.
+
+        Unlike `read`, this needs no look at the footers of an evolving table.
+        """
+        schema = ", ".join([*(f"{quoted(name)} string" for name in further), self.schema])
+        return self._read(self.spark.read.schema(schema), None)
 
     def data_files(self) -> list[str]:
         """The addresses of all data files."""
-        return [unquote(address) for address in self.read_common().inputFiles()]
+        return [unquote(address) for address in self.read_columns().inputFiles()]
 
     @contextmanager
     def locked(self) -> Iterator[None]:
@@ -107,7 +112,10 @@ class Table:
                 others = lookup_join(stored, keys.distinct(), keys.columns, "left_anti", spread_by="_stored_at")
                 others = others.drop("_stored_at")
                 rows = others if rows is None else others.unionByName(rows, allowMissingColumns=True)
-            self.rewrite(matches.files, rows)
+            if matches.files:
+                self.rewrite(matches.files, rows)
+            elif rows is not None:
+                self.append(rows)
             return matches
 
     def delete(self, keys: DataFrame) -> int:
@@ -126,11 +134,7 @@ class Table:
             self.rewrite(self.data_files(), rows)
 
     def rewrite(self, data_files: Sequence[str], rows: DataFrame | None) -> None:
-        """Exchange ``data_files`` for ``rows``. A partition that is left without files disappears."""
-        if not data_files:
-            if rows is not None:
-                self.append(rows)
-            return
+        """Exchange ``data_files`` for ``rows``, wholly or not at all. A partition left without files disappears."""
         depth = 2 if self.partition_by else 1
         with self.locked():
             swap = Swap(self.files, self.location)
@@ -147,11 +151,11 @@ class Table:
         Rows are counted per file and key before the join, so a key with very many rows weighs no
         more than any other. What comes back is one row per data file concerned.
         """
-        if not self._has_data():
+        if not self.has_data():
             return Matches()
         wanted = keys.distinct().withColumn("_key", F.struct(*keys.columns))
         tallies = (
-            self.read_common()
+            self.read_columns()
             .groupBy(F.col("_metadata.file_path").alias("_file"), *keys.columns)
             .agg(F.count("*").alias("_rows"))
             .join(wanted, keys.columns, "left")
@@ -171,12 +175,13 @@ class Table:
         shared = [unquote(address) for address, tally in by_file.items() if tally.shared]
         return Matches(total.matching, total.found, list(map(unquote, by_file)), shared)
 
-    def _has_data(self) -> bool:
+    def has_data(self) -> bool:
+        """Whether the folder holds anything but hidden files."""
         return self.files.has_match(self.location, f"{{[^._]*,{self.partition_by}=*}}" if self.partition_by else "[^._]*")
 
     def _read(self, reader: DataFrameReader, data_files: Sequence[str] | None) -> DataFrame:
         if data_files is None:
-            data_files = [self.location] if self._has_data() else []
+            data_files = [self.location] if self.has_data() else []
         if not data_files:
             return empty_frame(self.spark, self.schema)
         reader = reader.options(basePath=self.location, ignoreCorruptFiles=False, ignoreMissingFiles=False)
@@ -200,6 +205,15 @@ class Table:
             self.files.move(leftover, f"{self.location}/_abandoned-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def locked(*tables: Table) -> Iterator[None]:
+    """Hold the locks of several tables. To rule out deadlocks, name the ledger first and the quarantine last."""
+    with ExitStack() as held:
+        for table in tables:
+            held.enter_context(table.locked())
+        yield
+
+
 def _confirm_locks() -> None:
     for lock in _held.by_location.values():
         lock.confirm()

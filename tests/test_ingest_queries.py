@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from landfall.ingest import queries
-from landfall.ingest.queries import INSURANCE_COLUMNS, MONTHLY_RUNS, REHEARSAL_RUN
+from landfall.ingest.queries import MONTHLY_RUNS, REHEARSAL_RUN
 from landfall.schemas import LINEAGE_COLUMNS, LOAD_ORDER
+from landfall.snapshot.datasets import INSURANCE_COLUMNS
 from tests.support.compare import assert_rows
 from tests.support.model import Lake, count_by_hash, format_of, project, typed_records
 
