@@ -11,7 +11,7 @@ from landfall.functions.text import fully_matches
 from landfall.functions.times import moment
 from landfall.operators.commits import first_loads, load_entries
 from landfall.operators.joins import lookup_join
-from landfall.operators.ordered import rows_before, with_running
+from landfall.operators.ordered import row_count, with_running
 from landfall.operators.union import lineage_of, union_all
 
 # A dataset's job is expected to be named after it.
@@ -66,7 +66,7 @@ def dense_record_numbers(raw: DataFrame) -> DataFrame:
     """Each row's gap-free ``record_no`` within its load, and a ``stable_row_id`` that a reload would repeat."""
     load = ["_source_file_hash", "_run_id"]
     order = ["_record_seq", _ROW_ID]
-    numbered = with_running(raw.select(*load, *order), load, order, {"record_no": rows_before()})
+    numbered = with_running(raw.select(*load, *order), load, order, {"record_no": row_count()})
     row_id = stable_row_id("_source_file_hash", "record_no")
     return numbered.select(_ROW_ID, *load, "record_no", row_id.alias("stable_row_id"))
 

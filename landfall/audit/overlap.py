@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import column
 from landfall.operators.joins import lookup_join
-from landfall.operators.ordered import LastBefore, rows_before, with_running
+from landfall.operators.ordered import Nearest, row_count, with_running
 from landfall.runtime import checkpoint
 from landfall.schemas import LOAD_ORDER
 
@@ -26,10 +26,10 @@ def version_changes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         record_digest(columns).alias("record"),
     )
     versions = with_running(
-        records.groupBy(*version).agg(F.min("_ingestion_timestamp").alias("first_at")),
+        checkpoint(records.groupBy(*version).agg(F.min("_ingestion_timestamp").alias("first_at"))),
         ["file_name"],
         ["first_at", "content_hash"],
-        {"earlier": rows_before(), "previous_hash": LastBefore(F.col("content_hash"))},
+        {"earlier": row_count(), "previous_hash": Nearest(F.col("content_hash"))},
     )
     versions = checkpoint(versions.selectExpr(*version, "earlier + 1 as version_no", "previous_hash"))
     changes = (

@@ -25,10 +25,12 @@ class Job:
             only if the pattern holds ``**``, which there takes every name at any depth.
         sniff_format: Decide by the leading bytes where the extension tells nothing. If false, such
             a file fails the job.
+        decompress: Unpack ``.gz``, ``.bz2`` and ``.zst`` files; the extension before that tells their format.
         csv_delimiter: ``None`` means a tab in ``.tsv`` files and a comma in all others.
         csv_lenient: Cut surplus fields and fill missing ones instead of quarantining the record.
         json_multiline: A file is one JSON document instead of one document per line.
         stable_row_ids: Derive row ids from file hash and position, so that a reload repeats them.
+        instalment_bytes: Commit after about this much input. By default it depends on the size of the cluster.
     """
 
     job_id: str
@@ -40,6 +42,7 @@ class Job:
     source_format: str | None = None
     source_subfolders: bool | None = None
     sniff_format: bool = True
+    decompress: bool = True
     csv_header: bool = True
     csv_delimiter: str | None = None
     csv_encoding: str = "utf-8"
@@ -47,6 +50,7 @@ class Job:
     csv_lenient: bool = False
     json_multiline: bool = False
     stable_row_ids: bool = False
+    instalment_bytes: int | None = None
 
     @property
     def forced_format(self) -> str | None:
@@ -102,6 +106,8 @@ class Job:
             yield f"table_name {self.table_name!r} lacks the ending {self.dataset.lower()!r}"
         if self.csv_delimiter == "" or set(self.csv_delimiter or "") & set('"\r\n'):
             yield f"csv_delimiter {self.csv_delimiter!r} is empty or holds a quote or line end"
+        if self.instalment_bytes is not None and self.instalment_bytes < 1:
+            yield f"instalment_bytes {self.instalment_bytes} is not positive"
         try:
             codecs.lookup(self.csv_encoding)
         except LookupError:

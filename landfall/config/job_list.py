@@ -22,9 +22,11 @@ SETTING_PATHS = {
     "source.pattern": "source_pattern",
     "source.subfolders": "source_subfolders",
     "source.sniff_format": "sniff_format",
+    "source.decompress": "decompress",
     "bronze.table_name": "table_name",
     "bronze.location": "table_location",
     "bronze.stable_row_ids": "stable_row_ids",
+    "bronze.instalment_bytes": "instalment_bytes",
     "options.csv.header": "csv_header",
     "options.csv.delimiter": "csv_delimiter",
     "options.csv.encoding": "csv_encoding",
@@ -64,9 +66,10 @@ def validate_jobs(jobs: Sequence[Job]) -> list[Job]:
     return list(jobs)
 
 
-def select_jobs(jobs: Sequence[Job], job_ids: Sequence[str]) -> list[Job]:
-    """The jobs with the given ids, in the order of the ids."""
+def select_jobs(jobs: Sequence[Job], job_ids: Sequence[str] | None = None) -> list[Job]:
+    """The jobs with the given ids, once each and in that order; by default all, in the order of their ids."""
     by_id = {job.job_id: job for job in jobs}
+    job_ids = sorted(by_id) if job_ids is None else dict.fromkeys(job_ids)
     unknown = [job_id for job_id in job_ids if job_id not in by_id]
     if unknown:
         raise JobError(f"unknown job {', '.join(unknown)}; the list has {', '.join(sorted(by_id))}")

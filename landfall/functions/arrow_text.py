@@ -1,9 +1,11 @@
-"""Arrow values in the spelling of `landfall.functions.plain_text`, for Parquet files that are opened inside a task."""
+"""Arrow arrays in the spelling of `landfall.functions.plain_text`, for Parquet files that are opened inside a task.
+
+Arrow's own kernels spell whole columns. Only the rare values that they spell differently pass through Python.
+"""
 
 import base64
 import math
 from collections.abc import Callable
-from datetime import UTC, datetime
 from json.encoder import encode_basestring
 
 import numpy as np
@@ -12,74 +14,99 @@ import pyarrow.compute as pc
 from pyarrow import types
 
 
-def column_texts(column: pa.Array) -> list[str | None]:
+def plain_texts(values: pa.Array) -> pa.Array:
     """The plain text of each value; null stays null."""
-    if types.is_dictionary(column.type):
-        column = column.dictionary_decode()
-    kind = column.type
-    if types.is_integer(kind) or types.is_boolean(kind) or types.is_date(kind):
-        return column.cast(pa.string()).to_pylist()
+    values = _stored(values)
+    kind = values.type
+    if types.is_nested(kind):
+        return _json_texts(values)
     if types.is_timestamp(kind):
-        in_utc = column.cast(pa.timestamp(kind.unit)).cast(pa.string())
-        return pc.replace_substring_regex(in_utc, r"\.0+$|(\.\d*?)0+$", r"\1").to_pylist()
-    if types.is_string(kind):
-        column = column.cast(pa.binary())
-    spell = _json_speller(kind) if types.is_nested(kind) else _scalar_speller(kind)
-    return [None if value is None else spell(value) for value in column.to_pylist()]
-
-
-def _scalar_speller(kind: pa.DataType) -> Callable[[object], str]:
+        return pc.ascii_rtrim(pc.ascii_rtrim(_utc_texts(values), "0"), ".")
     if types.is_floating(kind):
-        width = kind.to_pandas_dtype()
-        return lambda value: _float_text(width(value))
+        texts = pc.replace_substring_regex(values.cast(pa.string()), r"^-?\d+$", r"\0.0")
+        return _respelled(texts, r"[a-z]|^-?\d{8}|^-?0\.000", values, _float_speller(kind))
     if types.is_decimal(kind):
-        return lambda value: format(value, "f")
-    if types.is_boolean(kind):
-        return lambda value: "true" if value else "false"
-    return lambda value: value.decode(errors="replace") if isinstance(value, bytes) else str(value)
+        return _respelled(values.cast(pa.string()), "E", values, lambda value: format(value, "f"))
+    if _is_bytes(kind) or types.is_string(kind) or types.is_large_string(kind):
+        return _valid_texts(values.cast(pa.binary()))
+    return values.cast(pa.string())
 
 
-def _json_speller(kind: pa.DataType) -> Callable[[object], str]:
+def _json_texts(values: pa.Array) -> pa.Array:
     """Null struct fields are left out; null elements and map values stay."""
+    values = _stored(values)
+    kind = values.type
     if types.is_struct(kind):
-        members = [(field.name, encode_basestring(field.name), _json_speller(field.type)) for field in kind]
-        return lambda value: _braced(
-            f"{label}:{spell(value[name])}" for name, label, spell in members if value[name] is not None
-        )
+        labels = [f",{encode_basestring(field.name)}:" for field in kind]
+        members = [_concat(label, _json_texts(member)).fill_null("") for label, member in zip(labels, values.flatten())]
+        return pc.if_else(values.is_valid(), _concat("{", pc.ascii_ltrim(_concat(*members), ","), "}"), None)
     if types.is_map(kind):
-        key, item = _scalar_speller(kind.key_type), _or_null(_json_speller(kind.item_type))
-        return lambda pairs: _braced(f"{encode_basestring(key(name))}:{item(value)}" for name, value in pairs)
+        entries = _concat(_json_strings(plain_texts(values.keys)), ":", _json_texts(values.items).fill_null("null"))
+        return _enclosed("{", values, entries, "}")
     if types.is_nested(kind):
-        element = _or_null(_json_speller(kind.value_type))
-        return lambda values: "[" + ",".join(map(element, values)) + "]"
+        lists = values.cast(pa.list_(kind.value_field))
+        return _enclosed("[", lists, _json_texts(lists.values).fill_null("null"), "]")
     if types.is_timestamp(kind):
-        return _json_time
-    if types.is_binary(kind) or types.is_large_binary(kind) or types.is_fixed_size_binary(kind):
-        return lambda value: f'"{base64.b64encode(value).decode()}"'
-    scalar = _scalar_speller(kind)
+        in_millis = pc.replace_substring(pc.utf8_slice_codeunits(_utc_texts(values), 0, -3), " ", "T")
+        return _concat('"', in_millis, 'Z"' if kind.tz else '"')
+    if _is_bytes(kind):
+        encoded = [value if value is None else base64.b64encode(value) for value in values.to_pylist()]
+        return _json_strings(pa.array(encoded, pa.string()))
+    texts = plain_texts(values)
     if types.is_floating(kind):
-        return lambda value: scalar(value) if math.isfinite(value) else f'"{scalar(value)}"'
-    if types.is_integer(kind) or types.is_decimal(kind) or types.is_boolean(kind):
-        return scalar
-    return lambda value: encode_basestring(scalar(value))
+        return pc.replace_substring_regex(texts, "NaN|-?Infinity", r'"\0"')
+    return texts if types.is_integer(kind) or types.is_decimal(kind) or types.is_boolean(kind) else _json_strings(texts)
+
+
+def _stored(values: pa.Array) -> pa.Array:
+    if isinstance(values, pa.ExtensionArray):
+        return values.storage
+    return values.dictionary_decode() if types.is_dictionary(values.type) else values
+
+
+def _is_bytes(kind: pa.DataType) -> bool:
+    return types.is_binary(kind) or types.is_large_binary(kind) or types.is_fixed_size_binary(kind)
+
+
+def _concat(*parts: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, "")
+
+
+def _enclosed(opening: str, lists: pa.Array, elements: pa.Array, closing: str) -> pa.Array:
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, elements), ",")
+    return pc.if_else(lists.is_valid(), _concat(opening, joined, closing), None)
+
+
+def _json_strings(texts: pa.Array) -> pa.Array:
+    return _concat('"', _respelled(texts, r'["\\\x00-\x1f]', texts, lambda text: encode_basestring(text)[1:-1]), '"')
+
+
+def _respelled(texts: pa.Array, unusual: str, values: pa.Array, spell: Callable[..., str]) -> pa.Array:
+    """``texts``, with ``spell`` of the value wherever the text matches the pattern ``unusual``."""
+    mask = pc.match_substring_regex(texts, unusual)
+    if not mask.true_count:
+        return texts
+    return pc.replace_with_mask(texts, mask, pa.array(map(spell, values.filter(mask).to_pylist()), pa.string()))
 
 
-def _braced(members) -> str:
-    return "{" + ",".join(members) + "}"
+def _valid_texts(data: pa.Array) -> pa.Array:
+    try:
+        return data.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([value if value is None else value.decode(errors="replace") for value in data.to_pylist()])
 
 
-def _or_null(spell: Callable[[object], str]) -> Callable[[object], str]:
-    return lambda value: "null" if value is None else spell(value)
+def _utc_texts(times: pa.Array) -> pa.Array:
+    """UTC clock times with six decimals, which is as many as Spark keeps."""
+    return times.cast(pa.timestamp("us"), safe=False).cast(pa.string())
 
 
-def _json_time(value: datetime) -> str:
-    in_utc = value if value.tzinfo is None else value.astimezone(UTC)
-    return '"' + in_utc.isoformat(timespec="milliseconds").replace("+00:00", "Z") + '"'
+def _float_speller(kind: pa.DataType) -> Callable[[float], str]:
+    width = kind.to_pandas_dtype()
 
+    def scientific(value: float) -> str:
+        if not math.isfinite(value):
+            return "NaN" if math.isnan(value) else "Infinity" if value > 0 else "-Infinity"
+        return np.format_float_scientific(width(value), trim="0", exp_digits=1).replace("+", "").upper()
 
-def _float_text(value: np.floating) -> str:
-    if not math.isfinite(value):
-        return "NaN" if math.isnan(value) else "Infinity" if value > 0 else "-Infinity"
-    if value == 0 or 1e-3 <= abs(value) < 1e7:
-        return np.format_float_positional(value, trim="0")
-    return np.format_float_scientific(value, trim="0", exp_digits=1).replace("+", "").upper()
+    return scientific

@@ -5,44 +5,63 @@ header and the count decides whether a record is well-formed. ``"`` quotes a fie
 one quote, and a backslash is ordinary. A quote that is misplaced or never closed is ordinary text.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.functions.files import literal_regex
-from landfall.functions.text import has_text, lines
+from landfall.functions.text import has_text, split_lines
+
+DIALECT_TYPE = "struct<delimiter string, separator string, field string, record string>"
 
 # Possessive loops neither backtrack nor use stack, however long a value is.
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
-def split_records(text: Column, delimiter: str, multiline: bool) -> Column:
+def csv_dialect(delimiter: str, multiline: bool = False) -> Column:
+    """The patterns for one way of writing CSV. They are a value, so that files of many dialects share one scan."""
+    separator = literal_regex(delimiter)
+    patterns = {"delimiter": delimiter, "separator": separator, "field": rf"(?s)({QUOTED_FIELD}|.*?){separator}"}
+    if multiline:
+        patterns["record"] = rf'(?:[^"\r\n]++|(?<=\A|\n|{separator}){QUOTED_FIELD}|"|\r(?!\n))++'
+    return F.from_json(F.lit(json.dumps(patterns)), DIALECT_TYPE)
+
+
+def split_records(text: Column, dialect: Column) -> Column:
     """The records of a file as written, without line ends and blank lines."""
-    if not multiline:
-        return lines(text)
-    record = rf'(?:[^"\r\n]++|(?<=\A|\n|{literal_regex(delimiter)}){QUOTED_FIELD}|"|\r(?!\n))++'
-    return F.filter(F.regexp_extract_all(text, F.lit(record), 0), has_text)
+    pattern = dialect["record"]
+    records = F.when(F.isnull(pattern), split_lines(text)).otherwise(F.regexp_extract_all(text, pattern, 0))
+    return F.filter(records, has_text)
 
 
-def split_fields(record: Column, delimiter: str) -> Column:
-    """The unquoted fields of one record. Empty fields, quoted or not, are null; nothing is trimmed."""
-    separator = literal_regex(delimiter)
-    field = rf"(?s)({QUOTED_FIELD}|.*?){separator}"
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1), _unquote)
-    fields = F.when(F.contains(record, F.lit('"')), with_quotes).otherwise(F.split(record, separator))
-    return F.transform(fields, lambda value: F.when(value != "", value))
+def written_fields(record: Column, dialect: Column) -> Column:
+    """The fields of one record, with their quotes."""
+    return F.when(record.contains('"'), _quoted_split(record, dialect)).otherwise(F.split(record, dialect["separator"]))
+
+
+def count_fields(record: Column, dialect: Column) -> Column:
+    """How many `written_fields` a record has. Most records need not be split for that."""
+    delimiter = dialect["delimiter"]
+    delimiters = (F.octet_length(record) - F.octet_length(F.replace(record, delimiter))) / F.octet_length(delimiter)
+    return F.when(record.contains('"'), F.size(_quoted_split(record, dialect))).otherwise(delimiters.cast("int") + 1)
+
+
+def field_value(field: Column) -> Column:
+    """A written field without its quotes. An empty one, quoted or not, is null; nothing is trimmed."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
 
 
 def join_fields(values: Sequence[Column]) -> Column:
-    """One comma-separated record that `split_fields` reads back unchanged, but for empty strings."""
+    """One comma-separated record that reads back unchanged, but for empty strings."""
     record = F.concat_ws(",", *(F.coalesce(_quote_if_needed(value), F.lit("")) for value in values))
     return record if len(values) > 1 else F.when(has_text(record), record).otherwise(_quote(record))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(F.like(field, F.lit('"%"')), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _quoted_split(record: Column, dialect: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, dialect["delimiter"]), dialect["field"])
 
 
 def _quote(value: Column) -> Column:
@@ -50,4 +69,4 @@ def _quote(value: Column) -> Column:
 
 
 def _quote_if_needed(value: Column) -> Column:
-    return F.when(F.rlike(value, F.lit(r'[",\r\n]')), _quote(value)).otherwise(value)
+    return F.when(value.rlike(r'[",\r\n]'), _quote(value)).otherwise(value)

@@ -22,6 +22,9 @@ PARQUET_MAGIC = b"PAR1"
 GZIP_MAGIC = b"\x1f\x8b"
 MAGIC_LENGTH = 4
 
+# The extension and the leading bytes of compressed files, by Arrow's name for the codec.
+CODECS = {"gzip": ("gz", GZIP_MAGIC), "bz2": ("bz2", b"BZh"), "zstd": ("zst", b"\x28\xb5\x2f\xfd")}
+
 _GLOB_TOKEN = re.compile(r"\*+|\[!?+\]?+[^\]]*\]|.", re.DOTALL)
 
 
@@ -61,6 +64,21 @@ def has_extension(name: Column | str, *extensions: str) -> Column:
     return F.rlike(name, F.lit(rf"(?is).\.(?:{'|'.join(extensions)})\z"))
 
 
+def codec_of(name: Column | str, content: Column | str) -> Column:
+    """The compression that both a file's extension and its leading bytes stand for, or null."""
+    return F.coalesce(
+        *(
+            F.when(has_extension(name, extension) & starts_with(content, magic), codec)
+            for codec, (extension, magic) in CODECS.items()
+        )
+    )
+
+
+def unpacked_name(name: Column | str) -> Column:
+    """A name without the extension that compression added to it."""
+    return F.regexp_replace(name, rf"(?i)\.(?:{'|'.join(extension for extension, _ in CODECS.values())})\z", "")
+
+
 def format_by_extension(name: Column | str) -> Column:
     """The format that a name's extension stands for, or null."""
     return F.coalesce(*(F.when(has_extension(name, *known), kind) for kind, known in FORMAT_EXTENSIONS.items()))

@@ -7,7 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.files import format_by_extension, format_by_magic, glob_regex, literal_regex
+from landfall.functions.files import (
+    codec_of,
+    format_by_extension,
+    format_by_magic,
+    glob_regex,
+    literal_regex,
+    unpacked_name,
+)
 
 
 def claimed_by_any(jobs: Sequence[Job], uri: Column | str) -> Column:
@@ -33,9 +40,21 @@ def per_job(jobs: Sequence[Job], setting: Callable[[Job], Hashable], build: Call
     return result
 
 
-def detected_format(jobs: Sequence[Job], name: Column | str, content: Column | str) -> Column:
+def detected_codec(jobs: Sequence[Job], name: str, content: str) -> Column:
+    """The codec with which the row's job unpacks a file, or null."""
+
+    def codec(decompress: bool) -> Column:
+        return codec_of(name, content) if decompress else F.expr("string(null)")
+
+    return per_job(jobs, lambda job: job.decompress, codec)
+
+
+def detected_format(jobs: Sequence[Job], name: str, content: str) -> Column:
     """A file's format for the row's job: the job's override, else the extension, else the leading bytes."""
 
+    def by_extension(decompress: bool) -> Column:
+        return format_by_extension(unpacked_name(name) if decompress else name)
+
     def last_resort(sniff: bool) -> Column:
         if sniff:
             return format_by_magic(content)
@@ -43,7 +62,7 @@ def detected_format(jobs: Sequence[Job], name: Column | str, content: Column | s
 
     return F.coalesce(
         per_job(jobs, lambda job: job.forced_format),
-        format_by_extension(name),
+        per_job(jobs, lambda job: job.decompress, by_extension),
         per_job(jobs, lambda job: job.sniff_format, last_resort),
     )
 

@@ -38,9 +38,9 @@ def mend_escapes(document: str) -> str:
     return _ESCAPE.sub(lambda escape: "\\ufffd" if escape[1] else escape[0], document)
 
 
-def value_text(value: object) -> str | None:
-    """A member's value as the raw layer stores it: strings bare, null as null, all else as compact JSON."""
-    return value if value is None or isinstance(value, str) else compact(value)
+def member_texts(members: dict) -> dict[str, str | None]:
+    """An object's values as the raw layer stores them: strings bare, null as null, all else as compact JSON."""
+    return {key: value if value is None or isinstance(value, str) else compact(value) for key, value in members.items()}
 
 
 def compact(value: object) -> str:

@@ -13,6 +13,9 @@ from landfall.functions.times import moment, utc_now
 BATCH_SEPARATOR = "__"
 BATCH_RUN_CHARACTERS = 8
 
+# Ends the id of a run that adds mended records to a file's rows instead of loading the file.
+REPLAY_SUFFIX = "-replay"
+
 
 @dataclass(frozen=True)
 class Run:

@@ -45,9 +45,14 @@ def has_text(text: Column) -> Column:
     return F.rlike(text, F.lit(r"\S"))
 
 
+def split_lines(text: Column) -> Column:
+    """All lines. They end in LF or CRLF; a lone CR is ordinary text."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def lines(text: Column) -> Column:
-    """The lines that are not blank. Lines end in LF or CRLF; a lone CR is ordinary text."""
-    return F.filter(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), has_text)
+    """The lines that are not blank."""
+    return F.filter(split_lines(text), has_text)
 
 
 def ascii_lower(text: Column) -> Column:

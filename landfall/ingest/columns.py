@@ -1,11 +1,13 @@
-"""Spread records, which name their own columns, over the columns of one table."""
+"""Spread blocks of records, which name their own columns, over the columns of one table."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.schemas import LINEAGE_COLUMNS
+from landfall.sources.blocks import place_of, value_at, well_formed_records
 
 # Put before a source column that is named like a lineage column.
 SOURCE_PREFIX = "src_"
@@ -17,57 +19,70 @@ MAX_COLUMNS = 2_000
 OVERFLOW_COLUMN = "other_columns"
 
 
-def source_values(records: DataFrame, max_columns: int = MAX_COLUMNS) -> list[Column]:
-    """One string column for every name that the well-formed ``records`` use; null where a record lacks it.
+def as_table(blocks: DataFrame, lineage: Sequence[Column], max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """The well-formed records with one string column for every name that they use, followed by ``lineage``.
 
     Names stay as they are written, except where Spark could not tell them apart: spellings that
-    differ by case alone share a column, and a name that one record uses again gets ``_2``, ``_3``...
+    differ by case alone share a column, and a name that one file uses again gets ``_2``, ``_3``...
     """
-    layouts = records.groupBy("columns").agg(F.count("*").alias("records"))
-    names = (
-        layouts.selectExpr("*", "posexplode(columns) as (place, name)")
+    names = _most_used_names(blocks, max_columns + 1)
+    kept = sorted(names[:max_columns], key=lambda found: (found.place, -found.uses, found.name))
+    taken = {found.name.lower() for found in kept} | set(LINEAGE_COLUMNS)
+    places = _places_by_column(blocks, kept, taken)
+    values = [value_at(F.expr(f"places[{number}]")).alias(name) for number, name in enumerate(places)]
+    if len(names) > max_columns:
+        values.append(_values_outside([found.name for found in kept]).alias(_free_name(OVERFLOW_COLUMN, taken)))
+    placed = blocks.withColumn("places", F.array(*places.values()).cast("array<int>"))
+    return well_formed_records(placed).select(*values, *lineage)
+
+
+def _most_used_names(blocks: DataFrame, how_many: int) -> list[Row]:
+    return (
+        blocks.where("well_formed > 0")
+        .groupBy("columns")
+        .agg(F.sum("well_formed").alias("records"))
+        .selectExpr("*", "posexplode(columns) as (place, name)")
         .groupBy("name")
         .agg(
-            F.sum("records").alias("uses"),
-            F.min("place").alias("place"),
-            F.expr("bool_or(array_position(columns, name) <= place)").alias("repeats"),
+            F.expr("sum(records) as uses"),
+            F.expr("min(place) as place"),
+            F.expr("bool_or(array_position(columns, name) <= place) as repeats"),
         )
         .orderBy(F.desc("uses"), "name")
-        .take(max_columns + 1)
+        .take(how_many)
     )
-    kept = sorted(names[:max_columns], key=lambda found: (found.place, -found.uses, found.name))
+
+
+def _places_by_column(blocks: DataFrame, names: Sequence[Row], taken: set[str]) -> dict[str, Column]:
+    """For each column of the table, where its value stands in the records of a block."""
     spellings = defaultdict(list)
-    for found in kept:
+    for found in names:
         spellings[found.name.lower()].append(found.name)
-    ambiguous = {found.name.lower() for found in kept if found.repeats or len(spellings[found.name.lower()]) > 1}
-    widths = _most_uses_per_record(layouts, {key: spellings[key] for key in ambiguous})
+    ambiguous = {found.name.lower() for found in names if found.repeats or len(spellings[found.name.lower()]) > 1}
+    all_places = {key: _places_of(spellings[key]) for key in ambiguous}
+    uses = _longest(blocks.where("well_formed > 0"), all_places)
 
-    taken = set(spellings) | set(LINEAGE_COLUMNS)
-    values = []
-    for key, alike in spellings.items():
-        name = alike[0]
+    places = {}
+    for key, (name, *_) in spellings.items():
+        stored_name = name
         if key in LINEAGE_COLUMNS or not key:
-            name = _free_name(SOURCE_PREFIX + name if key else UNNAMED_COLUMN, taken)
-        if key not in ambiguous:
-            values.append(named_value(alike[0]).alias(name))
-            continue
-        matching = F.filter("values", lambda value, place: F.get("columns", place).isin(alike))
-        values += [F.get(matching, use).alias(_free_name(name, taken) if use else name) for use in range(widths[key])]
-    if len(names) > max_columns:
-        values.append(_values_outside([found.name for found in kept]).alias(_free_name(OVERFLOW_COLUMN, taken)))
-    return values
+            stored_name = _free_name(SOURCE_PREFIX + name if key else UNNAMED_COLUMN, taken)
+        if key in ambiguous:
+            for use in range(uses[key]):
+                places[_free_name(stored_name, taken) if use else stored_name] = F.get(all_places[key], use)
+        else:
+            places[stored_name] = place_of(name)
+    return places
 
 
-def named_value(name: str) -> Column:
-    """A record's value in the column with exactly this name; null if it has no such column."""
-    return F.get("values", F.array_position("columns", name) - 1)
+def _places_of(names: Sequence[str]) -> Column:
+    return F.array_compact(F.transform("columns", lambda name, place: F.when(name.isin(names), place)))
 
 
-def _most_uses_per_record(layouts: DataFrame, spellings: dict[str, list[str]]) -> dict[str, int]:
-    if not spellings:
+def _longest(blocks: DataFrame, arrays: dict[str, Column]) -> dict[str, int]:
+    if not arrays:
         return {}
-    uses = [F.max(F.size(F.filter("columns", lambda name: name.isin(alike)))) for alike in spellings.values()]
-    return dict(zip(spellings, layouts.agg(*uses).first()))
+    return dict(zip(arrays, blocks.agg(*(F.max(F.size(array)) for array in arrays.values())).collect()[0]))
 
 
 def _free_name(wanted: str, taken: set[str]) -> str:
@@ -80,6 +95,6 @@ def _free_name(wanted: str, taken: set[str]) -> str:
 
 
 def _values_outside(names: list[str]) -> Column:
-    pairs = F.expr("transform(columns, (name, place) -> named_struct('name', name, 'value', get(values, place)))")
-    others = F.filter(pairs, lambda pair: ~pair["name"].isin(names))
+    pairs = F.transform("columns", lambda name, place: F.struct(name.alias("name"), value_at(place).alias("value")))
+    others = F.filter(pairs, lambda pair: F.isnotnull(pair["value"]) & ~pair["name"].isin(names))
     return F.nullif(F.to_json(others), F.lit("[]"))

@@ -1,4 +1,4 @@
-"""One run of one job.
+"""Runs of the loader.
 
 All files of a run go through each step together, so the number of Spark jobs does not depend on the
 number of files. A run writes the raw table, then the quarantine, then the ledger. Only the ledger
@@ -8,7 +8,11 @@ replaces whatever rows the stopped run left.
 
 import logging
 import math
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +20,22 @@ from pyspark.sql import functions as F
 from landfall.config import Job
 from landfall.functions.lineage import Run, quarantine_lineage, raw_lineage, stable_row_id
 from landfall.functions.times import moment
-from landfall.ingest.columns import source_values
+from landfall.ingest.columns import as_table
 from landfall.ingest.run_log import RunLog
-from landfall.plans.contents import distinct_contents
-from landfall.runtime import checkpoint
+from landfall.operators.union import union_all
+from landfall.plans.contents import distinct_contents, instalments, left_to_first_job
+from landfall.runtime import checkpoint, concurrently
 from landfall.schemas import LOADED
 from landfall.sources import FolderLanding, Landing
-from landfall.storage import Stores
+from landfall.sources.blocks import malformed_records
+from landfall.storage import Stores, taking_turn
 
 # Tasks are merged before a write until each has about this many rows, to avoid tiny files.
 MIN_ROWS_PER_FILE = 50_000
 
+# Unless a job says otherwise, a run commits after this much input per core.
+INSTALMENT_BYTES_PER_CORE = 2 * 2**30
+
 _log = logging.getLogger(__name__)
 
 
@@ -49,6 +58,15 @@ class RunStats:
     corrupt_rows: int = 0
 
 
+@dataclass(frozen=True)
+class Load:
+    """A job with the files that it chooses from and the stores that it writes."""
+
+    job: Job
+    landing: Landing
+    stores: Stores
+
+
 def load_job(
     spark: SparkSession,
     job: Job,
@@ -70,59 +88,77 @@ def load_job(
         force: Load all files whatever the ledger says, replacing their stored rows.
     """
     stores = stores or Stores.of(spark, job)
-    landing = landing or FolderLanding(spark, [job])
-    with stores.ledger.locked():
-        run = run or Run()
-        with RunLog(stores.run_log, job, run) as log:
-            ledger = stores.ledger.read()
-            contents = checkpoint(distinct_contents(landing.inventory(), ledger.limit(0) if force else ledger))
-            stats = _count_files(contents)
-            log.note_plan(contents, stores.raw)
-            if stats.files_loaded:
-                pending = contents.where("not is_loaded")
-                with landing.records(pending) as records:
-                    stats = replace(stats, **_store_records(records, pending, job, stores, run))
-                stores.ledger.append(_few_files(_ledger_entries(pending, run), stats.files_loaded))
-                log.note_files("loaded", pending)
-    _log.info("run %s of %s: %s", run.run_id, job.job_id, stats)
-    return stats
+    load = Load(job, landing or FolderLanding(spark, [job], stores.catalog), stores)
+    return load_together([load], run, force=force)[0]
+
 
+def load_together(loads: Sequence[Load], run: Run | None = None, *, force: bool = False) -> list[RunStats]:
+    """Make one run each of jobs that share a ledger, with the outcome of running them in the given order.
 
-def raw_rows(records: DataFrame, run: Run, stable_row_ids: bool = False) -> DataFrame:
+    One plan gives each content to the first job that has it, and the jobs then write side by side.
+    If one of them fails, the others still finish before its error is raised.
+    """
+    ledger = loads[0].stores.ledger
+    with taking_turn(ledger):
+        logs = [RunLog(load.stores.run_log, load.job, run or Run()) for load in loads]
+        with ExitStack() as planning:
+            for log in logs:
+                log.note_run("started")
+                planning.enter_context(log.noting_failure())
+            inventory = union_all(concurrently(ledger.spark, [load.landing.inventory for load in loads]))
+            contents = distinct_contents(inventory, ledger.read().limit(0) if force else ledger.read())
+            contents = checkpoint(left_to_first_job(contents, [load.job.job_id for load in loads]))
+        return concurrently(ledger.spark, [partial(_carry_out, load, log, contents) for load, log in zip(loads, logs)])
+
+
+def raw_rows(blocks: DataFrame, run: Run, stable_row_ids: bool = False) -> DataFrame:
     """The well-formed records as rows of a raw table."""
-    well_formed = records.where("corrupt_record is null")
     row_id = stable_row_id("content_hash", "record_seq") if stable_row_ids else None
-    return well_formed.select(*source_values(well_formed), *raw_lineage(run, row_id))
+    return as_table(blocks, raw_lineage(run, row_id))
 
 
-def quarantine_rows(records: DataFrame, run: Run) -> DataFrame:
+def quarantine_rows(blocks: DataFrame, run: Run) -> DataFrame:
     """The malformed records as rows of the quarantine."""
-    malformed = records.where("corrupt_record is not null")
-    return malformed.select(F.col("corrupt_record").alias("_corrupt_record"), *quarantine_lineage(run))
-
-
-def _count_files(contents: DataFrame) -> RunStats:
-    found, skipped, loaded = contents.selectExpr(
-        "coalesce(sum(copies), 0)", "coalesce(sum(copies) filter (where is_loaded), 0)", "count_if(not is_loaded)"
-    ).collect()[0]
-    return RunStats(found, skipped, found - skipped - loaded, loaded)
-
+    return malformed_records(blocks).select(F.expr("corrupt_record as _corrupt_record"), *quarantine_lineage(run))
+
+
+def _carry_out(load: Load, log: RunLog, contents: DataFrame) -> RunStats:
+    job, stores = load.job, load.stores
+    contents = contents.where(F.col("job_id") == job.job_id)
+    budget = job.instalment_bytes or INSTALMENT_BYTES_PER_CORE * contents.sparkSession.sparkContext.defaultParallelism
+    with log.noting_failure():
+        found, skipped, loaded, pending_bytes = contents.selectExpr(
+            "coalesce(sum(copies), 0)",
+            "coalesce(sum(copies) filter (where is_loaded), 0)",
+            "count_if(not is_loaded)",
+            "sum(size_bytes) filter (where not is_loaded)",
+        ).collect()[0]
+        log.note_plan(contents, stores.raw)
+        written = Counter()
+        for files in instalments(contents.where("not is_loaded"), pending_bytes, budget) if loaded else ():
+            written.update(_store_records(load, files, log.run))
+            stores.ledger.append(_few_files(_ledger_entries(files, log.run), loaded))
+            log.note_files("loaded", files)
+    log.note_run("finished")
+    stats = RunStats(found, skipped, found - skipped - loaded, loaded, **written)
+    _log.info("run %s of %s: %s", log.run.run_id, job.job_id, stats)
+    return stats
 
-def _store_records(records: DataFrame, pending: DataFrame, job: Job, stores: Stores, run: Run) -> dict[str, int]:
-    """Put the records in place of the stored rows of their files.
 
-    Counting reads every file first, so an unreadable one stops the run before anything has changed.
-    """
-    well_formed, malformed = records.selectExpr("count(record_seq)", "count(corrupt_record)").collect()[0]
-    hashes = pending.selectExpr("content_hash as _source_file_hash")
-    rows = _few_files(raw_rows(records, run, job.stable_row_ids), well_formed) if well_formed else None
-    stale = stores.raw.replace(hashes, rows)
-    stores.quarantine.replace(hashes, quarantine_rows(records, run).hint("rebalance") if malformed else None)
+def _store_records(load: Load, files: DataFrame, run: Run) -> dict[str, int]:
+    """Put the records of the files in place of any rows that are stored of them."""
+    hashes = files.selectExpr("content_hash as _source_file_hash")
+    with load.landing.parsed(files) as blocks:
+        counts = blocks.selectExpr("coalesce(sum(well_formed), 0)", "coalesce(sum(malformed), 0)")
+        well_formed, malformed = counts.collect()[0]
+        rows = _few_files(raw_rows(blocks, run, load.job.stable_row_ids), well_formed) if well_formed else None
+        stale = load.stores.raw.replace(hashes, rows)
+        load.stores.quarantine.replace(hashes, quarantine_rows(blocks, run).hint("rebalance") if malformed else None)
     return {"files_recovered": stale.keys, "rows_loaded": well_formed, "corrupt_rows": malformed}
 
 
-def _ledger_entries(pending: DataFrame, run: Run) -> DataFrame:
-    return pending.select(
+def _ledger_entries(files: DataFrame, run: Run) -> DataFrame:
+    return files.select(
         "content_hash", "file_name", F.lit(LOADED).alias("status"), moment(run.started_at).alias("ingestion_timestamp")
     )
 

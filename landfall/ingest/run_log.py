@@ -1,5 +1,8 @@
 """Write down what a run does, for the dashboards and for repairs that need to know how a run ended."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +14,28 @@ from landfall.storage import Table
 
 
 class RunLog:
-    """The numbered lines of one run; without a ``table`` nothing is written.
-
-    As a context manager it logs ``started``, and then ``finished`` or ``failed``. Files get one line
-    per distinct content.
-    """
+    """The numbered lines of one run; without a ``table`` nothing is written. Copies of a file share one line."""
 
     def __init__(self, table: Table | None, job: Job, run: Run):
+        self.run = run
         self._table = table
         self._job = job
-        self._run = run
         self._opened_at = utc_now()
         self._next_line = 1
 
-    def __enter__(self) -> "RunLog":
-        self._note_run("started")
-        return self
+    def note_run(self, event: str, detail: str | None = None) -> None:
+        """Log that the run has ``started``, ``finished`` or ``failed``."""
+        if self._table is not None:
+            self._append(self._table.spark.range(0, 1, 1, 1).toDF("position"), 1, event, F.lit(None), detail)
 
-    def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> None:
-        if error is None:
-            self._note_run("finished")
-        else:
-            self._note_run("failed", f"{kind.__name__}: {str(error).strip()}")
+    @contextmanager
+    def noting_failure(self) -> Iterator[None]:
+        """Log an error that leaves the block, and let it pass."""
+        try:
+            yield
+        except Exception as error:
+            self.note_run("failed", f"{type(error).__name__}: {str(error).strip()}")
+            raise
 
     def note_plan(self, contents: DataFrame, raw: Table) -> None:
         """Log the contents that are ``skipped``, and those that are ``recovered`` from rows already in ``raw``."""
@@ -50,16 +53,12 @@ class RunLog:
         if count := numbered.count():
             self._append(numbered.hint("rebalance"), count, event, F.col("file_name"), None)
 
-    def _note_run(self, event: str, detail: str | None = None) -> None:
-        if self._table is not None:
-            self._append(self._table.spark.range(0, 1, 1, 1).toDF("position"), 1, event, F.lit(None), detail)
-
     def _append(self, numbered: DataFrame, count: int, event: str, file_name: Column, detail: str | None) -> None:
         lines = numbered.select(
-            F.lit(self._run.run_id).alias("run_id"),
+            F.lit(self.run.run_id).alias("run_id"),
             (F.col("position") + self._next_line).cast("int").alias("line_no"),
             F.lit(self._job.job_id).alias("job_id"),
-            moment(self._run.started_at + (utc_now() - self._opened_at)).alias("logged_at"),
+            moment(self.run.started_at + (utc_now() - self._opened_at)).alias("logged_at"),
             F.lit(event).alias("event"),
             file_name.cast("string").alias("file_name"),
             F.lit(detail).cast("string").alias("detail"),

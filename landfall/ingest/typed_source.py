@@ -7,9 +7,9 @@ from landfall.functions.files import file_name, scanned_uri
 from landfall.functions.lineage import Run, raw_lineage
 from landfall.functions.plain_text import plain_text_columns
 from landfall.ingest.columns import SOURCE_PREFIX
+from landfall.operators.joins import lookup_join
 from landfall.schemas import LINEAGE_COLUMNS
 from landfall.sources.folder import stored_fingerprint
-from landfall.sources.landing import LISTING_ROW_BYTES, broadcast_if_small
 from landfall.storage import Table
 from landfall.storage.filesystem import listed_files, literal_path
 
@@ -30,9 +30,7 @@ def load_typed_source(spark: SparkSession, job_id: str, location: str, raw: Tabl
         scanned_uri(metadata["file_path"]).alias("uri"),
         metadata["row_index"].alias("record_seq"),
     )
-    listing = listed_files(source)
-    listing_bytes = listing.agg(F.sum(2 * F.octet_length("uri") + LISTING_ROW_BYTES)).collect()[0][0]
-    files = listing.select(
+    files = listed_files(source).select(
         "uri",
         F.lit(job_id).alias("job_id"),
         file_name("uri").alias("file_name"),
@@ -40,6 +38,6 @@ def load_typed_source(spark: SparkSession, job_id: str, location: str, raw: Tabl
     )
     names = {name: SOURCE_PREFIX + name if name.lower() in LINEAGE_COLUMNS else name for name in source.columns}
     texts = [F.col("texts")[name].alias(stored_name) for name, stored_name in names.items()]
-    with_files = rows.join(broadcast_if_small(files, listing_bytes), "uri")
+    with_files = lookup_join(rows, files, ["uri"], "inner", spread_by="record_seq")
     raw.append(with_files.select(*texts, *raw_lineage(run or Run())))
     return list(names.values())

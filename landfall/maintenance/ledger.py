@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import lookup_join
 from landfall.operators.union import union_all
 from landfall.schemas import LOADED
-from landfall.storage import Table
+from landfall.storage import Table, taking_turn
 
 
 def keep_earliest_entries(ledger: Table) -> None:
     """Leave one row per hash and status, in few files. Which files are skipped does not change."""
-    with ledger.locked():
+    with taking_turn(ledger), ledger.locked():
         ledger.overwrite(_earliest_entries(ledger.read()))
 
 
@@ -28,10 +28,11 @@ def restore_entries(ledger: Table, stores: Iterable[DataFrame], run_log: DataFra
         rows.selectExpr("_run_id as run_id", "_source_file_name as file_name", "_source_file_hash as content_hash")
         for rows in stores
     )
-    confirmations = run_log.where("event = 'loaded'").groupBy(*load).agg(F.min("logged_at").alias("ingestion_timestamp"))
+    logged = run_log.where("event = 'loaded'")
+    confirmations = logged.groupBy(*load).agg(F.min("logged_at").alias("ingestion_timestamp"))
     confirmed = lookup_join(stored.distinct(), confirmations, load, "inner", spread_by="content_hash")
     entries = _earliest_entries(confirmed.withColumn("status", F.lit(LOADED)))
-    with ledger.locked():
+    with taking_turn(ledger):
         known = ledger.read().select("content_hash", "status").distinct()
         ledger.append(entries.join(known, known.columns, "left_anti").select(*entries.columns))
 

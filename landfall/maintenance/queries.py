@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.ingest.columns import named_value
 from landfall.maintenance.ledger import keep_earliest_entries, restore_entries
 from landfall.maintenance.repair import keep_latest_loads, purge_uncommitted, roll_back_unfinished
 from landfall.maintenance.rescue import replay_json_lines, salvage_arrays
@@ -16,6 +15,7 @@ from landfall.runtime import concurrently
 from landfall.schemas import LINEAGE_COLUMNS, PARTITION_COLUMN
 from landfall.snapshot import SNAPSHOT_TIME, Sandbox, Snapshot
 from landfall.snapshot.datasets import INSURANCE_COLUMNS
+from landfall.sources.blocks import named_value
 
 RAW_RETENTION = timedelta(days=60)
 
@@ -81,13 +81,13 @@ def expire_raw_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replay_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The committed customer records in quarantine, with the values of those that a replay repaired and moved."""
     stores = Sandbox(spark, sf_dir).restore(raw=["customers"], ledger=True, quarantine=True).stores("customers")
-    values = [named_value(name).alias(name) for name in ("id", "name", "email", "city", "address")]
+    values = [named_value(name) for name in ("id", "name", "email", "city", "address")]
     return replay_json_lines(stores, "customers_raw").select("_source_file_hash", "_corrupt_record", "repaired", *values)
 
 
 def salvage_cut_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The complete orders in JSON array files that were cut off and would otherwise be quarantined whole."""
     lake = Snapshot(spark, sf_dir)
-    values = [named_value(name).alias(name) for name in ("order_id", "customer_id", "ordered_at", "status", "total")]
+    values = [named_value(name) for name in ("order_id", "customer_id", "ordered_at", "status", "total")]
     salvaged = salvage_arrays(lake.landing_files, lake.job("orders_raw"))
     return salvaged.select("content_hash", F.col("record_seq").alias("element_no"), *values)

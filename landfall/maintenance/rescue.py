@@ -3,60 +3,59 @@
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.json_text import decoder, mend_escapes
-from landfall.functions.lineage import BATCH_SEPARATOR, Run, raw_lineage
+from landfall.functions.json_text import decoder, member_texts, mend_escapes
+from landfall.functions.lineage import BATCH_SEPARATOR, REPLAY_SUFFIX, Run, raw_lineage
 from landfall.functions.text import decode
-from landfall.ingest.columns import source_values
+from landfall.ingest.columns import as_table
 from landfall.operators.commits import committed_rows
-from landfall.operators.ordered import rows_before, with_running
+from landfall.operators.ordered import row_count, with_running
 from landfall.runtime import checkpoint
 from landfall.sources import job_files
-from landfall.sources.expand import Record, expand_records
-from landfall.sources.json_files import document_records, object_record
-from landfall.storage import Stores, locked
+from landfall.sources.blocks import RECORDS_PER_BLOCK, Block, parse_in_python, well_formed_records
+from landfall.sources.json_files import document_blocks, object_blocks
+from landfall.storage import Stores, locked, taking_turn
 
 _FIRST_ELEMENT = re.compile(r"\s*\[[ \t\r\n]*(?=\{)", re.ASCII)
 _NEXT_ELEMENT = re.compile(r"[ \t\r\n]*,[ \t\r\n]*(?=\{)")
 
 
 def replay_json_lines(stores: Stores, job_id: str, run: Run | None = None) -> DataFrame:
-    """Move a job's committed quarantine rows to its raw table if a log prefix or a trailing comma is all that is wrong.
+    """Move a job's committed quarantine rows to its raw table if only a log prefix or a trailing comma is wrong.
 
     The new rows get their ids from the quarantined text and are written first. A replay that is run
     again after a stop therefore replaces them instead of adding them twice.
 
     Returns:
-        All quarantine rows considered, with ``repaired`` and the record's ``columns`` and ``values``.
+        All quarantine rows considered, with ``repaired``. `landfall.sources.blocks.named_value` gives their values.
     """
-    with locked(stores.ledger, stores.raw, stores.quarantine):
+    with taking_turn(stores.ledger), locked(stores.raw, stores.quarantine):
         of_job = stores.quarantine.read().where(F.col("_batch_id").startswith(job_id + BATCH_SEPARATOR))
         committed = committed_rows(of_job, stores.ledger.read(), spread_by="_corrupt_record")
-        outcomes = checkpoint(
-            expand_records(committed, F.array(_mended(F.col("_corrupt_record"))), document_records)
-            .withColumn("repaired", F.isnull("corrupt_record"))
-            .drop("record_seq", "corrupt_record")
-        )
-        repaired = outcomes.where("repaired")
+        outcomes = checkpoint(parse_in_python(committed, F.array(_mended(F.col("_corrupt_record"))), document_blocks))
+        repaired = outcomes.where("well_formed = 1")
         if not repaired.isEmpty():
-            rows = _replayed_rows(repaired, job_id, run or Run())
+            rows = checkpoint(_replayed_rows(repaired, job_id, run or Run()))
             stores.raw.replace(rows.select("_source_file_hash", "_source_row_uuid"), rows)
-            stores.quarantine.delete(repaired.select("_source_file_hash", "_batch_id", "_corrupt_record"))
-    return outcomes
+            stores.quarantine.delete(repaired.select("_source_file_hash", "_batch_id", "_corrupt_record").distinct())
+    return outcomes.selectExpr("*", "well_formed = 1 as repaired", "get(rows, 0) as fields")
 
 
 def salvage_arrays(files: DataFrame, job: Job) -> DataFrame:
     """The complete objects at the start of the job's JSON arrays that are cut off or otherwise broken.
 
     Returns:
-        ``content_hash``, ``record_seq``, ``columns`` and ``values`` of each, once per distinct content.
+        `landfall.sources.blocks.well_formed_records` with ``content_hash``, once per distinct content.
     """
     arrays = job_files(files, [job]).where("detected_format = 'json'").select("content_hash", "content")
-    return expand_records(arrays, decode(F.col("content")), _leading_objects).drop("corrupt_record").distinct()
+    blocks = parse_in_python(arrays, decode(F.col("content")), _salvaged_blocks)
+    return well_formed_records(blocks.dropDuplicates(["content_hash", "first_seq"]))
 
 
 def _mended(text: Column) -> Column:
@@ -66,22 +65,28 @@ def _mended(text: Column) -> Column:
 
 def _replayed_rows(repaired: DataFrame, job_id: str, run: Run) -> DataFrame:
     origin = ["_run_id", "_batch_id", "_ingestion_timestamp", "_source_file_name", "_corrupt_record"]
-    records = with_running(repaired, ["_source_file_hash"], origin, {"record_seq": rows_before()}).withColumns(
+    blocks = with_running(repaired.drop("first_seq"), ["_source_file_hash"], origin, {"first_seq": row_count()})
+    blocks = blocks.withColumns(
         {"job_id": F.lit(job_id), "file_name": F.col("_source_file_name"), "content_hash": F.col("_source_file_hash")}
     )
     row_id = F.sha2(F.to_json(F.struct("content_hash", "record_seq", *origin)), 256)
-    return records.select(*source_values(repaired), *raw_lineage(run, row_id))
+    return as_table(blocks, raw_lineage(replace(run, run_id=run.run_id + REPLAY_SUFFIX), row_id))
 
 
-def _leading_objects(text: str) -> Iterator[Record]:
-    reader, text = decoder(), mend_escapes(text)
+def _salvaged_blocks(text: str) -> Iterator[Block]:
+    for objects in batched(_leading_objects(mend_escapes(text)), RECORDS_PER_BLOCK):
+        yield from object_blocks(objects)
+
+
+def _leading_objects(text: str) -> Iterator[dict]:
+    reader = decoder()
     start = _FIRST_ELEMENT.match(text)
     if not start or _is_valid_json(text, reader):
         return
     while start:
         try:
             members, end = reader.raw_decode(text, start.end())
-            yield object_record(members)
+            yield member_texts(members)
         except (ValueError, RecursionError):
             return
         start = _NEXT_ELEMENT.match(text, end)

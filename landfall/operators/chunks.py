@@ -14,9 +14,7 @@ from landfall.functions.plain_text import plain_text_columns
 from landfall.functions.text import column
 from landfall.operators.ordered import with_total_position
 from landfall.runtime import scratch_folder
-from landfall.storage.filesystem import FileSystem, task_filesystem
-
-_COPY_BYTES = 8 * 2**20
+from landfall.storage.filesystem import COPY_BYTES, FileSystem, task_filesystem
 
 
 def write_csv_chunks(
@@ -64,5 +62,5 @@ def _join_parts(chunk: Row) -> None:
         file.write(f"{chunk.header}\n".encode())
         for _, _, path in sorted((int(name[1]), int(name[2]), path) for name, path in numbered if name):
             with scratch.open_input_stream(path) as part:
-                shutil.copyfileobj(part, file, _COPY_BYTES)
+                shutil.copyfileobj(part, file, COPY_BYTES)
     output.move(unfinished, target)

@@ -8,13 +8,10 @@ that crashed or are still under way.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import fits_broadcast, salted_join
-from landfall.runtime import checkpoint
+from landfall.operators.joins import lookup_join
+from landfall.operators.skew import is_small
 from landfall.schemas import LOADED
 
-# About 50 MB of hex SHA-256 hashes.
-MAX_BROADCAST_HASHES = 500_000
-
 
 def load_entries(ledger: DataFrame) -> DataFrame:
     """The ledger rows that mark content as loaded."""
@@ -27,7 +24,7 @@ def loaded_hashes(ledger: DataFrame, name: str = "content_hash") -> DataFrame:
 
 
 def first_loads(ledger: DataFrame) -> DataFrame:
-    """Each loaded ``content_hash`` with the earliest time among its load entries, ``loaded_at``; null if none has one."""
+    """Each loaded ``content_hash`` with ``loaded_at``, the earliest time of its load entries if any has one."""
     return load_entries(ledger).groupBy("content_hash").agg(F.min("ingestion_timestamp").alias("loaded_at"))
 
 
@@ -47,14 +44,10 @@ def committed_rows(rows: DataFrame, ledger: DataFrame, spread_by: str = "_source
     """The rows whose file is loaded, found without shuffling ``rows`` wherever possible.
 
     A small ledger is broadcast. With a large one, the few hashes that crashed runs left are worked
-    out from the hash column alone and broadcast instead. Only if those are many, too, the rows are
-    shuffled, with large files spread over several tasks by ``spread_by``.
+    out from the hash column alone, and the rows are held against those instead.
     """
     key = ["_source_file_hash"]
     loaded = loaded_hashes(ledger, *key)
-    if fits_broadcast(loaded):
+    if is_small(loaded):
         return rows.join(F.broadcast(loaded), key, "left_semi")
-    uncommitted = checkpoint(uncommitted_hashes(rows, ledger))
-    if uncommitted.count() <= MAX_BROADCAST_HASHES:
-        return rows.join(F.broadcast(uncommitted), key, "left_anti")
-    return salted_join(rows, uncommitted, key, "left_anti", spread_by=spread_by)
+    return lookup_join(rows, uncommitted_hashes(rows, ledger), key, "left_anti", spread_by=spread_by)

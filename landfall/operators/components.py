@@ -7,7 +7,8 @@ never grows, and the number of passes grows only with the logarithm of the longe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import ROWS_PER_TASK, salted_join
+from landfall.operators.joins import salted_join
+from landfall.operators.skew import least_hot_rows
 from landfall.runtime import checkpoint
 
 
@@ -21,10 +22,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low").distinct()
     while True:
         edges = checkpoint(edges)
-        unsettled, size = _progress(edges)
+        unsettled, greatest_degree = _progress(edges)
         if not unsettled:
             return edges.selectExpr("high as node", "low as root")
-        salted = size > ROWS_PER_TASK
+        salted = greatest_degree >= least_hot_rows(edges.sparkSession)
         edges = _large_star(edges, salted)
         edges = _small_star(checkpoint(edges) if salted else edges, salted)
 
@@ -34,9 +35,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _progress(edges: DataFrame) -> tuple[int, int]:
-    """How many nodes are neither the centre nor a leaf of a star, and the number of edges."""
+    """How many nodes are neither the centre nor a leaf of a star, and the most edges that one node has."""
     degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
-    return degrees.selectExpr("count_if(least < node and degree > 1)", "sum(degree) div 2").collect()[0]
+    return degrees.selectExpr("count_if(least < node and degree > 1)", "max(degree)").collect()[0]
 
 
 def _large_star(edges: DataFrame, salted: bool) -> DataFrame:

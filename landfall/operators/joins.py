@@ -1,64 +1,54 @@
 """Join rows to a lookup table although one key may hold a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup
-table nearly always comes from an aggregation, so hot keys are spread here explicitly.
+Adaptive execution alone is not enough for that. It notices a small lookup only after the rows have
+been shuffled, and it splits a skewed join only if the lookup does not come from an aggregation.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
+from landfall.operators.skew import fits_broadcast, hot_keys, is_small, row_bytes
+from landfall.runtime import checkpoint
 
-# Bounds the broadcast list of hot keys. A key that misses the list is joined unsalted, and it holds
-# less than 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 10_000
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+# Raw tables can have source columns of any name, so these stay out of their way.
+_HOT_KEY, _WAYS, _SALT = "_landfall_hot_key", "_landfall_ways", "_landfall_salt"
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with few rows per key: by broadcast if that is small, else salted.
+    """Join ``rows`` to a ``lookup`` with few rows per key: by broadcast if that is small, else by `salted_join`.
+
+    A lookup that is derived from large tables is first computed and measured, since it often turns
+    out small enough to spare the rows their shuffle.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: A column of ``rows`` that varies within a key, such as a row id.
     """
-    if fits_broadcast(lookup):
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if is_small(rows):
+        return rows.join(lookup, list(keys), how)
+    lookup = checkpoint(lookup)
+    if fits_broadcast(rows.sparkSession, lookup.agg(F.sum(row_bytes(lookup.columns))).collect()[0][0] or 0):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, spread_by=spread_by)
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    *,
-    spread_by: str,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
     """Shuffle join that deals each hot key over as many tasks as its rows need.
 
     Only the lookup rows of hot keys are repeated. The salt is a hash, not a random number, so a
     retried task sends every row where it went before.
     """
-    keys = list(keys)
-    hot_keys = F.broadcast(
-        rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
-        .where("_ways > 1")
-        .orderBy(F.desc("_ways"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    is_hot = F.xxhash64(*keys) == F.col("_hot_key")
-    ways = F.coalesce("_ways", F.lit(1))
-    dealt = rows.join(hot_keys, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
-    repeated = lookup.join(hot_keys, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    helpers = ("_hot_key", "_ways")
-    return dealt.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    ways_by_key = F.broadcast(rows.sparkSession.createDataFrame(pa.table({_HOT_KEY: [*hot], _WAYS: [*hot.values()]})))
+    is_hot = F.xxhash64(*keys) == F.col(_HOT_KEY)
+    ways = F.coalesce(_WAYS, F.lit(1))
+    dealt = rows.join(ways_by_key, is_hot, "left").withColumn(_SALT, F.pmod(F.xxhash64(spread_by), ways))
+    repeated = lookup.join(ways_by_key, is_hot, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.drop(_HOT_KEY, _WAYS).join(repeated.drop(_HOT_KEY, _WAYS), [*keys, _SALT], how).drop(_SALT)

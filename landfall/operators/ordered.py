@@ -1,116 +1,112 @@
 """Running values over ordered groups of any size.
 
-A window sorts each group in one task. Here the rows are range-partitioned by group and order, which
-cuts a large group into consecutive slices. Each slice gets an ordinary window, and what the earlier
-slices of its group add up to is carried in from a table with at most one row per slice.
+A window sorts each group in one task, which is right for all but the hot groups. Those are
+range-partitioned into consecutive slices instead. Each slice gets an ordinary window, and what the
+other slices of its group add up to is carried in from a table with at most two rows per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from landfall.operators.skew import hot_keys
+from landfall.operators.union import union_all
 from landfall.runtime import checkpoint
 
 
 @dataclass(frozen=True)
-class SumBefore:
-    """The sum of ``value`` over the group's earlier rows; 0 if there are none."""
+class Sum:
+    """The sum of ``value`` over the group's earlier rows, or its ``later`` ones; 0 if there are none."""
 
     value: Column
+    later: bool = False
 
-    def of_slice(self, order: Sequence[str], descending: bool) -> Column:
-        """The aggregate that a slice hands on to later ones."""
+    def of_slice(self, order: Sequence[str]) -> Column:
+        """The aggregate that a slice hands on to the others."""
         return F.sum(self.value)
 
-    @staticmethod
-    def over(value: Column, window: WindowSpec) -> Column:
-        """The running value within a window."""
-        return F.sum(value).over(window)
+    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The running value as a window expression."""
+        return F.coalesce(F.sum(value).over(_one_side(keys, order, self.later)), F.lit(0))
 
     @staticmethod
-    def combine(carried: Column, local: Column) -> Column:
-        """The result from what earlier slices and the row's own slice gave."""
-        return F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0))
+    def combine(local: Column, carried: Column) -> Column:
+        """The result from what the row's own slice and the other slices gave."""
+        return local + F.coalesce(carried, F.lit(0))
 
 
 @dataclass(frozen=True)
-class LastBefore:
-    """The last ``value`` that is not null among the group's earlier rows; null if there is none."""
+class Nearest:
+    """The nearest ``value`` that is not null among the group's earlier rows, or its ``later`` ones; else null."""
 
     value: Column
+    later: bool = False
 
-    def of_slice(self, order: Sequence[str], descending: bool) -> Column:
-        """The aggregate that a slice hands on to later ones."""
-        last_by = F.min_by if descending else F.max_by
-        return last_by(self.value, F.when(F.isnotnull(self.value), F.struct(*order)))
+    def of_slice(self, order: Sequence[str]) -> Column:
+        """The aggregate that a slice hands on to the others."""
+        outermost = F.min_by if self.later else F.max_by
+        return outermost(self.value, F.when(F.isnotnull(self.value), F.struct(*order)))
 
-    @staticmethod
-    def over(value: Column, window: WindowSpec) -> Column:
-        """The running value within a window."""
-        return F.last(value, ignorenulls=True).over(window)
+    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The running value as a window expression."""
+        return F.last(value, ignorenulls=True).over(_one_side(keys, order, self.later))
 
     @staticmethod
-    def combine(carried: Column, local: Column) -> Column:
-        """The result from what earlier slices and the row's own slice gave."""
+    def combine(local: Column, carried: Column) -> Column:
+        """The result from what the row's own slice and the other slices gave."""
         return F.coalesce(local, carried)
 
 
-def rows_before() -> SumBefore:
-    """A row's 0-based position in its group."""
-    return SumBefore(F.lit(1))
+def row_count(later: bool = False) -> Sum:
+    """The number of the group's earlier rows, which is a row's 0-based position, or of its ``later`` ones."""
+    return Sum(F.lit(1), later)
+
+
+@dataclass(frozen=True)
+class Groups:
+    """The ``rows`` of some whole groups: either ordinary ones, or hot ones that must be cut into slices."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    are_hot: bool
+
+    def with_running(self, order: Sequence[str], columns: Mapping[str, Sum | Nearest]) -> DataFrame:
+        """Add running ``columns`` to the rows of each group, taken in ``order``."""
+        if self.are_hot:
+            return _in_slices(self.rows, self.keys, order, columns)
+        return _in_windows(self.rows, self.keys, order, columns)
+
+
+def split_groups(frame: DataFrame, keys: Sequence[str]) -> list[Groups]:
+    """The ordinary groups of ``frame`` and, if there are any, its hot ones."""
+    hot = hot_keys(frame, keys)
+    if not hot:
+        return [Groups(frame, keys, are_hot=False)]
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    return [Groups(frame.where(~is_hot), keys, are_hot=False), Groups(frame.where(is_hot), keys, are_hot=True)]
 
 
 def with_running(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: dict[str, SumBefore | LastBefore],
-    descending: bool = False,
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Sum | Nearest]
 ) -> DataFrame:
     """Add running ``columns`` to the rows of each group of ``keys``, taken in ``order``.
 
-    The slices are checkpointed, because their borders come from a sample and both the windows and
-    the carried totals must see the same ones.
+    ``frame`` is read more than once, so a costly one should be checkpointed.
     """
-    sort = [F.desc(name) if descending else F.asc(name) for name in order]
-    sliced = checkpoint(frame.repartitionByRange(*keys, *sort).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*keys))
-
-    by_slice = Window.partitionBy("_group").orderBy("_slice")
-    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_slice", "_group")
-        .agg(*(running.of_slice(order, descending).alias(name) for name, running in columns.items()))
-        .select(
-            "_slice",
-            "_group",
-            F.row_number().over(by_slice).alias("_slice_no"),
-            *(running.over(F.col(name), earlier_slices).alias(f"_carried_{name}") for name, running in columns.items()),
-        )
-        # Only the first group of a slice can have begun earlier, so at most one row per slice is left.
-        .where("_slice_no > 1")
-    )
-
-    earlier_rows = Window.partitionBy("_slice", *keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.withColumns({name: running.over(running.value, earlier_rows) for name, running in columns.items()})
-        .join(F.broadcast(carried), ["_slice", "_group"], "left")
-        .select(
-            *frame.columns,
-            *(running.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, running in columns.items()),
-        )
-    )
+    return union_all(groups.with_running(order, columns) for groups in split_groups(frame, keys))
 
 
 def with_total_position(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each row's 0-based ``position`` in ``order`` and the number of ``total_rows``, in one shuffle.
 
-    The partitions of the result are sorted and follow each other.
+    The partitions of the result are sorted and follow each other. The one window without a key is
+    over the sizes of those partitions.
     """
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = checkpoint(in_order.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ids = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    numbered = checkpoint(in_order.withColumns(ids))
     slices = numbered.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     by_slice = Window.orderBy("_slice")
     all_slices = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -122,3 +118,36 @@ def with_total_position(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.join(F.broadcast(shifts), "_slice").select(
         *frame.columns, F.expr("_id + _shift").alias("position"), "total_rows"
     )
+
+
+def _one_side(keys: Sequence[str], order: Sequence[str], later: bool) -> WindowSpec:
+    """Later rows are reached by reversing the order, because frames that look ahead take quadratic time."""
+    return Window.partitionBy(*keys).orderBy(*map(F.desc if later else F.asc, order)).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+
+
+def _in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Sum | Nearest]
+) -> DataFrame:
+    return rows.withColumns({name: running.over(running.value, keys, order) for name, running in columns.items()})
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Sum | Nearest]
+) -> DataFrame:
+    """The slices are checkpointed: their borders come from a sample, and both uses must see the same ones."""
+    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = sliced.withColumn("_group", F.struct(*keys))
+    from_others = [running.over(F.col(name), ["_group"], ["_slice"]).alias(name) for name, running in columns.items()]
+    carried = (
+        sliced.groupBy("_slice", "_group")
+        .agg(*(running.of_slice(order).alias(name) for name, running in columns.items()))
+        .withColumns({"_carried": F.struct(*from_others), "_slices": F.expr("count(*) over (partition by _group)")})
+        # Only the first and the last group of a slice can reach beyond it.
+        .where("_slices > 1")
+        .select("_slice", "_group", "_carried")
+    )
+    combined = [running.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()]
+    within_slices = _in_windows(sliced, ["_slice", *keys], order, columns)
+    return within_slices.join(F.broadcast(carried), ["_slice", "_group"], "left").select(*rows.columns, *combined)

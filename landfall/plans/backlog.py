@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.operators.ordered import SumBefore, rows_before, with_running
-from landfall.plans.contents import distinct_contents
+from landfall.plans.contents import distinct_contents, oldest_first
 from landfall.runtime import checkpoint
 
 
@@ -53,9 +52,7 @@ def split_backlog(pending: DataFrame, parts: int = 10) -> DataFrame:
     and then as many as fit. Any two successive runs exceed the budget, so a job needs at most
     ``2 * parts`` of them, however many files it has.
     """
-    running = {"files_before": rows_before(), "bytes_before": SumBefore(F.col("size_bytes"))}
-    files = pending.select("job_id", "uri", "modified_at", "size_bytes")
-    queue = checkpoint(with_running(checkpoint(files), ["job_id"], ["modified_at", "uri"], running))
+    queue = oldest_first(checkpoint(pending.select("job_id", "uri", "modified_at", "size_bytes")))
     cuts = _find_cuts(queue, parts)
     files_at = _by_job({job_id: [cut.files for cut in found] for job_id, found in cuts.items()})
     bytes_at = _by_job({job_id: [cut.size_bytes for cut in found] for job_id, found in cuts.items()})

@@ -1,9 +1,13 @@
 """From files to distinct contents, the unit in which loads are decided."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.commits import with_is_loaded
+from landfall.operators.ordered import Sum, row_count, with_running
+from landfall.runtime import checkpoint
 
 
 def distinct_contents(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -12,13 +16,38 @@ def distinct_contents(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
     Of files with equal bytes, the one with the greatest ``uri`` stands for all. Copies are merged
     before the ledger is joined, so content that was sent a million times is still one row.
     """
-    described = ("uri", "file_name", "modified_at", "size_bytes", "detected_format")
-    contents = inventory.groupBy("job_id", "content_hash").agg(
-        F.count("*").alias("copies"), *(F.max_by(name, "uri").alias(name) for name in described)
-    )
-    return with_is_loaded(contents, ledger)
+    content = ["job_id", "content_hash"]
+    described = [F.expr(f"max_by({name}, uri) as {name}") for name in inventory.columns if name not in content]
+    return with_is_loaded(inventory.groupBy(*content).agg(F.expr("count(*) as copies"), *described), ledger)
 
 
 def pending_files(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files that the next run of each job would load."""
     return distinct_contents(inventory, ledger).where("not is_loaded")
+
+
+def left_to_first_job(contents: DataFrame, job_ids: Sequence[str]) -> DataFrame:
+    """Let content that several of the jobs have count as loaded for all but the first of them."""
+    if len(job_ids) == 1:
+        return contents
+    turn = F.array_position(F.lit(list(job_ids)), F.col("job_id"))
+    first_turn = F.min(turn).over(Window.partitionBy("content_hash"))
+    return contents.withColumn("is_loaded", F.col("is_loaded") | (turn > first_turn))
+
+
+def oldest_first(pending: DataFrame) -> DataFrame:
+    """Each job's pending files as a queue: with the ``files_before`` and ``bytes_before`` that arrived earlier."""
+    running = {"files_before": row_count(), "bytes_before": Sum(F.col("size_bytes"))}
+    return checkpoint(with_running(pending, ["job_id"], ["modified_at", "uri"], running))
+
+
+def instalments(pending: DataFrame, pending_bytes: int, budget_bytes: int) -> list[DataFrame]:
+    """One job's pending files in parts of about ``budget_bytes``, oldest first.
+
+    A run commits part by part. That bounds what the executors hold, and a stop late in a large
+    backfill costs only the part that was under way.
+    """
+    if pending_bytes <= budget_bytes:
+        return [pending]
+    queue = oldest_first(pending).withColumn("part", F.expr(f"bytes_before div {budget_bytes}"))
+    return [queue.where(F.col("part") == part) for (part,) in sorted(queue.select("part").distinct().collect())]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.jobs import per_job
 from landfall.functions.json_text import Number, decoder, document_objects
 from landfall.functions.text import column
 from landfall.operators.union import union_all
@@ -17,7 +16,8 @@ from landfall.profiling.columns import by_column
 from landfall.runtime import checkpoint
 from landfall.schemas import source_columns
 from landfall.sources import Landing, job_files
-from landfall.sources.csv_files import record_fields, record_texts
+from landfall.sources.blocks import value_at, well_formed_records
+from landfall.sources.csv_files import with_records
 from landfall.sources.json_files import documents
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean", type(None): "null"}
@@ -31,10 +31,8 @@ def header_signatures(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
     """
     jobs = [job for job in jobs if job.csv_header]
     signatures = checkpoint(
-        job_files(files, jobs)
-        .where("detected_format = 'csv'")
-        .withColumn("header", F.explode(F.slice(record_texts(F.col("content"), jobs), 1, 1)))
-        .withColumn("names", F.transform(record_fields(F.col("header"), jobs), lambda name: F.coalesce(name, F.lit(""))))
+        with_records(job_files(files, jobs).where("detected_format = 'csv'"), jobs)
+        .withColumn("names", F.expr("transform(first_fields, name -> coalesce(name, ''))"))
         .groupBy("job_id", F.array_join("names", "|").alias("signature"))
         .agg(
             F.count("*").alias("files"),
@@ -42,7 +40,7 @@ def header_signatures(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
             F.max("modified_at").alias("last_seen"),
             F.min(F.sort_array(F.array_distinct("names"))).alias("name_set"),
         )
-    )
+    ).where("signature is not null")
     mains = signatures.groupBy("job_id").agg(F.expr("min(struct(-files, signature, name_set)) as main"))
     relation = (
         F.when(F.expr("signature = main.signature"), "main")
@@ -81,10 +79,10 @@ def column_drift(landing: Landing, ledger: DataFrame, raw_tables: Mapping[str, D
         counts = by_column(names, [F.count(column(name)) for name in names], "stored_values")
         return raw.agg(F.lit(job.job_id).alias("job_id"), counts)
 
+    blocks = landing.read(checkpoint(pending_files(landing.inventory(), ledger)))
     incoming = (
-        landing.read(checkpoint(pending_files(landing.inventory(), ledger)))
-        .selectExpr("job_id", "content_hash", "modified_at", "inline(arrays_zip(columns, values)) as (column_name, value)")
-        .dropna(subset=["column_name", "value"])
+        well_formed_records(blocks)
+        .withColumn("column_name", F.explode(F.filter("columns", lambda name, place: F.isnotnull(value_at(place)))))
         .groupBy("job_id", "column_name")
         .agg(
             F.count("*").alias("incoming_values"),

@@ -1,12 +1,13 @@
 """From append-only customer deliveries to each customer's current state and history."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.ordered import LastBefore, rows_before, with_running
-from landfall.runtime import checkpoint
+from landfall.operators.ordered import Groups, Nearest, row_count, split_groups
+from landfall.operators.union import union_all
 from landfall.schemas import LOAD_ORDER, PARTITION_COLUMN
 from landfall.storage import Table
 
@@ -49,36 +50,28 @@ def merge_month(rows: DataFrame, month: date, current: Table, rejects: Table) ->
     )
     current.merge(updates, ["customer_id"], _latest_per_customer)
     rejected = in_month.where("customer_id is null").withColumn("month", first_day)
-    rejects.replace(rejected.select("month"), rejected.select("month", "_source_row_uuid", "id", "name", "email", "city"))
+    rejected = rejected.select("month", "_source_row_uuid", "id", "name", "email", "city")
+    rejects.replace(rejected.select("month").distinct(), rejected)
 
 
 def city_history(rows: DataFrame) -> DataFrame:
-    """The periods during which each customer's city stayed the same. Rows without an id or a city are left out.
-
-    A first pass finds the rows at which the city changes. In a second, each of these, and an end mark
-    per customer, closes the period before it. Neither needs all rows of a customer in one task.
-    """
+    """The periods during which each customer's city stayed the same. Rows without an id or a city are left out."""
     deliveries = rows.select(customer_key("id"), "city", *LOAD_ORDER).dropna(subset=["customer_id", "city"])
-    customer = ["customer_id"]
-    starts = (
-        with_running(deliveries, customer, LOAD_ORDER, {"place": rows_before(), "before": LastBefore(F.col("city"))})
-        .where("city is distinct from before")
-        .selectExpr("customer_id", "place", "city", "_ingestion_timestamp as since")
-    )
-    ends = deliveries.groupBy(*customer).agg(F.count("*").alias("place"))
-    marks = checkpoint(starts.unionByName(ends, allowMissingColumns=True))
-    closing = {"version_no": rows_before(), "period": LastBefore(F.struct("place", "city", "since"))}
-    return (
-        with_running(marks, customer, ["place"], closing)
-        .where("version_no > 0")
-        .selectExpr(
-            "customer_id",
-            "version_no",
-            "period.city",
-            "period.since as valid_from",
-            "since as valid_to",
-            "place - period.place as deliveries",
-        )
+    return union_all(map(_city_periods, split_groups(deliveries, ["customer_id"])))
+
+
+def _city_periods(customers: Groups) -> DataFrame:
+    """A first pass finds the rows at which the city changes; in a second, each of these looks ahead to the next."""
+    around = {"previous_city": Nearest(F.col("city")), "rows_after": row_count(later=True)}
+    changes = customers.with_running(LOAD_ORDER, around).where("city is distinct from previous_city")
+    around = {"earlier": row_count(), "next": Nearest(F.struct("_ingestion_timestamp", "rows_after"), later=True)}
+    return replace(customers, rows=changes).with_running(LOAD_ORDER, around).selectExpr(
+        "customer_id",
+        "earlier + 1 as version_no",
+        "city",
+        "_ingestion_timestamp as valid_from",
+        "next._ingestion_timestamp as valid_to",
+        "rows_after - coalesce(next.rows_after, -1) as deliveries",
     )
 
 

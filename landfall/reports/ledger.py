@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.times import whole_seconds
 from landfall.operators.commits import first_loads
-from landfall.operators.joins import lookup_join
-from landfall.operators.ordered import SumBefore, with_running
+from landfall.operators.ordered import Sum, with_running
 from landfall.runtime import checkpoint
 from landfall.schemas import LOADED
 
@@ -44,14 +43,14 @@ def weekly_lag(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("ties"))
     )
-    ranked = with_running(histogram, week, ["seconds"], {"shorter": SumBefore(F.col("ties"))})
-    totals = histogram.groupBy(*week).agg(F.sum("ties").alias("files"))
-    return (
-        lookup_join(ranked, totals, week, "inner", spread_by="seconds")
-        .groupBy(*week, "files")
-        .agg(_percentile(50).alias("median_seconds"), _percentile(95).alias("p95_seconds"), _percentile(100).alias("max_seconds"))
+    around = {"shorter": Sum(F.col("ties")), "longer": Sum(F.col("ties"), later=True)}
+    return with_running(histogram, week, ["seconds"], around).groupBy(*week).agg(
+        F.sum("ties").alias("files"),
+        _percentile(50).alias("median_seconds"),
+        _percentile(95).alias("p95_seconds"),
+        F.max("seconds").alias("max_seconds"),
     )
 
 
 def _percentile(percent: int) -> Column:
-    return F.expr(f"min(seconds) filter (where 100 * (shorter + ties) >= {percent} * files)")
+    return F.expr(f"min(seconds) filter (where 100 * (shorter + ties) >= {percent} * (shorter + ties + longer))")

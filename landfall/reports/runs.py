@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.ordered import LastBefore, with_running
+from landfall.operators.ordered import Nearest, with_running
 
 
 def run_outcomes(run_log: DataFrame) -> DataFrame:
@@ -39,15 +39,13 @@ def failure_recoveries(run_log: DataFrame) -> DataFrame:
     awaited = (
         run_log.where("event = 'finished' or event = 'loaded' and file_name is not null")
         .selectExpr("job_id", "logged_at", "event", "if(event = 'loaded', file_name, '') as subject")
-        .distinct()
     )
-    # Walking back in time, a failure comes before the lines of its own moment, whose `failure` is null.
+    # A failure sorts after the awaited lines of its own moment, whose `failure` is null.
     timelines = with_running(
         waits.unionByName(awaited, allowMissingColumns=True),
         ["job_id", "event", "subject"],
         ["logged_at", "failure"],
-        {"next_at": LastBefore(F.expr("if(failure is null, logged_at, null)"))},
-        descending=True,
+        {"next_at": Nearest(F.expr("if(failure is null, logged_at, null)"), later=True)},
     )
     return (
         timelines.where("failure is not null")

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.ordered import SumBefore, with_running
+from landfall.operators.ordered import Sum, with_running
 from landfall.operators.union import lineage_of, per_dataset
+from landfall.runtime import checkpoint
 from landfall.schemas import source_columns
 
 
@@ -53,7 +54,7 @@ def file_volumes(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def batch_volumes(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Files and rows of every batch, and the table's ``running_rows`` after it."""
-    batches = (
+    batches = checkpoint(
         lineage_of(raw_tables)
         .groupBy("dataset", "_batch_id")
         .agg(
@@ -62,7 +63,7 @@ def batch_volumes(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count("*").alias("batch_rows"),
         )
     )
-    running = with_running(batches, ["dataset"], ["batch_at", "_batch_id"], {"earlier": SumBefore(F.col("batch_rows"))})
+    running = with_running(batches, ["dataset"], ["batch_at", "_batch_id"], {"earlier": Sum(F.col("batch_rows"))})
     return running.withColumn("running_rows", F.expr("earlier + batch_rows")).drop("earlier")
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -65,8 +65,10 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
+def concurrently(spark: SparkSession, actions: Sequence[Callable]) -> list:
+    """Run independent Spark actions side by side, each to its end, and return their results or the first error."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]

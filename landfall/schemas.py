@@ -29,6 +29,12 @@ RUN_LOG_SCHEMA = (
     "run_id string, line_no int, job_id string, logged_at timestamp_ntz, event string, file_name string, detail string"
 )
 LANDING_SCHEMA = "uri string, modified_at timestamp_ntz, content binary"
+CATALOG_SCHEMA = "uri string, modified_at timestamp_ntz, size_bytes bigint, content_hash string, head binary"
+JOBS_SCHEMA = (
+    "job_id string, dataset string, source_uri string, source_format string, source_pattern string, "
+    "table_name string, table_location string, csv_header boolean, csv_delimiter string, csv_encoding string, "
+    "csv_multiline boolean, json_multiline boolean"
+)
 
 
 def source_columns(columns: list[str]) -> list[str]:

@@ -1,5 +1,6 @@
 """A lake at one moment, exported as one Parquet table per store."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
@@ -8,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.config import Job, jobs_from_table, select_jobs
 from landfall.operators.commits import committed_rows
 from landfall.runtime import concurrently
-from landfall.schemas import LANDING_SCHEMA, LEDGER_SCHEMA, LINEAGE_SCHEMA, QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
+from landfall.schemas import (
+    JOBS_SCHEMA,
+    LANDING_SCHEMA,
+    LEDGER_SCHEMA,
+    LINEAGE_SCHEMA,
+    QUARANTINE_SCHEMA,
+    RUN_LOG_SCHEMA,
+)
 from landfall.sources import Landing
 from landfall.storage.filesystem import FileSystem
 
@@ -36,8 +44,9 @@ class Snapshot:
 
     @cached_property
     def jobs(self) -> list[Job]:
-        """All jobs, ordered by id."""
-        return jobs_from_table(self.spark.read.parquet(self.location("ingest_jobs")))
+        """All jobs, ordered by id. Loads and reports on a snapshot both take the files' bytes as they are."""
+        jobs = jobs_from_table(self._read("ingest_jobs", JOBS_SCHEMA))
+        return [replace(job, decompress=False) for job in jobs]
 
     def job(self, job_id: str) -> Job:
         """The job with this id."""

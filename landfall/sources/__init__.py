@@ -1,14 +1,4 @@
-"""Find files and read them as records.
-
-Every reader takes a frame of files with their ``content`` and returns one row per record: the
-file's other columns, and
-
-* ``columns`` and ``values``, two arrays that pair up by position, for a well-formed record;
-* ``record_seq``, its 0-based position among the well-formed records of its file;
-* ``corrupt_record``, the text as written, for a malformed record. The other three are then null.
-
-Because each record names its own columns, files with any mix of layouts are read in one scan.
-"""
+"""Find files and read them as `landfall.sources.blocks` of records."""
 
 from landfall.sources.folder import FolderLanding
 from landfall.sources.landing import Landing, describe_files, job_files, visible_files

@@ -1,81 +1,60 @@
 """Read CSV files, each under its own header, without leaving the JVM and without a shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.csv_text import split_fields, split_records
-from landfall.functions.files import has_extension
+from landfall.functions.csv_text import count_fields, csv_dialect, field_value, split_records, written_fields
+from landfall.functions.files import has_extension, unpacked_name
 from landfall.functions.jobs import per_job
 from landfall.functions.text import decode
 
-# Well-formed records come first, so that their place in the array is their record number.
-_RECORDS = """
-    posexplode(concat(
-        filter(_rows, (row, i) -> i >= _header_rows and (_lenient or size(row.values) = size(_columns))),
-        filter(_rows, row -> not _lenient and size(row.values) != size(_columns))
-    )) as (_position, _row)
-"""
-
 
 def read_csv(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
-    """The records of CSV files. One with more or fewer fields than its file's first record is malformed.
+    """One block per CSV file. A record with more or fewer fields than the file's first record is malformed.
 
     Every ``piece`` of a file after the first starts with a copy of the file's first record.
     """
-    kept = files.drop("content").columns
     has_header = per_job(jobs, lambda job: job.csv_header)
-    rows = F.transform(
-        record_texts(F.col("content"), jobs),
-        lambda text: F.struct(text.alias("text"), record_fields(text, jobs).alias("values")),
-    )
-    columns = F.when(has_header, F.expr("transform(get(_rows, 0).values, name -> coalesce(name, ''))")).otherwise(
-        F.expr("transform(get(_rows, 0).values, (value, i) -> concat('_c', i))")
+    from_header = F.expr("transform(first_fields, name -> coalesce(name, ''))")
+    numbered = F.expr("transform(first_fields, (value, place) -> concat('_c', place))")
+    misfits = F.filter("records", lambda record: count_fields(record, F.col("dialect")) != F.size("first_fields"))
+    checked = with_records(files, jobs).withColumns(
+        {
+            "columns": F.when(has_header, from_header).otherwise(numbered),
+            "corrupt_records": F.when(per_job(jobs, lambda job: job.csv_lenient), F.array()).otherwise(misfits),
+            "skipped": (has_header | F.expr("piece > 0")).cast("int"),
+        }
     )
+    fitting = F.filter("body", lambda record: count_fields(record, F.col("dialect")) == F.size("columns"))
     return (
-        files.select(*kept, rows.alias("_rows"))
-        .withColumns(
-            {
-                "_columns": columns,
-                "_header_rows": (has_header | F.expr("piece > 0")).cast("int"),
-                "_lenient": per_job(jobs, lambda job: job.csv_lenient),
-            }
-        )
-        .selectExpr(*kept, "_columns", "_lenient", _RECORDS)
-        .withColumn("_fits", F.expr("_lenient or size(_row.values) = size(_columns)"))
+        checked.selectExpr("*", "slice(records, skipped + 1, size(records)) as body")
+        .withColumn("lines", F.when(F.expr("size(corrupt_records) > 0"), fitting).otherwise(F.col("body")))
         .selectExpr(
-            *kept,
-            "if(_fits, bigint(_position), null) as record_seq",
-            "if(_fits, _columns, null) as columns",
-            "if(_fits, _row.values, null) as values",
-            "if(_fits, null, _row.text) as corrupt_record",
+            "* except (records, first_fields, skipped, body)",
+            "0L as first_seq",
+            "cast(array() as array<array<string>>) as rows",
+            "size(body) - size(corrupt_records) as well_formed",
+            "size(corrupt_records) as malformed",
         )
     )
 
 
-def record_texts(content: Column, jobs: Sequence[Job]) -> Column:
-    """A file's records as written, decoded and split by the options of the row's job."""
-    text = per_job(jobs, lambda job: job.csv_encoding, lambda encoding: decode(content, encoding))
-
-    def split(options: tuple[str | None, bool]) -> Column:
-        configured, multiline = options
-        return _with_delimiter(configured, lambda delimiter: split_records(text, delimiter, multiline))
-
-    return per_job(jobs, lambda job: (job.csv_delimiter if job.csv_multiline else ",", job.csv_multiline), split)
-
-
-def record_fields(record: Column, jobs: Sequence[Job]) -> Column:
-    """The fields of one record, split at the delimiter of the row's job."""
-    return per_job(
-        jobs,
-        lambda job: job.csv_delimiter,
-        lambda configured: _with_delimiter(configured, lambda delimiter: split_fields(record, delimiter)),
+def with_records(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
+    """Replace ``content`` by the file's ``dialect``, its ``records`` as written and the ``first_fields``."""
+    text = per_job(jobs, lambda job: job.csv_encoding, lambda encoding: decode(F.col("content"), encoding))
+    dialect = per_job(jobs, lambda job: (job.csv_delimiter, job.csv_multiline), lambda options: _dialect(*options))
+    return (
+        files.withColumns({"dialect": dialect, "records": split_records(text, dialect)})
+        .withColumn("first_fields", F.transform(written_fields(F.get("records", 0), F.col("dialect")), field_value))
+        .drop("content")
     )
 
 
-def _with_delimiter(configured: str | None, build: Callable[[str], Column]) -> Column:
-    if configured is not None:
-        return build(configured)
-    return F.when(has_extension("file_name", "tsv"), build("\t")).otherwise(build(","))
+def _dialect(delimiter: str | None, multiline: bool) -> Column:
+    if delimiter is not None:
+        return csv_dialect(delimiter, multiline)
+    is_tsv = has_extension(unpacked_name("file_name"), "tsv")
+    return F.when(is_tsv, csv_dialect("\t", multiline)).otherwise(csv_dialect(",", multiline))

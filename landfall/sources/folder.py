@@ -2,6 +2,8 @@
 
 import hashlib
 from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +12,20 @@ from pyspark.sql import functions as F
 from landfall.config import Job
 from landfall.functions.files import EMPTY_CONTENT_HASH, MAGIC_LENGTH, content_hash, file_name, scanned_uri
 from landfall.functions.jobs import claimed_by_any
-from landfall.functions.times import utc_time
+from landfall.functions.times import moment, utc_time
+from landfall.runtime import checkpoint, scratch_folder
 from landfall.sources.landing import INVENTORY_COLUMNS, FileGroup, Landing, assign_jobs
+from landfall.sources.packed import unpacked_copies
 from landfall.sources.parquet_files import scan_parquet
-from landfall.sources.pieces import fetch_pieces
-from landfall.storage.filesystem import FileSystem, listed_files, literal_path, task_filesystem
+from landfall.sources.pieces import fetch_pieces, number_through_pieces
+from landfall.storage import Table
+from landfall.storage.filesystem import COPY_BYTES, FileSystem, listed_files, literal_path, open_in_task
 
 PIECE_BYTES = 8 * 2**20
 
+# What the storage tells about a file without opening it.
+_VERSION = ["uri", "modified_at", "size_bytes"]
+
 
 class FolderLanding(Landing):
     """The jobs' landing folders as they are listed at this moment. A missing folder is an error.
@@ -25,13 +33,18 @@ class FolderLanding(Landing):
     As everywhere in Spark, subfolders whose name starts with a dot or an underscore are passed over.
 
     Args:
+        catalog: A `landfall.storage.catalog_table` in which to remember hashes. A file is then only
+            hashed again if its size or modification time has changed.
         piece_bytes: No task holds more than about this much of a file. Larger files are hashed as a
             stream and read by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, jobs: Sequence[Job], piece_bytes: int = PIECE_BYTES):
+    def __init__(
+        self, spark: SparkSession, jobs: Sequence[Job], catalog: Table | None = None, piece_bytes: int = PIECE_BYTES
+    ):
         jobs = [job.reading_from(_existing_folder(spark, job.source_uri)) for job in jobs]
         self.piece_bytes = piece_bytes
+        self._catalog = catalog
         self._scan = (
             spark.read.format("binaryFile")
             .options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
@@ -47,30 +60,61 @@ class FolderLanding(Landing):
 
     def inventory(self) -> DataFrame:
         """One row per job and file of that job. Empty files have no ``modified_at``."""
-        described = ("uri", "modified_at", "size_bytes")
-        small = self._files.select(
-            *described,
-            content_hash("content").alias("content_hash"),
-            F.substring("content", 1, MAGIC_LENGTH).alias("head"),
-        )
-        large = (
-            self._stored.where(f"size_bytes > {self.piece_bytes}")
-            .select(*described, stored_fingerprint("uri").alias("fingerprint"))
-            .select(*described, "fingerprint.*")
-        )
+        hashed = self._fingerprints(self._files, self._stored) if self._catalog is None else self._from_catalog()
         # A scan yields no row for an empty file, so those are taken from the listing.
-        files = listed_files(self._scan).join(small.unionByName(large), "uri", "left")
+        files = listed_files(self._scan).join(hashed.hint("shuffle_hash"), "uri", "left")
         files = files.fillna({"size_bytes": 0, "content_hash": EMPTY_CONTENT_HASH})
-        return assign_jobs(files.withColumn("file_name", file_name("uri")), self.jobs, "head").select(*INVENTORY_COLUMNS)
+        named = files.withColumn("file_name", file_name("uri"))
+        return assign_jobs(named, self.jobs, "head").selectExpr(*INVENTORY_COLUMNS)
+
+    def _fingerprints(self, small_files: DataFrame, listed: DataFrame) -> DataFrame:
+        """``content_hash`` and ``head`` of the ``small_files``, and of those ``listed`` files that are large."""
+        head = F.substring("content", 1, MAGIC_LENGTH)
+        small = small_files.select(*_VERSION, content_hash("content").alias("content_hash"), head.alias("head"))
+        large = listed.where(f"size_bytes > {self.piece_bytes}").withColumn("fingerprint", stored_fingerprint("uri"))
+        return small.unionByName(large.selectExpr(*_VERSION, "fingerprint.*"))
+
+    def _from_catalog(self) -> DataFrame:
+        """Add the files that the catalog lacks to it. Files older than all of those are not opened."""
+        listed = self._stored.select(*_VERSION)
+        with self._catalog.locked():
+            unknown = checkpoint(listed.join(self._catalog.read(), _VERSION, "left_anti"))
+            if oldest := unknown.agg(F.min("modified_at")).collect()[0][0]:
+                hashed = self._fingerprints(self._files.where(F.col("modified_at") >= moment(oldest)), unknown)
+                self._catalog.append(checkpoint(hashed).join(unknown, "uri", "left_semi").hint("rebalance"))
+            return self._catalog.read().join(listed, _VERSION, "left_semi")
+
+    def _hold_group(self, group: FileGroup, held: ExitStack) -> DataFrame:
+        if not group.is_large:
+            return super()._hold_group(group, held)
+        group = self._unpacked(group, held)
+        if group.kind == "parquet":
+            # Spark counts the rows of a Parquet file without decoding them, so there is nothing to keep.
+            return self._read_group(group)
+        return number_through_pieces(super()._hold_group(group, held), group.size_bytes // self.piece_bytes)
 
     def _read_group(self, group: FileGroup) -> DataFrame:
-        if group.is_large and group.kind == "parquet":
-            return scan_parquet(group.listing)
-        return super()._read_group(group)
+        if not group.is_large:
+            return super()._read_group(group)
+        group = self._unpacked(group)
+        if group.kind == "parquet":
+            return group.join_listing(scan_parquet(group.listing.repartition(group.tasks)))
+        pieces = fetch_pieces(group.listing, self.jobs, group.kind, self.piece_bytes, group.tasks)
+        return self._parse(pieces, group.kind)
+
+    def _unpacked(self, group: FileGroup, held: ExitStack | None = None) -> FileGroup:
+        """The group with plain copies in place of compressed files. The copies last as long as ``held``."""
+        if not group.is_packed:
+            return group
+        folder = scratch_folder(self.spark, "unpacked")
+        files = FileSystem(self.spark, folder)
+        files.make_folder(folder)
+        if held is not None:
+            held.callback(files.remove_own, folder)
+        copies = unpacked_copies(group.listing, files.qualify(folder), min(group.files, group.tasks))
+        return replace(group, listing=copies, is_packed=False)
 
     def _with_content(self, group: FileGroup) -> DataFrame:
-        if group.is_large:
-            return fetch_pieces(group.listing, self.jobs, group.kind, self.piece_bytes, group.tasks)
         unchanged = content_hash("content") == F.col("content_hash")
         error = F.raise_error(F.concat("uri", F.lit(" changed while it was being loaded")))
         return super()._with_content(group).withColumn("content", F.when(unchanged, F.col("content")).otherwise(error))
@@ -95,12 +139,11 @@ def _outermost(folders: set[str]) -> list[str]:
 
 def _streamed_fingerprints(uris: pd.Series) -> pd.DataFrame:
     def fingerprint(uri: str) -> tuple[str, bytes]:
-        filesystem, path = task_filesystem(uri)
-        with filesystem.open_input_file(path) as file:
+        with open_in_task(uri) as file:
             head = file.read(MAGIC_LENGTH)
             digest = hashlib.sha256(head)
-            while block := file.read(PIECE_BYTES):
-                digest.update(block)
+            while data := file.read(COPY_BYTES):
+                digest.update(data)
         return digest.hexdigest(), head
 
     return pd.DataFrame(map(fingerprint, uris), columns=["content_hash", "head"])

@@ -1,20 +1,25 @@
 """Read JSON files without a declared column list and without inferring types."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import Job
 from landfall.functions.jobs import per_job
-from landfall.functions.json_text import decoder, document_objects, value_text
+from landfall.functions.json_text import decoder, document_objects, member_texts
 from landfall.functions.text import decode, has_text, lines
-from landfall.sources.expand import Record, expand_records
+from landfall.sources.blocks import RECORDS_PER_BLOCK, TEXTS, Block, parse_in_python
+
+# Objects share a block while at least one in so many of its values is there.
+MAX_SPARSITY = 8
 
 
 def read_json(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
-    """The records of JSON files: one per object or element of an array of objects, one malformed for other text."""
-    return expand_records(files, documents(F.col("content"), jobs), document_records)
+    """The blocks of JSON files. An object is a record, an array of objects one per element, other text is malformed."""
+    return parse_in_python(files, documents(F.col("content"), jobs), document_blocks)
 
 
 def documents(content: Column, jobs: Sequence[Job]) -> Column:
@@ -29,22 +34,35 @@ def documents(content: Column, jobs: Sequence[Job]) -> Column:
     return per_job(jobs, lambda job: job.json_multiline, split)
 
 
-def document_records(texts: list[str]) -> Iterator[Record]:
-    """The records of one file's documents, in order."""
+def document_blocks(texts: Iterable[str]) -> Iterator[Block]:
+    """The blocks of one file's documents, in order."""
+    for records in batched(_records(texts), RECORDS_PER_BLOCK):
+        objects = [record for record in records if type(record) is dict]
+        yield from object_blocks(objects, [record for record in records if type(record) is str])
+
+
+def object_blocks(objects: Sequence[dict], corrupt_records: Sequence[str] = ()) -> Iterator[Block]:
+    """Objects of texts as blocks whose columns are their keys."""
+    columns = list(dict.fromkeys(chain.from_iterable(objects)))
+    if len(columns) * len(objects) <= MAX_SPARSITY * sum(map(len, objects)):
+        rows = [list(map(members.get, columns)) for members in objects]
+        yield Block(columns, pa.array(rows, TEXTS), corrupt_records)
+    else:
+        half = len(objects) // 2
+        yield from object_blocks(objects[:half], corrupt_records)
+        yield from object_blocks(objects[half:])
+
+
+def _records(texts: Iterable[str]) -> Iterator[dict | str]:
     reader = decoder()
     for text in texts:
         objects = document_objects(text, reader)
         try:
-            yield from [text] if objects is None else [object_record(members) for members in objects]
+            yield from [text] if objects is None else list(map(member_texts, objects))
         except RecursionError:
             yield text
 
 
-def object_record(members: dict) -> Record:
-    """A JSON object as a record whose columns are its keys."""
-    return list(members), [value_text(value) for value in members.values()]
-
-
 def _without_final_line_end(text: Column) -> Column:
-    line_end = F.when(F.endswith(text, F.lit("\r\n")), 2).when(F.endswith(text, F.lit("\n")), 1).otherwise(0)
+    line_end = F.when(text.endswith("\r\n"), 2).when(text.endswith("\n"), 1).otherwise(0)
     return F.left(text, F.length(text) - line_end)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,30 +11,37 @@ from pyspark.sql import functions as F
 
 from landfall.config import Job
 from landfall.functions.files import content_hash, file_name, format_by_extension, is_hidden
-from landfall.functions.jobs import claimed_by_any, claiming_jobs, detected_format
+from landfall.functions.jobs import claimed_by_any, claiming_jobs, detected_codec, detected_format
 from landfall.functions.times import moment
+from landfall.operators.skew import fits_broadcast, row_bytes
 from landfall.operators.union import union_all
 from landfall.runtime import cached, empty_frame
+from landfall.sources.blocks import BLOCK_TYPES
 from landfall.sources.csv_files import read_csv
 from landfall.sources.json_files import read_json
+from landfall.sources.packed import UNPACKED_PER_PACKED_BYTE, with_unpacked_content
 from landfall.sources.parquet_files import read_parquet
-from landfall.sources.pieces import piece_offsets
 
-BYTES_PER_TASK = 128 * 2**20
+LEAST_BYTES_PER_TASK = 4 * 2**20
+MOST_BYTES_PER_TASK = 128 * 2**20
+TASKS_PER_CORE = 3
 
 # Opening a file takes about as long as reading this many bytes.
-FILE_OPEN_BYTES = 256 * 2**10
-
-# A list of files or pieces is broadcast up to this size, and joined by shuffle beyond it.
-MAX_BROADCAST_BYTES = 128 * 2**20
-LISTING_ROW_BYTES = 200
-
-INVENTORY_COLUMNS = ("job_id", "uri", "file_name", "modified_at", "size_bytes", "content_hash", "detected_format")
-_RECORDS_SCHEMA = (
-    "job_id string, file_name string, modified_at timestamp_ntz, content_hash string, piece bigint, "
-    "record_seq bigint, columns array<string>, values array<string>, corrupt_record string"
+FILE_OPEN_BYTES = 64 * 2**10
+
+INVENTORY_COLUMNS = (
+    "job_id",
+    "uri",
+    "file_name",
+    "modified_at",
+    "size_bytes",
+    "content_hash",
+    "codec",
+    "detected_format",
 )
-_RECORD_COLUMNS = [field.split()[0] for field in _RECORDS_SCHEMA.split(", ")]
+
+_FILE_TYPES = {"job_id": "string", "file_name": "string", "modified_at": "timestamp_ntz", "content_hash": "string"}
+_RESULT_TYPES = _FILE_TYPES | BLOCK_TYPES
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -54,36 +61,47 @@ def visible_files(files: DataFrame) -> DataFrame:
 
 
 def job_files(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
-    """One described row per job and file of that job, with ``job_id`` and ``detected_format``."""
+    """One described row per job and file of that job, with ``job_id``, ``codec`` and ``detected_format``."""
     return assign_jobs(describe_files(files), jobs, "content")
 
 
 def assign_jobs(files: DataFrame, jobs: Sequence[Job], leading_bytes: str) -> DataFrame:
-    """Repeat each described file for every job that claims it, and decide its format for that job."""
+    """Repeat each described file for every job that claims it, and decide how that job reads it."""
     job_id = F.lit(jobs[0].job_id) if len(jobs) == 1 else F.explode(claiming_jobs(jobs, "uri"))
     return (
         files.where(claimed_by_any(jobs, "uri"))
         .withColumn("job_id", job_id)
+        .withColumn("codec", detected_codec(jobs, "file_name", leading_bytes))
         .withColumn("detected_format", detected_format(jobs, "file_name", leading_bytes))
     )
 
 
 @dataclass(frozen=True)
 class FileGroup:
-    """Chosen files that one reader takes, with the figures that size its scan."""
+    """Chosen files that are read in the same way, with the figures that size their scan."""
 
     listing: DataFrame
     kind: str
+    is_packed: bool
     is_large: bool
     files: int
     size_bytes: int
+    listing_bytes: int
     oldest: datetime
+    newest: datetime
 
     @property
     def tasks(self) -> int:
-        """Enough tasks for the bytes to read, and at least one per core."""
+        """A few tasks per core, unless that would make them too small or too large."""
         work = self.size_bytes + self.files * FILE_OPEN_BYTES
-        return max(math.ceil(work / BYTES_PER_TASK), self.listing.sparkSession.sparkContext.defaultParallelism)
+        wanted = TASKS_PER_CORE * self.listing.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(max(work / MOST_BYTES_PER_TASK, min(work / LEAST_BYTES_PER_TASK, wanted)))
+
+    def join_listing(self, scanned: DataFrame) -> DataFrame:
+        """The scanned rows of the group's files, described. They stay where they are if the listing is small."""
+        if fits_broadcast(scanned.sparkSession, self.listing_bytes):
+            return scanned.join(F.broadcast(self.listing), "uri")
+        return scanned.repartition(self.tasks, "uri").join(self.listing.hint("shuffle_hash"), "uri")
 
 
 class Landing:
@@ -94,9 +112,11 @@ class Landing:
     the scan finds them.
     """
 
-    piece_bytes = 2**31
+    # A file in a row is never too large for one task.
+    piece_bytes = math.inf
 
     def __init__(self, files: DataFrame, jobs: Sequence[Job]):
+        self.spark = files.sparkSession
         self.jobs = list(jobs)
         self._files = files
 
@@ -105,61 +125,55 @@ class Landing:
         return job_files(self._files, self.jobs).select(*INVENTORY_COLUMNS)
 
     def read(self, chosen: DataFrame) -> DataFrame:
-        """The records of the ``chosen`` inventory rows, at most one per job and hash, which should be checkpointed.
+        """The blocks of the ``chosen`` inventory rows, at most one per job and hash, which should be checkpointed.
 
-        Where a file is read in pieces, ``record_seq`` starts again in each ``piece``.
+        This is for a single pass. Where a file is read in pieces, ``first_seq`` starts again in each.
         """
-        return self._read_groups(self._groups(chosen))
+        return self._combine([self._read_group(group) for group in self._groups(chosen)])
 
     @contextmanager
-    def records(self, chosen: DataFrame) -> Iterator[DataFrame]:
-        """Like `read`, but parsed only once for all uses in a block, and numbered through the whole file."""
-        groups = self._groups(chosen)
-        with cached(self._read_groups(groups)) as records:
-            pieces = sum(group.size_bytes // self.piece_bytes for group in groups if group.is_large)
-            if pieces:
-                offsets = broadcast_if_small(piece_offsets(records), pieces * LISTING_ROW_BYTES)
-                records = (
-                    records.join(offsets, ["job_id", "content_hash", "piece"], "left")
-                    .withColumn("record_seq", F.expr("record_seq + coalesce(_records_before, 0)"))
-                    .select(*_RECORD_COLUMNS)
-                )
-            yield records
+    def parsed(self, chosen: DataFrame) -> Iterator[DataFrame]:
+        """Like `read`, but parsed only once for all uses in the ``with`` block, and numbered through whole files."""
+        with ExitStack() as held:
+            yield self._combine([self._hold_group(group, held) for group in self._groups(chosen)])
 
     def _groups(self, chosen: DataFrame) -> list[FileGroup]:
-        filled = chosen.select(*INVENTORY_COLUMNS, F.expr("0L as piece")).where("size_bytes > 0")
-        is_large = F.expr(f"size_bytes > {self.piece_bytes}")
-        measured = filled.groupBy("detected_format", is_large).agg(
+        unpacked_bytes = F.expr(f"size_bytes * nvl2(codec, {UNPACKED_PER_PACKED_BYTE}, 1)")
+        way = [F.col("detected_format"), F.isnotnull("codec"), unpacked_bytes > self.piece_bytes]
+        filled = chosen.selectExpr(*INVENTORY_COLUMNS, "0L as piece").where("size_bytes > 0")
+        measured = filled.groupBy(*way).agg(
             F.count("*"),
-            F.sum("size_bytes"),
+            F.sum(unpacked_bytes),
+            F.sum(row_bytes(INVENTORY_COLUMNS)),
             F.min("modified_at"),
-            F.expr(f"sum(2 * octet_length(uri) + {LISTING_ROW_BYTES})"),
+            F.max("modified_at"),
         )
-        groups = []
-        for kind, large, files, size_bytes, oldest, listing_bytes in sorted(measured.collect()):
-            listing = filled.where(F.col("detected_format") == kind).where(is_large == large)
-            groups.append(FileGroup(broadcast_if_small(listing, listing_bytes), kind, large, files, size_bytes, oldest))
-        return groups
+        return [
+            FileGroup(filled.where((way[0] == found[0]) & (way[1] == found[1]) & (way[2] == found[2])), *found)
+            for found in sorted(measured.collect())
+        ]
 
-    def _read_groups(self, groups: list[FileGroup]) -> DataFrame:
-        if not groups:
-            return empty_frame(self._files.sparkSession, _RECORDS_SCHEMA)
-        return union_all(self._read_group(group).select(*_RECORD_COLUMNS) for group in groups)
+    def _combine(self, parts: list[DataFrame]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, ", ".join(map(" ".join, _RESULT_TYPES.items())))
+        return union_all(blocks.selectExpr(*_RESULT_TYPES) for blocks in parts)
+
+    def _hold_group(self, group: FileGroup, held: ExitStack) -> DataFrame:
+        return held.enter_context(cached(self._read_group(group)))
 
     def _read_group(self, group: FileGroup) -> DataFrame:
         files = self._with_content(group)
-        if group.kind == "parquet":
+        return self._parse(with_unpacked_content(files) if group.is_packed else files, group.kind)
+
+    def _parse(self, files: DataFrame, kind: str) -> DataFrame:
+        if kind == "parquet":
             return read_parquet(files)
-        return read_csv(files, self.jobs) if group.kind == "csv" else read_json(files, self.jobs)
+        return read_csv(files, self.jobs) if kind == "csv" else read_json(files, self.jobs)
 
     def _with_content(self, group: FileGroup) -> DataFrame:
         """The group's files with their bytes. Files that age or extension rule out are not opened again."""
-        candidates = self._files.where(claimed_by_any(self.jobs, "uri")).where(F.col("modified_at") >= moment(group.oldest))
+        in_time = F.col("modified_at").between(moment(group.oldest), moment(group.newest))
+        is_candidate = claimed_by_any(self.jobs, "uri") & in_time
         if not any(job.forced_format for job in self.jobs):
-            candidates = candidates.where(F.coalesce(format_by_extension(file_name("uri")), F.lit(group.kind)) == group.kind)
-        return candidates.select("uri", "content").join(group.listing, "uri").coalesce(group.tasks)
-
-
-def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark a list of files or pieces for broadcast if its measured size allows it."""
-    return F.broadcast(frame) if size_bytes <= MAX_BROADCAST_BYTES else frame
+            is_candidate &= F.coalesce(format_by_extension(file_name("uri")), F.lit(group.kind)) == group.kind
+        return group.join_listing(self._files.where(is_candidate).select("uri", "content")).coalesce(group.tasks)

@@ -7,68 +7,64 @@ reader, which splits them.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.arrow_text import column_texts
+from landfall.functions.arrow_text import plain_texts
 from landfall.functions.files import scanned_uri
 from landfall.functions.plain_text import plain_text_columns
 from landfall.operators.union import union_all
-from landfall.sources.expand import RECORDS_PER_BATCH, Record, expand_records
-from landfall.storage.filesystem import literal_path, task_filesystem
+from landfall.sources.blocks import RECORDS_PER_BLOCK, Block, as_blocks, parse_in_python
+from landfall.storage.filesystem import literal_path, naming_file, open_in_task
 
 
 def read_parquet(files: DataFrame) -> DataFrame:
-    """The rows of Parquet files as records of plain text. An unreadable file raises an error that names it."""
-    return expand_records(files, F.struct("uri", "content"), _file_records)
+    """The rows of Parquet files as blocks of plain text. An unreadable file raises an error that names it."""
+    return parse_in_python(files, F.struct("uri", "content"), _file_blocks)
 
 
 def scan_parquet(listing: DataFrame) -> DataFrame:
-    """Like `read_parquet`, for stored files that are too large for one task. ``listing`` has no content."""
-    by_schema = defaultdict(list)
-    for file in listing.select("uri", F.md5(F.pandas_udf(_stored_schemas, "string")("uri"))).toLocalIterator(True):
-        by_schema[file[1]].append(literal_path(file.uri))
+    """Like `read_parquet`, for the stored files at the ``uri`` of each listed row, which may be of any size.
+
+    Spark's reader takes its files as a list of addresses, so those of the large files are gathered here.
+    """
+    by_schema = defaultdict(set)
+    for uri, schema in listing.select("uri", F.md5(F.pandas_udf(_stored_schemas, "string")("uri"))).collect():
+        by_schema[schema].add(literal_path(uri))
     reader = listing.sparkSession.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
-    return union_all(_as_records(reader.parquet(*paths)) for paths in by_schema.values()).join(listing, "uri")
+    return union_all(_one_block_per_row(reader.parquet(*paths)) for paths in by_schema.values())
 
 
-def _as_records(scan: DataFrame) -> DataFrame:
+def _one_block_per_row(scan: DataFrame) -> DataFrame:
     metadata = scan.metadataColumn("_metadata")
-    return scan.select(
+    parsed = scan.select(
         scanned_uri(metadata["file_path"]).alias("uri"),
-        metadata["row_index"].alias("record_seq"),
+        metadata["row_index"].alias("first_seq"),
         F.lit(scan.columns).alias("columns"),
-        F.array(*plain_text_columns(scan)).alias("values"),
-        F.lit(None).cast("string").alias("corrupt_record"),
+        F.array(F.array(*plain_text_columns(scan))).alias("rows"),
+        F.array().cast("array<string>").alias("corrupt_records"),
     )
+    return as_blocks(parsed)
 
 
-def _file_records(file: dict) -> Iterator[Record]:
-    with _naming(file["uri"]):
+def _file_blocks(file: dict) -> Iterator[Block]:
+    with naming_file(file["uri"]):
         parquet = pq.ParquetFile(pa.BufferReader(file["content"]), coerce_int96_timestamp_unit="us")
-        for batch in parquet.iter_batches(RECORDS_PER_BATCH, use_threads=False):
-            names = batch.schema.names
-            for values in zip(*map(column_texts, batch.columns)):
-                yield names, values
+        for batch in parquet.iter_batches(RECORDS_PER_BLOCK, use_threads=False):
+            by_column = pa.concat_arrays([plain_texts(column) for column in batch.columns])
+            by_row = by_column.take(np.arange(len(by_column)).reshape(batch.num_columns, -1).T.ravel())
+            row_starts = np.arange(batch.num_rows + 1) * batch.num_columns
+            yield Block(batch.schema.names, pa.ListArray.from_arrays(row_starts, by_row))
 
 
 def _stored_schemas(uris: pd.Series) -> pd.Series:
     def schema_of(uri: str) -> str:
-        filesystem, path = task_filesystem(uri)
-        with _naming(uri):
-            return pq.read_schema(path, filesystem=filesystem).remove_metadata().serialize().hex().decode()
+        with naming_file(uri), open_in_task(uri) as file:
+            return pq.read_schema(file).remove_metadata().serialize().hex().decode()
 
     return uris.map(schema_of)
-
-
-@contextmanager
-def _naming(uri: str) -> Iterator[None]:
-    try:
-        yield
-    except (pa.ArrowException, OSError) as error:
-        raise OSError(f"cannot read the Parquet file {uri}: {error}") from error

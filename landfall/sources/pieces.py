@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from landfall.config import Job
 from landfall.functions.jobs import per_job
-from landfall.storage.filesystem import task_filesystem
+from landfall.operators.skew import fits_broadcast
+from landfall.storage.filesystem import open_in_task
 
 # A quote that is not closed within this many bytes is taken to be a stray one.
 LONGEST_QUOTED_VALUE = 64 * 2**20
 
 _EARLIER_PIECES = (Window.unboundedPreceding, -1)
+_OFFSET_ROW_BYTES = 200
 
 
 def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes: int, tasks: int) -> DataFrame:
@@ -62,29 +64,26 @@ def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes
     return ranges.mapInArrow(fetch, ranges.select(*kept).schema.add("content", "binary"))
 
 
-def piece_offsets(records: DataFrame) -> DataFrame:
-    """For each piece, how many well-formed records the earlier pieces of its file hold."""
+def number_through_pieces(blocks: DataFrame, pieces: int) -> DataFrame:
+    """Raise the ``first_seq`` of blocks by the records in the earlier pieces of their file.
+
+    The window sees one row per piece. ``pieces`` is about how many there are.
+    """
+    piece = ["job_id", "content_hash", "piece"]
     earlier = Window.partitionBy("job_id", "content_hash").orderBy("piece").rowsBetween(*_EARLIER_PIECES)
-    return (
-        records.groupBy("job_id", "content_hash", "piece")
-        .agg(F.count("record_seq").alias("_records"))
-        .select("job_id", "content_hash", "piece", F.sum("_records").over(earlier).alias("_records_before"))
-        .where("_records_before > 0")
-    )
+    offsets = blocks.groupBy(*piece).agg(F.sum(F.sum("well_formed")).over(earlier).alias("records_before"))
+    if fits_broadcast(blocks.sparkSession, pieces * _OFFSET_ROW_BYTES):
+        offsets = F.broadcast(offsets)
+    return blocks.join(offsets, piece).withColumn("first_seq", F.expr("first_seq + coalesce(records_before, 0)"))
 
 
 def _extends_ascii(encoding: str) -> bool:
     return '"\n'.encode(encoding).endswith(b'"\n')
 
 
-def _open(uri: str) -> pa.NativeFile:
-    filesystem, path = task_filesystem(uri)
-    return filesystem.open_input_file(path)
-
-
 def _count_quotes(uris: pd.Series, pieces: pd.Series, lengths: pd.Series) -> pd.Series:
     def count(uri: str, piece: int, length: int) -> int:
-        with _open(uri) as file:
+        with open_in_task(uri) as file:
             return file.read_at(length, piece * length).count(b'"')
 
     return pd.Series(map(count, uris, pieces, lengths), dtype="int64")
@@ -92,7 +91,7 @@ def _count_quotes(uris: pd.Series, pieces: pd.Series, lengths: pd.Series) -> pd.
 
 def _read_piece(byte_range: dict, is_csv: bool) -> bytes:
     uri, piece, length, multiline = (byte_range[name] for name in ("uri", "piece", "_length", "_multiline"))
-    with _open(uri) as file:
+    with open_in_task(uri) as file:
         size = file.size()
         if size != byte_range["size_bytes"]:
             raise OSError(f"{uri} changed while it was being loaded")

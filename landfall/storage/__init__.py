@@ -1,6 +1,24 @@
 """Plain Parquet folders that can be appended to, and rewritten without risking a row."""
 
-from landfall.storage.stores import Stores, ledger_table, quarantine_table, raw_table, run_log_table
+from landfall.storage.stores import (
+    Stores,
+    catalog_table,
+    ledger_table,
+    quarantine_table,
+    raw_table,
+    run_log_table,
+    taking_turn,
+)
 from landfall.storage.table import Table, locked
 
-__all__ = ["Stores", "Table", "ledger_table", "locked", "quarantine_table", "raw_table", "run_log_table"]
+__all__ = [
+    "Stores",
+    "Table",
+    "catalog_table",
+    "ledger_table",
+    "locked",
+    "quarantine_table",
+    "raw_table",
+    "run_log_table",
+    "taking_turn",
+]

@@ -1,13 +1,19 @@
 """File operations that the DataFrame API lacks, on any storage that Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.files import scanned_uri
 
+# How much of a file a task holds at a time while it streams the file.
+COPY_BYTES = 8 * 2**20
+
 
 class FileSystem:
     """The Hadoop file system of one location, with the session's credentials. For names and markers, not data."""
@@ -100,3 +106,18 @@ def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     if scheme in (None, "file"):
         return arrow_fs.LocalFileSystem(), path
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}")
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open a stored file for reading from within a Python task."""
+    filesystem, path = task_filesystem(uri)
+    return filesystem.open_input_file(path)
+
+
+@contextmanager
+def naming_file(uri: str) -> Iterator[None]:
+    """Let an error in reading a file tell which file it was."""
+    try:
+        yield
+    except (pa.ArrowException, OSError) as error:
+        raise OSError(f"cannot read {uri}: {error}") from error

@@ -11,6 +11,8 @@ import random
 import threading
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from landfall.storage.filesystem import FileSystem
 
@@ -21,6 +23,10 @@ LONGEST_PAUSE_SECONDS = 10.0
 
 _log = logging.getLogger(__name__)
 
+# By folder: the locks that this application holds, and where its threads queue for them.
+_held: dict[str, "FolderLock"] = {}
+_queues: dict[str, threading.RLock] = {}
+
 
 class LockError(RuntimeError):
     """A lock was not obtained in time, or was lost."""
@@ -29,7 +35,9 @@ class LockError(RuntimeError):
 class FolderLock:
     """A context manager that waits for, holds and releases the lock kept in ``folder``."""
 
-    def __init__(self, files: FileSystem, folder: str, lease: float = LEASE_SECONDS, patience: float = PATIENCE_SECONDS):
+    def __init__(
+        self, files: FileSystem, folder: str, lease: float = LEASE_SECONDS, patience: float = PATIENCE_SECONDS
+    ):
         self._files = files
         self._folder = folder
         self._lease = lease
@@ -84,3 +92,24 @@ class FolderLock:
             if time.time() > self._valid_until:
                 return
             self._valid_until = began + self._lease
+
+
+@contextmanager
+def holding(files: FileSystem, folder: str) -> Iterator[bool]:
+    """Hold the lock in ``folder``. This may be nested; it gives true where the lock was newly taken."""
+    with _queues.setdefault(folder, threading.RLock()):
+        if folder in _held:
+            yield False
+            return
+        with FolderLock(files, folder) as lock:
+            _held[folder] = lock
+            try:
+                yield True
+            finally:
+                del _held[folder]
+
+
+def confirm_held_locks() -> None:
+    """Raise if this application stalled for so long that one of its leases ran out."""
+    for lock in list(_held.values()):
+        lock.confirm()

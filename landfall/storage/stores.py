@@ -1,11 +1,21 @@
 """The tables that a job writes, and where they lie by default."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from landfall.config import Job, JobError
-from landfall.schemas import LEDGER_SCHEMA, LINEAGE_SCHEMA, PARTITION_COLUMN, QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
+from landfall.schemas import (
+    CATALOG_SCHEMA,
+    LEDGER_SCHEMA,
+    LINEAGE_SCHEMA,
+    PARTITION_COLUMN,
+    QUARANTINE_SCHEMA,
+    RUN_LOG_SCHEMA,
+)
+from landfall.storage.lock import holding
 from landfall.storage.table import Table
 
 # Names of the default folders beside a job's raw table.
@@ -33,17 +43,31 @@ def run_log_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, RUN_LOG_SCHEMA)
 
 
+def catalog_table(spark: SparkSession, location: str) -> Table:
+    """The hashes of landing files by address, size and time, which spare later runs from reading them again."""
+    return Table(spark, location, CATALOG_SCHEMA)
+
+
+@contextmanager
+def taking_turn(ledger: Table) -> Iterator[None]:
+    """Be the only load or repair at work among those that share ``ledger``, waiting for others if need be."""
+    with holding(ledger.files, f"{ledger.location}/_turns"):
+        ledger.settle()
+        yield
+
+
 @dataclass(frozen=True)
 class Stores:
-    """One job's raw table together with the tables that all jobs share."""
+    """One job's raw table and catalog, together with the tables that all jobs share."""
 
     raw: Table
     quarantine: Table
     ledger: Table
     run_log: Table | None = None
+    catalog: Table | None = None
 
     def __post_init__(self):
-        folders = sorted(f"{table.location}/" for table in (self.raw, self.quarantine, self.ledger, self.run_log) if table)
+        folders = sorted(f"{table.location}/" for table in vars(self).values() if table)
         for outer, inner in zip(folders, folders[1:]):
             if inner.startswith(outer):
                 raise JobError(f"{inner} lies within {outer}, which would make that table unreadable")
@@ -56,8 +80,12 @@ class Stores:
         ledger_location: str | None = None,
         quarantine_location: str | None = None,
         run_log_location: str | None = None,
+        catalog_location: str | None = None,
     ) -> "Stores":
-        """The stores of ``job``. Ledger and quarantine default to folders beside its raw table, the run log to none."""
+        """The stores of ``job``. Ledger and quarantine default to folders beside its raw table, the others to none.
+
+        Each job keeps its catalog in a subfolder of ``catalog_location``.
+        """
         raw = raw_table(spark, job.table_location)
         parent = raw.location.rpartition("/")[0]
         return cls(
@@ -65,4 +93,5 @@ class Stores:
             quarantine_table(spark, quarantine_location or f"{parent}/{QUARANTINE_FOLDER}"),
             ledger_table(spark, ledger_location or f"{parent}/{LEDGER_FOLDER}"),
             run_log_table(spark, run_log_location) if run_log_location else None,
+            catalog_table(spark, f"{catalog_location}/{job.job_id}") if catalog_location else None,
         )

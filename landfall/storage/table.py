@@ -1,6 +1,5 @@
 """A table that is nothing but a folder of Parquet files, readable by any engine."""
 
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -15,16 +14,10 @@ from landfall.functions.text import quoted
 from landfall.operators.joins import lookup_join
 from landfall.runtime import empty_frame
 from landfall.storage.filesystem import FileSystem, literal_path
-from landfall.storage.lock import FolderLock
+from landfall.storage.lock import confirm_held_locks, holding
 from landfall.storage.swap import Swap
 
-
-class _HeldLocks(threading.local):
-    def __init__(self):
-        self.by_location: dict[str, FolderLock] = {}
-
-
-_held = _HeldLocks()
+_ROW_INDEX = "_landfall_row_index"
 
 
 @dataclass(frozen=True)
@@ -86,31 +79,31 @@ class Table:
     @contextmanager
     def locked(self) -> Iterator[None]:
         """Be the table's only writer, having first tidied up after a writer that stopped midway. May be nested."""
-        if self.location in _held.by_location:
+        with holding(self.files, f"{self.location}/_locks") as is_new:
+            if is_new:
+                self._recover()
             yield
-            return
-        with FolderLock(self.files, f"{self.location}/_locks") as lock:
-            _held.by_location[self.location] = lock
-            try:
+
+    def settle(self) -> None:
+        """Complete a rewrite that was stopped midway, if there is one."""
+        if Swap.unfinished(self.files, self.location):
+            with self.locked():
                 self._recover()
-                yield
-            finally:
-                del _held.by_location[self.location]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         with self.locked():
-            _confirm_locks()
+            confirm_held_locks()
             self._write(rows, self.location)
 
     def replace(self, keys: DataFrame, rows: DataFrame | None) -> Matches:
-        """Delete the rows that equal a row of ``keys`` in its columns, and add ``rows``, in one step."""
+        """Delete the rows that have one of the distinct ``keys`` and add ``rows``, in one step."""
         with self.locked():
             matches = self.find(keys)
             if matches.shared_files:
-                stored = self.read(matches.shared_files).withColumn("_stored_at", F.col("_metadata.row_index"))
-                others = lookup_join(stored, keys.distinct(), keys.columns, "left_anti", spread_by="_stored_at")
-                others = others.drop("_stored_at")
+                stored = self.read(matches.shared_files)
+                stored = stored.withColumn(_ROW_INDEX, stored.metadataColumn("_metadata")["row_index"])
+                others = lookup_join(stored, keys, keys.columns, "left_anti", spread_by=_ROW_INDEX).drop(_ROW_INDEX)
                 rows = others if rows is None else others.unionByName(rows, allowMissingColumns=True)
             if matches.files:
                 self.rewrite(matches.files, rows)
@@ -119,13 +112,13 @@ class Table:
             return matches
 
     def delete(self, keys: DataFrame) -> int:
-        """Delete the rows that equal a row of ``keys`` in its columns, and tell how many they were."""
+        """Delete the rows that have one of the distinct ``keys``, and tell how many they were."""
         return self.replace(keys, None).rows
 
     def merge(self, updates: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: ``combine`` gets the updates with the rows of the files they touch, and leaves one row per key."""
         with self.locked():
-            touched = self.find(updates.select(*keys)).files
+            touched = self.find(updates.select(*keys).distinct()).files
             self.rewrite(touched, combine(self.read(touched).unionByName(updates)))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -140,20 +133,20 @@ class Table:
             swap = Swap(self.files, self.location)
             if rows is not None:
                 self._write(rows, swap.staged)
-            _confirm_locks()
+            confirm_held_locks()
             swap.decide(["/".join(address.split("/")[-depth:]) for address in data_files])
             swap.complete()
             self.files.remove_own(swap.staged)
 
     def find(self, keys: DataFrame) -> Matches:
-        """Locate the rows that equal a row of ``keys``, reading only the key columns.
+        """Locate the rows that have one of the distinct ``keys``, reading only the key columns.
 
         Rows are counted per file and key before the join, so a key with very many rows weighs no
         more than any other. What comes back is one row per data file concerned.
         """
         if not self.has_data():
             return Matches()
-        wanted = keys.distinct().withColumn("_key", F.struct(*keys.columns))
+        wanted = keys.withColumn("_key", F.struct(*keys.columns))
         tallies = (
             self.read_columns()
             .groupBy(F.col("_metadata.file_path").alias("_file"), *keys.columns)
@@ -177,7 +170,8 @@ class Table:
 
     def has_data(self) -> bool:
         """Whether the folder holds anything but hidden files."""
-        return self.files.has_match(self.location, f"{{[^._]*,{self.partition_by}=*}}" if self.partition_by else "[^._]*")
+        data_names = f"{{[^._]*,{self.partition_by}=*}}" if self.partition_by else "[^._]*"
+        return self.files.has_match(self.location, data_names)
 
     def _read(self, reader: DataFrameReader, data_files: Sequence[str] | None) -> DataFrame:
         if data_files is None:
@@ -207,13 +201,8 @@ class Table:
 
 @contextmanager
 def locked(*tables: Table) -> Iterator[None]:
-    """Hold the locks of several tables. To rule out deadlocks, name the ledger first and the quarantine last."""
+    """Hold the locks of several tables. To rule out deadlocks, name raw tables before all others."""
     with ExitStack() as held:
         for table in tables:
             held.enter_context(table.locked())
         yield
-
-
-def _confirm_locks() -> None:
-    for lock in _held.by_location.values():
-        lock.confirm()

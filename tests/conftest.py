@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from landfall.operators.skew import HOT_ROWS_SETTING
 from landfall.runtime import build_session
 from tests.support.awkward_lake import write_awkward_lake
 
@@ -62,5 +63,11 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make small inputs take the ways of large ones: nothing fits a broadcast, and shuffles keep all partitions."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Make small inputs take the ways of large ones: nothing is broadcast or merged, and few rows make a key hot."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            HOT_ROWS_SETTING: "2",
+        }
+    )
