@@ -35,15 +35,16 @@ def broken_rules(raw_tables: Mapping[str, DataFrame], ledger: DataFrame) -> Data
         "hash_form": fully_matches("_source_file_hash", "[0-9a-f]{64}"),
         "ingestion_date": F.expr("_ingestion_date = date(_ingestion_timestamp)"),
     }
-    failed_checks = F.array_compact(F.array(*(F.when(~holds, rule) for rule, holds in checks.items())))
+    failed_check = F.explode(F.array(*(F.when(~holds, rule) for rule, holds in checks.items())))
 
     place = ["dataset", "_source_file_hash", "_run_id", "_record_seq"]
     bad_places = rows.groupBy(*place).count().where("count > 1 or _record_seq < 0").drop("count")
     entries = load_entries(ledger).selectExpr("content_hash as _source_file_hash", "file_name as _source_file_name")
     misplaced = lookup_join(rows, bad_places, place, "left_semi", spread_by=_ROW_ID)
     unlisted = lookup_join(rows, entries.distinct(), entries.columns, "left_anti", spread_by=_ROW_ID)
-    found = [(rows, F.explode(failed_checks)), (misplaced, F.lit("record_seq")), (unlisted, F.lit("no_ledger_entry"))]
-    return union_all(offenders.select("dataset", _ROW_ID, rule.alias("rule")) for offenders, rule in found)
+    found = [(rows, failed_check), (misplaced, F.lit("record_seq")), (unlisted, F.lit("no_ledger_entry"))]
+    findings = union_all(suspects.select("dataset", _ROW_ID, rule.alias("rule")) for suspects, rule in found)
+    return findings.where("rule is not null")
 
 
 def rows_as_of(raw: DataFrame, ledger: DataFrame, time: datetime) -> DataFrame:

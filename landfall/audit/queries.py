@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.audit.completeness import partial_writes, reconcile
+from landfall.audit.completeness import loads_without_rows, partial_writes, reconcile
 from landfall.audit.lineage import broken_rules, dense_record_numbers, rows_as_of, sample_per_file, trace_file
 from landfall.audit.overlap import records_seen_before, version_changes
 from landfall.snapshot import Snapshot
@@ -18,6 +18,12 @@ def detect_partial_writes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return partial_writes(lake.raw_lineage, lake.ledger, lake.quarantine, lake.landing_files)
 
 
+def detect_lost_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Files that the ledger has as loaded although nothing of them is stored."""
+    lake = Snapshot(spark, sf_dir)
+    return loads_without_rows(lake.ledger, [*lake.raw_lineage.values(), lake.quarantine], lake.landing_files)
+
+
 def reconcile_loaded_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loaded files that are still in landing, recounted against the raw tables and the quarantine."""
     lake = Snapshot(spark, sf_dir)
@@ -42,7 +48,8 @@ def trace_source_file(spark: SparkSession, sf_dir: str, name: str = "export.csv"
     """The customer rows and quarantined records that files of one name brought in."""
     lake = Snapshot(spark, sf_dir)
     lineage = ("_source_file_hash", "_batch_id", "_ingestion_timestamp", "_record_seq")
-    return trace_file(lake.raw("customers"), lake.quarantine, name).select("store", *lineage, "id", "name", "_corrupt_record")
+    traced = trace_file(lake.raw("customers"), lake.quarantine, name)
+    return traced.select("store", *lineage, "id", "name", "_corrupt_record")
 
 
 def renumber_records(spark: SparkSession, sf_dir: str) -> DataFrame:

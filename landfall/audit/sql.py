@@ -10,6 +10,14 @@ SELECT dataset, _source_file_hash AS content_hash, count(*) AS raw_rows, count(D
 FROM raw_rows r WHERE _source_file_hash NOT IN (FROM loaded) GROUP BY dataset, _source_file_hash
 """
 
+LOADS_WITHOUT_ROWS = f"""{TERMS}
+SELECT content_hash, min(file_name) AS file_name, min(ingestion_timestamp) AS loaded_at,
+       content_hash IN (SELECT content_hash FROM files) AS in_landing
+FROM load_entries
+WHERE content_hash != sha256('') AND content_hash NOT IN (SELECT _source_file_hash FROM stored_rows)
+GROUP BY content_hash
+"""
+
 BROKEN_LINEAGE_RULES = f"""{TERMS},
 checked AS (
     SELECT dataset, _source_row_uuid,
@@ -80,7 +88,9 @@ traced AS (
                                           ORDER BY _ingestion_timestamp, _record_seq, _source_row_uuid) AS origin
     FROM raw_medical_insurance WHERE _source_file_hash IN (FROM loaded)
 ),
-by_origin AS (SELECT content_hash, origin, count(*) AS copies, count(DISTINCT record) AS records FROM traced GROUP BY ALL)
+by_origin AS (
+    SELECT content_hash, origin, count(*) AS copies, count(DISTINCT record) AS records FROM traced GROUP BY ALL
+)
 SELECT content_hash, sum(copies)::BIGINT AS raw_rows, sum(records)::BIGINT AS distinct_records,
        coalesce(sum(records) FILTER (origin <> content_hash), 0)::BIGINT AS seen_before,
        first(origin ORDER BY records DESC, origin) FILTER (origin <> content_hash) AS main_origin

@@ -1,92 +1,144 @@
-"""Command line: run, preview and maintain the jobs of a job file."""
+"""Run, preview, check and maintain the jobs of a job file."""
 
 import argparse
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from landfall.audit.completeness import reconcile
 from landfall.config import Job, JobError, read_job_file, select_jobs
-from landfall.ingest import load_job
+from landfall.ingest import run_jobs
 from landfall.maintenance.compaction import compact_dates
 from landfall.maintenance.ledger import keep_earliest_entries
 from landfall.maintenance.repair import keep_latest_loads, purge_uncommitted
 from landfall.maintenance.rescue import replay_json_lines
 from landfall.maintenance.retention import archive_dates
+from landfall.operators.chunks import split_csv_file
 from landfall.plans.next_run import plan_next_run
 from landfall.runtime import build_session
 from landfall.sources import FolderLanding
 from landfall.storage import Stores, raw_table
 
+Options = argparse.Namespace
+Command = Callable[[Options], Iterator[dict]]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Carry out one command for each chosen job and print one line of JSON per job."""
+    """Carry out one command and print its results as lines of JSON. Faulty settings give the exit code 2."""
     options = _parser().parse_args(arguments)
     try:
-        jobs = read_job_file(options.config)
-        chosen = select_jobs(jobs, options.job_id or sorted(job.job_id for job in jobs))
-        spark = build_session(f"landfall {options.command}")
-        stores = [Stores.of(spark, job, options.ledger, options.quarantine, options.run_log) for job in chosen]
-    except (JobError, FileNotFoundError) as error:
+        for result in options.command(options):
+            print(json.dumps(result), flush=True)
+    except (JobError, FileNotFoundError, FileExistsError) as error:
         print(f"landfall: {error}", file=sys.stderr)
         return 2
-    for job, its_stores in zip(chosen, stores):
-        print(json.dumps({"job_id": job.job_id} | options.action(spark, job, its_stores, options)), flush=True)
     return 0
 
 
-def _run(spark: SparkSession, job: Job, stores: Stores, options: argparse.Namespace) -> dict:
+def _for_each_job(action: Callable[[SparkSession, Job, Stores, Options], dict]) -> Command:
+    @wraps(action)
+    def command(options: Options) -> Iterator[dict]:
+        jobs = select_jobs(read_job_file(options.config), options.job_id)
+        spark = build_session()
+        for job, stores in [(job, Stores.of(spark, job, **_locations(options))) for job in jobs]:
+            yield {"job_id": job.job_id} | action(spark, job, stores, options)
+
+    return command
+
+
+def _run(options: Options) -> Iterator[dict]:
     """Load the files that are not loaded yet."""
-    return asdict(load_job(spark, job, stores, force=options.force))
+    jobs = select_jobs(read_job_file(options.config), options.job_id)
+    results = run_jobs(build_session(), jobs, options.job_id, force=options.force, **_locations(options))
+    for job_id, stats in results.items():
+        yield {"job_id": job_id} | asdict(stats)
 
 
-def _plan(spark: SparkSession, job: Job, stores: Stores, options: argparse.Namespace) -> dict:
-    """Count what a run would do with the files, without changing anything."""
-    inventory = FolderLanding(spark, [job]).inventory()
+@_for_each_job
+def _plan(spark: SparkSession, job: Job, stores: Stores, options: Options) -> dict:
+    """Count what a run would do with the files, without loading any."""
+    inventory = FolderLanding(spark, [job], stores.catalog).inventory()
     plan = plan_next_run(inventory, [job], stores.ledger.read(), {job.dataset: stores.raw.read_columns()})
-    return dict(sorted(plan.groupBy("action").count().collect()))
+    return _counts(plan, "action")
+
+
+@_for_each_job
+def _check(spark: SparkSession, job: Job, stores: Stores, options: Options) -> dict:
+    """Count the loaded files again and tell how many agree with their stored rows."""
+    landing, raw_tables = FolderLanding(spark, [job], stores.catalog), {job.dataset: stores.raw.read_columns()}
+    return _counts(reconcile(landing, stores.ledger.read(), raw_tables, stores.quarantine.read()), "verdict")
 
 
-def _repair(spark: SparkSession, job: Job, stores: Stores, options: argparse.Namespace) -> dict:
+@_for_each_job
+def _repair(spark: SparkSession, job: Job, stores: Stores, options: Options) -> dict:
     """Delete the rows of crashed runs and of double loads."""
     return {"uncommitted": asdict(purge_uncommitted(stores)), "double_loads": asdict(keep_latest_loads(stores))}
 
 
-def _replay(spark: SparkSession, job: Job, stores: Stores, options: argparse.Namespace) -> dict:
+@_for_each_job
+def _replay(spark: SparkSession, job: Job, stores: Stores, options: Options) -> dict:
     """Move quarantined JSON lines that can be mended into the raw table."""
     return {"rows_moved": replay_json_lines(stores, job.job_id).where("repaired").count()}
 
 
-def _compact(spark: SparkSession, job: Job, stores: Stores, options: argparse.Namespace) -> dict:
+@_for_each_job
+def _compact(spark: SparkSession, job: Job, stores: Stores, options: Options) -> dict:
     """Merge the small files of the raw table and shrink the ledger."""
     keep_earliest_entries(stores.ledger)
     return {"files_merged": compact_dates(stores.raw)}
 
 
-def _expire(spark: SparkSession, job: Job, stores: Stores, options: argparse.Namespace) -> dict:
+@_for_each_job
+def _expire(spark: SparkSession, job: Job, stores: Stores, options: Options) -> dict:
     """Move old dates of the raw table to <archive>/<dataset>."""
     archive = raw_table(spark, f"{options.archive}/{job.dataset}")
     return {"dates_archived": [day.isoformat() for day in archive_dates(stores.raw, archive, options.keep_from)]}
 
 
+def _split(options: Options) -> Iterator[dict]:
+    """Split a CSV file into contiguous chunks that each have its header."""
+    yield {"chunks": split_csv_file(build_session(), options.input, options.output, options.chunks, options.multiline)}
+
+
+def _counts(frame: DataFrame, column: str) -> dict[str, int]:
+    return dict(sorted(frame.groupBy(column).count().collect()))
+
+
+def _locations(options: Options) -> dict[str, str | None]:
+    return {f"{store}_location": getattr(options, store) for store in ("ledger", "quarantine", "run_log", "catalog")}
+
+
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--config", required=True, help="YAML or JSON file with the list of jobs")
-    shared.add_argument("--job-id", action="append", help="a job to work on; may be repeated (default: all)")
-    shared.add_argument("--ledger", "--watermark", help="ledger folder (default: 'watermark' beside the raw table)")
-    shared.add_argument("--quarantine", help="quarantine folder (default: 'bronze_corrupt' beside the raw table)")
-    shared.add_argument("--run-log", help="folder of the run log (default: keep none)")
+    on_jobs = argparse.ArgumentParser(add_help=False)
+    on_jobs.add_argument("--config", required=True, help="YAML or JSON file with the list of jobs")
+    on_jobs.add_argument("--job-id", action="append", help="a job to work on; may be repeated (default: all)")
+    on_jobs.add_argument("--ledger", "--watermark", help="ledger folder (default: 'watermark' beside the raw table)")
+    on_jobs.add_argument("--quarantine", help="quarantine folder (default: 'bronze_corrupt' beside the raw table)")
+    on_jobs.add_argument("--run-log", help="folder of the run log (default: keep none)")
+    on_jobs.add_argument("--catalog", help="folder in which to remember file hashes (default: hash all files again)")
 
     parser = argparse.ArgumentParser(prog="landfall", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    added = {}
-    for action in (_run, _plan, _repair, _replay, _compact, _expire):
-        added[action] = commands.add_parser(action.__name__.lstrip("_"), parents=[shared], help=action.__doc__)
-        added[action].set_defaults(action=action)
-    added[_run].add_argument("--force", action="store_true", help="reload all files despite the ledger")
-    added[_expire].add_argument("--archive", required=True, help="folder of the archive tables")
-    added[_expire].add_argument("--keep-from", required=True, type=date.fromisoformat, help="first date to keep")
+    commands = parser.add_subparsers(required=True)
+
+    def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(command.__name__.lstrip("_"), parents=parents, help=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    add(_run, on_jobs).add_argument("--force", action="store_true", help="reload all files despite the ledger")
+    for command in (_plan, _check, _repair, _replay, _compact):
+        add(command, on_jobs)
+    expire = add(_expire, on_jobs)
+    expire.add_argument("--archive", required=True, help="folder of the archive tables")
+    expire.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first date to keep")
+    split = add(_split)
+    split.add_argument("--input", required=True, help="the CSV file, with a header")
+    split.add_argument("--output", required=True, help="folder for the chunks")
+    split.add_argument("--chunks", type=int, default=5, help="how many chunks to make (default: 5)")
+    split.add_argument("--multiline", action="store_true", help="quoted values may span lines")
     return parser

@@ -40,7 +40,7 @@ def read_job_file(path: str | Path) -> list[Job]:
     """The validated jobs under the key ``jobs`` of a YAML file, or of a JSON file if its name ends in ``.json``."""
     path = Path(path)
     text = path.read_text(encoding="utf-8")
-    document = json.loads(text) if path.suffix.lower() == ".json" else _parse_yaml(text)
+    document = _parse_json(text) if path.suffix.lower() == ".json" else _parse_yaml(text)
     entries = document.get("jobs") if isinstance(document, dict) else None
     if not entries or not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
         raise JobError(f"{path} needs a key 'jobs' with a list of at least one job")
@@ -76,12 +76,22 @@ def select_jobs(jobs: Sequence[Job], job_ids: Sequence[str] | None = None) -> li
     return [by_id[job_id] for job_id in job_ids]
 
 
+def _parse_json(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError as error:
+        raise JobError(f"the job file is not valid JSON: {error}") from error
+
+
 def _parse_yaml(text: str) -> object:
     try:
         import yaml
     except ImportError as error:
         raise JobError("YAML job files need PyYAML; install it or write the file as JSON") from error
-    return yaml.safe_load(text)
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise JobError(f"the job file is not valid YAML: {error}") from error
 
 
 def _job_from_entry(entry: dict) -> Job:

@@ -6,7 +6,6 @@ one quote, and a backslash is ordinary. A quote that is misplaced or never close
 """
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,10 +53,11 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
 
 
-def join_fields(values: Sequence[Column]) -> Column:
-    """One comma-separated record that reads back unchanged, but for empty strings."""
-    record = F.concat_ws(",", *(F.coalesce(_quote_if_needed(value), F.lit("")) for value in values))
-    return record if len(values) > 1 else F.when(has_text(record), record).otherwise(_quote(record))
+def join_fields(values: Column) -> Column:
+    """An array of texts as one comma-separated record that reads back unchanged, but for empty strings."""
+    record = F.array_join(F.transform(values, _quote_if_needed), ",", "")
+    # A single blank value would make a blank line, which is no record.
+    return F.when((F.size(values) > 1) | has_text(record), record).otherwise(_quote(record))
 
 
 def _quoted_split(record: Column, dialect: Column) -> Column:
@@ -69,4 +69,5 @@ def _quote(value: Column) -> Column:
 
 
 def _quote_if_needed(value: Column) -> Column:
-    return F.when(value.rlike(r'[",\r\n]'), _quote(value)).otherwise(value)
+    is_special = value.contains(",") | value.contains('"') | value.contains("\n") | value.contains("\r")
+    return F.when(is_special, _quote(value)).otherwise(value)

@@ -1,7 +1,6 @@
 """Column expressions that turn bytes into text and text into lines."""
 
 import codecs
-import string
 
 import pandas as pd
 from pyspark.sql import Column
@@ -55,11 +54,6 @@ def lines(text: Column) -> Column:
     return F.filter(split_lines(text), has_text)
 
 
-def ascii_lower(text: Column) -> Column:
-    """A-Z in lower case, all other characters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def fully_matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches a Java regular expression; unlike with ``$``, a final line end counts."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))

@@ -25,11 +25,6 @@ def utc_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
 
 
-def utc_instant(time: Column) -> Column:
-    """The ``timestamp`` at which a UTC clock shows ``time``; the inverse of `utc_time`."""
-    return F.timestamp_micros(whole_micros(time - moment(_EPOCH)))
-
-
 def hour_start(time: Column) -> Column:
     """A ``timestamp_ntz`` cut to the full hour."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
@@ -38,8 +33,3 @@ def hour_start(time: Column) -> Column:
 def whole_seconds(interval: Column) -> Column:
     """The length of a day-time interval without its fraction of a second."""
     return interval.cast("bigint")
-
-
-def whole_micros(interval: Column) -> Column:
-    """The length of a day-time interval in microseconds."""
-    return (interval.cast("decimal(19,6)") * 1_000_000).cast("bigint")

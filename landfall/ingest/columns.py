@@ -1,7 +1,7 @@
 """Spread blocks of records, which name their own columns, over the columns of one table."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,11 +29,30 @@ def as_table(blocks: DataFrame, lineage: Sequence[Column], max_columns: int = MA
     kept = sorted(names[:max_columns], key=lambda found: (found.place, -found.uses, found.name))
     taken = {found.name.lower() for found in kept} | set(LINEAGE_COLUMNS)
     places = _places_by_column(blocks, kept, taken)
-    values = [value_at(F.expr(f"places[{number}]")).alias(name) for number, name in enumerate(places)]
+    values = {name: value_at(F.get("places", number)) for number, name in enumerate(places)}
     if len(names) > max_columns:
-        values.append(_values_outside([found.name for found in kept]).alias(_free_name(OVERFLOW_COLUMN, taken)))
+        values[_free_name(OVERFLOW_COLUMN, taken)] = _values_outside([found.name for found in kept])
     placed = blocks.withColumn("places", F.array(*places.values()).cast("array<int>"))
-    return well_formed_records(placed).select(*values, *lineage)
+    return well_formed_records(placed).select(*wide_projection(values), *lineage)
+
+
+def stored_name(name: str, taken: set[str]) -> str:
+    """The name under which a source column is stored. A new one is added to ``taken``, which is in lower case."""
+    if name.lower() in LINEAGE_COLUMNS:
+        return _free_name(SOURCE_PREFIX + name, taken)
+    return name or _free_name(UNNAMED_COLUMN, taken)
+
+
+def wide_projection(values: Mapping[str, Column]) -> list[Column]:
+    """The values under their names, in a form that keeps their projection out of whole-stage code generation.
+
+    That would put all columns into one method, and the JVM never compiles a method of more than 8 kB,
+    which makes even seven columns five times slower. One lambda among them gives many small methods.
+    """
+    return [
+        (value if number else F.transform(F.array(value), lambda same: same)[0]).alias(name)
+        for number, (name, value) in enumerate(values.items())
+    ]
 
 
 def _most_used_names(blocks: DataFrame, how_many: int) -> list[Row]:
@@ -64,14 +83,12 @@ def _places_by_column(blocks: DataFrame, names: Sequence[Row], taken: set[str])
 
     places = {}
     for key, (name, *_) in spellings.items():
-        stored_name = name
-        if key in LINEAGE_COLUMNS or not key:
-            stored_name = _free_name(SOURCE_PREFIX + name if key else UNNAMED_COLUMN, taken)
+        stored = stored_name(name, taken)
         if key in ambiguous:
             for use in range(uses[key]):
-                places[_free_name(stored_name, taken) if use else stored_name] = F.get(all_places[key], use)
+                places[_free_name(stored, taken) if use else stored] = F.get(all_places[key], use)
         else:
-            places[stored_name] = place_of(name)
+            places[stored] = place_of(name)
     return places
 
 

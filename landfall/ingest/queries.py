@@ -1,6 +1,6 @@
 """Loads rehearsed on a snapshot: each restores what it needs into a sandbox, runs there and reads the result back."""
 
-from dataclasses import astuple, fields
+from dataclasses import astuple, fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from landfall.schemas import LINEAGE_COLUMNS, LOAD_ORDER, source_columns
 from landfall.snapshot import Sandbox
 from landfall.snapshot.datasets import CUSTOMER_COLUMNS, INSURANCE_COLUMNS, ORDER_COLUMNS
 from landfall.sources import FolderLanding, Landing
+from landfall.storage import Stores
 
 # Rehearsals record a fixed id and time, so that their results can be compared from one day to the next.
 REHEARSAL_RUN = Run("0a1b2c3d-0000-4000-8000-000000000001", datetime(2025, 4, 1, 6))
@@ -82,6 +83,17 @@ def ingest_parquet_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _load_into_new(spark, sf_dir, "payments_raw", columns)
 
 
+def ingest_compressed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Insurance rows from the gzip files in ``unsorted/``, the folder for strays beside the job's own."""
+    sandbox = Sandbox(spark, sf_dir).restore(ledger=True)
+    usual = sandbox.snapshot.job("medical_insurance_raw")
+    strays = f"{usual.source_folder.rsplit('/', 2)[0]}/unsorted/"
+    job = replace(usual, source_uri=strays, source_pattern="*.gz", decompress=True)
+    stores = sandbox.stores(job.dataset)
+    load_job(spark, job, stores, REHEARSAL_RUN, landing=Landing(sandbox.snapshot.landing_files, [job]))
+    return stores.raw.read_columns(INSURANCE_COLUMNS).select(*RECORD_ORIGIN, *INSURANCE_COLUMNS)
+
+
 def ingest_unknown_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every value loaded from a drop zone of files with unknown formats and columns, one row per value."""
     sandbox = Sandbox(spark, sf_dir).restore(landing=["dropzone_raw"], ledger=True)
@@ -93,20 +105,20 @@ def ingest_unknown_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "_source_file_hash",
         "_record_seq",
         F.explode(F.create_map(*pairs).cast("map<string,string>")).alias("column_name", "value"),
-    )
+    ).where("value is not null")
     snapshot = sandbox.snapshot
     inventory = Landing(snapshot.landing_files, [snapshot.job(job.job_id)]).inventory()
     formats = inventory.groupBy(F.col("content_hash").alias("_source_file_hash")).agg(
         F.max_by("detected_format", "uri").alias("detected_format")
     )
-    return lookup_join(values.where("value is not null"), formats, ["_source_file_hash"], "inner", spread_by="_record_seq")
+    return lookup_join(values, formats, ["_source_file_hash"], "inner", spread_by="_record_seq")
 
 
 def ingest_typed_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed order export as an all-string raw table."""
     sandbox = Sandbox(spark, sf_dir)
-    raw = sandbox.raw("order_export")
-    columns = load_typed_source(spark, "order_export_raw", sandbox.snapshot.location("order_export"), raw, REHEARSAL_RUN)
+    source, raw = sandbox.snapshot.location("order_export"), sandbox.raw("order_export")
+    columns = load_typed_source(spark, "order_export_raw", source, raw, REHEARSAL_RUN)
     return raw.read_columns(columns).select(*columns)
 
 
@@ -120,6 +132,16 @@ def run_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame([(job_id, *astuple(counts)) for job_id, counts in stats.items()], schema)
 
 
+def ingest_with_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log that a run of the order job writes, in the form that the run dashboards and repairs read."""
+    sandbox = Sandbox(spark, sf_dir)
+    job = sandbox.job("orders_raw")
+    sandbox.restore(landing=[job.job_id], raw=[job.dataset], ledger=True, quarantine=True)
+    stores = Stores.of(spark, job, run_log_location=sandbox.location("run_log"))
+    load_job(spark, job, stores, REHEARSAL_RUN)
+    return stores.run_log.read().select("run_id", "line_no", "job_id", "event", "file_name")
+
+
 def first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger after the very first customer load, when no store exists yet, with each file's stored rows."""
     sandbox = Sandbox(spark, sf_dir).restore(landing=["customers_raw"])
@@ -173,9 +195,11 @@ def split_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
         csv_delimiter=",",
         csv_multiline=True,
     )
-    write_csv_chunks(sandbox.snapshot.raw("medical_insurance"), INSURANCE_COLUMNS, LOAD_ORDER, job.source_uri, "insurance", 5)
+    rows = sandbox.snapshot.raw("medical_insurance")
+    write_csv_chunks(rows, INSURANCE_COLUMNS, LOAD_ORDER, job.source_uri, "insurance", chunks=5)
     load_job(spark, job, run=REHEARSAL_RUN)
-    return sandbox.raw(job.dataset).read_columns(INSURANCE_COLUMNS).select("_source_file_name", "_record_seq", *INSURANCE_COLUMNS)
+    reloaded = sandbox.raw(job.dataset).read_columns(INSURANCE_COLUMNS)
+    return reloaded.select("_source_file_name", "_record_seq", *INSURANCE_COLUMNS)
 
 
 def quarantine_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.files import file_name, scanned_uri
 from landfall.functions.lineage import Run, raw_lineage
 from landfall.functions.plain_text import plain_text_columns
-from landfall.ingest.columns import SOURCE_PREFIX
+from landfall.ingest.columns import stored_name, wide_projection
 from landfall.operators.joins import lookup_join
 from landfall.schemas import LINEAGE_COLUMNS
 from landfall.sources.folder import stored_fingerprint
@@ -36,8 +36,8 @@ def load_typed_source(spark: SparkSession, job_id: str, location: str, raw: Tabl
         file_name("uri").alias("file_name"),
         stored_fingerprint("uri")["content_hash"].alias("content_hash"),
     )
-    names = {name: SOURCE_PREFIX + name if name.lower() in LINEAGE_COLUMNS else name for name in source.columns}
-    texts = [F.col("texts")[name].alias(stored_name) for name, stored_name in names.items()]
+    taken = {name.lower() for name in (*source.columns, *LINEAGE_COLUMNS)}
+    texts = {stored_name(name, taken): F.col("texts")[name] for name in source.columns}
     with_files = lookup_join(rows, files, ["uri"], "inner", spread_by="record_seq")
-    raw.append(with_files.select(*texts, *raw_lineage(run or Run())))
-    return list(names.values())
+    raw.append(with_files.select(*wide_projection(texts), *raw_lineage(run or Run())))
+    return list(texts)

@@ -39,25 +39,23 @@ def compact_dates(raw: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """
     replaced = 0
     with raw.locked():
-        while True:
-            files = data_file_sizes(raw)
-            crowded = (
-                files.groupBy(PARTITION_COLUMN)
-                .agg(F.count("*").alias("files"), F.ceil(F.sum("size_bytes") / target_bytes).alias("_wanted"))
-                .where("files > _wanted")
-                .drop("files")
-            )
-            to_merge = files.join(F.broadcast(crowded), PARTITION_COLUMN).collect()
-            if not to_merge:
-                return replaced
-            addresses = [file.uri for file in to_merge]
-            wanted = {file[PARTITION_COLUMN]: file["_wanted"] for file in to_merge}
-            raw.rewrite(addresses, _one_task_per_file(raw.read(addresses), wanted))
-            replaced += len(addresses)
+        while wanted := _files_wanted(raw, target_bytes):
+            folders = raw.partition_folders(*wanted)
+            small_files = raw.data_files(folders)
+            raw.rewrite(small_files, _one_task_per_file(raw.read(folders), wanted))
+            replaced += len(small_files)
+    return replaced
+
+
+def _files_wanted(raw: Table, target_bytes: int) -> dict[date, int]:
+    """How many files each date that has too many should get."""
+    by_date = data_file_sizes(raw).groupBy(PARTITION_COLUMN)
+    measured = by_date.agg(F.count("*").alias("files"), F.ceil(F.sum("size_bytes") / target_bytes).alias("wanted"))
+    return dict(measured.where("files > wanted").drop("files").collect())
 
 
 def _one_task_per_file(rows: DataFrame, files_by_date: dict[date, int]) -> DataFrame:
-    """Deal the rows of each date evenly over its own range of partitions."""
+    """Deal the rows of each date evenly over its own range of partitions. The broadcast has one row per date."""
     *firsts, total = itertools.accumulate(files_by_date.values(), initial=0)
     ranges = rows.sparkSession.createDataFrame(
         pa.table({PARTITION_COLUMN: list(files_by_date), "_first": firsts, "_files": list(files_by_date.values())})

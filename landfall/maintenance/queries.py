@@ -6,15 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.ingest import run_jobs
 from landfall.maintenance.ledger import keep_earliest_entries, restore_entries
-from landfall.maintenance.repair import keep_latest_loads, purge_uncommitted, roll_back_unfinished
+from landfall.maintenance.repair import keep_latest_loads, purge_uncommitted, release_mismatched, roll_back_unfinished
 from landfall.maintenance.rescue import replay_json_lines, salvage_arrays
 from landfall.maintenance.retention import archive_dates
+from landfall.operators.tallies import with_tallies
 from landfall.operators.union import union_all
 from landfall.runtime import concurrently
 from landfall.schemas import LINEAGE_COLUMNS, PARTITION_COLUMN
 from landfall.snapshot import SNAPSHOT_TIME, Sandbox, Snapshot
 from landfall.snapshot.datasets import INSURANCE_COLUMNS
+from landfall.sources import FolderLanding
 from landfall.sources.blocks import named_value
 
 RAW_RETENTION = timedelta(days=60)
@@ -45,6 +48,21 @@ def roll_back_unfinished_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return roll_back_unfinished(raw_tables, sandbox.quarantine, sandbox.ledger, sandbox.snapshot.run_log)
 
 
+def reload_mismatched_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The loaded files whose rows were lost or doubled, with their rows after just these were released and reloaded."""
+    sandbox = Sandbox(spark, sf_dir)
+    jobs = [sandbox.job(job.job_id) for job in sandbox.snapshot.established_jobs]
+    sandbox.restore(landing=[job.job_id for job in jobs], raw=sandbox.snapshot.datasets, ledger=True, quarantine=True)
+    raw_tables = {job.dataset: sandbox.raw(job.dataset) for job in jobs}
+    released = release_mismatched(FolderLanding(spark, jobs), raw_tables, sandbox.quarantine, sandbox.ledger)
+    run_jobs(spark, jobs)
+    raw_rows = union_all(table.read_columns() for table in raw_tables.values())
+    return with_tallies(
+        released.select("content_hash", "job_id", "verdict", "source_rows", "source_corrupt"),
+        {"raw_rows": raw_rows, "quarantine_rows": sandbox.quarantine.read()},
+    )
+
+
 def rebuild_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A new ledger from the lineage of the stored rows and the run log."""
     sandbox = Sandbox(spark, sf_dir)
@@ -67,10 +85,9 @@ def expire_raw_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     def expire(dataset: str) -> DataFrame:
         raw, archive = sandbox.restore(raw=[dataset]).raw(dataset), sandbox.raw(f"archive/{dataset}")
         archive_dates(raw, archive, (SNAPSHOT_TIME - RAW_RETENTION).date())
-        return union_all(
-            table.read_columns().select(F.lit(dataset).alias("dataset"), PARTITION_COLUMN, F.lit(table is raw).alias("live"))
-            for table in (raw, archive)
-        )
+        live = raw.read_columns().selectExpr(PARTITION_COLUMN, "true as live")
+        archived = archive.read_columns().selectExpr(PARTITION_COLUMN, "false as live")
+        return live.union(archived).withColumn("dataset", F.lit(dataset))
 
     stored = union_all(concurrently(spark, [partial(expire, dataset) for dataset in sandbox.snapshot.datasets]))
     return stored.groupBy("dataset", PARTITION_COLUMN).agg(
@@ -82,7 +99,8 @@ def replay_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The committed customer records in quarantine, with the values of those that a replay repaired and moved."""
     stores = Sandbox(spark, sf_dir).restore(raw=["customers"], ledger=True, quarantine=True).stores("customers")
     values = [named_value(name) for name in ("id", "name", "email", "city", "address")]
-    return replay_json_lines(stores, "customers_raw").select("_source_file_hash", "_corrupt_record", "repaired", *values)
+    outcomes = replay_json_lines(stores, "customers_raw")
+    return outcomes.select("_source_file_hash", "_corrupt_record", "repaired", *values)
 
 
 def salvage_cut_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

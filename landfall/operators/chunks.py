@@ -4,9 +4,11 @@ import re
 import shutil
 import uuid
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
+import pandas as pd
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.csv_text import join_fields
@@ -14,52 +16,71 @@ from landfall.functions.plain_text import plain_text_columns
 from landfall.functions.text import column
 from landfall.operators.ordered import with_total_position
 from landfall.runtime import scratch_folder
-from landfall.storage.filesystem import COPY_BYTES, FileSystem, task_filesystem
+from landfall.storage.filesystem import COPY_BYTES, FileSystem, literal_path, task_filesystem
+
+
+def split_csv_file(spark: SparkSession, location: str, folder: str, chunks: int, multiline: bool = False) -> list[str]:
+    """`write_csv_chunks` for the records of one CSV file, in their order. A malformed record is an error."""
+    table = spark.read.csv(literal_path(location), header=True, escape='"', multiLine=multiline, mode="FAILFAST")
+    place = {"_block": F.col("_metadata.file_block_start"), "_row": F.monotonically_increasing_id()}
+    stem = PurePosixPath(location).stem
+    return write_csv_chunks(table.withColumns(place), table.columns, list(place), folder, stem, chunks)
 
 
 def write_csv_chunks(
     table: DataFrame, columns: Sequence[str], order: Sequence[str], folder: str, stem: str, chunks: int
-) -> None:
+) -> list[str]:
     """Write ``columns`` of all rows, in ``order``, to ``<stem>_chunk_1.csv`` ... ``<stem>_chunk_<chunks>.csv``.
 
     Every file has a header and ``ceil(rows / chunks)`` rows, until the rows run out. The whole
     cluster sorts and formats the rows; the task that writes a file only joins finished parts.
+
+    Returns:
+        The addresses of the files.
     """
     if chunks < 1:
         raise ValueError("a table is split into at least one chunk")
     spark = table.sparkSession
     parts = scratch_folder(spark, "chunk-parts")
     scratch, output = FileSystem(spark, parts), FileSystem(spark, folder)
-    if output.has_match(folder, f"{stem}_chunk_*.csv"):
+    if output.has_match(folder, f"{literal_path(stem)}_chunk_*.csv"):
         raise FileExistsError(f"{folder} already holds chunks of {stem}")
 
-    line = join_fields(plain_text_columns(table.select(*map(column, columns))))
+    values = F.array(*plain_text_columns(table.select(*map(column, columns))))
     (
-        with_total_position(table.select(*order, line.alias("_line")), order)
+        with_total_position(table.select(*order, values.alias("_values")), order)
         .withColumn("chunk", F.expr(f"position div ((total_rows + {chunks} - 1) div {chunks}) + 1"))
         .sortWithinPartitions("chunk", "position")
-        .select("chunk", "_line")
+        .select("chunk", join_fields(F.col("_values")))
         .write.partitionBy("chunk")
         .text(parts, lineSep="\n")
     )
     output.make_folder(folder)
-    spark.range(1, chunks + 1, numPartitions=chunks).select(
-        join_fields([F.lit(name) for name in columns]).alias("header"),
-        F.concat(F.lit(f"{scratch.qualify(parts)}/chunk="), "id").alias("parts"),
-        F.concat(F.lit(f"{output.qualify(folder)}/{stem}_chunk_"), "id", F.lit(".csv")).alias("target"),
-    ).foreach(_join_parts)
+    written = F.pandas_udf(_join_parts, "string")(
+        join_fields(F.lit(list(columns))),
+        F.concat(F.lit(f"{scratch.qualify(parts)}/chunk="), "id"),
+        F.concat(F.lit(f"{output.qualify(folder)}/{stem}_chunk_"), "id", F.lit(".csv")),
+    )
+    addresses = [address for (address,) in spark.range(1, chunks + 1, numPartitions=chunks).select(written).collect()]
     scratch.remove_own(parts)
+    return addresses
+
+
+def _join_parts(headers: pd.Series, part_folders: pd.Series, addresses: pd.Series) -> pd.Series:
+    for header, part_folder, address in zip(headers, part_folders, addresses):
+        _write_chunk(header, part_folder, address)
+    return addresses
 
 
-def _join_parts(chunk: Row) -> None:
+def _write_chunk(header: str, part_folder: str, address: str) -> None:
     """Write one file under a hidden name and then give it its own, so that no loader sees half of it."""
-    scratch, parts_folder = task_filesystem(chunk.parts)
-    output, target = task_filesystem(chunk.target)
-    listed = scratch.get_file_info(FileSelector(parts_folder, allow_not_found=True))
+    scratch, parts_path = task_filesystem(part_folder)
+    output, target = task_filesystem(address)
+    listed = scratch.get_file_info(FileSelector(parts_path, allow_not_found=True))
     numbered = [(re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", part.base_name), part.path) for part in listed]
     unfinished = f"{target.rpartition('/')[0]}/_{uuid.uuid4().hex}"
     with output.open_output_stream(unfinished) as file:
-        file.write(f"{chunk.header}\n".encode())
+        file.write(f"{header}\n".encode())
         for _, _, path in sorted((int(name[1]), int(name[2]), path) for name, path in numbered if name):
             with scratch.open_input_stream(path) as part:
                 shutil.copyfileobj(part, file, COPY_BYTES)

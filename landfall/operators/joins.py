@@ -29,7 +29,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if is_small(rows):
+    # In an inner join Spark would broadcast the rows instead, and the few tasks of the lookup would do all the work.
+    if how != "inner" and is_small(rows):
         return rows.join(lookup, list(keys), how)
     lookup = checkpoint(lookup)
     if fits_broadcast(rows.sparkSession, lookup.agg(F.sum(row_bytes(lookup.columns))).collect()[0][0] or 0):

@@ -24,6 +24,7 @@ def backlog_by_job(inventory: DataFrame, jobs: Sequence[Job], ledger: DataFrame,
     """Per job: what is pending, since when, and how many pending files were there before it last finished."""
     finished = run_log.where("event = 'finished'").groupBy("job_id").agg(F.max("logged_at").alias("last_finished_at"))
     job_ids = F.lit([job.job_id for job in jobs]).cast("array<string>")
+    # One row per configured job, so it is safe to broadcast.
     all_jobs = inventory.sparkSession.tvf.explode(job_ids).toDF("job_id").join(finished, "job_id", "left")
     counts = (
         distinct_contents(inventory, ledger)

@@ -17,7 +17,9 @@ from landfall.storage import Table
 MANIFEST_SCHEMA = "uri string, content_hash string, size_bytes bigint"
 
 
-def plan_cleanup(files: DataFrame, ledger: DataFrame, stores: Iterable[DataFrame], loaded_before: datetime) -> DataFrame:
+def plan_cleanup(
+    files: DataFrame, ledger: DataFrame, stores: Iterable[DataFrame], loaded_before: datetime
+) -> DataFrame:
     """The ``action`` for each visible file: ``archive``, or the first reason to keep it.
 
     A file is kept if its content is not loaded (``keep_unloaded``), if it is not empty and yet has no

@@ -26,7 +26,8 @@ def profile_columns(raw_tables: Mapping[str, DataFrame], percent_needed: int = 9
     def value_counts(raw: DataFrame) -> DataFrame:
         names = source_columns(raw.columns)
         # A null that counts nothing gives each column its row even if the table is empty.
-        seeds = raw.sparkSession.range(0, 1, 1, 1).select(by_column(names, [F.lit(None)] * len(names), "value"), F.lit(0))
+        nulls = by_column(names, [F.lit(None)] * len(names), "value")
+        seeds = raw.sparkSession.range(1, numPartitions=1).select(nulls, F.lit(0))
         values = raw.select(by_column(names, [column(name) for name in names], "value"), F.lit(1).alias("uses"))
         return values.union(seeds)
 

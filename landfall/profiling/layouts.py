@@ -1,6 +1,6 @@
 """The layouts that senders use: CSV headers, JSON structure, and columns that come and go."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
@@ -41,6 +41,7 @@ def header_signatures(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
             F.min(F.sort_array(F.array_distinct("names"))).alias("name_set"),
         )
     ).where("signature is not null")
+    # One row per configured job, so it is safe to broadcast.
     mains = signatures.groupBy("job_id").agg(F.expr("min(struct(-files, signature, name_set)) as main"))
     relation = (
         F.when(F.expr("signature = main.signature"), "main")
@@ -80,12 +81,16 @@ def column_drift(landing: Landing, ledger: DataFrame, raw_tables: Mapping[str, D
         return raw.agg(F.lit(job.job_id).alias("job_id"), counts)
 
     blocks = landing.read(checkpoint(pending_files(landing.inventory(), ledger)))
+    # The records of a file mostly fill the same columns, so they are counted before they are taken apart.
+    filled = F.filter("columns", lambda name, place: F.isnotnull(value_at(place)))
     incoming = (
         well_formed_records(blocks)
-        .withColumn("column_name", F.explode(F.filter("columns", lambda name, place: F.isnotnull(value_at(place)))))
+        .groupBy("job_id", "content_hash", "modified_at", filled.alias("filled"))
+        .agg(F.count("*").alias("records"))
+        .withColumn("column_name", F.explode("filled"))
         .groupBy("job_id", "column_name")
         .agg(
-            F.count("*").alias("incoming_values"),
+            F.sum("records").alias("incoming_values"),
             F.count_distinct("content_hash").alias("incoming_files"),
             F.min("modified_at").alias("first_arrival"),
         )
@@ -104,17 +109,26 @@ def _summarise_paths(files: pd.Series) -> pd.Series:
     reader = decoder()
 
     def summarise(texts: Sequence[str]) -> list[dict]:
-        counts = Counter()
-        for text in texts:
-            unvisited = [("$", record) for record in document_objects(text, reader) or ()]
-            while unvisited:
-                path, value = unvisited.pop()
-                counts[path, _JSON_TYPES[type(value)]] += 1
-                if type(value) is dict:
-                    unvisited += [(f"{path}.{key}", member) for key, member in value.items()]
-                elif type(value) is list:
-                    unvisited += [(f"{path}[]", element) for element in value]
-        del counts["$", "object"]
+        counts = _count_paths([record for text in texts for record in document_objects(text, reader) or ()])
         return [{"path": path, "json_type": kind, "occurrences": count} for (path, kind), count in counts.items()]
 
     return files.map(summarise)
+
+
+def _count_paths(records: list[dict]) -> Counter:
+    """How many values of each type each path has. All values of one path are visited together."""
+    counts, unvisited = Counter(), [("$", records)]
+    while unvisited:
+        path, values = unvisited.pop()
+        members, elements = defaultdict(list), []
+        for value in values:
+            if type(value) is dict:
+                for key, member in value.items():
+                    members[key].append(member)
+            elif type(value) is list:
+                elements += value
+        counts.update({(path, _JSON_TYPES[kind]): count for kind, count in Counter(map(type, values)).items()})
+        unvisited += [(f"{path}.{key}", found) for key, found in members.items()]
+        unvisited += [(f"{path}[]", elements)] if elements else []
+    del counts["$", "object"]
+    return counts

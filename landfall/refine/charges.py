@@ -45,7 +45,9 @@ def predict_charges(rows: DataFrame, held_out: Column) -> DataFrame:
 
 def _cleaned_inputs() -> list[Column]:
     def number(name: str, low: int, high: int) -> Column:
-        value = F.replace(F.trim(name), F.lit(","), F.lit(".")).try_cast("double")
+        # Checking first is much faster than a cast that fails, which raises an exception in the JVM.
+        digits = F.when(fully_matches(name, " *[0-9]{1,9}(?:[.,][0-9]+)? *"), F.col(name))
+        value = F.replace(digits, F.lit(","), F.lit(".")).cast("double")
         return F.when(value.between(low, high), value).alias(name)
 
     return [
@@ -58,8 +60,10 @@ def _cleaned_inputs() -> list[Column]:
 
 def _features() -> list[str]:
     """A term is 0 where an input is missing; the terms that flag missing inputs make up for that."""
-    body = ["age", "bmi", "double(bmi is null)", "double(bmi >= 30)", *(f"greatest(bmi - {at}, 0)" for at in BMI_LIMITS)]
+    bends = [f"greatest(bmi - {limit}, 0)" for limit in BMI_LIMITS]
+    body = ["age", "bmi", "bmi is null", "bmi >= 30", *bends]
     regions = [f"region = '{region}'" for region in RULES["region"][0].split("|")]
     missing = [f"{name} is null" for name in ("age", "children", "smoker")]
-    terms = [*body, *(f"smoker * {term}" for term in body), "smoker", "age * age", "children", "sex = 'male'"]
+    smoking = ["smoker", *(f"smoker * double({term})" for term in body)]
+    terms = [*body, *smoking, "age * age", "children", "sex = 'male'"]
     return [f"coalesce(double({term}), 0)" for term in (*terms, *regions, *missing)]

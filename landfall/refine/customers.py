@@ -3,19 +3,30 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.ordered import Groups, Nearest, row_count, split_groups
 from landfall.operators.union import union_all
+from landfall.runtime import checkpoint
 from landfall.schemas import LOAD_ORDER, PARTITION_COLUMN
 from landfall.storage import Table
 
-CURRENT_CUSTOMERS_SCHEMA = (
+_CURRENT_SCHEMA = (
     "customer_id string, updated_at timestamp_ntz, record_seq bigint, source_row_uuid string, "
     "name string, email string, city string, first_seen_at timestamp_ntz"
 )
-REJECTED_CUSTOMERS_SCHEMA = "month date, _source_row_uuid string, id string, name string, email string, city string"
+_REJECTED_SCHEMA = "_source_row_uuid string, id string, name string, email string, city string, month date"
+
+
+def current_customers_table(spark: SparkSession, location: str) -> Table:
+    """One row per customer, from the row that was loaded last."""
+    return Table(spark, location, _CURRENT_SCHEMA)
+
+
+def rejected_customers_table(spark: SparkSession, location: str) -> Table:
+    """The rows without a usable id, one folder per month of ingestion."""
+    return Table(spark, location, _REJECTED_SCHEMA, partition_by="month")
 
 
 def customer_key(raw_id: str) -> Column:
@@ -37,7 +48,8 @@ def merge_month(rows: DataFrame, month: date, current: Table, rejects: Table) ->
     any order and any number of times, which is also how a stopped merge is resumed.
     """
     first_day = F.lit(month)
-    in_month = rows.where(F.col(PARTITION_COLUMN).between(first_day, F.last_day(first_day))).select("*", customer_key("id"))
+    in_month = rows.where(F.col(PARTITION_COLUMN).between(first_day, F.last_day(first_day)))
+    in_month = in_month.select("*", customer_key("id"))
     updates = in_month.where("customer_id is not null").selectExpr(
         "customer_id",
         "_ingestion_timestamp as updated_at",
@@ -48,10 +60,10 @@ def merge_month(rows: DataFrame, month: date, current: Table, rejects: Table) ->
         "city",
         "_ingestion_timestamp as first_seen_at",
     )
-    current.merge(updates, ["customer_id"], _latest_per_customer)
-    rejected = in_month.where("customer_id is null").withColumn("month", first_day)
-    rejected = rejected.select("month", "_source_row_uuid", "id", "name", "email", "city")
-    rejects.replace(rejected.select("month").distinct(), rejected)
+    current.merge(checkpoint(_latest_per_customer(updates)), ["customer_id"], _latest_per_customer)
+    rejected = in_month.where("customer_id is null").select("_source_row_uuid", "id", "name", "email", "city")
+    with rejects.locked():
+        rejects.overwrite(rejected.withColumn("month", first_day), rejects.partition_folders(month))
 
 
 def city_history(rows: DataFrame) -> DataFrame:

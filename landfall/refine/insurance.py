@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import ascii_lower, fully_matches
+from landfall.functions.text import fully_matches
 from landfall.runtime import cached
 from landfall.storage import Table
 
@@ -27,13 +27,14 @@ REJECTED_SCHEMA = ", ".join(f"{name} string" for name in ("_source_row_uuid", *R
 
 def normalised(name: str) -> Column:
     """A raw value without the spaces around it and in lower case."""
-    return ascii_lower(F.trim(name))
+    return F.lower(F.trim(name))
 
 
 def validate(rows: DataFrame) -> DataFrame:
     """Add the struct ``typed``, with null for every faulty value, and the sorted list of ``faulty_columns``."""
+    # The patterns ignore the case of A-Z alone, so no other letter can pass for one of them.
     typed = [
-        F.when(fully_matches(normalised(name), pattern), normalised(name)).cast(kind).alias(name)
+        F.when(fully_matches(F.trim(name), f"(?i){pattern}"), normalised(name)).cast(kind).alias(name)
         for name, (pattern, kind) in RULES.items()
     ]
     faults = [F.when(F.isnull(f"typed.{name}"), name) for name in sorted(RULES)]

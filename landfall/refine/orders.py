@@ -7,7 +7,12 @@ from landfall.operators.joins import lookup_join
 from landfall.refine.customers import customer_key
 
 # For each SQL type, the JSON values that may become it, as `schema_of_variant` names them.
-_ACCEPTED = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "boolean": "BOOLEAN"}
+_ACCEPTED = {
+    "string": ["STRING"],
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+}
 
 
 def order_items(orders: DataFrame) -> DataFrame:
@@ -66,5 +71,5 @@ def _parse_strictly(text: str, sql_type: str) -> Column:
 
 def _member(value: Column, name: str, sql_type: str) -> Column:
     member = F.try_variant_get(value, f"$.{name}", "variant")
-    has_type = F.rlike(F.schema_of_variant(member), F.lit(rf"\A(?:{_ACCEPTED[sql_type]})"))
+    has_type = F.substring_index(F.schema_of_variant(member), "(", 1).isin(_ACCEPTED[sql_type])
     return F.when(has_type, F.try_variant_get(member, "$", sql_type)).alias(name)

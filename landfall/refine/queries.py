@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.refine.charges import predict_charges
-from landfall.refine.customers import CURRENT_CUSTOMERS_SCHEMA, REJECTED_CUSTOMERS_SCHEMA, city_history, merge_by_month
+from landfall.refine.customers import city_history, current_customers_table, merge_by_month, rejected_customers_table
 from landfall.refine.insurance import REJECTED_SCHEMA, TYPED_SCHEMA, publish_typed, validate
 from landfall.refine.orders import early_orders, order_items
 from landfall.snapshot import Sandbox, Snapshot
@@ -13,10 +13,12 @@ from landfall.snapshot import Sandbox, Snapshot
 def upsert_current_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one-row-per-customer table after merging every month of committed rows into it."""
     sandbox = Sandbox(spark, sf_dir)
-    current = sandbox.table("current_customers", CURRENT_CUSTOMERS_SCHEMA)
-    rejects = sandbox.table("rejected_customers", REJECTED_CUSTOMERS_SCHEMA)
+    current = current_customers_table(spark, sandbox.location("current_customers"))
+    rejects = rejected_customers_table(spark, sandbox.location("rejected_customers"))
     merge_by_month(sandbox.snapshot.committed("customers"), current, rejects)
-    return current.read().select("customer_id", "name", "email", "city", "source_row_uuid", "updated_at", "first_seen_at")
+    return current.read().select(
+        "customer_id", "name", "email", "city", "source_row_uuid", "updated_at", "first_seen_at"
+    )
 
 
 def customer_change_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def customer_change_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def type_insurance_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every committed insurance row in its types, read back from the typed table and the reject table."""
     sandbox = Sandbox(spark, sf_dir)
-    typed, rejects = sandbox.table("typed_insurance", TYPED_SCHEMA), sandbox.table("rejected_insurance", REJECTED_SCHEMA)
+    typed = sandbox.table("typed_insurance", TYPED_SCHEMA)
+    rejects = sandbox.table("rejected_insurance", REJECTED_SCHEMA)
     publish_typed(sandbox.snapshot.committed("medical_insurance"), typed, rejects)
     rejected = validate(rejects.read()).select("_source_row_uuid", "typed.*", "faulty_columns")
     all_rows = typed.read().withColumn("faulty_columns", F.lit("")).unionByName(rejected)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.reports.ledger import latest_status, weekly_lag
 from landfall.reports.malformed import daily_corrupt_share, damage_by_kind
-from landfall.reports.runs import failure_recoveries, run_outcomes
+from landfall.reports.runs import failure_recoveries, run_outcomes, run_overlaps
 from landfall.reports.volumes import batch_volumes, file_volumes, table_summary, unusual_days
 from landfall.snapshot import Snapshot
 
@@ -56,6 +56,11 @@ def run_file_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_outcomes(Snapshot(spark, sf_dir).run_log)
 
 
+def overlapping_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs that were under way together with other runs of the same job."""
+    return run_overlaps(Snapshot(spark, sf_dir).run_log)
+
+
 def failure_recovery_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every logged failure, when the job next finished and when the failed file was loaded."""
     return failure_recoveries(Snapshot(spark, sf_dir).run_log)

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.ordered import Nearest, with_running
+from landfall.operators.ordered import Nearest, Sum, with_running
+from landfall.runtime import checkpoint
+
+FILE_EVENTS = ("loaded", "skipped", "recovered")
 
 
 def run_outcomes(run_log: DataFrame) -> DataFrame:
@@ -12,7 +15,7 @@ def run_outcomes(run_log: DataFrame) -> DataFrame:
         "case when bool_or(event = 'failed') then 'failed' "
         "when bool_or(event = 'finished') then 'finished' else 'unfinished' end"
     )
-    files = [F.count_if(F.col("event") == event).alias(f"files_{event}") for event in ("loaded", "skipped", "recovered")]
+    files = [F.count_if(F.col("event") == event).alias(f"files_{event}") for event in FILE_EVENTS]
     lines = run_log.select("run_id", "line_no", "job_id", "logged_at", "event").distinct()
     return lines.groupBy("run_id").agg(
         F.min("job_id").alias("job_id"),
@@ -23,6 +26,24 @@ def run_outcomes(run_log: DataFrame) -> DataFrame:
     )
 
 
+def run_overlaps(run_log: DataFrame) -> DataFrame:
+    """The runs that shared a moment with ``other_runs`` of their job, which is how double loads come about.
+
+    Runs are not paired. A run overlaps all that started by its end, less those that ended before its start.
+    """
+    spans = run_log.groupBy("run_id").agg(
+        F.min("job_id").alias("job_id"), F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at")
+    )
+    timeline = with_running(
+        checkpoint(spans).selectExpr("*", "stack(2, started_at, 0, ended_at, 1) as (moment, is_end)"),
+        ["job_id"],
+        ["moment", "is_end", "run_id"],
+        {"starts": Sum(F.expr("1 - is_end")), "ends": Sum(F.col("is_end"))},
+    )
+    others = F.expr("sum(if(is_end = 1, starts, -ends)) - 1 as other_runs")
+    return timeline.groupBy(*spans.columns).agg(others).where("other_runs > 0")
+
+
 def failure_recoveries(run_log: DataFrame) -> DataFrame:
     """For every failure, when its job next finished and when the job next loaded the file that it names.
 

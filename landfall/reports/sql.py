@@ -99,6 +99,17 @@ SELECT run_id, min(job_id) AS job_id, min(logged_at) AS started_at, max(logged_a
 FROM run_log GROUP BY run_id
 """
 
+RUN_OVERLAPS = """
+WITH spans AS (
+    SELECT run_id, min(job_id) AS job_id, min(logged_at) AS started_at, max(logged_at) AS ended_at
+    FROM run_log GROUP BY run_id
+)
+SELECT one.*, count(*) AS other_runs
+FROM spans one JOIN spans other ON one.job_id = other.job_id AND one.run_id != other.run_id
+WHERE one.started_at <= other.ended_at AND other.started_at <= one.ended_at
+GROUP BY ALL
+"""
+
 FAILURE_RECOVERIES = """
 SELECT DISTINCT run_id, line_no, job_id, file_name, logged_at AS failed_at, split_part(detail, chr(10), 1) AS reason,
        (SELECT min(logged_at) FROM run_log l

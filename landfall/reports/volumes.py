@@ -37,6 +37,7 @@ def table_summary(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 def file_volumes(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """The stored rows of every source file, and their share of the table."""
     rows = lineage_of(raw_tables)
+    # One row per raw table, so it is safe to broadcast.
     table_sizes = rows.groupBy("dataset").agg(F.count("*").alias("table_rows"))
     return (
         rows.groupBy("dataset", F.expr("_source_file_hash as content_hash"))

@@ -17,10 +17,12 @@ def build_session(name: str = "landfall", settings: dict[str, str] | None = None
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column expression takes longer than planning a small load.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -79,7 +79,7 @@ class Snapshot:
     @cached_property
     def datasets(self) -> list[str]:
         """The datasets that have a raw table."""
-        names = FileSystem(self.spark, self.folder).names(self.folder)
+        names = FileSystem(self.spark, self.folder).visible_names(self.folder)
         raw = [name for name in names if name.startswith(_RAW_PREFIX) and name.endswith(_SUFFIX)]
         return sorted(name.removeprefix(_RAW_PREFIX).removesuffix(_SUFFIX) for name in raw)
 

@@ -87,7 +87,9 @@ def named_value(name: str) -> Column:
 
 def malformed_records(blocks: DataFrame) -> DataFrame:
     """One row per malformed record, with its text as ``corrupt_record`` and the other columns of its block."""
-    return blocks.selectExpr("* except (rows, lines, corrupt_records)", "explode(corrupt_records) as corrupt_record")
+    # A plain explode would add a filter for empty arrays, which checks all records a second time.
+    records = "explode_outer(corrupt_records) as corrupt_record"
+    return blocks.selectExpr("* except (rows, lines, corrupt_records)", records).where("corrupt_record is not null")
 
 
 def as_blocks(parsed: DataFrame) -> DataFrame:

@@ -43,14 +43,19 @@ def read_csv(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
 
 
 def with_records(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
-    """Replace ``content`` by the file's ``dialect``, its ``records`` as written and the ``first_fields``."""
+    """Replace ``content`` by the file's ``dialect``, its ``records`` as written and the ``first_fields``.
+
+    They come out of a generator because the optimizer pushes no filter below one. It would otherwise
+    copy the split of the whole file into the check of every record, which takes quadratic time.
+    """
     text = per_job(jobs, lambda job: job.csv_encoding, lambda encoding: decode(F.col("content"), encoding))
     dialect = per_job(jobs, lambda job: (job.csv_delimiter, job.csv_multiline), lambda options: _dialect(*options))
-    return (
-        files.withColumns({"dialect": dialect, "records": split_records(text, dialect)})
-        .withColumn("first_fields", F.transform(written_fields(F.get("records", 0), F.col("dialect")), field_value))
-        .drop("content")
-    )
+
+    def described(records: Column) -> Column:
+        first_fields = F.transform(written_fields(F.get(records, 0), dialect), field_value)
+        return F.struct(dialect.alias("dialect"), records.alias("records"), first_fields.alias("first_fields"))
+
+    return files.select("*", F.inline(F.transform(F.array(split_records(text, dialect)), described))).drop("content")
 
 
 def _dialect(delimiter: str | None, multiline: bool) -> Column:

@@ -3,7 +3,6 @@
 import hashlib
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +12,10 @@ from landfall.config import Job
 from landfall.functions.files import EMPTY_CONTENT_HASH, MAGIC_LENGTH, content_hash, file_name, scanned_uri
 from landfall.functions.jobs import claimed_by_any
 from landfall.functions.times import moment, utc_time
-from landfall.runtime import checkpoint, scratch_folder
-from landfall.sources.landing import INVENTORY_COLUMNS, FileGroup, Landing, assign_jobs
-from landfall.sources.packed import unpacked_copies
-from landfall.sources.parquet_files import scan_parquet
-from landfall.sources.pieces import fetch_pieces, number_through_pieces
+from landfall.runtime import checkpoint
+from landfall.sources.groups import FileGroup
+from landfall.sources.landing import INVENTORY_COLUMNS, Landing, assign_jobs
+from landfall.sources.large_files import read_large
 from landfall.storage import Table
 from landfall.storage.filesystem import COPY_BYTES, FileSystem, listed_files, literal_path, open_in_task
 
@@ -84,35 +82,8 @@ class FolderLanding(Landing):
                 self._catalog.append(checkpoint(hashed).join(unknown, "uri", "left_semi").hint("rebalance"))
             return self._catalog.read().join(listed, _VERSION, "left_semi")
 
-    def _hold_group(self, group: FileGroup, held: ExitStack) -> DataFrame:
-        if not group.is_large:
-            return super()._hold_group(group, held)
-        group = self._unpacked(group, held)
-        if group.kind == "parquet":
-            # Spark counts the rows of a Parquet file without decoding them, so there is nothing to keep.
-            return self._read_group(group)
-        return number_through_pieces(super()._hold_group(group, held), group.size_bytes // self.piece_bytes)
-
-    def _read_group(self, group: FileGroup) -> DataFrame:
-        if not group.is_large:
-            return super()._read_group(group)
-        group = self._unpacked(group)
-        if group.kind == "parquet":
-            return group.join_listing(scan_parquet(group.listing.repartition(group.tasks)))
-        pieces = fetch_pieces(group.listing, self.jobs, group.kind, self.piece_bytes, group.tasks)
-        return self._parse(pieces, group.kind)
-
-    def _unpacked(self, group: FileGroup, held: ExitStack | None = None) -> FileGroup:
-        """The group with plain copies in place of compressed files. The copies last as long as ``held``."""
-        if not group.is_packed:
-            return group
-        folder = scratch_folder(self.spark, "unpacked")
-        files = FileSystem(self.spark, folder)
-        files.make_folder(folder)
-        if held is not None:
-            held.callback(files.remove_own, folder)
-        copies = unpacked_copies(group.listing, files.qualify(folder), min(group.files, group.tasks))
-        return replace(group, listing=copies, is_packed=False)
+    def _read_group(self, group: FileGroup, held: ExitStack | None) -> DataFrame:
+        return read_large(group, self.piece_bytes, held) if group.is_large else super()._read_group(group, held)
 
     def _with_content(self, group: FileGroup) -> DataFrame:
         unchanged = content_hash("content") == F.col("content_hash")

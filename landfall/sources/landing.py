@@ -3,8 +3,6 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +11,11 @@ from landfall.config import Job
 from landfall.functions.files import content_hash, file_name, format_by_extension, is_hidden
 from landfall.functions.jobs import claimed_by_any, claiming_jobs, detected_codec, detected_format
 from landfall.functions.times import moment
-from landfall.operators.skew import fits_broadcast, row_bytes
 from landfall.operators.union import union_all
-from landfall.runtime import cached, empty_frame
+from landfall.runtime import empty_frame
 from landfall.sources.blocks import BLOCK_TYPES
-from landfall.sources.csv_files import read_csv
-from landfall.sources.json_files import read_json
-from landfall.sources.packed import UNPACKED_PER_PACKED_BYTE, with_unpacked_content
-from landfall.sources.parquet_files import read_parquet
-
-LEAST_BYTES_PER_TASK = 4 * 2**20
-MOST_BYTES_PER_TASK = 128 * 2**20
-TASKS_PER_CORE = 3
-
-# Opening a file takes about as long as reading this many bytes.
-FILE_OPEN_BYTES = 64 * 2**10
+from landfall.sources.groups import FileGroup, group_files
+from landfall.sources.packed import with_unpacked_content
 
 INVENTORY_COLUMNS = (
     "job_id",
@@ -76,34 +64,6 @@ def assign_jobs(files: DataFrame, jobs: Sequence[Job], leading_bytes: str) -> Da
     )
 
 
-@dataclass(frozen=True)
-class FileGroup:
-    """Chosen files that are read in the same way, with the figures that size their scan."""
-
-    listing: DataFrame
-    kind: str
-    is_packed: bool
-    is_large: bool
-    files: int
-    size_bytes: int
-    listing_bytes: int
-    oldest: datetime
-    newest: datetime
-
-    @property
-    def tasks(self) -> int:
-        """A few tasks per core, unless that would make them too small or too large."""
-        work = self.size_bytes + self.files * FILE_OPEN_BYTES
-        wanted = TASKS_PER_CORE * self.listing.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(max(work / MOST_BYTES_PER_TASK, min(work / LEAST_BYTES_PER_TASK, wanted)))
-
-    def join_listing(self, scanned: DataFrame) -> DataFrame:
-        """The scanned rows of the group's files, described. They stay where they are if the listing is small."""
-        if fits_broadcast(scanned.sparkSession, self.listing_bytes):
-            return scanned.join(F.broadcast(self.listing), "uri")
-        return scanned.repartition(self.tasks, "uri").join(self.listing.hint("shuffle_hash"), "uri")
-
-
 class Landing:
     """The files that some jobs can load.
 
@@ -129,46 +89,23 @@ class Landing:
 
         This is for a single pass. Where a file is read in pieces, ``first_seq`` starts again in each.
         """
-        return self._combine([self._read_group(group) for group in self._groups(chosen)])
+        return self._read_groups(chosen, None)
 
     @contextmanager
     def parsed(self, chosen: DataFrame) -> Iterator[DataFrame]:
         """Like `read`, but parsed only once for all uses in the ``with`` block, and numbered through whole files."""
         with ExitStack() as held:
-            yield self._combine([self._hold_group(group, held) for group in self._groups(chosen)])
-
-    def _groups(self, chosen: DataFrame) -> list[FileGroup]:
-        unpacked_bytes = F.expr(f"size_bytes * nvl2(codec, {UNPACKED_PER_PACKED_BYTE}, 1)")
-        way = [F.col("detected_format"), F.isnotnull("codec"), unpacked_bytes > self.piece_bytes]
-        filled = chosen.selectExpr(*INVENTORY_COLUMNS, "0L as piece").where("size_bytes > 0")
-        measured = filled.groupBy(*way).agg(
-            F.count("*"),
-            F.sum(unpacked_bytes),
-            F.sum(row_bytes(INVENTORY_COLUMNS)),
-            F.min("modified_at"),
-            F.max("modified_at"),
-        )
-        return [
-            FileGroup(filled.where((way[0] == found[0]) & (way[1] == found[1]) & (way[2] == found[2])), *found)
-            for found in sorted(measured.collect())
-        ]
-
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        if not parts:
-            return empty_frame(self.spark, ", ".join(map(" ".join, _RESULT_TYPES.items())))
-        return union_all(blocks.selectExpr(*_RESULT_TYPES) for blocks in parts)
+            yield self._read_groups(chosen, held)
 
-    def _hold_group(self, group: FileGroup, held: ExitStack) -> DataFrame:
-        return held.enter_context(cached(self._read_group(group)))
+    def _read_groups(self, chosen: DataFrame, held: ExitStack | None) -> DataFrame:
+        groups = group_files(chosen.select(*INVENTORY_COLUMNS), self.jobs, self.piece_bytes)
+        if not groups:
+            return empty_frame(self.spark, ", ".join(map(" ".join, _RESULT_TYPES.items())))
+        return union_all(self._read_group(group, held).selectExpr(*_RESULT_TYPES) for group in groups)
 
-    def _read_group(self, group: FileGroup) -> DataFrame:
+    def _read_group(self, group: FileGroup, held: ExitStack | None) -> DataFrame:
         files = self._with_content(group)
-        return self._parse(with_unpacked_content(files) if group.is_packed else files, group.kind)
-
-    def _parse(self, files: DataFrame, kind: str) -> DataFrame:
-        if kind == "parquet":
-            return read_parquet(files)
-        return read_csv(files, self.jobs) if kind == "csv" else read_json(files, self.jobs)
+        return group.parse(with_unpacked_content(files) if group.is_packed else files, held)
 
     def _with_content(self, group: FileGroup) -> DataFrame:
         """The group's files with their bytes. Files that age or extension rule out are not opened again."""

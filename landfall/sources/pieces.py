@@ -7,11 +7,13 @@ the file's first record put in front; the readers for small files then take it l
 
 import codecs
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.config import Job
@@ -22,8 +24,7 @@ from landfall.storage.filesystem import open_in_task
 # A quote that is not closed within this many bytes is taken to be a stray one.
 LONGEST_QUOTED_VALUE = 64 * 2**20
 
-_EARLIER_PIECES = (Window.unboundedPreceding, -1)
-_OFFSET_ROW_BYTES = 200
+_OFFSET_ROW_BYTES = 400
 
 
 def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes: int, tasks: int) -> DataFrame:
@@ -34,47 +35,65 @@ def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes
     """
     is_csv = kind == "csv"
     can_cut = per_job(jobs, lambda job: _extends_ascii(job.csv_encoding) if is_csv else not job.json_multiline)
-    ranges = (
-        listing.withColumns(
-            {
-                "_length": F.when(can_cut, piece_bytes).otherwise(F.col("size_bytes")),
-                "_multiline": can_cut & per_job(jobs, lambda job: is_csv and job.csv_multiline),
-            }
-        )
-        .withColumn("piece", F.expr("explode(sequence(0L, (size_bytes - 1) div _length))"))
-        .repartition(tasks)
-        .withColumns({"_quotes": F.lit(0), "_quotes_before": F.lit(0)})
+    ranges = byte_ranges(listing, F.when(can_cut, piece_bytes).otherwise(F.col("size_bytes")), tasks).withColumns(
+        {
+            "_multiline": can_cut & per_job(jobs, lambda job: is_csv and job.csv_multiline),
+            "_quotes": F.lit(0),
+            "_quotes_before": F.lit(0),
+        }
     )
     if is_csv and any(job.csv_multiline for job in jobs):
         # A range starts inside a quoted value exactly if an odd number of quotes comes before it.
-        earlier = Window.partitionBy("job_id", "uri").orderBy("piece").rowsBetween(*_EARLIER_PIECES)
         ranges = (
             ranges.withColumn("_quotes", F.pandas_udf(_count_quotes, "bigint")("uri", "piece", "_length"))
-            .withColumn("_quotes_before", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)))
+            .withColumn("_quotes_before", over_earlier_pieces("_quotes"))
             .repartition(tasks)
         )
-    kept = listing.columns
+    return with_fetched_content(ranges, listing.columns, partial(_read_piece, is_csv=is_csv))
+
+
+def byte_ranges(listing: DataFrame, length: Column, tasks: int) -> DataFrame:
+    """Each listed file once per ``piece`` of ``_length`` bytes, dealt out to the tasks."""
+    pieces = F.expr("explode(sequence(0L, (size_bytes - 1) div _length))")
+    return listing.withColumn("_length", length).withColumn("piece", pieces).repartition(tasks)
+
+
+def over_earlier_pieces(amount: Column | str) -> Column:
+    """The sum of ``amount`` over the earlier pieces of a file, in a frame with one row per piece."""
+    earlier = Window.partitionBy("job_id", "uri").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+
+def with_fetched_content(pieces: DataFrame, kept: list[str], read: Callable[[dict], bytes]) -> DataFrame:
+    """The ``kept`` columns and the ``content`` that ``read`` gets for each row. A task holds one piece at a time."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, byte_range in enumerate(batch.to_pylist()):
-                content = pa.array([_read_piece(byte_range, is_csv)], pa.binary())
-                yield batch.select(kept).slice(index, 1).append_column("content", content)
+            for index, piece in enumerate(batch.to_pylist()):
+                yield batch.select(kept).slice(index, 1).append_column("content", pa.array([read(piece)], pa.binary()))
+
+    return pieces.mapInArrow(fetch, pieces.select(*kept).schema.add("content", "binary"))
+
 
-    return ranges.mapInArrow(fetch, ranges.select(*kept).schema.add("content", "binary"))
+@contextmanager
+def unchanged_file(piece: dict) -> Iterator[pa.NativeFile]:
+    """Open the file of a piece, unless its size is no longer the listed one."""
+    with open_in_task(piece["uri"]) as file:
+        if file.size() != piece["size_bytes"]:
+            raise OSError(f"{piece['uri']} changed while it was being loaded")
+        yield file
 
 
 def number_through_pieces(blocks: DataFrame, pieces: int) -> DataFrame:
     """Raise the ``first_seq`` of blocks by the records in the earlier pieces of their file.
 
-    The window sees one row per piece. ``pieces`` is about how many there are.
+    ``pieces`` is about how many there are.
     """
-    piece = ["job_id", "content_hash", "piece"]
-    earlier = Window.partitionBy("job_id", "content_hash").orderBy("piece").rowsBetween(*_EARLIER_PIECES)
-    offsets = blocks.groupBy(*piece).agg(F.sum(F.sum("well_formed")).over(earlier).alias("records_before"))
+    piece = ["job_id", "uri", "piece"]
+    offsets = blocks.groupBy(*piece).agg(over_earlier_pieces(F.sum("well_formed")).alias("records_before"))
     if fits_broadcast(blocks.sparkSession, pieces * _OFFSET_ROW_BYTES):
         offsets = F.broadcast(offsets)
-    return blocks.join(offsets, piece).withColumn("first_seq", F.expr("first_seq + coalesce(records_before, 0)"))
+    return blocks.join(offsets, piece).withColumn("first_seq", F.expr("first_seq + records_before"))
 
 
 def _extends_ascii(encoding: str) -> bool:
@@ -90,11 +109,8 @@ def _count_quotes(uris: pd.Series, pieces: pd.Series, lengths: pd.Series) -> pd.
 
 
 def _read_piece(byte_range: dict, is_csv: bool) -> bytes:
-    uri, piece, length, multiline = (byte_range[name] for name in ("uri", "piece", "_length", "_multiline"))
-    with open_in_task(uri) as file:
-        size = file.size()
-        if size != byte_range["size_bytes"]:
-            raise OSError(f"{uri} changed while it was being loaded")
+    piece, length, size, multiline = (byte_range[name] for name in ("piece", "_length", "size_bytes", "_multiline"))
+    with unchanged_file(byte_range) as file:
         if length >= size:
             return file.read()
         source = io.BufferedReader(file, 2**16)

@@ -35,9 +35,10 @@ class FileSystem:
         """Whether there is a file or folder at the location."""
         return self._hadoop.exists(self._path(location))
 
-    def names(self, folder: str) -> list[str]:
-        """The names within a folder; none if it does not exist."""
-        return [status.getPath().getName() for status in self._list(folder)]
+    def visible_names(self, folder: str) -> set[str]:
+        """The names within a folder that Spark takes for data; none if the folder does not exist."""
+        names = {status.getPath().getName() for status in self._list(folder)}
+        return {name for name in names if not name.startswith(".") and (not name.startswith("_") or "=" in name)}
 
     def has_match(self, folder: str, glob: str) -> bool:
         """Whether the folder exists and a name within it matches a Hadoop glob."""
@@ -79,7 +80,8 @@ class FileSystem:
 
     def _list(self, folder: str) -> list:
         path = self._path(folder)
-        return list(self._hadoop.listStatus(path)) if self._hadoop.exists(path) else []
+        statuses = self._hadoop.listStatus(path) if self._hadoop.exists(path) else ()
+        return [statuses[index] for index in range(len(statuses))]
 
 
 def listed_files(scan: DataFrame) -> DataFrame:

@@ -2,22 +2,21 @@
 
 The new files are written under ``_staged``. A note in ``_pending`` then lists the files that they
 replace; from that moment the swap is decided, and whoever writes to the table next completes it.
-New files move in before old ones move out. Old files are never deleted: they stay under
-``_replaced`` in the table's own layout, where they can be read to undo a repair. Spark's readers
-skip all three folders.
+Old files are never deleted: they stay under ``_replaced`` in the table's own layout, where they can
+be read to undo a repair. Spark's readers skip all three folders.
 """
 
 import json
 import posixpath
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from landfall.functions.times import utc_now
 from landfall.storage.filesystem import FileSystem
 
-CONCURRENT_MOVES = 16
+CONCURRENT_PARTITIONS = 4
+CONCURRENT_MOVES = 8
 
 
 class Swap:
@@ -34,8 +33,7 @@ class Swap:
     @classmethod
     def unfinished(cls, files: FileSystem, location: str) -> list["Swap"]:
         """The swaps that were decided but not completed."""
-        notes = files.names(f"{location}/_pending")
-        return [cls(files, location, name) for name in sorted(notes) if _is_visible(name)]
+        return [cls(files, location, name) for name in sorted(files.visible_names(f"{location}/_pending"))]
 
     def decide(self, old_files: Sequence[str]) -> None:
         """Record that whatever is staged replaces ``old_files``, given relative to the table."""
@@ -45,40 +43,34 @@ class Swap:
 
     def complete(self) -> None:
         """Make the moves that are still to be made. Safe to repeat after a stop."""
-        old_names = defaultdict(set)
-        for path in json.loads(self._files.read_text(self._note)):
-            old_names[posixpath.dirname(path)].add(posixpath.basename(path))
+        old_names = {name if "=" in name else "": set() for name in self._files.visible_names(self.staged)}
+        for partition, name in map(posixpath.split, json.loads(self._files.read_text(self._note))):
+            old_names.setdefault(partition, set()).add(name)
         self._files.make_folder(self._replaced)
-        self._move_all(self._moves_in, list(filter(_is_visible, self._files.names(self.staged))))
-        self._move_all(lambda partition: self._moves_out(partition, old_names[partition]), list(old_names))
+        with ThreadPoolExecutor(CONCURRENT_PARTITIONS) as pool:
+            list(pool.map(self._exchange, old_names, old_names.values()))
         self._files.move(self._note, f"{self._replaced}/_files.json")
 
-    def _move_all(self, moves_of: Callable[[str], list[tuple[str, str]]], entries: list[str]) -> None:
-        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-            moves = [move for found in pool.map(moves_of, entries) for move in found]
-            list(pool.map(lambda move: self._files.move(*move), moves))
-
-    def _moves_in(self, entry: str) -> list[tuple[str, str]]:
-        source, target = f"{self.staged}/{entry}", f"{self._location}/{entry}"
-        if not self._files.exists(target):
-            return [(source, target)]
+    def _exchange(self, partition: str, old_names: set[str]) -> None:
+        """A partition that is replaced as a whole takes two renames, however many files it has."""
+        files, roots = self._files, (self.staged, self._location, self._replaced)
+        staged, live, replaced = (posixpath.join(root, partition).rstrip("/") for root in roots)
+        present = files.visible_names(live)
+        if partition and present and present <= old_names and not files.exists(replaced):
+            files.move(live, replaced)
+        if not files.exists(live):
+            if files.exists(staged):
+                files.move(staged, live)
+            return
         # Object stores move by copying, so after a stop a file can be in both places.
-        missing = set(filter(_is_visible, self._files.names(source))) - set(self._files.names(target))
-        return [(f"{source}/{name}", f"{target}/{name}") for name in missing]
-
-    def _moves_out(self, partition: str, old_names: set[str]) -> list[tuple[str, str]]:
-        source, target = (posixpath.join(root, partition).rstrip("/") for root in (self._location, self._replaced))
-        present = set(filter(_is_visible, self._files.names(source)))
-        if partition and present and present <= old_names and not self._files.exists(target):
-            return [(source, target)]
-        self._files.make_folder(target)
-        copied = set(self._files.names(target))
-        return [
-            (f"{source}/{name}", f"{target}/_{uuid.uuid4().hex}" if name in copied else f"{target}/{name}")
+        self._move_all((f"{staged}/{name}", f"{live}/{name}") for name in files.visible_names(staged) - present)
+        files.make_folder(replaced)
+        copied = files.visible_names(replaced)
+        self._move_all(
+            (f"{live}/{name}", f"{replaced}/_{uuid.uuid4().hex}" if name in copied else f"{replaced}/{name}")
             for name in present & old_names
-        ]
+        )
 
-
-def _is_visible(name: str) -> bool:
-    """Spark's rule for what is data: partition folders, and names without a leading dot or underscore."""
-    return not name.startswith(".") and (not name.startswith("_") or "=" in name)
+    def _move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            list(pool.map(lambda move: self._files.move(*move), moves))

@@ -40,8 +40,8 @@ class Matches:
 class Table:
     """A Parquet folder with appends and copy-on-write changes that touch only the files concerned.
 
-    Writers take turns through the table's lock. Readers take none, and during the moves of a
-    rewrite they can see a row twice.
+    Writers take turns through the table's lock. Readers take none, and during the renames of a
+    rewrite they can miss a row or see it twice; a reader that must not holds `locked` as well.
 
     Args:
         schema: The columns that every file has; a table that does not exist yet reads as empty with these.
@@ -59,22 +59,35 @@ class Table:
         self.partition_by = partition_by
         self.evolving = evolving
 
-    def read(self, data_files: Sequence[str] | None = None) -> DataFrame:
-        """The rows as of now, or those in ``data_files``. A missing table is empty; an unreadable one is an error."""
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows as of now, or those in some data files or partition folders.
+
+        A missing table is empty; an unreadable one is an error.
+        """
         reader = self.spark.read.option("mergeSchema", True) if self.evolving else self.spark.read.schema(self.schema)
-        return self._read(reader, data_files)
+        return self._read(reader, paths)
 
-    def read_columns(self, further: Sequence[str] = ()) -> DataFrame:
+    def read_columns(self, further: Sequence[str] = (), paths: Sequence[str] | None = None) -> DataFrame:
         """The columns that every file has, and ``further`` string columns, which are null where a file lacks them.
 
         Unlike `read`, this needs no look at the footers of an evolving table.
         """
         schema = ", ".join([*(f"{quoted(name)} string" for name in further), self.schema])
-        return self._read(self.spark.read.schema(schema), None)
+        return self._read(self.spark.read.schema(schema), paths)
+
+    def partition_values(self) -> list[str]:
+        """The values of ``partition_by`` that have a folder."""
+        prefix, names = f"{self.partition_by}=", self.files.visible_names(self.location)
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def partition_folders(self, *values: object) -> list[str]:
+        """The folders of those among these values of ``partition_by`` that have one."""
+        folders = (f"{self.location}/{self.partition_by}={value}" for value in values)
+        return list(filter(self.files.exists, folders))
 
-    def data_files(self) -> list[str]:
-        """The addresses of all data files."""
-        return [unquote(address) for address in self.read_columns().inputFiles()]
+    def data_files(self, paths: Sequence[str] | None = None) -> list[str]:
+        """The addresses of all data files, or of those in some partition folders."""
+        return [unquote(address) for address in self.read_columns(paths=paths).inputFiles()]
 
     @contextmanager
     def locked(self) -> Iterator[None]:
@@ -118,13 +131,17 @@ class Table:
     def merge(self, updates: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: ``combine`` gets the updates with the rows of the files they touch, and leaves one row per key."""
         with self.locked():
-            touched = self.find(updates.select(*keys).distinct()).files
+            touched = []
+            if self.has_data():
+                stored = self.read_columns().select("_metadata.file_path", *keys)
+                updated = stored.join(updates.select(*keys).distinct(), list(keys), "left_semi")
+                touched = [unquote(address) for (address,) in updated.select("file_path").distinct().collect()]
             self.rewrite(touched, combine(self.read(touched).unionByName(updates)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. They may be computed from the table itself."""
+    def overwrite(self, rows: DataFrame, paths: Sequence[str] | None = None) -> None:
+        """Put ``rows`` in place of the whole table, or of some partition folders. They may be computed from those."""
         with self.locked():
-            self.rewrite(self.data_files(), rows)
+            self.rewrite(self.data_files(paths), rows)
 
     def rewrite(self, data_files: Sequence[str], rows: DataFrame | None) -> None:
         """Exchange ``data_files`` for ``rows``, wholly or not at all. A partition left without files disappears."""
@@ -138,17 +155,17 @@ class Table:
             swap.complete()
             self.files.remove_own(swap.staged)
 
-    def find(self, keys: DataFrame) -> Matches:
+    def find(self, keys: DataFrame, paths: Sequence[str] | None = None) -> Matches:
         """Locate the rows that have one of the distinct ``keys``, reading only the key columns.
 
         Rows are counted per file and key before the join, so a key with very many rows weighs no
         more than any other. What comes back is one row per data file concerned.
         """
-        if not self.has_data():
+        if not (self.has_data() if paths is None else paths):
             return Matches()
         wanted = keys.withColumn("_key", F.struct(*keys.columns))
         tallies = (
-            self.read_columns()
+            self.read_columns(paths=paths)
             .groupBy(F.col("_metadata.file_path").alias("_file"), *keys.columns)
             .agg(F.count("*").alias("_rows"))
             .join(wanted, keys.columns, "left")
@@ -173,14 +190,14 @@ class Table:
         data_names = f"{{[^._]*,{self.partition_by}=*}}" if self.partition_by else "[^._]*"
         return self.files.has_match(self.location, data_names)
 
-    def _read(self, reader: DataFrameReader, data_files: Sequence[str] | None) -> DataFrame:
-        if data_files is None:
-            data_files = [self.location] if self.has_data() else []
-        if not data_files:
+    def _read(self, reader: DataFrameReader, paths: Sequence[str] | None) -> DataFrame:
+        if paths is None:
+            paths = [self.location] if self.has_data() else []
+        if not paths:
             return empty_frame(self.spark, self.schema)
         reader = reader.options(basePath=self.location, ignoreCorruptFiles=False, ignoreMissingFiles=False)
         try:
-            return reader.parquet(*map(literal_path, data_files))
+            return reader.parquet(*map(literal_path, paths))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise

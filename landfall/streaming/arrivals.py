@@ -19,7 +19,7 @@ COPY_SPREAD = 64
 
 
 def watch_folder(spark: SparkSession, job: Job) -> DataFrame:
-    """The non-empty files that appear in a job's landing folder, as a stream of ``uri``, ``modified_at`` and ``content``."""
+    """A stream of ``uri``, ``modified_at`` and ``content`` of the non-empty files that appear in a job's folder."""
     folder = FileSystem(spark, job.source_uri).qualify(job.source_uri).removesuffix("/") + "/"
     within_folder = F.substr(scanned_uri("_metadata.file_path"), F.lit(len(folder) + 1))
     return (

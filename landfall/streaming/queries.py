@@ -6,7 +6,13 @@ from landfall.ingest.queries import RECORD_ORIGIN
 from landfall.snapshot import Sandbox
 from landfall.snapshot.datasets import INSURANCE_COLUMNS
 from landfall.streaming.arrivals import announce_new_content, load_continuously
-from landfall.streaming.monitors import CORRUPT_RATE_SCHEMA, RUN_STATE_SCHEMA, run_status, watch_corrupt_rate, watch_runs
+from landfall.streaming.monitors import (
+    CORRUPT_RATE_SCHEMA,
+    RUN_STATE_SCHEMA,
+    run_status,
+    watch_corrupt_rate,
+    watch_runs,
+)
 from landfall.streaming.release import release_table, release_when_committed, released_rows
 from landfall.streaming.replay import replay
 
@@ -42,7 +48,8 @@ def stream_corrupt_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw and quarantined rows per job and hour, with an alert where more than 5% are malformed."""
     sandbox = Sandbox(spark, sf_dir)
     lake, rates = sandbox.snapshot, sandbox.table("corrupt_rates", CORRUPT_RATE_SCHEMA)
-    written = [rows.select("_batch_id", "_ingestion_timestamp") for rows in (lake.quarantine, *lake.raw_lineage.values())]
+    stores = (lake.quarantine, *lake.raw_lineage.values())
+    written = [rows.select("_batch_id", "_ingestion_timestamp") for rows in stores]
     replay(written, lambda quarantine, *raw_streams: watch_corrupt_rate(raw_streams, quarantine, rates))
     return rates.read()
 

@@ -28,7 +28,7 @@ def release_table(rows: DataFrame, location: str) -> Table:
 
 def released_rows(table: Table) -> DataFrame:
     """Everything released so far."""
-    return table.read().where("_state = 'released'").drop("_state", "_batch_no")
+    return table.read(table.partition_folders("released")).drop("_state", "_batch_no")
 
 
 def release_when_committed(rows: DataFrame, ledger: DataFrame, table: Table) -> DataStreamWriter:
@@ -41,17 +41,19 @@ def release_when_committed(rows: DataFrame, ledger: DataFrame, table: Table) ->
 def _release(batch: DataFrame, batch_no: int, table: Table) -> None:
     """Output, waiting rows and batch number change in one rewrite, so a batch takes effect once or not at all."""
     with table.locked():
-        stored = table.read()
-        if not stored.where(f"_state = 'done' and _batch_no >= {batch_no}").isEmpty():
+        done = table.data_files(table.partition_folders("done"))
+        if not table.read(done).where(F.col("_batch_no") >= batch_no).isEmpty():
             return
-        known = stored.drop("_batch_no").unionByName(batch)
+        entries = batch.where("_state = 'loaded'").distinct()
+        # Rows of crashed runs wait for ever, so only the files that this batch's entries concern are rewritten.
+        concerned = table.find(entries.select(_HASH), table.partition_folders("waiting")).files
+        known = table.read([*concerned, *table.partition_folders("loaded")]).drop("_batch_no").unionByName(batch)
         loaded = known.where("_state = 'loaded'").select(_HASH, F.lit("released").alias("_state")).distinct()
         candidates = known.where("_state = 'waiting'").drop("_state")
         outcome = (
             lookup_join(candidates, loaded, [_HASH], "left", spread_by="_source_row_uuid")
             .withColumn("_state", F.expr("coalesce(_state, 'waiting')"))
-            .unionByName(batch.where("_state = 'loaded'").distinct())
+            .unionByName(entries)
             .unionByName(table.spark.sql("select 'done' as _state"), allowMissingColumns=True)
         )
-        superseded = [file for file in table.data_files() if file.split("/")[-2] in ("_state=waiting", "_state=done")]
-        table.rewrite(superseded, outcome.withColumn("_batch_no", F.lit(batch_no).cast("bigint")))
+        table.rewrite([*concerned, *done], outcome.withColumn("_batch_no", F.lit(batch_no).cast("bigint")))

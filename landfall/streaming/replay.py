@@ -24,8 +24,9 @@ def replay(tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], po
     def prepare(number: int, table: DataFrame) -> DataFrame:
         dealt = table.withColumn("_portion", F.monotonically_increasing_id() % portions)
         dealt.write.partitionBy("_portion").parquet(f"{root}/dealt/{number}")
-        files.make_folder(f"{root}/inbox/{number}")
-        return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(f"{root}/inbox/{number}")
+        inbox = f"{root}/inbox/{number}"
+        files.make_folder(inbox)
+        return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
 
     streams = concurrently(spark, [partial(prepare, *numbered) for numbered in enumerate(tables)])
     writer = job(*streams).option("checkpointLocation", f"{root}/progress").trigger(availableNow=True)

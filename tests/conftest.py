@@ -7,16 +7,18 @@ import pytest
 
 from landfall.operators.skew import HOT_ROWS_SETTING
 from landfall.runtime import build_session
-from tests.support.awkward_lake import write_awkward_lake
+from tests.support.awkward_lake import write_awkward_lake, write_empty_lake
+from tests.support.site import Site
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "landfall-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any result that depends on the session's zone.
@@ -37,10 +39,22 @@ def awkward_lake(tmp_path_factory) -> str:
     return write_awkward_lake(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_lake(tmp_path_factory) -> str:
+    return write_empty_lake(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session", params=os.environ.get("TEST_SNAPSHOTS", "sf0.01,awkward").split(","))
 def lake(request, data_dir) -> str:
-    """A snapshot folder: the hand-built awkward one, or one below ``TEST_DATA_DIR``."""
-    return request.getfixturevalue("awkward_lake") if request.param == "awkward" else str(data_dir / request.param)
+    """A snapshot folder: the hand-built ``awkward`` or ``empty`` one, or one below ``TEST_DATA_DIR``."""
+    if request.param in ("awkward", "empty"):
+        return request.getfixturevalue(f"{request.param}_lake")
+    return str(data_dir / request.param)
+
+
+@pytest.fixture
+def site(spark, tmp_path) -> Site:
+    return Site(spark, tmp_path)
 
 
 @pytest.fixture

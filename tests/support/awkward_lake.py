@@ -88,7 +88,14 @@ SOURCE_VALUES = {
             "",
             None,
         ],
-        "shipping": ['{"express":true}', '{"express":false}', '{"express":"true"}', '{"express":true}x', "[true]", None],
+        "shipping": [
+            '{"express":true}',
+            '{"express":false}',
+            '{"express":"true"}',
+            '{"express":true}x',
+            "[true]",
+            None,
+        ],
     },
     "medical_insurance": {
         "age": ["19", "19", "19", " 64 ", "007", "1000", "19\n", "١٩", None],
@@ -144,16 +151,23 @@ def _deliveries() -> dict[str, dict[str, bytes]]:
             "header_only.csv": b"id,name\r\n",
             "blank.csv": b"\n \n",
             "empty.done": b"",
-            "lines.ndjson": b'{"id":1.10,"address":{"z":null,"b":[1,null,{}],"a":"\\u00e9\\/"}}\n\n{"id":\n[{"id":9},{}]\n[]\n7\n',
+            "lines.ndjson": (
+                b'{"id":1.10,"address":{"z":null,"b":[1,null,{}],"a":"\\u00e9\\/"}}\n'
+                b'\n{"id":\n[{"id":9},{}]\n[]\n7\n'
+            ),
             "sniffed": b'  {"id":1e5,"note":"","city":true}',
             "all_bad.json": b'nope\r\n{"id":NaN}\r\n[{"id":1},2]\r\n{"id":1} x',
             "_SUCCESS": b"id\nhidden\n",
             ".partial.csv": customers,
         },
         "orders": {
-            "whole.json": b'[\n{"order_id": 1, "total": 2.50, "items": [{"sku": "K", "qty": 1}], "channel": "web"}\n]\n',
+            "whole.json": (
+                b'[\n{"order_id": 1, "total": 2.50, "items": [{"sku": "K", "qty": 1}], "channel": "web"}\n]\n'
+            ),
             "one.json": b'{\n"order_id": 2, "shipping": {"slot": null, "a.b": [[]]}}',
-            "cut.json": b' [{"order_id": 3, "status": "a},{]"} ,\n{"order_id": 4, "total": 1.10}, {"order_id": 5, "it\r\n',
+            "cut.json": (
+                b' [{"order_id": 3, "status": "a},{]"} ,\n{"order_id": 4, "total": 1.10}, {"order_id": 5, "it\r\n'
+            ),
             "cut_early.json": b'[{"order_id": 6',
             "no_comma.json": b'[{"order_id": 7} {"order_id": 8}]\n\n',
             "not_objects.json": b'[{"order_id": 9}, 1]',
@@ -171,7 +185,7 @@ def _deliveries() -> dict[str, dict[str, bytes]]:
             "p5.CSV": policies + b"\n",
         },
         "claims": {
-            "clm_s001_a.json": b'{"a"\t1}|2\n'.replace(b'"', b"'") + b'007| x \n1|2|3\n"A|R"|\n',
+            "clm_s001_a.json": b'{a\t1}|2\n007| x \n1|2|3\n"A|R"|\n',
             "clm_s002_b": b"1|2|3|4|5|6|7\n",
             "clm_s02_c": b"1|2\n",
         },
@@ -180,7 +194,7 @@ def _deliveries() -> dict[str, dict[str, bytes]]:
             "t.csv": b'ticket_id,body\r\n1,"a\r\n\r\n""b"",\nc"\r\n\r\n2,"x\ny",surplus\r\n3,\r\n',
             "sub/t.csv": b"ticket_id\n4\n",
         },
-        "stock": {"s.tsv": b'sku\tremark\nK1\t"a\tb"\n\t\nK2\t\nK3\ta,b \nK4\n'.replace(b'"a\tb"', b"ab")},
+        "stock": {"s.tsv": b'sku\tremark\nK1\t"a\tb"\n\t\nK2\t\nK3\ta,b \nK4\n'},
         "app_events": {"e.jsonl": b'{"event_id":1000000000005000003180,"reading":-0.0E+0,"ok":false,"tags":[null]}\n'},
         "payments": {"a.parquet": decimals, "b.pq": doubles, "c": decimals, "z.parquet": b""},
         "dropzone": {
@@ -225,8 +239,9 @@ def write_awkward_lake(folder: Path, seed: int = 7) -> str:
     dice = random.Random(seed)
     jobs = [job_row(dataset, **settings) for dataset, settings in JOB_SETTINGS.items()]
     deliveries = _deliveries()
+    folders = {job["dataset"]: job["source_uri"] for job in jobs}
     files = [
-        {"uri": JOB_SETTINGS.get(dataset, {}).get("source_uri", "") + path, "modified_at": dice.choice(TIMES), "content": content}
+        {"uri": folders.get(dataset, "") + path, "modified_at": dice.choice(TIMES), "content": content}
         for dataset, contents in deliveries.items()
         for path, content in contents.items()
     ]
@@ -235,19 +250,32 @@ def write_awkward_lake(folder: Path, seed: int = 7) -> str:
         loads = _past_loads(dice, dataset, deliveries[dataset])
         rows = [_raw_row(dice, load, values) for load in loads for _ in range(dice.choice([0, 1, 3, 8, 40]))]
         _write(folder, f"raw_{dataset}", rows, {"_source_row_uuid": TEXT} | dict.fromkeys(values, TEXT) | RAW_LINEAGE)
-        quarantine += [load | {"_corrupt_record": text} for load in loads for text in dice.choices(CORRUPT_RECORDS, k=dice.choice([0, 5]))]
+        quarantine += [
+            load | {"_corrupt_record": text}
+            for load in loads
+            for text in dice.choices(CORRUPT_RECORDS, k=dice.choice([0, 5]))
+        ]
         ledger += _ledger_rows(dice, loads)
         log += _log_lines(dice, dataset, loads)
     pq.write_table(pa.Table.from_pylist(jobs), folder / "ingest_jobs.parquet")
     pq.write_table(_order_export(), folder / "order_export.parquet")
     _write(folder, "landing_files", files, {"uri": TEXT, "modified_at": TIME, "content": pa.binary()})
-    _write(folder, "file_ledger", ledger, {"content_hash": TEXT, "file_name": TEXT, "status": TEXT, "ingestion_timestamp": TIME})
+    entry_columns = {"content_hash": TEXT, "file_name": TEXT, "status": TEXT, "ingestion_timestamp": TIME}
+    _write(folder, "file_ledger", ledger, entry_columns)
     _write(folder, "quarantine", quarantine, {"_corrupt_record": TEXT} | QUARANTINE_LINEAGE)
     line_columns = {"run_id": TEXT, "line_no": pa.int32(), "job_id": TEXT, "logged_at": TIME}
     _write(folder, "run_log", log, line_columns | dict.fromkeys(["event", "file_name", "detail"], TEXT))
     return str(folder)
 
 
+def write_empty_lake(folder: Path) -> str:
+    """Write a snapshot that has jobs, but not a row in any other table."""
+    for table in Path(write_awkward_lake(folder)).glob("*.parquet"):
+        if table.stem != "ingest_jobs":
+            pq.write_table(pq.read_schema(table).empty_table(), table)
+    return str(folder)
+
+
 def _write(folder: Path, table: str, rows: list[dict], columns: dict[str, pa.DataType]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{table}.parquet")
 
@@ -262,7 +290,9 @@ def _past_loads(dice: random.Random, dataset: str, contents: dict[str, bytes]) -
     runs = [_new_id(dice) for _ in range(6)]
     loads = [
         {
-            "_source_file_name": dice.choice(["export.csv", "export.csv", "Export.csv", f"{file_hash[0]}.csv", f"{dataset}{file_hash[:3]}"]),
+            "_source_file_name": dice.choice(
+                ["export.csv", "export.csv", "Export.csv", f"{file_hash[0]}.csv", f"{dataset}{file_hash[:3]}"]
+            ),
             "_source_file_hash": file_hash,
             "_batch_id": f"{dataset}_raw__{run[:8]}",
             "_run_id": run,
@@ -298,13 +328,14 @@ def _ledger_rows(dice: random.Random, loads: list[dict]) -> list[dict]:
 
 def _log_lines(dice: random.Random, dataset: str, loads: list[dict]) -> list[dict]:
     names = [None, *sorted({load["_source_file_name"] for load in loads})[:3], "export.csv"]
+    events = ["loaded"] * 4 + ["started", "skipped", "recovered", "failed", "finished", "Finished"]
     lines = [
         {
             "run_id": run,
             "line_no": line_no,
             "job_id": f"{dataset}_raw",
             "logged_at": dice.choice(TIMES),
-            "event": dice.choice(["loaded"] * 4 + ["started", "skipped", "recovered", "failed", "finished", "Finished"]),
+            "event": dice.choice(events),
             "file_name": dice.choice(names),
             "detail": dice.choice([None, "", "disk full", "timeout\r\n  at step 3"]),
         }

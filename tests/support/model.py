@@ -20,6 +20,7 @@ import pyarrow.parquet as pq
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 EXTENSIONS = dict(csv="csv", tsv="csv", json="json", jsonl="json", ndjson="json", parquet="parquet", pq="parquet")
 DATASETS = ("customers", "orders", "medical_insurance")
+TODAY = datetime(2025, 4, 1)
 
 
 @dataclass(frozen=True)
@@ -166,7 +167,8 @@ def typed_text(value: object, kind: pa.DataType, top: bool = True) -> str | None
 
 
 def typed_records(table: pa.Table) -> list[dict]:
-    return [{field.name: typed_text(row[field.name], field.type) for field in table.schema} for row in table.to_pylist()]
+    kinds = dict(zip(table.column_names, table.schema.types))
+    return [{name: typed_text(value, kinds[name]) for name, value in row.items()} for row in table.to_pylist()]
 
 
 def read_file(file: File, job: dict) -> tuple[list[dict], list[str]]:
@@ -205,7 +207,8 @@ class Lake:
         self.files = [File(**row) for row in table("landing_files")]
         self.ledger = table("file_ledger")
         self.quarantine = table("quarantine")
-        self.raw = {job["dataset"]: [] for job in self.jobs.values()} | {name: table(f"raw_{name}") for name in DATASETS}
+        self.raw = {job["dataset"]: [] for job in self.jobs.values()}
+        self.raw |= {name: table(f"raw_{name}") for name in DATASETS}
 
     def without_stores(self) -> "Lake":
         self.ledger, self.quarantine, self.raw = [], [], {dataset: [] for dataset in self.raw}
@@ -224,7 +227,7 @@ class Lake:
         loaded = self.load_entries()
         return [file for file in self.distinct_files(job_id) if file.hash not in loaded]
 
-    def run(self, job_id: str, run_id: str = "run", at: datetime = datetime(2025, 4, 1), force: bool = False) -> Counter:
+    def run(self, job_id: str, run_id: str = "run", at: datetime = TODAY, force: bool = False) -> Counter:
         job, loaded = self.jobs[job_id], {} if force else self.load_entries()
         found, pending = self.job_files(job_id), self.distinct_files(job_id) if force else self.pending(job_id)
         hashes = {file.hash for file in pending}
@@ -232,7 +235,8 @@ class Lake:
         stats["files_skipped"] = sum(file.hash in loaded for file in found)
         stats["files_duplicate"] = len(found) - len(pending) - stats["files_skipped"]
         stats["files_recovered"] = len(hashes & set(count_by_hash(self.raw[job["dataset"]])))
-        raw = self.raw[job["dataset"]] = [row for row in self.raw[job["dataset"]] if row["_source_file_hash"] not in hashes]
+        raw = self.raw[job["dataset"]]
+        raw[:] = [row for row in raw if row["_source_file_hash"] not in hashes]
         self.quarantine = [row for row in self.quarantine if row["_source_file_hash"] not in hashes]
         for file in pending:
             well_formed, malformed = read_file(file, job)
@@ -247,8 +251,7 @@ class Lake:
                 full = lineage | {"_ingestion_date": at.date(), "_record_seq": position, "_source_row_uuid": None}
                 raw.append({f"src_{name}" if name in full else name: value for name, value in record.items()} | full)
             self.quarantine += [lineage | {"_corrupt_record": text} for text in malformed]
-            self.ledger.append(
-                {"content_hash": file.hash, "file_name": file.name, "status": "bronze_loaded", "ingestion_timestamp": at}
-            )
+            entry = {"content_hash": file.hash, "file_name": file.name, "status": "bronze_loaded"}
+            self.ledger.append(entry | {"ingestion_timestamp": at})
             stats.update(rows_loaded=len(well_formed), corrupt_rows=len(malformed))
         return stats

@@ -35,6 +35,7 @@ PLAIN_QUERIES = {
     reports.ledger_latest_status: reports_sql.LATEST_STATUS,
     reports.run_file_outcomes: reports_sql.RUN_OUTCOMES,
     audit.detect_partial_writes: audit_sql.PARTIAL_WRITES,
+    audit.detect_lost_loads: audit_sql.LOADS_WITHOUT_ROWS,
     audit.trace_source_file: audit_sql.FILE_TRACE,
     audit.sample_rows_per_file: audit_sql.SAMPLE_PER_FILE,
     profiling.profile_raw_columns: profiling_sql.COLUMN_PROFILES,
@@ -53,6 +54,7 @@ SIZE_AWARE_QUERIES = {
     plans.plan_landing_cleanup: plans_sql.CLEANUP_ACTIONS,
     reports.rows_per_batch: reports_sql.BATCH_VOLUMES,
     reports.ingestion_lag: reports_sql.WEEKLY_LAG,
+    reports.overlapping_runs: reports_sql.RUN_OVERLAPS,
     reports.failure_recovery_times: reports_sql.FAILURE_RECOVERIES,
     audit.audit_lineage: audit_sql.BROKEN_LINEAGE_RULES,
     audit.committed_rows_as_of: audit_sql.ORDERS_AS_OF,
