@@ -13,7 +13,7 @@ from landfall.schemas import PARTITION_COLUMN
 from landfall.storage import Table
 from landfall.storage.filesystem import literal_path
 
-TARGET_FILE_BYTES = 64 * 10**6
+TARGET_FILE_BYTES = 64 * 2**20
 
 # Rows move to their new file in stretches of this length, which keeps them as compressible as they were.
 _STRETCH_ROWS = 1024

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import quoted
@@ -64,16 +64,14 @@ class Table:
 
         A missing table is empty; an unreadable one is an error.
         """
-        reader = self.spark.read.option("mergeSchema", True) if self.evolving else self.spark.read.schema(self.schema)
-        return self._read(reader, paths)
+        return self._read(paths, self.schema, from_footers=self.evolving)
 
     def read_columns(self, further: Sequence[str] = (), paths: Sequence[str] | None = None) -> DataFrame:
         """The columns that every file has, and ``further`` string columns, which are null where a file lacks them.
 
         Unlike `read`, this needs no look at the footers of an evolving table.
         """
-        schema = ", ".join([*(f"{quoted(name)} string" for name in further), self.schema])
-        return self._read(self.spark.read.schema(schema), paths)
+        return self._read(paths, ", ".join([*(f"{quoted(name)} string" for name in further), self.schema]))
 
     def partition_values(self) -> list[str]:
         """The values of ``partition_by`` that have a folder."""
@@ -190,18 +188,19 @@ class Table:
         data_names = f"{{[^._]*,{self.partition_by}=*}}" if self.partition_by else "[^._]*"
         return self.files.has_match(self.location, data_names)
 
-    def _read(self, reader: DataFrameReader, paths: Sequence[str] | None) -> DataFrame:
+    def _read(self, paths: Sequence[str] | None, schema: str, from_footers: bool = False) -> DataFrame:
         if paths is None:
             paths = [self.location] if self.has_data() else []
         if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = reader.options(basePath=self.location, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.options(basePath=self.location, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        reader = reader.option("mergeSchema", True) if from_footers else reader.schema(schema)
         try:
             return reader.parquet(*map(literal_path, paths))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, schema)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.mode("append")
