@@ -25,6 +25,11 @@ def utc_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
 
 
+def utc_instant(time: Column) -> Column:
+    """The ``timestamp`` at which a UTC clock shows ``time``; the inverse of `utc_time`."""
+    return F.timestamp_seconds((time - moment(_EPOCH)).cast("decimal(19,6)"))
+
+
 def hour_start(time: Column) -> Column:
     """A ``timestamp_ntz`` cut to the full hour."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))

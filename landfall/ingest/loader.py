@@ -3,7 +3,7 @@
 All files of a run go through each step together, so the number of Spark jobs does not depend on the
 number of files. A run writes the raw table, then the quarantine, then the ledger. Only the ledger
 entry commits a file: after a stop anywhere before it, the next run finds the file pending and
-replaces whatever rows the stopped run left.
+deletes whatever rows the stopped run left.
 """
 
 import logging
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,21 @@ class RunStats:
 
 @dataclass(frozen=True)
 class Load:
-    """A job with the files that it chooses from and the stores that it writes."""
+    """A job with the files that it chooses from and the stores that it writes. With ``force`` it skips no file."""
 
     job: Job
     landing: Landing
     stores: Stores
+    force: bool = False
+
+
+class _Parsed(NamedTuple):
+    """The rows that some files give, or ``None`` for a store that gets none."""
+
+    raw: DataFrame | None
+    quarantine: DataFrame | None
+    rows_loaded: int
+    corrupt_rows: int
 
 
 def load_job(
@@ -88,11 +99,11 @@ def load_job(
         force: Load all files whatever the ledger says, replacing their stored rows.
     """
     stores = stores or Stores.of(spark, job)
-    load = Load(job, landing or FolderLanding(spark, [job], stores.catalog), stores)
-    return load_together([load], run, force=force)[0]
+    load = Load(job, landing or FolderLanding(spark, [job], stores.catalog), stores, force)
+    return load_together([load], run)[0]
 
 
-def load_together(loads: Sequence[Load], run: Run | None = None, *, force: bool = False) -> list[RunStats]:
+def load_together(loads: Sequence[Load], run: Run | None = None) -> list[RunStats]:
     """Make one run each of jobs that share a ledger, with the outcome of running them in the given order.
 
     One plan gives each content to the first job that has it, and the jobs then write side by side.
@@ -105,9 +116,7 @@ def load_together(loads: Sequence[Load], run: Run | None = None, *, force: bool
             for log in logs:
                 log.note_run("started")
                 planning.enter_context(log.noting_failure())
-            inventory = union_all(concurrently(ledger.spark, [load.landing.inventory for load in loads]))
-            contents = distinct_contents(inventory, ledger.read().limit(0) if force else ledger.read())
-            contents = checkpoint(left_to_first_job(contents, [load.job.job_id for load in loads]))
+            contents = _plan(loads, ledger.read())
         return concurrently(ledger.spark, [partial(_carry_out, load, log, contents) for load, log in zip(loads, logs)])
 
 
@@ -122,6 +131,14 @@ def quarantine_rows(blocks: DataFrame, run: Run) -> DataFrame:
     return malformed_records(blocks).select(F.expr("corrupt_record as _corrupt_record"), *quarantine_lineage(run))
 
 
+def _plan(loads: Sequence[Load], ledger: DataFrame) -> DataFrame:
+    """The distinct contents of all jobs; each job is to load those of its own that are not ``is_loaded``."""
+    inventory = union_all(concurrently(ledger.sparkSession, [load.landing.inventory for load in loads]))
+    is_forced = F.col("job_id").isin([load.job.job_id for load in loads if load.force])
+    contents = distinct_contents(inventory, ledger).withColumn("is_loaded", F.col("is_loaded") & ~is_forced)
+    return checkpoint(left_to_first_job(contents, [load.job.job_id for load in loads]))
+
+
 def _carry_out(load: Load, log: RunLog, contents: DataFrame) -> RunStats:
     job, stores = load.job, load.stores
     contents = contents.where(F.col("job_id") == job.job_id)
@@ -147,14 +164,32 @@ def _carry_out(load: Load, log: RunLog, contents: DataFrame) -> RunStats:
 
 def _store_records(load: Load, files: DataFrame, run: Run) -> dict[str, int]:
     """Put the records of the files in place of any rows that are stored of them."""
+    raw, quarantine = load.stores.raw, load.stores.quarantine
     hashes = files.selectExpr("content_hash as _source_file_hash")
-    with load.landing.parsed(files) as blocks:
-        counts = blocks.selectExpr("coalesce(sum(well_formed), 0)", "coalesce(sum(malformed), 0)")
-        well_formed, malformed = counts.collect()[0]
-        rows = _few_files(raw_rows(blocks, run, load.job.stable_row_ids), well_formed) if well_formed else None
-        stale = load.stores.raw.replace(hashes, rows)
-        load.stores.quarantine.replace(hashes, quarantine_rows(blocks, run).hint("rebalance") if malformed else None)
-    return {"files_recovered": stale.keys, "rows_loaded": well_formed, "corrupt_rows": malformed}
+    with ExitStack() as held:
+        parse = partial(_parse, load, files, run, held)
+        if load.force:
+            # These stored rows are committed, so they go only in the step that brings their successors.
+            parsed = parse()
+            stale = raw.replace(hashes, parsed.raw)
+            quarantine.replace(hashes, parsed.quarantine)
+        else:
+            steps = [parse, partial(raw.delete, hashes), partial(quarantine.delete, hashes)]
+            parsed, stale, _ = concurrently(raw.spark, steps)
+            raw.append(parsed.raw)
+            quarantine.append(parsed.quarantine)
+    return {"files_recovered": stale.keys, "rows_loaded": parsed.rows_loaded, "corrupt_rows": parsed.corrupt_rows}
+
+
+def _parse(load: Load, files: DataFrame, run: Run, held: ExitStack) -> _Parsed:
+    blocks = held.enter_context(load.landing.parsed(files))
+    well_formed, malformed = blocks.selectExpr("nvl(sum(well_formed), 0)", "nvl(sum(malformed), 0)").collect()[0]
+    return _Parsed(
+        _few_files(raw_rows(blocks, run, load.job.stable_row_ids), well_formed) if well_formed else None,
+        quarantine_rows(blocks, run).hint("rebalance") if malformed else None,
+        well_formed,
+        malformed,
+    )
 
 
 def _ledger_entries(files: DataFrame, run: Run) -> DataFrame:

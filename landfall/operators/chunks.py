@@ -43,7 +43,7 @@ def write_csv_chunks(
     spark = table.sparkSession
     parts = scratch_folder(spark, "chunk-parts")
     scratch, output = FileSystem(spark, parts), FileSystem(spark, folder)
-    if output.has_match(folder, f"{literal_path(stem)}_chunk_*.csv"):
+    if output.first_match(folder, f"{literal_path(stem)}_chunk_*.csv"):
         raise FileExistsError(f"{folder} already holds chunks of {stem}")
 
     values = F.array(*plain_text_columns(table.select(*map(column, columns))))

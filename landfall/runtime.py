@@ -18,6 +18,8 @@ def build_session(name: str = "landfall", settings: dict[str, str] | None = None
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One load generates more classes than the default cache holds, so each would compile them all again.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Recording the Python call site of every column expression takes longer than planning a small load.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

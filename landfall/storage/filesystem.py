@@ -40,9 +40,10 @@ class FileSystem:
         names = {status.getPath().getName() for status in self._list(folder)}
         return {name for name in names if not name.startswith(".") and (not name.startswith("_") or "=" in name)}
 
-    def has_match(self, folder: str, glob: str) -> bool:
-        """Whether the folder exists and a name within it matches a Hadoop glob."""
-        return len(self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{glob}")) or ()) > 0
+    def first_match(self, folder: str, glob: str) -> str | None:
+        """The address of the first entry of a folder that matches a Hadoop glob, if the folder exists and has one."""
+        matches = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{glob}"))
+        return matches[0].getPath().toString() if matches else None
 
     def modification_times(self, folder: str) -> dict[str, float]:
         """When each entry of a folder was last written, in seconds on the storage's own clock."""

@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.text import quoted
+from landfall.functions.text import column, quoted
+from landfall.functions.times import utc_instant, utc_time
 from landfall.operators.joins import lookup_join
 from landfall.runtime import empty_frame
 from landfall.storage.filesystem import FileSystem, literal_path
@@ -18,6 +19,7 @@ from landfall.storage.lock import confirm_held_locks, holding
 from landfall.storage.swap import Swap
 
 _ROW_INDEX = "_landfall_row_index"
+_DATA_FILES = "[^._]*"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,10 @@ class Table:
 
         A missing table is empty; an unreadable one is an error.
         """
-        return self._read(paths, self.schema, from_footers=self.evolving)
+        if not self.evolving:
+            return self.read_columns(paths=paths)
+        rows = self._read(paths, self.schema, from_footers=True)
+        return rows.withColumns({name: utc_time(column(name)) for name in _zoned_columns(rows)})
 
     def read_columns(self, further: Sequence[str] = (), paths: Sequence[str] | None = None) -> DataFrame:
         """The columns that every file has, and ``further`` string columns, which are null where a file lacks them.
@@ -101,11 +106,12 @@ class Table:
             with self.locked():
                 self._recover()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        with self.locked():
-            confirm_held_locks()
-            self._write(rows, self.location)
+    def append(self, rows: DataFrame | None) -> None:
+        """Add rows, if there are any."""
+        if rows is not None:
+            with self.locked():
+                confirm_held_locks()
+                self._write(rows, self.location)
 
     def replace(self, keys: DataFrame, rows: DataFrame | None) -> Matches:
         """Delete the rows that have one of the distinct ``keys`` and add ``rows``, in one step."""
@@ -122,9 +128,9 @@ class Table:
                 self.append(rows)
             return matches
 
-    def delete(self, keys: DataFrame) -> int:
-        """Delete the rows that have one of the distinct ``keys``, and tell how many they were."""
-        return self.replace(keys, None).rows
+    def delete(self, keys: DataFrame) -> Matches:
+        """Delete the rows that have one of the distinct ``keys``."""
+        return self.replace(keys, None)
 
     def merge(self, updates: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: ``combine`` gets the updates with the rows of the files they touch, and leaves one row per key."""
@@ -185,8 +191,8 @@ class Table:
 
     def has_data(self) -> bool:
         """Whether the folder holds anything but hidden files."""
-        data_names = f"{{[^._]*,{self.partition_by}=*}}" if self.partition_by else "[^._]*"
-        return self.files.has_match(self.location, data_names)
+        data_names = f"{{{_DATA_FILES},{self.partition_by}=*}}" if self.partition_by else _DATA_FILES
+        return self.files.first_match(self.location, data_names) is not None
 
     def _read(self, paths: Sequence[str] | None, schema: str, from_footers: bool = False) -> DataFrame:
         if paths is None:
@@ -203,9 +209,19 @@ class Table:
             return empty_frame(self.spark, schema)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.evolving and (example := self._any_data_file()):
+            # Files that disagree on a type cannot be merged, so a table that was begun with zoned times keeps them.
+            zoned = _zoned_columns(self.spark.read.parquet(literal_path(example)))
+            rows = rows.withColumns({name: utc_instant(column(name)) for name in zoned})
         writer = rows.write.mode("append")
         (writer.partitionBy(self.partition_by) if self.partition_by else writer).parquet(folder)
 
+    def _any_data_file(self) -> str | None:
+        folder = self.location
+        if self.partition_by:
+            folder = self.files.first_match(folder, f"{self.partition_by}=*")
+        return folder and self.files.first_match(folder, _DATA_FILES)
+
     def _recover(self) -> None:
         for swap in Swap.unfinished(self.files, self.location):
             swap.complete()
@@ -222,3 +238,7 @@ def locked(*tables: Table) -> Iterator[None]:
         for table in tables:
             held.enter_context(table.locked())
         yield
+
+
+def _zoned_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "timestamp"]

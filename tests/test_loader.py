@@ -27,6 +27,9 @@ from tests.support.site import Stopped, stopping
 MIXED = {"a.csv": b"id,name\n1,Ada\n2,Bo\n3\n", "b.json": b'{"id": 4, "name": "Cy"}', "c.csv": b"name,id\nDi,5"}
 MIXED_ROWS = [("1", "Ada"), ("2", "Bo"), ("4", "Cy"), ("5", "Di")]
 
+# To the raw table, the quarantine and the ledger.
+APPENDS_PER_INSTALMENT = 3
+
 
 def stored_files(folder: Path) -> dict[Path, float]:
     return {path: path.stat().st_mtime for path in folder.rglob("*") if path.is_file()}
@@ -56,11 +59,11 @@ def test_a_run_with_nothing_new_writes_nothing(site):
 
 def test_columns_of_later_runs_are_null_in_older_rows(site):
     site.load({"a.csv": b"id\n1"})
-    site.load({"a.csv": b"city,id\nOslo,2"})
+    site.load({"a.csv": b"city,ID\nOslo,2"})
     assert_rows(site.raw("id", "city"), [("1", None), ("2", "Oslo")])
 
 
-@pytest.mark.parametrize("writes", [0, 1, 2])
+@pytest.mark.parametrize("writes", range(APPENDS_PER_INSTALMENT))
 def test_a_run_after_a_crash_ends_like_a_clean_one(site, writes):
     with stopping(Table, "append", writes), pytest.raises(Stopped):
         site.load(MIXED)
@@ -70,9 +73,32 @@ def test_a_run_after_a_crash_ends_like_a_clean_one(site, writes):
     assert (site.quarantined(), site.ledger_names()) == (["3"], sorted(MIXED))
 
 
+def test_a_forced_reload_that_fails_leaves_the_committed_rows(spark, site):
+    site.load(MIXED)
+    with pytest.raises(Exception, match="cannot read"):
+        load_job(spark, replace(site.job, source_format="parquet"), force=True)
+    assert_rows(site.raw("id", "name"), MIXED_ROWS)
+
+
+def test_stores_that_another_writer_began_with_zoned_times_stay_readable(spark, site):
+    site.deliver({"old.csv": b"id\n1", "crashed.csv": b"id\n2"})
+    earlier = spark.sql(
+        """select string(id) as id, sha2('id\\n' || id, 256) as _source_file_hash,
+           timestamp '2025-03-09 02:30:00Z' as _ingestion_timestamp, '2025-03-09' as _ingestion_date
+           from range(1, 3, 1, 1)"""
+    )
+    earlier.write.partitionBy("_ingestion_date").parquet(site.job.table_location)
+    entry = earlier.where("id = '1'").selectExpr("_source_file_hash", "id", "'bronze_loaded'", "_ingestion_timestamp")
+    entry.toDF(*site.stores.ledger.read().columns).write.parquet(site.stores.ledger.location)
+    then, now = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 45, 0, 123456)
+    assert site.load(run=Run(started_at=now)).files_recovered == 1
+    assert_rows(site.raw("id", "_ingestion_timestamp"), [("1", then), ("2", now)])
+    assert_rows(site.stores.ledger.read().select("ingestion_timestamp"), [(then,), (now,)])
+
+
 def test_a_stopped_backfill_keeps_the_instalments_that_it_finished(site):
     files = {f"{number}.csv": f"id\n{number}\n".encode() for number in range(4)}
-    with stopping(Table, "append", 3), pytest.raises(Stopped):
+    with stopping(Table, "append", APPENDS_PER_INSTALMENT + 1), pytest.raises(Stopped):
         site.load(files, instalment_bytes=10)
     assert site.load() == RunStats(files_found=4, files_skipped=2, files_loaded=2, files_recovered=2, rows_loaded=2)
     assert_rows(site.raw("id"), ["0", "1", "2", "3"])

@@ -43,11 +43,11 @@ def test_a_missing_table_reads_as_empty_and_is_not_created(spark, tmp_path):
 def test_deleting_touches_only_the_files_concerned(spark, tmp_path, doomed):
     table = filled_table(spark, tmp_path)
     before = files_by_partition(table)
-    assert table.delete(doomed) == 3
+    assert table.delete(doomed).rows == 3
     after = files_by_partition(table)
     assert_rows(table.read(), SURVIVORS)
     assert {day: len(files & before[day]) for day, files in after.items()} == {"a": 0, "b": 1, "d": 1}
-    assert table.delete(doomed) == 0 and files_by_partition(table) == after
+    assert table.delete(doomed).rows == 0 and files_by_partition(table) == after
 
 
 def test_replaced_files_are_kept(spark, tmp_path, doomed):
