@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from landfall.discovery.preflight import is_compressed, is_cut_parquet, is_utf8, is_utf16
 from landfall.functions.csv_text import QUOTED_FIELD
-from landfall.functions.files import PARQUET_MAGIC, starts_with
+from landfall.functions.files import PARQUET_MAGIC, codec_of, starts_with
 from landfall.functions.text import decode, lines
 from landfall.sources import visible_files
+from landfall.sources.packed import try_unpack
 
 # On a tie the earlier one wins.
 DELIMITERS = (",", ";", "\t", "|")
@@ -25,12 +26,15 @@ def guess_options(files: DataFrame) -> DataFrame:
 
     Settings that play no role for the file's format are null. ``consistency`` is the share of CSV
     records that have as many fields as the first, and ``obstacle`` tells why no job could load the file.
+    Compression is an obstacle only if the file is damaged or its extension does not announce it.
     """
     encoding = F.when(is_utf16("content"), "utf-16").when(is_utf8("content"), "utf-8").otherwise("iso-8859-1")
     obstacle = F.when(is_compressed("content"), "compressed").when(is_cut_parquet("content"), "cut_parquet")
     texts = (
         visible_files(files)
         .where("size_bytes > 0")
+        .withColumn("unpacked", try_unpack(F.col("content"), codec_of("file_name", "content")))
+        .withColumn("content", F.coalesce("unpacked", "content"))
         .withColumns({"encoding": encoding, "obstacle": obstacle, "is_parquet": starts_with("content", PARQUET_MAGIC)})
         .withColumn("text", F.when(F.expr("obstacle is null and not is_parquet"), _decoded()))
     )
@@ -43,6 +47,7 @@ def guess_options(files: DataFrame) -> DataFrame:
         .select(
             "uri",
             "source_format",
+            F.isnotnull("unpacked").alias("decompress"),
             F.when(is_csv, F.col("encoding")).alias("csv_encoding"),
             F.expr("best.delimiter as csv_delimiter"),
             F.when(is_csv, _has_header(F.col("text"), F.col("best.delimiter"))).alias("csv_header"),

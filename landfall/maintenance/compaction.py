@@ -32,26 +32,32 @@ def data_file_sizes(raw: Table) -> DataFrame:
 
 
 def compact_dates(raw: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite each date that has more than one file per started ``target_bytes``, and tell how many files went.
+    """Leave each date at most one file per started ``target_bytes``, and tell how many files went.
 
-    A large date is written by as many tasks as it gets files. Merged files are smaller than their
-    parts, so the dates are measured again until all are within the limit.
+    Dates within that limit stay as they are, and so do files that have the size already. A large date
+    is written by as many tasks as it gets files. Merged files are smaller than their parts, so the
+    dates are measured again until all are within the limit.
     """
-    replaced = 0
+    merged = []
     with raw.locked():
-        while wanted := _files_wanted(raw, target_bytes):
-            folders = raw.partition_folders(*wanted)
-            small_files = raw.data_files(folders)
-            raw.rewrite(small_files, _one_task_per_file(raw.read(folders), wanted))
-            replaced += len(small_files)
-    return replaced
+        while wanted := _files_wanted(files := data_file_sizes(raw), target_bytes):
+            small = files.where(F.col(PARTITION_COLUMN).isin(*wanted) & (F.col("size_bytes") < target_bytes))
+            addresses = [address for (address,) in small.select("uri").collect()]
+            if merged and len(addresses) >= merged[-1]:
+                raise RuntimeError(f"{raw.location} got no fewer files; is spark.sql.files.maxRecordsPerFile set?")
+            rows = raw.read(raw.partition_folders(*wanted)).where(F.col("_metadata.file_size") < target_bytes)
+            raw.rewrite(addresses, _one_task_per_file(rows, wanted))
+            merged.append(len(addresses))
+    return sum(merged)
 
 
-def _files_wanted(raw: Table, target_bytes: int) -> dict[date, int]:
-    """How many files each date that has too many should get."""
-    by_date = data_file_sizes(raw).groupBy(PARTITION_COLUMN)
-    measured = by_date.agg(F.count("*").alias("files"), F.ceil(F.sum("size_bytes") / target_bytes).alias("wanted"))
-    return dict(measured.where("files > wanted").drop("files").collect())
+def _files_wanted(files: DataFrame, target_bytes: int) -> dict[date, int]:
+    """For each date that has too many files, into how many its small ones should be merged."""
+    measured = files.groupBy(PARTITION_COLUMN).agg(
+        F.expr(f"count(*) > ceil(sum(size_bytes) / {target_bytes}) as is_crowded"),
+        F.expr(f"ceil(sum(size_bytes) filter (where size_bytes < {target_bytes}) / {target_bytes}) as wanted"),
+    )
+    return dict(measured.where("is_crowded").drop("is_crowded").collect())
 
 
 def _one_task_per_file(rows: DataFrame, files_by_date: dict[date, int]) -> DataFrame:

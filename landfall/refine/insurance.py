@@ -1,10 +1,13 @@
 """Give raw insurance rows their types, and set aside those that fail validation."""
 
+import operator
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import fully_matches
-from landfall.runtime import cached
+from landfall.runtime import concurrently
 from landfall.storage import Table
 
 _COUNT = ("[0-9]{1,3}", "int")
@@ -30,19 +33,27 @@ def normalised(name: str) -> Column:
     return F.lower(F.trim(name))
 
 
-def validate(rows: DataFrame) -> DataFrame:
-    """Add the struct ``typed``, with null for every faulty value, and the sorted list of ``faulty_columns``."""
-    # The patterns ignore the case of A-Z alone, so no other letter can pass for one of them.
-    typed = [
-        F.when(fully_matches(F.trim(name), f"(?i){pattern}"), normalised(name)).cast(kind).alias(name)
-        for name, (pattern, kind) in RULES.items()
-    ]
-    faults = [F.when(F.isnull(f"typed.{name}"), name) for name in sorted(RULES)]
-    return rows.withColumn("typed", F.struct(*typed)).withColumn("faulty_columns", F.concat_ws(",", *faults))
+def typed_values() -> list[Column]:
+    """Each raw value in its type, or null if it is faulty."""
+    return [F.when(_is_valid(name), _in_its_type(name)).alias(name) for name in RULES]
 
 
 def publish_typed(rows: DataFrame, typed: Table, rejects: Table) -> None:
-    """Make the valid rows the content of ``typed``, and the others, with their raw values, that of ``rejects``."""
-    with cached(validate(rows.select("_source_row_uuid", *RULES))) as checked:
-        typed.overwrite(checked.where("faulty_columns = ''").select("_source_row_uuid", "typed.*"))
-        rejects.overwrite(checked.where("faulty_columns != ''").drop("typed"))
+    """Make the valid rows the content of ``typed``, and the others, with their raw values, that of ``rejects``.
+
+    Each table gets a scan of its own, which costs less than keeping all rows on the executors.
+    """
+    all_valid = reduce(operator.and_, map(_is_valid, RULES))
+    faults = F.concat_ws(",", *(F.when(~_is_valid(name), name) for name in sorted(RULES)))
+    valid = rows.where(all_valid).select("_source_row_uuid", *(_in_its_type(name).alias(name) for name in RULES))
+    faulty = rows.where(~all_valid).select("_source_row_uuid", *RULES, faults.alias("faulty_columns"))
+    concurrently(rows.sparkSession, [partial(typed.overwrite, valid), partial(rejects.overwrite, faulty)])
+
+
+def _is_valid(name: str) -> Column:
+    """The patterns ignore the case of A-Z alone, so no other letter can pass for one of them."""
+    return F.isnotnull(name) & fully_matches(name, f"(?i) *+(?:{RULES[name][0]}) *+")
+
+
+def _in_its_type(name: str) -> Column:
+    return normalised(name).try_cast(RULES[name][1])

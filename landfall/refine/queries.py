@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.refine.charges import predict_charges
 from landfall.refine.customers import city_history, current_customers_table, merge_by_month, rejected_customers_table
-from landfall.refine.insurance import REJECTED_SCHEMA, TYPED_SCHEMA, publish_typed, validate
+from landfall.refine.insurance import REJECTED_SCHEMA, TYPED_SCHEMA, publish_typed, typed_values
 from landfall.refine.orders import early_orders, order_items
 from landfall.snapshot import Sandbox, Snapshot
 
@@ -32,7 +32,7 @@ def type_insurance_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     typed = sandbox.table("typed_insurance", TYPED_SCHEMA)
     rejects = sandbox.table("rejected_insurance", REJECTED_SCHEMA)
     publish_typed(sandbox.snapshot.committed("medical_insurance"), typed, rejects)
-    rejected = validate(rejects.read()).select("_source_row_uuid", "typed.*", "faulty_columns")
+    rejected = rejects.read().select("_source_row_uuid", *typed_values(), "faulty_columns")
     all_rows = typed.read().withColumn("faulty_columns", F.lit("")).unionByName(rejected)
     return all_rows.withColumn("is_valid", F.expr("faulty_columns = ''"))
 

@@ -11,60 +11,43 @@ from pyspark.sql import functions as F
 from landfall.config import Job
 from landfall.functions.files import EMPTY_CONTENT_HASH, MAGIC_LENGTH, content_hash, file_name, scanned_uri
 from landfall.functions.jobs import claimed_by_any
-from landfall.functions.times import moment, utc_time
+from landfall.functions.times import utc_time
 from landfall.runtime import checkpoint
 from landfall.sources.groups import FileGroup
 from landfall.sources.landing import INVENTORY_COLUMNS, Landing, assign_jobs
 from landfall.sources.large_files import read_large
+from landfall.sources.sieve import passes, sieve_of_files
 from landfall.storage import Table
 from landfall.storage.filesystem import COPY_BYTES, FileSystem, listed_files, literal_path, open_in_task
 
 PIECE_BYTES = 8 * 2**20
+SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 # What the storage tells about a file without opening it.
 _VERSION = ["uri", "modified_at", "size_bytes"]
 
 
-class FolderLanding(Landing):
-    """The jobs' landing folders as they are listed at this moment. A missing folder is an error.
-
-    As everywhere in Spark, subfolders whose name starts with a dot or an underscore are passed over.
+class StoredLanding(Landing):
+    """Rows of `stored_files`, which tasks can also open themselves. So the rows of large files need no ``content``.
 
     Args:
-        catalog: A `landfall.storage.catalog_table` in which to remember hashes. A file is then only
-            hashed again if its size or modification time has changed.
         piece_bytes: No task holds more than about this much of a file. Larger files are hashed as a
             stream and read by many tasks.
     """
 
-    def __init__(
-        self, spark: SparkSession, jobs: Sequence[Job], catalog: Table | None = None, piece_bytes: int = PIECE_BYTES
-    ):
-        jobs = [job.reading_from(_existing_folder(spark, job.source_uri)) for job in jobs]
+    def __init__(self, stored: DataFrame, jobs: Sequence[Job], piece_bytes: int = PIECE_BYTES):
         self.piece_bytes = piece_bytes
-        self._catalog = catalog
-        self._scan = (
-            spark.read.format("binaryFile")
-            .options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-            .load([literal_path(folder) for folder in _outermost({job.source_folder for job in jobs})])
-        )
-        self._stored = self._scan.select(
-            scanned_uri("_metadata.file_path").alias("uri"),
-            utc_time(F.col("_metadata.file_modification_time")).alias("modified_at"),
-            F.expr("_metadata.file_size as size_bytes"),
-            "content",
-        ).where(claimed_by_any(jobs, "uri"))
+        self._stored = stored.where(claimed_by_any(jobs, "uri"))
         super().__init__(self._stored.where(f"size_bytes <= {piece_bytes}"), jobs)
 
     def inventory(self) -> DataFrame:
-        """One row per job and file of that job. Empty files have no ``modified_at``."""
-        hashed = self._fingerprints(self._files, self._stored) if self._catalog is None else self._from_catalog()
-        # A scan yields no row for an empty file, so those are taken from the listing.
-        files = listed_files(self._scan).join(hashed.hint("shuffle_hash"), "uri", "left")
-        files = files.fillna({"size_bytes": 0, "content_hash": EMPTY_CONTENT_HASH})
-        named = files.withColumn("file_name", file_name("uri"))
+        """One row per job and file of that job."""
+        named = self._hashed().withColumn("file_name", file_name("uri"))
         return assign_jobs(named, self.jobs, "head").selectExpr(*INVENTORY_COLUMNS)
 
+    def _hashed(self) -> DataFrame:
+        return self._fingerprints(self._files, self._stored)
+
     def _fingerprints(self, small_files: DataFrame, listed: DataFrame) -> DataFrame:
         """``content_hash`` and ``head`` of the ``small_files``, and of those ``listed`` files that are large."""
         head = F.substring("content", 1, MAGIC_LENGTH)
@@ -72,23 +55,70 @@ class FolderLanding(Landing):
         large = listed.where(f"size_bytes > {self.piece_bytes}").withColumn("fingerprint", stored_fingerprint("uri"))
         return small.unionByName(large.selectExpr(*_VERSION, "fingerprint.*"))
 
+    def _read_group(self, group: FileGroup, held: ExitStack | None) -> DataFrame:
+        return read_large(group, self.piece_bytes, held) if group.is_large else super()._read_group(group, held)
+
+    def _with_content(self, group: FileGroup) -> DataFrame:
+        unchanged = content_hash("content") == F.col("content_hash")
+        error = F.raise_error(F.concat("uri", F.lit(" changed while it was being loaded")))
+        return super()._with_content(group).withColumn("content", F.when(unchanged, F.col("content")).otherwise(error))
+
+
+class FolderLanding(StoredLanding):
+    """The jobs' landing folders as they are listed at this moment. A missing folder is an error.
+
+    As everywhere in Spark, subfolders whose name starts with a dot or an underscore are passed over.
+
+    Args:
+        catalog: A `landfall.storage.catalog_table` in which to remember hashes. A file is then only
+            hashed again if its size or modification time has changed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, jobs: Sequence[Job], catalog: Table | None = None, piece_bytes: int = PIECE_BYTES
+    ):
+        jobs = [located(spark, job) for job in jobs]
+        folders = _outermost({job.source_folder for job in jobs})
+        self._scan = spark.read.load(list(map(literal_path, folders)), "binaryFile", **SCAN_OPTIONS)
+        self._catalog = catalog
+        super().__init__(stored_files(self._scan), jobs, piece_bytes)
+
+    def _hashed(self) -> DataFrame:
+        """A scan yields no row for an empty file, so those come from the listing, without a ``modified_at``."""
+        hashed = super()._hashed() if self._catalog is None else self._from_catalog()
+        files = listed_files(self._scan).join(hashed.hint("shuffle_hash"), "uri", "left")
+        return files.fillna({"size_bytes": 0, "content_hash": EMPTY_CONTENT_HASH})
+
     def _from_catalog(self) -> DataFrame:
-        """Add the files that the catalog lacks to it. Files older than all of those are not opened."""
+        """Hash the files that the catalog lacks and add them to it."""
         listed = self._stored.select(*_VERSION)
         with self._catalog.locked():
             unknown = checkpoint(listed.join(self._catalog.read(), _VERSION, "left_anti"))
-            if oldest := unknown.agg(F.min("modified_at")).collect()[0][0]:
-                hashed = self._fingerprints(self._files.where(F.col("modified_at") >= moment(oldest)), unknown)
+            sieve = unknown.agg(sieve_of_files()).collect()[0][0]
+            if sieve.oldest is not None:
+                # The rows are tiny, but each large file among them is a long piece of work.
+                dealt = unknown.repartition(self.spark.sparkContext.defaultParallelism)
+                hashed = self._fingerprints(self._files.where(passes(sieve)), dealt)
                 self._catalog.append(checkpoint(hashed).join(unknown, "uri", "left_semi").hint("rebalance"))
             return self._catalog.read().join(listed, _VERSION, "left_semi")
 
-    def _read_group(self, group: FileGroup, held: ExitStack | None) -> DataFrame:
-        return read_large(group, self.piece_bytes, held) if group.is_large else super()._read_group(group, held)
 
-    def _with_content(self, group: FileGroup) -> DataFrame:
-        unchanged = content_hash("content") == F.col("content_hash")
-        error = F.raise_error(F.concat("uri", F.lit(" changed while it was being loaded")))
-        return super()._with_content(group).withColumn("content", F.when(unchanged, F.col("content")).otherwise(error))
+def located(spark: SparkSession, job: Job) -> Job:
+    """The job with the full address of its landing folder, as scans report it. A missing folder is an error."""
+    files = FileSystem(spark, job.source_uri)
+    if not files.exists(job.source_uri):
+        raise FileNotFoundError(f"the landing folder {job.source_uri} does not exist")
+    return job.reading_from(files.qualify(job.source_uri))
+
+
+def stored_files(scan: DataFrame) -> DataFrame:
+    """``uri``, ``modified_at``, ``size_bytes`` and ``content`` from a ``binaryFile`` scan or stream."""
+    return scan.select(
+        scanned_uri("_metadata.file_path").alias("uri"),
+        utc_time(F.col("_metadata.file_modification_time")).alias("modified_at"),
+        F.expr("_metadata.file_size as size_bytes"),
+        "content",
+    )
 
 
 def stored_fingerprint(uri: Column | str) -> Column:
@@ -96,13 +126,6 @@ def stored_fingerprint(uri: Column | str) -> Column:
     return F.pandas_udf(_streamed_fingerprints, "content_hash string, head binary")(uri)
 
 
-def _existing_folder(spark: SparkSession, uri: str) -> str:
-    files = FileSystem(spark, uri)
-    if not files.exists(uri):
-        raise FileNotFoundError(f"the landing folder {uri} does not exist")
-    return files.qualify(uri)
-
-
 def _outermost(folders: set[str]) -> list[str]:
     """The folders that lie within none of the others, so that no file is listed twice."""
     return sorted(folder for folder in folders if not folder.startswith(tuple(folders - {folder})))

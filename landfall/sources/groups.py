@@ -4,19 +4,19 @@ import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.config import Job
 from landfall.functions.jobs import per_job
-from landfall.operators.skew import fits_broadcast, row_bytes
+from landfall.operators.skew import row_bytes
 from landfall.runtime import cached
 from landfall.sources.csv_files import read_csv
 from landfall.sources.json_files import read_json
 from landfall.sources.packed import UNPACKED_PER_PACKED_BYTE
 from landfall.sources.parquet_files import read_parquet
+from landfall.sources.sieve import sieve_of_files
 
 LEAST_BYTES_PER_TASK = 4 * 2**20
 MOST_BYTES_PER_TASK = 128 * 2**20
@@ -36,6 +36,7 @@ class FileGroup:
         is_packed: They are compressed.
         is_large: Each is too much for one task.
         is_large_document: Each is also a single JSON document, so it cannot be cut at line ends.
+        sieve: Their `landfall.sources.sieve`.
     """
 
     listing: DataFrame
@@ -47,8 +48,7 @@ class FileGroup:
     files: int
     size_bytes: int
     listing_bytes: int
-    oldest: datetime
-    newest: datetime
+    sieve: Row
 
     @property
     def tasks(self) -> int:
@@ -57,12 +57,6 @@ class FileGroup:
         wanted = TASKS_PER_CORE * self.listing.sparkSession.sparkContext.defaultParallelism
         return math.ceil(max(work / MOST_BYTES_PER_TASK, min(work / LEAST_BYTES_PER_TASK, wanted)))
 
-    def join_listing(self, scanned: DataFrame) -> DataFrame:
-        """The scanned rows of the group's files, described. They stay where they are if the listing is small."""
-        if fits_broadcast(scanned.sparkSession, self.listing_bytes):
-            return scanned.join(F.broadcast(self.listing), "uri")
-        return scanned.repartition(self.tasks, "uri").join(self.listing.hint("shuffle_hash"), "uri")
-
     def parse(self, files: DataFrame, held: ExitStack | None) -> DataFrame:
         """The blocks in the ``content`` of the group's files or their pieces, cached for as long as ``held`` lasts."""
         if self.kind == "parquet":
@@ -87,8 +81,7 @@ def group_files(inventory: DataFrame, jobs: Sequence[Job], piece_bytes: float) -
         F.expr("count(*) as files"),
         F.sum(unpacked_bytes).alias("size_bytes"),
         F.sum(row_bytes(inventory.columns)).alias("listing_bytes"),
-        F.expr("min(modified_at) as oldest"),
-        F.expr("max(modified_at) as newest"),
+        sieve_of_files().alias("sieve"),
     )
 
     def members(group: Row) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.files import content_hash, file_name, format_by_extension, is_hidden
+from landfall.functions.files import content_hash, file_name, is_hidden
 from landfall.functions.jobs import claimed_by_any, claiming_jobs, detected_codec, detected_format
-from landfall.functions.times import moment
+from landfall.operators.skew import fits_broadcast
 from landfall.operators.union import union_all
 from landfall.runtime import empty_frame
 from landfall.sources.blocks import BLOCK_TYPES
 from landfall.sources.groups import FileGroup, group_files
 from landfall.sources.packed import with_unpacked_content
+from landfall.sources.sieve import passes
 
 INVENTORY_COLUMNS = (
     "job_id",
@@ -108,9 +109,8 @@ class Landing:
         return group.parse(with_unpacked_content(files) if group.is_packed else files, held)
 
     def _with_content(self, group: FileGroup) -> DataFrame:
-        """The group's files with their bytes. Files that age or extension rule out are not opened again."""
-        in_time = F.col("modified_at").between(moment(group.oldest), moment(group.newest))
-        is_candidate = claimed_by_any(self.jobs, "uri") & in_time
-        if not any(job.forced_format for job in self.jobs):
-            is_candidate &= F.coalesce(format_by_extension(file_name("uri")), F.lit(group.kind)) == group.kind
-        return group.join_listing(self._files.where(is_candidate).select("uri", "content")).coalesce(group.tasks)
+        """The group's files with their bytes, which stay where the scan finds them if the listing is small."""
+        candidates = self._files.where(claimed_by_any(self.jobs, "uri") & passes(group.sieve)).select("uri", "content")
+        if fits_broadcast(self.spark, group.listing_bytes):
+            return candidates.join(F.broadcast(group.listing), "uri").coalesce(group.tasks)
+        return candidates.repartition(group.tasks, "uri").join(group.listing.hint("shuffle_hash"), "uri")

@@ -5,7 +5,7 @@ import uuid
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.runtime import checkpoint
@@ -20,6 +20,11 @@ def with_unpacked_content(files: DataFrame) -> DataFrame:
     return files.withColumn("content", F.pandas_udf(_unpacked, "binary")("uri", "content", "codec"))
 
 
+def try_unpack(content: Column, codec: Column) -> Column:
+    """What ``codec`` makes of the bytes; null if there is no codec or they are damaged."""
+    return F.pandas_udf(_unpacked_or_null, "binary")(F.when(F.isnotnull(codec), content), codec)
+
+
 def unpacked_copies(listing: DataFrame, folder: str, tasks: int) -> DataFrame:
     """Stream large stored files into plain copies in ``folder``, and point ``uri`` and ``size_bytes`` at those.
 
@@ -30,10 +35,24 @@ def unpacked_copies(listing: DataFrame, folder: str, tasks: int) -> DataFrame:
     return copied.selectExpr("* except (uri, size_bytes, copy)", "copy.*").where("size_bytes > 0")
 
 
+def _unpack(content: bytes, codec: str) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(content), codec).read()
+
+
+def _unpacked_or_null(contents: pd.Series, codecs: pd.Series) -> pd.Series:
+    def unpack(content: bytes | None, codec: str | None) -> bytes | None:
+        try:
+            return None if content is None else _unpack(content, codec)
+        except (pa.ArrowException, OSError):
+            return None
+
+    return pd.Series(map(unpack, contents, codecs), dtype=object)
+
+
 def _unpacked(uris: pd.Series, contents: pd.Series, codecs: pd.Series) -> pd.Series:
     def unpack(uri: str, content: bytes, codec: str) -> bytes:
         with naming_file(uri):
-            return pa.CompressedInputStream(pa.BufferReader(content), codec).read()
+            return _unpack(content, codec)
 
     return pd.Series(map(unpack, uris, contents, codecs), dtype=object)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from landfall.config import Job
 from landfall.functions.jobs import per_job
 from landfall.operators.skew import fits_broadcast
-from landfall.storage.filesystem import open_in_task
+from landfall.storage.filesystem import naming_file, open_in_task
 
 # A quote that is not closed within this many bytes is taken to be a stray one.
 LONGEST_QUOTED_VALUE = 64 * 2**20
@@ -70,7 +70,9 @@ def with_fetched_content(pieces: DataFrame, kept: list[str], read: Callable[[dic
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, piece in enumerate(batch.to_pylist()):
-                yield batch.select(kept).slice(index, 1).append_column("content", pa.array([read(piece)], pa.binary()))
+                with naming_file(piece["uri"]):
+                    content = pa.array([read(piece)], pa.binary())
+                yield batch.select(kept).slice(index, 1).append_column("content", content)
 
     return pieces.mapInArrow(fetch, pieces.select(*kept).schema.add("content", "binary"))
 

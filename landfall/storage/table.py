@@ -90,7 +90,7 @@ class Table:
 
     def data_files(self, paths: Sequence[str] | None = None) -> list[str]:
         """The addresses of all data files, or of those in some partition folders."""
-        return [unquote(address) for address in self.read_columns(paths=paths).inputFiles()]
+        return [_plain_address(address) for address in self.read_columns(paths=paths).inputFiles()]
 
     @contextmanager
     def locked(self) -> Iterator[None]:
@@ -139,7 +139,7 @@ class Table:
             if self.has_data():
                 stored = self.read_columns().select("_metadata.file_path", *keys)
                 updated = stored.join(updates.select(*keys).distinct(), list(keys), "left_semi")
-                touched = [unquote(address) for (address,) in updated.select("file_path").distinct().collect()]
+                touched = [_plain_address(path) for (path,) in updated.select("file_path").distinct().collect()]
             self.rewrite(touched, combine(self.read(touched).unionByName(updates)))
 
     def overwrite(self, rows: DataFrame, paths: Sequence[str] | None = None) -> None:
@@ -186,8 +186,8 @@ class Table:
         if not by_file:
             return Matches()
         total = by_file.pop(None)
-        shared = [unquote(address) for address, tally in by_file.items() if tally.shared]
-        return Matches(total.matching, total.found, list(map(unquote, by_file)), shared)
+        shared = [_plain_address(address) for address, tally in by_file.items() if tally.shared]
+        return Matches(total.matching, total.found, list(map(_plain_address, by_file)), shared)
 
     def has_data(self) -> bool:
         """Whether the folder holds anything but hidden files."""
@@ -242,3 +242,8 @@ def locked(*tables: Table) -> Iterator[None]:
 
 def _zoned_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "timestamp"]
+
+
+def _plain_address(scanned: str) -> str:
+    """An address that a scan reported, spelled like a table's ``location``."""
+    return unquote(scanned).replace(":///", ":/", 1)

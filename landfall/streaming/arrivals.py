@@ -1,43 +1,36 @@
 """React to files as they arrive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.config import Job
-from landfall.functions.files import scanned_uri
 from landfall.functions.jobs import claimed_by_any
-from landfall.functions.times import utc_time
 from landfall.ingest import load_job
 from landfall.operators.commits import loaded_hashes
 from landfall.sources import Landing, visible_files
+from landfall.sources.folder import PIECE_BYTES, SCAN_OPTIONS, StoredLanding, located, stored_files
 from landfall.storage import Stores
-from landfall.storage.filesystem import FileSystem, literal_path
+from landfall.storage.filesystem import literal_path
 
 # Over how many state partitions the copies of one content are spread at most.
 COPY_SPREAD = 64
 
 
-def watch_folder(spark: SparkSession, job: Job) -> DataFrame:
-    """A stream of ``uri``, ``modified_at`` and ``content`` of the non-empty files that appear in a job's folder."""
-    folder = FileSystem(spark, job.source_uri).qualify(job.source_uri).removesuffix("/") + "/"
-    within_folder = F.substr(scanned_uri("_metadata.file_path"), F.lit(len(folder) + 1))
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", True)
-        # By default Spark passes over files that are a week older than the newest.
-        .option("maxFileAge", "36500d")
-        .load(literal_path(folder))
-        .select(
-            F.concat(F.lit(job.source_folder), within_folder).alias("uri"),
-            utc_time(F.col("modificationTime")).alias("modified_at"),
-            "content",
-        )
-    )
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the non-empty files that appear below a folder, as `landfall.sources.folder.stored_files`."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    # By default Spark passes over files that are a week older than the newest.
+    scan = spark.readStream.load(literal_path(folder), "binaryFile", schema, maxFileAge="36500d", **SCAN_OPTIONS)
+    return stored_files(scan)
 
 
-def load_continuously(files: DataFrame, job: Job, stores: Stores) -> DataStreamWriter:
+def load_continuously(
+    files: DataFrame, job: Job, stores: Stores, landing: Callable[[DataFrame, list[Job]], Landing] = Landing
+) -> DataStreamWriter:
     """Make one run of the loader per batch of arriving files.
 
     The ledger, not the stream's checkpoint, decides what is new. So a copy in a later batch, a batch
@@ -45,11 +38,22 @@ def load_continuously(files: DataFrame, job: Job, stores: Stores) -> DataStreamW
     """
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        load_job(batch.sparkSession, job, stores, landing=Landing(batch, [job]))
+        load_job(batch.sparkSession, job, stores, landing=landing(batch, [job]))
 
     return files.where(claimed_by_any([job], "uri")).writeStream.foreachBatch(load)
 
 
+def load_folder_continuously(
+    spark: SparkSession, job: Job, stores: Stores | None = None, piece_bytes: int = PIECE_BYTES
+) -> DataStreamWriter:
+    """`load_continuously` from the job's landing folder. The stream only names large files; many tasks read each."""
+    job = located(spark, job)
+    files, is_small = watch_folder(spark, job.source_uri), F.col("size_bytes") <= piece_bytes
+    arrivals = files.where(is_small).unionByName(files.where(~is_small).drop("content"), allowMissingColumns=True)
+    landing = partial(StoredLanding, piece_bytes=piece_bytes)
+    return load_continuously(arrivals, job, stores or Stores.of(spark, job), landing)
+
+
 def announce_new_content(files: DataFrame, ledger: DataFrame, queue_location: str) -> DataStreamWriter:
     """Append hash and size of each content to a Parquet queue when it first arrives, unless it is loaded already.
 

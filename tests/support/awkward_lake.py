@@ -205,6 +205,7 @@ def _deliveries() -> dict[str, dict[str, bytes]]:
         },
         "": {
             "abfss://in@lake.invalid/customers2/export.csv": customers,
+            "abfss://in@lake.invalid/customers2/cut.csv.gz": gzip.compress(customers, mtime=0)[:-12],
             "abfss://in@lake.invalid/unsorted/p.csv.gz": gzip.compress(policies, mtime=0),
             "abfss://in@lake.invalid/unsorted/wide.csv": policies.decode().encode("utf-16"),
             "abfss://in@lake.invalid/unsorted/cut.parquet": decimals[:100],

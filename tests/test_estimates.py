@@ -132,7 +132,8 @@ def test_guesses_for_stray_files_name_their_obstacles(spark, awkward_lake):
             ("clm_s02_c", "csv", "utf-8", None),
             ("wide.csv", "csv", "utf-16", None),
             ("really_json.csv", "json", None, None),
-            ("p.csv.gz", None, None, "compressed"),
+            ("p.csv.gz", "csv", "utf-8", None),
+            ("cut.csv.gz", None, None, "compressed"),
             ("cut.parquet", "parquet", None, "cut_parquet"),
             ("short", "parquet", None, "cut_parquet"),
         ],

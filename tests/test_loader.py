@@ -155,6 +155,14 @@ def test_a_file_that_changes_after_hashing_is_not_loaded_under_the_old_hash(spar
         landing.read(inventory).collect()
 
 
+def test_files_that_are_not_chosen_are_not_opened_again(spark, site):
+    site.deliver({f"{number}.csv": f"id\n{number}".encode() for number in range(3)})
+    landing = FolderLanding(spark, [site.job])
+    chosen = checkpoint(landing.inventory().where("file_name != '1.csv'"))
+    (site.landing / "1.csv").unlink()
+    assert_rows(landing.read(chosen).select("file_name"), [["0.csv"], ["2.csv"]])
+
+
 def test_without_sniffing_an_unknown_extension_is_an_error(site):
     with pytest.raises(Exception, match="cannot tell the format of a.dat"):
         site.load({"a.dat": b"id\n1"}, sniff_format=False)

@@ -15,6 +15,7 @@ from landfall.maintenance.rescue import replay_json_lines
 from landfall.maintenance.retention import archive_dates
 from landfall.refine.customers import current_customers_table, merge_month, rejected_customers_table
 from landfall.refine.sql import CURRENT_CUSTOMERS
+from landfall.runtime import checkpoint
 from landfall.schemas import RUN_LOG_SCHEMA
 from landfall.snapshot import Snapshot
 from landfall.storage import Table, raw_table
@@ -90,17 +91,20 @@ def test_a_ledger_compaction_that_was_stopped_loses_no_entry(site):
     assert site.ledger_names() == ["a", "b", "c"] and len(site.stores.ledger.data_files()) == 1
 
 
-def test_compaction_spreads_a_large_date_and_spares_a_compact_one(spark, site):
+def test_compaction_spreads_a_large_date_and_spares_what_is_compact(spark, site):
     raw, target_bytes = site.stores.raw, 500_000
     site.store_rows(("1", "a", "r", 1), ("2", "a", "r", 2))
     many = raw.read().where("id = '2'").withColumn("note", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
-    raw.append(many.withColumn("note", F.sha2(F.col("note").cast("string"), 256)).repartition(12))
+    many = checkpoint(many.withColumn("note", F.sha2(F.col("note").cast("string"), 256)))
+    raw.append(many.coalesce(1))
+    large_file = data_file_sizes(raw).where(F.col("size_bytes") > target_bytes).first().uri
+    raw.append(many.repartition(12))
     rows, before = raw.read().collect(), files_by_partition(raw)
     assert compact_dates(raw, target_bytes) >= 13
     assert_rows(raw.read(), rows)
     assert files_by_partition(raw)["2025-01-01"] == before["2025-01-01"]
     sizes = [row.size_bytes for row in data_file_sizes(raw).where("_ingestion_date = '2025-01-02'").collect()]
-    assert 1 < len(sizes) <= -(-sum(sizes) // target_bytes)
+    assert 2 < len(sizes) <= -(-sum(sizes) // target_bytes) and large_file in raw.data_files()
     assert compact_dates(raw, target_bytes) == 0
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.schemas import LEDGER_SCHEMA, LINEAGE_SCHEMA, QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
 from landfall.storage import Table, run_log_table
-from landfall.streaming.arrivals import load_continuously, watch_folder
+from landfall.streaming.arrivals import load_folder_continuously
 from landfall.streaming.monitors import (
     CORRUPT_RATE_SCHEMA,
     RUN_STATE_SCHEMA,
@@ -43,15 +43,23 @@ def catch_up(tmp_path, monkeypatch):
 
 
 def test_a_watched_folder_loads_each_content_once(spark, site, catch_up):
-    writer = load_continuously(watch_folder(spark, site.job), site.job, site.stores)
+    writer = load_folder_continuously(spark, site.job, site.stores)
     site.deliver({"a 100%.csv": b"id\n1\n2,surplus", "deeper/not_taken.csv": b"id\n9"})
-    catch_up(writer, dying_after=(site.stores.quarantine, "replace"))
+    catch_up(writer, dying_after=(site.stores.quarantine, "append"))
     site.deliver({"copy.csv": b"id\n1\n2,surplus", "b.json": b'{"id": 3}'})
     catch_up(writer)
     assert_rows(site.raw("id", "_source_file_name"), [("1", "a 100%.csv"), ("3", "b.json")])
     assert site.quarantined() == ["2,surplus"]
 
 
+def test_a_large_file_never_travels_in_one_row_of_the_stream(spark, site, settings, catch_up):
+    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    numbers = list(map(str, range(200)))
+    site.deliver({"large.csv": "\n".join(["id", *numbers]).encode(), "small.csv": b"id\nsmall"})
+    catch_up(load_folder_continuously(spark, site.job, piece_bytes=100))
+    assert_rows(site.raw("_record_seq", "id"), [*enumerate(numbers), (0, "small")])
+
+
 def test_rows_wait_for_their_entry_and_are_released_once(spark, site, catch_up):
     site.store_rows(("1", "early", "r", 1), ("2", "late", "r", 1), ("3", "crashed", "r", 1))
     site.commit("early")
