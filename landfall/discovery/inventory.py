@@ -11,7 +11,7 @@ from landfall.functions.jobs import claimed_by_any, claiming_jobs
 from landfall.sources import describe_files
 
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 
 def list_files(inventory: DataFrame) -> DataFrame:
@@ -58,11 +58,17 @@ def repeated_contents(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
 
 
 def size_quantiles(inventory: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
-    """Per job, the exact number of files and the approximate file size at each percent."""
+    """Per job, the exact number of files and the approximate file size at each percent.
+
+    The sizes are first gathered into full partitions. Otherwise one task per job would have to merge
+    as many summaries as the scan of all files has tasks.
+    """
     sizes = F.percentile_approx("size_bytes", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "sizes")).alias("percent", "size_bytes")
     return (
-        inventory.groupBy("job_id")
+        inventory.select("job_id", "size_bytes")
+        .hint("rebalance")
+        .groupBy("job_id")
         .agg(F.count("*").alias("files"), sizes.alias("sizes"))
         .select("job_id", "files", by_percent)
         .select("job_id", "percent", "files", "size_bytes")

@@ -45,6 +45,8 @@ def suggest_jobs(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
         return asked.select("uri", "actual_job", F.lit(None).cast("string").alias("suggested_job"))
     labels = F.lit(known_jobs)
     labelled = training.withColumn("label", F.array_position(labels, F.col("actual_job")) - 1)
+    # Every task hands in a vector of counts per job, so there should be no more tasks than cores.
+    labelled = labelled.coalesce(files.sparkSession.sparkContext.defaultParallelism)
     model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(labelled)
     suggestion = F.get(labels, F.col("prediction").cast("int"))
     return model.transform(asked).select("uri", "actual_job", suggestion.alias("suggested_job"))

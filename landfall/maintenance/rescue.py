@@ -37,7 +37,9 @@ def replay_json_lines(stores: Stores, job_id: str, run: Run | None = None) -> Da
     """
     with taking_turn(stores.ledger), locked(stores.raw, stores.quarantine):
         of_job = stores.quarantine.read().where(F.col("_batch_id").startswith(job_id + BATCH_SEPARATOR))
-        committed = committed_rows(of_job, stores.ledger.read(), spread_by="_corrupt_record")
+        # The number tells copies of a record apart, so that very many of them can be shared among tasks.
+        numbered = of_job.withColumn("copy_no", F.monotonically_increasing_id())
+        committed = committed_rows(numbered, stores.ledger.read(), spread_by="copy_no")
         outcomes = checkpoint(parse_in_python(committed, F.array(_mended(F.col("_corrupt_record"))), document_blocks))
         repaired = outcomes.where("well_formed = 1")
         if not repaired.isEmpty():
@@ -65,7 +67,8 @@ def _mended(text: Column) -> Column:
 
 def _replayed_rows(repaired: DataFrame, job_id: str, run: Run) -> DataFrame:
     origin = ["_run_id", "_batch_id", "_ingestion_timestamp", "_source_file_name", "_corrupt_record"]
-    blocks = with_running(repaired.drop("first_seq"), ["_source_file_hash"], origin, {"first_seq": row_count()})
+    order = [*origin, "copy_no"]
+    blocks = with_running(repaired.drop("first_seq"), ["_source_file_hash"], order, {"first_seq": row_count()})
     blocks = blocks.withColumns(
         {"job_id": F.lit(job_id), "file_name": F.col("_source_file_name"), "content_hash": F.col("_source_file_hash")}
     )

@@ -1,4 +1,8 @@
-"""Approximate profiles from sketches of bounded size: one scan, and no shuffle of values."""
+"""Approximate profiles from sketches of bounded size: one scan, and no shuffle of values.
+
+Every task of a scan makes a sketch. With a million tasks those are too much for one task to merge, so
+they are merged in `MERGE_LANES` lanes first.
+"""
 
 from collections.abc import Mapping
 
@@ -15,8 +19,10 @@ SKETCH_SCHEMA = "dataset string, month string, column_name string, sketch binary
 # 2^14 HyperLogLog registers take 16 kB and give a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# With this many counters, a frequent-items sketch is off by less than 0.2% of the rows.
-TRACKED_VALUES = 2_000
+# With this many counters, a frequent-items sketch is off by less than 0.35% of the rows.
+TRACKED_VALUES = 750
+
+MERGE_LANES = 1_000
 
 
 def monthly_sketches(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,13 +34,14 @@ def monthly_sketches(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def sketches(raw: DataFrame) -> DataFrame:
         names = source_columns(raw.columns)
-        return (
-            raw.groupBy(F.trunc("_ingestion_date", "month").alias("month"))
-            .agg(by_column(names, [sketch(column(name)) for name in names], "sketch"))
-            .withColumn("month", F.expr("left(string(month), 7)"))
-        )
+        by_month = raw.groupBy(F.trunc("_ingestion_date", "month").alias("first_day"), _lane())
+        return by_month.agg(by_column(names, [sketch(column(name)) for name in names], "sketch"))
 
-    return per_dataset(raw_tables, sketches)
+    return (
+        per_dataset(raw_tables, sketches)
+        .groupBy("dataset", F.expr("left(string(first_day), 7) as month"), "column_name")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
@@ -48,17 +55,22 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def frequent_values(raw_tables: Mapping[str, DataFrame], least_share: float = 0.015) -> DataFrame:
     """The values of each source column, and the file hashes, that about ``least_share`` of the rows or more have."""
-    # No more values than this can reach the share; one further place is for null, which the sketch counts too.
-    places = F.lit(int(1.5 / least_share) + 1)
 
-    def dominant(raw: DataFrame) -> DataFrame:
+    def sketches(raw: DataFrame) -> DataFrame:
         names = [*source_columns(raw.columns), "_source_file_hash"]
-        tops = [F.call_function("approx_top_k", column(name), places, F.lit(TRACKED_VALUES)) for name in names]
-        return (
-            raw.agg(F.count("*").alias("table_rows"), by_column(names, tops, "top"))
-            .selectExpr("table_rows", "column_name", "inline(top) as (value, approx_rows)")
-            .where(f"value is not null and approx_rows >= {least_share} * table_rows")
-            .drop("table_rows")
-        )
-
-    return per_dataset(raw_tables, dominant)
+        counters = [F.call_function("approx_top_k_accumulate", column(name), F.lit(TRACKED_VALUES)) for name in names]
+        return raw.groupBy(_lane()).agg(F.count("*").alias("lane_rows"), by_column(names, counters, "sketch"))
+
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES})")
+    return (
+        per_dataset(raw_tables, sketches)
+        .groupBy("dataset", "column_name")
+        .agg(F.sum("lane_rows").alias("table_rows"), merged.alias("sketch"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {TRACKED_VALUES})) as (value, approx_rows)")
+        .where(f"value is not null and approx_rows >= {least_share} * table_rows")
+        .drop("table_rows", "sketch")
+    )
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")

@@ -7,11 +7,13 @@ from statistics import fmean
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from landfall.discovery.queries import approx_file_size_quantiles, guess_reader_options, route_unclaimed_files
 from landfall.discovery.reader_options import guess_options
 from landfall.plans.queries import approx_ledger_membership
 from landfall.profiling.queries import approx_distinct_values, approx_frequent_values
+from landfall.profiling.sketches import distinct_estimates, frequent_values, monthly_sketches
 from landfall.refine.queries import predict_insurance_charges
 from landfall.snapshot import Snapshot
 from landfall.snapshot.datasets import CUSTOMER_COLUMNS, INSURANCE_COLUMNS, ORDER_COLUMNS
@@ -52,6 +54,19 @@ def test_frequent_values_include_all_dominant_and_no_rare_ones(spark, lake):
         assert abs(estimate - exact[key]) <= percent[key[0]] <= exact[key], key
 
 
+def test_sketches_of_many_tasks_merge_within_their_errors(spark):
+    rows = 200_000
+    value = "case when id % 50 = 0 then '' when id % 110 = 1 then 'rare' when id % 2 = 0 then string(id) end as value"
+    raw = spark.range(rows, numPartitions=20).selectExpr(
+        value, "string(id div 150000) as _source_file_hash", "date'2025-01-31' + int(id % 3) as _ingestion_date"
+    )
+    frequent = {row[1:3]: row.approx_rows for row in frequent_values({"things": raw}).collect()}
+    exact = {("value", ""): 4_000, ("_source_file_hash", "0"): 150_000, ("_source_file_hash", "1"): 50_000}
+    assert frequent == pytest.approx(exact, abs=rows / 100)
+    overall = distinct_estimates(monthly_sketches({"things": raw})).where("period = 'all'").first()
+    assert overall.approx_distinct == pytest.approx(96_002, rel=0.05)
+
+
 def test_size_quantiles_are_within_one_percent_of_their_rank(spark, lake):
     model = Lake(lake)
     sizes = {job_id: sorted(len(file.content) for file in model.job_files(job_id)) for job_id in model.jobs}

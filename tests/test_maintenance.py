@@ -67,7 +67,7 @@ def test_rollback_releases_files_first_and_finishes_after_a_stop(spark, site, re
     assert site.quarantined() == [] and roll_back().isEmpty()
 
 
-def test_replay_moves_each_record_once_despite_a_stop(site):
+def test_replay_moves_each_record_once_despite_a_stop(site, as_if_large):
     site.store_rows(("1", "good", "r", 1))
     texts = ['INFO {"id": 2}', 'INFO {"id": 2}', '{"id": 3,}', '{"id":']
     site.store_corrupt(*((text, "good", "r") for text in texts), ('{"id": 4,}', "crashed", "r"))
