@@ -35,7 +35,7 @@ from landfall.storage import Stores, taking_turn
 MIN_ROWS_PER_FILE = 50_000
 
 # Unless a job says otherwise, a run commits after this much input per core.
-INSTALMENT_BYTES_PER_CORE = 2 * 2**30
+INSTALMENT_BYTES_PER_CORE = 2**30
 
 _log = logging.getLogger(__name__)
 

@@ -18,6 +18,9 @@ TARGET_FILE_BYTES = 64 * 2**20
 # Rows move to their new file in stretches of this length, which keeps them as compressible as they were.
 _STRETCH_ROWS = 1024
 
+# Raw tables can have source columns of any name, so these stay out of their way.
+_STRETCH, _FIRST, _FILES = "_landfall_stretch", "_landfall_first", "_landfall_files"
+
 
 def data_file_sizes(raw: Table) -> DataFrame:
     """``uri``, ``size_bytes`` and ingestion date of each data file, from the listing alone."""
@@ -45,7 +48,8 @@ def compact_dates(raw: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
             addresses = [address for (address,) in small.select("uri").collect()]
             if merged and len(addresses) >= merged[-1]:
                 raise RuntimeError(f"{raw.location} got no fewer files; is spark.sql.files.maxRecordsPerFile set?")
-            rows = raw.read(raw.partition_folders(*wanted)).where(F.col("_metadata.file_size") < target_bytes)
+            rows = raw.read(raw.partition_folders(*wanted))
+            rows = rows.where(rows.metadataColumn("_metadata")["file_size"] < target_bytes)
             raw.rewrite(addresses, _one_task_per_file(rows, wanted))
             merged.append(len(addresses))
     return sum(merged)
@@ -63,13 +67,11 @@ def _files_wanted(files: DataFrame, target_bytes: int) -> dict[date, int]:
 def _one_task_per_file(rows: DataFrame, files_by_date: dict[date, int]) -> DataFrame:
     """Deal the rows of each date evenly over its own range of partitions. The broadcast has one row per date."""
     *firsts, total = itertools.accumulate(files_by_date.values(), initial=0)
-    ranges = rows.sparkSession.createDataFrame(
-        pa.table({PARTITION_COLUMN: list(files_by_date), "_first": firsts, "_files": list(files_by_date.values())})
-    )
-    stretch = F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index div {_STRETCH_ROWS})")
+    ranges = pa.table({PARTITION_COLUMN: list(files_by_date), _FIRST: firsts, _FILES: list(files_by_date.values())})
+    origin = rows.metadataColumn("_metadata")
     return (
-        rows.withColumn("_stretch", stretch)
-        .join(F.broadcast(ranges), PARTITION_COLUMN)
-        .repartitionById(total, F.expr("int(_first + pmod(_stretch, _files))"))
-        .drop("_stretch", "_first", "_files")
+        rows.withColumn(_STRETCH, F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / _STRETCH_ROWS)))
+        .join(F.broadcast(rows.sparkSession.createDataFrame(ranges)), PARTITION_COLUMN)
+        .repartitionById(total, F.expr(f"int({_FIRST} + pmod({_STRETCH}, {_FILES}))"))
+        .drop(_STRETCH, _FIRST, _FILES)
     )

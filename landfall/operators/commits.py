@@ -8,6 +8,7 @@ that crashed or are still under way.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.text import quoted
 from landfall.operators.joins import lookup_join
 from landfall.operators.skew import is_small
 from landfall.schemas import LOADED
@@ -49,5 +50,7 @@ def committed_rows(rows: DataFrame, ledger: DataFrame, spread_by: str = "_source
     key = ["_source_file_hash"]
     loaded = loaded_hashes(ledger, *key)
     if is_small(loaded):
-        return rows.join(F.broadcast(loaded), key, "left_semi")
-    return lookup_join(rows, uncommitted_hashes(rows, ledger), key, "left_anti", spread_by=spread_by)
+        committed = rows.join(F.broadcast(loaded), key, "left_semi")
+    else:
+        committed = lookup_join(rows, uncommitted_hashes(rows, ledger), key, "left_anti", spread_by=spread_by)
+    return committed.selectExpr(*map(quoted, rows.columns))

@@ -57,13 +57,16 @@ class FileGroup:
         wanted = TASKS_PER_CORE * self.listing.sparkSession.sparkContext.defaultParallelism
         return math.ceil(max(work / MOST_BYTES_PER_TASK, min(work / LEAST_BYTES_PER_TASK, wanted)))
 
-    def parse(self, files: DataFrame, held: ExitStack | None) -> DataFrame:
-        """The blocks in the ``content`` of the group's files or their pieces, cached for as long as ``held`` lasts."""
+    def parse(self, files: DataFrame) -> DataFrame:
+        """The blocks in the ``content`` of the group's files, or of their pieces."""
         if self.kind == "parquet":
-            blocks = read_parquet(files)
-        else:
-            blocks = read_csv(files, self.jobs) if self.kind == "csv" else read_json(files, self.jobs)
-        return blocks if held is None else held.enter_context(cached(blocks))
+            return read_parquet(files)
+        return read_csv(files, self.jobs) if self.kind == "csv" else read_json(files, self.jobs)
+
+
+def hold(blocks: DataFrame, held: ExitStack | None) -> DataFrame:
+    """Keep blocks on the executors for as long as ``held`` lasts. Without it, every use parses them again."""
+    return blocks if held is None else held.enter_context(cached(blocks))
 
 
 def group_files(inventory: DataFrame, jobs: Sequence[Job], piece_bytes: float) -> list[FileGroup]:

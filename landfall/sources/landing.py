@@ -14,7 +14,7 @@ from landfall.operators.skew import fits_broadcast
 from landfall.operators.union import union_all
 from landfall.runtime import empty_frame
 from landfall.sources.blocks import BLOCK_TYPES
-from landfall.sources.groups import FileGroup, group_files
+from landfall.sources.groups import FileGroup, group_files, hold
 from landfall.sources.packed import with_unpacked_content
 from landfall.sources.sieve import passes
 
@@ -106,7 +106,7 @@ class Landing:
 
     def _read_group(self, group: FileGroup, held: ExitStack | None) -> DataFrame:
         files = self._with_content(group)
-        return group.parse(with_unpacked_content(files) if group.is_packed else files, held)
+        return hold(group.parse(with_unpacked_content(files) if group.is_packed else files), held)
 
     def _with_content(self, group: FileGroup) -> DataFrame:
         """The group's files with their bytes, which stay where the scan finds them if the listing is small."""

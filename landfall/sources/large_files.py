@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from landfall.operators.joins import lookup_join
 from landfall.runtime import checkpoint, scratch_folder
 from landfall.sources.array_pieces import fetch_array_pieces
-from landfall.sources.groups import FileGroup
+from landfall.sources.groups import FileGroup, hold
 from landfall.sources.packed import unpacked_copies
-from landfall.sources.parquet_files import scan_parquet
+from landfall.sources.parquet_files import read_row_groups
 from landfall.sources.pieces import fetch_pieces, number_through_pieces
 from landfall.storage.filesystem import FileSystem
 
@@ -20,21 +20,22 @@ def read_large(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> Da
     if group.is_packed:
         group = _unpacked(group, held)
     if group.kind == "parquet":
-        # Spark counts and numbers the rows of a Parquet file without decoding them, so there is nothing to hold.
-        rows = scan_parquet(group.listing.repartition(min(group.files, group.tasks)))
-        return lookup_join(rows, group.listing, ["uri"], "inner", spread_by="first_seq")
-    blocks = (_read_documents if group.is_large_document else _read_records)(group, piece_bytes, held)
+        blocks = hold(read_row_groups(group.listing, piece_bytes, group.tasks), held)
+    elif group.is_large_document:
+        blocks = _read_documents(group, piece_bytes, held)
+    else:
+        blocks = _read_records(group, piece_bytes, held)
     return blocks if held is None else number_through_pieces(blocks, group.files + group.size_bytes // piece_bytes)
 
 
 def _read_records(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
-    return group.parse(fetch_pieces(group.listing, group.jobs, group.kind, piece_bytes, group.tasks), held)
+    return hold(group.parse(fetch_pieces(group.listing, group.jobs, group.kind, piece_bytes, group.tasks)), held)
 
 
 def _read_documents(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
     """Arrays of objects are read in pieces. Any other document is a single record, which one task must take."""
     file = ["job_id", "uri"]
-    blocks = group.parse(fetch_array_pieces(group.listing, piece_bytes, group.tasks), held)
+    blocks = hold(group.parse(fetch_array_pieces(group.listing, piece_bytes, group.tasks)), held)
     others = checkpoint(blocks.where("malformed > 0").select(*file).distinct())
     if others.isEmpty():
         return blocks

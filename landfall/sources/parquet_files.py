@@ -1,12 +1,11 @@
 """Read Parquet files whose columns and column types differ from file to file.
 
-One Spark scan needs one schema. Small files, which come in many layouts, are therefore opened with
-Arrow inside the tasks of a single scan. Large files are grouped by schema and left to Spark's own
-reader, which splits them.
+Spark's own reader needs one schema per scan, and refuses some types, such as times in nanoseconds.
+So the tasks open the files with Arrow, which turns whole columns into text.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -16,55 +15,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.arrow_text import plain_texts
-from landfall.functions.files import scanned_uri
-from landfall.functions.plain_text import plain_text_columns
-from landfall.operators.union import union_all
-from landfall.sources.blocks import RECORDS_PER_BLOCK, Block, as_blocks, parse_in_python
-from landfall.storage.filesystem import literal_path, naming_file, open_in_task
+from landfall.sources.blocks import RECORDS_PER_BLOCK, Block, parse_in_python
+from landfall.sources.pieces import unchanged_file
+from landfall.storage.filesystem import naming_file, open_in_task
 
 
 def read_parquet(files: DataFrame) -> DataFrame:
-    """The rows of Parquet files as blocks of plain text. An unreadable file raises an error that names it."""
-    return parse_in_python(files, F.struct("uri", "content"), _file_blocks)
+    """The rows in the ``content`` of files as blocks of plain text. An unreadable one raises an error that names it."""
+    return parse_in_python(files, F.struct("uri", "content"), _content_blocks)
 
 
-def scan_parquet(listing: DataFrame) -> DataFrame:
-    """Like `read_parquet`, for the stored files at the ``uri`` of each listed row, which may be of any size.
+def read_row_groups(listing: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """Like `read_parquet`, for stored files of any size. Each ``piece`` of a file is a run of its row groups."""
+    runs = F.pandas_udf(_row_group_runs, "array<array<int>>")("uri", F.lit(piece_bytes))
+    pieces = listing.repartition(tasks).drop("piece").select("*", F.posexplode(runs).alias("piece", "row_groups"))
+    return parse_in_python(pieces.repartition(tasks), F.struct("uri", "size_bytes", "row_groups"), _piece_blocks)
 
-    Spark's reader takes its files as a list of addresses, so those of the large files are gathered here.
-    """
-    by_schema = defaultdict(set)
-    for uri, schema in listing.select("uri", F.md5(F.pandas_udf(_stored_schemas, "string")("uri"))).collect():
-        by_schema[schema].add(literal_path(uri))
-    reader = listing.sparkSession.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
-    return union_all(_one_block_per_row(reader.parquet(*paths)) for paths in by_schema.values())
 
+def _row_group_runs(uris: pd.Series, run_bytes: pd.Series) -> pd.Series:
+    def runs(uri: str, length: int) -> list[list[int]]:
+        with naming_file(uri), open_in_task(uri) as file:
+            footer = pq.read_metadata(file)
+        groups = range(footer.num_row_groups)
+        starts = np.cumsum([0, *(footer.row_group(group).total_byte_size for group in groups)])
+        return [list(run) for _, run in groupby(groups, lambda group: starts[group] // length)]
 
-def _one_block_per_row(scan: DataFrame) -> DataFrame:
-    metadata = scan.metadataColumn("_metadata")
-    parsed = scan.select(
-        scanned_uri(metadata["file_path"]).alias("uri"),
-        metadata["row_index"].alias("first_seq"),
-        F.lit(scan.columns).alias("columns"),
-        F.array(F.array(*plain_text_columns(scan))).alias("rows"),
-        F.array().cast("array<string>").alias("corrupt_records"),
-    )
-    return as_blocks(parsed)
+    return pd.Series(map(runs, uris, run_bytes), dtype=object)
 
 
-def _file_blocks(file: dict) -> Iterator[Block]:
+def _content_blocks(file: dict) -> Iterator[Block]:
     with naming_file(file["uri"]):
-        parquet = pq.ParquetFile(pa.BufferReader(file["content"]), coerce_int96_timestamp_unit="us")
-        for batch in parquet.iter_batches(RECORDS_PER_BLOCK, use_threads=False):
-            by_column = pa.concat_arrays([plain_texts(column) for column in batch.columns])
-            by_row = by_column.take(np.arange(len(by_column)).reshape(batch.num_columns, -1).T.ravel())
-            row_starts = np.arange(batch.num_rows + 1) * batch.num_columns
-            yield Block(batch.schema.names, pa.ListArray.from_arrays(row_starts, by_row))
+        yield from _blocks(pa.BufferReader(file["content"]))
 
 
-def _stored_schemas(uris: pd.Series) -> pd.Series:
-    def schema_of(uri: str) -> str:
-        with naming_file(uri), open_in_task(uri) as file:
-            return pq.read_schema(file).remove_metadata().serialize().hex().decode()
+def _piece_blocks(piece: dict) -> Iterator[Block]:
+    with naming_file(piece["uri"]), unchanged_file(piece) as file:
+        yield from _blocks(file, piece["row_groups"])
+
 
-    return uris.map(schema_of)
+def _blocks(file: pa.NativeFile, row_groups: list[int] | None = None) -> Iterator[Block]:
+    parquet = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+    for batch in parquet.iter_batches(RECORDS_PER_BLOCK, row_groups, use_threads=False):
+        by_column = pa.concat_arrays([plain_texts(column) for column in batch.columns])
+        by_row = by_column.take(np.arange(len(by_column)).reshape(batch.num_columns, -1).T.ravel())
+        row_starts = np.arange(batch.num_rows + 1) * batch.num_columns
+        yield Block(batch.schema.names, pa.ListArray.from_arrays(row_starts, by_row))

@@ -116,6 +116,10 @@ def _read_piece(byte_range: dict, is_csv: bool) -> bytes:
         if length >= size:
             return file.read()
         source = io.BufferedReader(file, 2**16)
+        source.seek(piece * length)
+        if piece and not source.readline(length).endswith(b"\n"):
+            # The range lies within one long line, which an earlier piece takes.
+            return b""
 
         def boundary(offset: int, quotes: int) -> int:
             return _record_end(source, min(offset, size), quotes, multiline)

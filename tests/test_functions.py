@@ -126,7 +126,7 @@ def test_any_double_reads_back_equal(spark):
     assert [float(row[0]) for row in table.select(plain_text_columns(table)).collect()] == values
 
 
-def test_small_and_large_parquet_files_are_spelled_alike(spark, tmp_path):
+def test_arrow_and_spark_spell_a_parquet_file_alike(spark, tmp_path):
     scalars = {
         "whole": pa.array([-1, None], pa.int16()),
         "single": pa.array([0.1, 1e10], pa.float32()),

@@ -75,7 +75,8 @@ def test_csv_in_an_encoding_that_cannot_be_cut_at_a_byte(site):
 def test_json_lines(site):
     lines = [json.dumps(record) for record in json_records()]
     damaged = [line[:-1] if number % 9 else "\ufeff" + line for number, line in enumerate(lines)]
-    check_load(site, {"a.jsonl": "\n".join(lines + damaged).encode()})
+    one_line = json.dumps(json_records()).encode()
+    check_load(site, {"a.jsonl": "\n".join(lines + damaged).encode(), "one_line.json": one_line})
 
 
 def test_json_arrays(site, as_if_large):
@@ -116,5 +117,7 @@ def test_parquet_files_of_several_schemas(site, as_if_large):
     files = {
         "a.parquet": parquet_bytes({"id": pa.array(numbers), "nested": [[n, None] for n in numbers]}, row_group_size=7),
         "b +%20.parquet": parquet_bytes({"text": [n / 4 for n in numbers], "id": [Decimal("1.50")] * 50}),
+        "nanoseconds.parquet": parquet_bytes({"text": pa.array([n * 10**8 for n in numbers], pa.timestamp("ns"))}),
+        "no_rows.parquet": parquet_bytes({"id": pa.array([], pa.string())}),
     }
     check_load(site, files)

@@ -8,6 +8,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.functions.text import quoted
+from landfall.ingest import Run
 from landfall.maintenance.compaction import compact_dates, data_file_sizes
 from landfall.maintenance.ledger import keep_earliest_entries
 from landfall.maintenance.repair import Deleted, keep_latest_loads, purge_uncommitted, roll_back_unfinished
@@ -108,6 +110,16 @@ def test_compaction_spreads_a_large_date_and_spares_what_is_compact(spark, site)
     assert compact_dates(raw, target_bytes) == 0
 
 
+def test_rewrites_keep_source_columns_of_any_name(site):
+    names = ["_metadata", "_file", "_rows", "_first", "a.b", "c`d"]
+    for value in "123":
+        text = ",".join(names) + "\n" + ",".join(value * 6)
+        site.load({"a.csv": text.encode()}, Run(value, datetime(2025, 1, 1)))
+    assert compact_dates(site.stores.raw) == 3
+    assert site.stores.raw.delete(frame(site.spark, [("2",)], "_run_id string")).rows == 1
+    assert_rows(site.raw(*map(quoted, names)), ["111111", "333333"])
+
+
 def test_expiry_completes_a_date_that_the_archive_has_in_part(spark, site):
     raw, archive = site.stores.raw, raw_table(spark, f"{site.folder}/archive")
     site.store_rows(("1", "a", "r", 1), ("2", "a", "r", 2), ("3", "a", "r", 2), ("4", "a", "r", 3))
