@@ -20,6 +20,7 @@ from landfall.maintenance.rescue import replay_json_lines
 from landfall.maintenance.retention import archive_dates
 from landfall.operators.chunks import split_csv_file
 from landfall.plans.next_run import plan_next_run
+from landfall.reports.live import REPORTS, LiveLake
 from landfall.runtime import build_session
 from landfall.sources import FolderLanding
 from landfall.storage import Stores, raw_table
@@ -100,6 +101,18 @@ def _expire(spark: SparkSession, job: Job, stores: Stores, options: Options) ->
     return {"dates_archived": [day.isoformat() for day in archive_dates(stores.raw, archive, options.keep_from)]}
 
 
+def _report(options: Options) -> Iterator[dict]:
+    """Show the start of a dashboard table on the jobs' stores, or write all of it."""
+    jobs, spark = select_jobs(read_job_file(options.config), options.job_id), build_session()
+    lake = LiveLake({job.dataset: Stores.of(spark, job, **_locations(options)) for job in jobs})
+    report = REPORTS[options.name](lake)
+    if options.output:
+        report.write.parquet(options.output)
+        yield {"report": options.name, "output": options.output}
+    else:
+        report.show(truncate=False)
+
+
 def _split(options: Options) -> Iterator[dict]:
     """Split a CSV file into contiguous chunks that each have its header."""
     yield {"chunks": split_csv_file(build_session(), options.input, options.output, options.chunks, options.multiline)}
@@ -136,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     expire = add(_expire, on_jobs)
     expire.add_argument("--archive", required=True, help="folder of the archive tables")
     expire.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first date to keep")
+    report = add(_report, on_jobs)
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--output", help="a new folder for the whole report, as Parquet")
     split = add(_split)
     split.add_argument("--input", required=True, help="the CSV file, with a header")
     split.add_argument("--output", required=True, help="folder for the chunks")

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.functions.times import moment, utc_now
+from landfall.schemas import LOADED
 
 # A batch id is the job id, this separator and the start of the run id.
 BATCH_SEPARATOR = "__"
@@ -60,3 +61,9 @@ def raw_lineage(run: Run, row_id: Column | None = None) -> list[Column]:
         F.col("record_seq").alias("_record_seq"),
         row_id.alias("_source_row_uuid"),
     ]
+
+
+def load_entry(run: Run) -> list[Column]:
+    """The ledger row that commits a file, from its ``content_hash`` and ``file_name``."""
+    noted = [F.lit(LOADED).alias("status"), moment(run.started_at).alias("ingestion_timestamp")]
+    return [F.col("content_hash"), F.col("file_name"), *noted]

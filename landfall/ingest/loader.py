@@ -19,14 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.lineage import Run, quarantine_lineage, raw_lineage, stable_row_id
-from landfall.functions.times import moment
+from landfall.functions.lineage import Run, load_entry, quarantine_lineage, raw_lineage, stable_row_id
 from landfall.ingest.columns import as_table
 from landfall.ingest.run_log import RunLog
 from landfall.operators.union import union_all
 from landfall.plans.contents import distinct_contents, instalments, left_to_first_job
 from landfall.runtime import checkpoint, concurrently
-from landfall.schemas import LOADED
 from landfall.sources import FolderLanding, Landing
 from landfall.sources.blocks import malformed_records
 from landfall.storage import Stores, taking_turn
@@ -154,7 +152,7 @@ def _carry_out(load: Load, log: RunLog, contents: DataFrame) -> RunStats:
         written = Counter()
         for files in instalments(contents.where("not is_loaded"), pending_bytes, budget) if loaded else ():
             written.update(_store_records(load, files, log.run))
-            stores.ledger.append(_few_files(_ledger_entries(files, log.run), loaded))
+            stores.ledger.append(_few_files(files.select(load_entry(log.run)), loaded))
             log.note_files("loaded", files)
     log.note_run("finished")
     stats = RunStats(found, skipped, found - skipped - loaded, loaded, **written)
@@ -192,11 +190,5 @@ def _parse(load: Load, files: DataFrame, run: Run, held: ExitStack) -> _Parsed:
     )
 
 
-def _ledger_entries(files: DataFrame, run: Run) -> DataFrame:
-    return files.select(
-        "content_hash", "file_name", F.lit(LOADED).alias("status"), moment(run.started_at).alias("ingestion_timestamp")
-    )
-
-
 def _few_files(rows: DataFrame, count: int) -> DataFrame:
     return rows.coalesce(math.ceil(count / MIN_ROWS_PER_FILE))

@@ -117,9 +117,9 @@ def ingest_unknown_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_typed_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed order export as an all-string raw table."""
     sandbox = Sandbox(spark, sf_dir)
-    source, raw = sandbox.snapshot.location("order_export"), sandbox.raw("order_export")
-    columns = load_typed_source(spark, "order_export_raw", source, raw, REHEARSAL_RUN)
-    return raw.read_columns(columns).select(*columns)
+    source, stores = sandbox.snapshot.location("order_export"), sandbox.stores("order_export")
+    columns = load_typed_source(spark, "order_export_raw", source, stores, REHEARSAL_RUN)
+    return stores.raw.read_columns(columns).select(*columns)
 
 
 def run_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:

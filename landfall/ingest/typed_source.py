@@ -1,43 +1,57 @@
 """Take over a typed Parquet table as a raw table in one scan."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.files import file_name, scanned_uri
-from landfall.functions.lineage import Run, raw_lineage
+from landfall.functions.lineage import Run, load_entry, raw_lineage
 from landfall.functions.plain_text import plain_text_columns
 from landfall.ingest.columns import stored_name, wide_projection
+from landfall.operators.commits import loaded_hashes
 from landfall.operators.joins import lookup_join
+from landfall.runtime import checkpoint
 from landfall.schemas import LINEAGE_COLUMNS
 from landfall.sources.folder import stored_fingerprint
-from landfall.storage import Table
+from landfall.storage import Stores, taking_turn
 from landfall.storage.filesystem import listed_files, literal_path
 
 
-def load_typed_source(spark: SparkSession, job_id: str, location: str, raw: Table, run: Run | None = None) -> list[str]:
-    """Append all rows of the Parquet file or folder at ``location`` to ``raw``, as plain text with lineage.
+def load_typed_source(
+    spark: SparkSession, job_id: str, location: str, stores: Stores, run: Run | None = None
+) -> list[str]:
+    """Load the Parquet file or folder at ``location`` as plain text with lineage, but for files that are loaded.
 
-    This is for one-off exports whose files share a schema. It consults no ledger, and the rows go
-    from Spark's Parquet reader to its writer without a cache or Python in between.
+    This is for exports whose files share a schema. Their rows go from Spark's Parquet reader to its
+    writer without a cache or Python in between. Equal files within the export are parts of one table,
+    so all of them count.
 
     Returns:
         The names of the source's columns in the raw table.
     """
+    run = run or Run()
     source = spark.read.parquet(literal_path(location))
+    taken = {name.lower() for name in (*source.columns, *LINEAGE_COLUMNS)}
+    texts = {stored_name(name, taken): F.col("texts")[name] for name in source.columns}
+    with taking_turn(stores.ledger):
+        files = checkpoint(_hashed_files(source).join(loaded_hashes(stores.ledger.read()), "content_hash", "left_anti"))
+        if not files.isEmpty():
+            stores.raw.delete(files.selectExpr("content_hash as _source_file_hash").distinct())
+            rows = lookup_join(_placed_texts(source), files, ["uri"], "inner", spread_by="record_seq")
+            rows = rows.withColumn("job_id", F.lit(job_id))
+            stores.raw.append(rows.select(*wide_projection(texts), *raw_lineage(run)))
+            stores.ledger.append(files.select(load_entry(run)).hint("rebalance"))
+    return list(texts)
+
+
+def _hashed_files(source: DataFrame) -> DataFrame:
+    content_hash = stored_fingerprint("uri")["content_hash"]
+    return listed_files(source).withColumns({"file_name": file_name("uri"), "content_hash": content_hash})
+
+
+def _placed_texts(source: DataFrame) -> DataFrame:
     metadata = source.metadataColumn("_metadata")
-    rows = source.select(
+    return source.select(
         F.struct(*plain_text_columns(source)).alias("texts"),
         scanned_uri(metadata["file_path"]).alias("uri"),
         metadata["row_index"].alias("record_seq"),
     )
-    files = listed_files(source).select(
-        "uri",
-        F.lit(job_id).alias("job_id"),
-        file_name("uri").alias("file_name"),
-        stored_fingerprint("uri")["content_hash"].alias("content_hash"),
-    )
-    taken = {name.lower() for name in (*source.columns, *LINEAGE_COLUMNS)}
-    texts = {stored_name(name, taken): F.col("texts")[name] for name in source.columns}
-    with_files = lookup_join(rows, files, ["uri"], "inner", spread_by="record_seq")
-    raw.append(with_files.select(*wide_projection(texts), *raw_lineage(run or Run())))
-    return list(texts)

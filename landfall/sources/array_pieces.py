@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.sources.pieces import byte_ranges, over_earlier_pieces, unchanged_file, with_fetched_content
+from landfall.sources.pieces import byte_ranges, deal_pieces, over_earlier_pieces, unchanged_file, with_fetched_content
 from landfall.storage.filesystem import open_in_task
 
 _OUTLINE_TYPE = "quotes bigint, cases array<struct<depth_change bigint, object_at bigint, object_depth bigint>>"
@@ -38,7 +38,7 @@ def fetch_array_pieces(listing: DataFrame, piece_bytes: int, tasks: int) -> Data
         .withColumn("_end", F.coalesce(F.lead("_start").over(in_order), "size_bytes"))
         .drop("_outline", "_case", "_depth")
     )
-    return with_fetched_content(pieces.repartition(tasks), listing.columns, _read_elements)
+    return with_fetched_content(deal_pieces(pieces, tasks), listing.columns, _read_elements)
 
 
 def _outlines(uris: pd.Series, pieces: pd.Series, lengths: pd.Series) -> pd.DataFrame:

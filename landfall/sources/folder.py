@@ -20,7 +20,9 @@ from landfall.sources.sieve import passes, sieve_of_files
 from landfall.storage import Table
 from landfall.storage.filesystem import COPY_BYTES, FileSystem, listed_files, literal_path, open_in_task
 
-PIECE_BYTES = 8 * 2**20
+PIECE_BYTES_SETTING = "spark.landfall.pieceBytes"
+DEFAULT_PIECE_BYTES = 8 * 2**20
+
 SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 # What the storage tells about a file without opening it.
@@ -30,15 +32,13 @@ _VERSION = ["uri", "modified_at", "size_bytes"]
 class StoredLanding(Landing):
     """Rows of `stored_files`, which tasks can also open themselves. So the rows of large files need no ``content``.
 
-    Args:
-        piece_bytes: No task holds more than about this much of a file. Larger files are hashed as a
-            stream and read by many tasks.
+    Files above `piece_bytes` are hashed as a stream and read by many tasks.
     """
 
-    def __init__(self, stored: DataFrame, jobs: Sequence[Job], piece_bytes: int = PIECE_BYTES):
-        self.piece_bytes = piece_bytes
+    def __init__(self, stored: DataFrame, jobs: Sequence[Job]):
+        self.piece_bytes = piece_bytes(stored.sparkSession)
         self._stored = stored.where(claimed_by_any(jobs, "uri"))
-        super().__init__(self._stored.where(f"size_bytes <= {piece_bytes}"), jobs)
+        super().__init__(self._stored.where(f"size_bytes <= {self.piece_bytes}"), jobs)
 
     def inventory(self) -> DataFrame:
         """One row per job and file of that job."""
@@ -74,14 +74,12 @@ class FolderLanding(StoredLanding):
             hashed again if its size or modification time has changed.
     """
 
-    def __init__(
-        self, spark: SparkSession, jobs: Sequence[Job], catalog: Table | None = None, piece_bytes: int = PIECE_BYTES
-    ):
+    def __init__(self, spark: SparkSession, jobs: Sequence[Job], catalog: Table | None = None):
         jobs = [located(spark, job) for job in jobs]
         folders = _outermost({job.source_folder for job in jobs})
         self._scan = spark.read.load(list(map(literal_path, folders)), "binaryFile", **SCAN_OPTIONS)
         self._catalog = catalog
-        super().__init__(stored_files(self._scan), jobs, piece_bytes)
+        super().__init__(stored_files(self._scan), jobs)
 
     def _hashed(self) -> DataFrame:
         """A scan yields no row for an empty file, so those come from the listing, without a ``modified_at``."""
@@ -103,6 +101,11 @@ class FolderLanding(StoredLanding):
             return self._catalog.read().join(listed, _VERSION, "left_semi")
 
 
+def piece_bytes(spark: SparkSession) -> int:
+    """About how much of a file one task may hold."""
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+
+
 def located(spark: SparkSession, job: Job) -> Job:
     """The job with the full address of its landing folder, as scans report it. A missing folder is an error."""
     files = FileSystem(spark, job.source_uri)
@@ -123,7 +126,8 @@ def stored_files(scan: DataFrame) -> DataFrame:
 
 def stored_fingerprint(uri: Column | str) -> Column:
     """The ``content_hash`` and the ``head`` of a stored file of any size, which is read as a stream."""
-    return F.pandas_udf(_streamed_fingerprints, "content_hash string, head binary")(uri)
+    # Spark never copies a nondeterministic expression into a filter or a join, so the file is read once.
+    return F.pandas_udf(_streamed_fingerprints, "content_hash string, head binary").asNondeterministic()(uri)
 
 
 def _outermost(folders: set[str]) -> list[str]:

@@ -24,6 +24,7 @@ TASKS_PER_CORE = 3
 
 # Opening a file takes about as long as reading this many bytes.
 FILE_OPEN_BYTES = 64 * 2**10
+TEXT_PER_PARQUET_BYTE = 4
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,8 @@ class FileGroup:
         is_packed: They are compressed.
         is_large: Each is too much for one task.
         is_large_document: Each is also a single JSON document, so it cannot be cut at line ends.
+        size_bytes: About how much text they hold.
+        listing_bytes: About how much memory their listing takes.
         sieve: Their `landfall.sources.sieve`.
     """
 
@@ -72,6 +75,7 @@ def hold(blocks: DataFrame, held: ExitStack | None) -> DataFrame:
 def group_files(inventory: DataFrame, jobs: Sequence[Job], piece_bytes: float) -> list[FileGroup]:
     """The groups among the inventory's files that are not empty. A file is large above ``piece_bytes``."""
     unpacked_bytes = F.expr(f"size_bytes * nvl2(codec, {UNPACKED_PER_PACKED_BYTE}, 1)")
+    text_bytes = unpacked_bytes * F.expr(f"if(detected_format = 'parquet', {TEXT_PER_PARQUET_BYTE}, 1)")
     is_document = (F.col("detected_format") == "json") & per_job(jobs, lambda job: job.json_multiline)
     ways = {
         "kind": F.col("detected_format"),
@@ -82,7 +86,7 @@ def group_files(inventory: DataFrame, jobs: Sequence[Job], piece_bytes: float) -
     filled = inventory.selectExpr("*", "0L as piece").where("size_bytes > 0")
     measured = filled.groupBy(*(way.alias(name) for name, way in ways.items())).agg(
         F.expr("count(*) as files"),
-        F.sum(unpacked_bytes).alias("size_bytes"),
+        F.sum(text_bytes).alias("size_bytes"),
         F.sum(row_bytes(inventory.columns)).alias("listing_bytes"),
         sieve_of_files().alias("sieve"),
     )

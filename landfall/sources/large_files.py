@@ -25,7 +25,7 @@ def read_large(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> Da
         blocks = _read_documents(group, piece_bytes, held)
     else:
         blocks = _read_records(group, piece_bytes, held)
-    return blocks if held is None else number_through_pieces(blocks, group.files + group.size_bytes // piece_bytes)
+    return blocks if held is None else number_through_pieces(blocks)
 
 
 def _read_records(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:

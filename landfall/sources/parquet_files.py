@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.arrow_text import plain_texts
 from landfall.sources.blocks import RECORDS_PER_BLOCK, Block, parse_in_python
-from landfall.sources.pieces import unchanged_file
+from landfall.sources.pieces import deal_pieces, unchanged_file
 from landfall.storage.filesystem import naming_file, open_in_task
 
 
@@ -29,7 +29,7 @@ def read_row_groups(listing: DataFrame, piece_bytes: int, tasks: int) -> DataFra
     """Like `read_parquet`, for stored files of any size. Each ``piece`` of a file is a run of its row groups."""
     runs = F.pandas_udf(_row_group_runs, "array<array<int>>")("uri", F.lit(piece_bytes))
     pieces = listing.repartition(tasks).drop("piece").select("*", F.posexplode(runs).alias("piece", "row_groups"))
-    return parse_in_python(pieces.repartition(tasks), F.struct("uri", "size_bytes", "row_groups"), _piece_blocks)
+    return parse_in_python(deal_pieces(pieces, tasks), F.struct("uri", "size_bytes", "row_groups"), _piece_blocks)
 
 
 def _row_group_runs(uris: pd.Series, run_bytes: pd.Series) -> pd.Series:

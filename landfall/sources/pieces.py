@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from landfall.config import Job
 from landfall.functions.jobs import per_job
-from landfall.operators.skew import fits_broadcast
+from landfall.operators.joins import lookup_join
 from landfall.storage.filesystem import naming_file, open_in_task
 
 # A quote that is not closed within this many bytes is taken to be a stray one.
 LONGEST_QUOTED_VALUE = 64 * 2**20
 
-_OFFSET_ROW_BYTES = 400
-
 
 def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes: int, tasks: int) -> DataFrame:
     """One row per ``piece`` of each listed ``csv`` or ``json`` file, with its ``content``.
@@ -44,18 +42,20 @@ def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes
     )
     if is_csv and any(job.csv_multiline for job in jobs):
         # A range starts inside a quoted value exactly if an odd number of quotes comes before it.
-        ranges = (
-            ranges.withColumn("_quotes", F.pandas_udf(_count_quotes, "bigint")("uri", "piece", "_length"))
-            .withColumn("_quotes_before", over_earlier_pieces("_quotes"))
-            .repartition(tasks)
-        )
+        counted = ranges.withColumn("_quotes", F.pandas_udf(_count_quotes, "bigint")("uri", "piece", "_length"))
+        ranges = deal_pieces(counted.withColumn("_quotes_before", over_earlier_pieces("_quotes")), tasks)
     return with_fetched_content(ranges, listing.columns, partial(_read_piece, is_csv=is_csv))
 
 
 def byte_ranges(listing: DataFrame, length: Column, tasks: int) -> DataFrame:
     """Each listed file once per ``piece`` of ``_length`` bytes, dealt out to the tasks."""
     pieces = F.expr("explode(sequence(0L, (size_bytes - 1) div _length))")
-    return listing.withColumn("_length", length).withColumn("piece", pieces).repartition(tasks)
+    return deal_pieces(listing.withColumn("_length", length).withColumn("piece", pieces), tasks)
+
+
+def deal_pieces(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Give the pieces of each file to one task after the other, which is more even than hashing them."""
+    return pieces.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash(uri)) + piece, {tasks}))"))
 
 
 def over_earlier_pieces(amount: Column | str) -> Column:
@@ -86,16 +86,12 @@ def unchanged_file(piece: dict) -> Iterator[pa.NativeFile]:
         yield file
 
 
-def number_through_pieces(blocks: DataFrame, pieces: int) -> DataFrame:
-    """Raise the ``first_seq`` of blocks by the records in the earlier pieces of their file.
-
-    ``pieces`` is about how many there are.
-    """
+def number_through_pieces(blocks: DataFrame) -> DataFrame:
+    """Raise the ``first_seq`` of blocks by the records in the earlier pieces of their file."""
     piece = ["job_id", "uri", "piece"]
     offsets = blocks.groupBy(*piece).agg(over_earlier_pieces(F.sum("well_formed")).alias("records_before"))
-    if fits_broadcast(blocks.sparkSession, pieces * _OFFSET_ROW_BYTES):
-        offsets = F.broadcast(offsets)
-    return blocks.join(offsets, piece).withColumn("first_seq", F.expr("first_seq + records_before"))
+    placed = lookup_join(blocks, offsets, piece, "inner", spread_by="first_seq")
+    return placed.withColumn("first_seq", F.expr("first_seq + records_before"))
 
 
 def _extends_ascii(encoding: str) -> bool:

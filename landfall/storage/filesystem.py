@@ -1,5 +1,6 @@
 """File operations that the DataFrame API lacks, on any storage that Spark can reach."""
 
+import os
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -108,6 +109,9 @@ def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(?:([a-z][a-z0-9]*):)?(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
     if scheme in (None, "file"):
         return arrow_fs.LocalFileSystem(), path
+    if scheme == "abfss" and (account_key := os.environ.get("AZURE_STORAGE_ACCOUNT_KEY")):
+        container, _, host = authority.partition("@")
+        return arrow_fs.AzureFileSystem(host.partition(".")[0], account_key=account_key), container + path
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}")
 
 

@@ -1,7 +1,6 @@
 """React to files as they arrive."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from landfall.functions.jobs import claimed_by_any
 from landfall.ingest import load_job
 from landfall.operators.commits import loaded_hashes
 from landfall.sources import Landing, visible_files
-from landfall.sources.folder import PIECE_BYTES, SCAN_OPTIONS, StoredLanding, located, stored_files
+from landfall.sources.folder import SCAN_OPTIONS, StoredLanding, located, piece_bytes, stored_files
 from landfall.storage import Stores
 from landfall.storage.filesystem import literal_path
 
@@ -43,15 +42,12 @@ def load_continuously(
     return files.where(claimed_by_any([job], "uri")).writeStream.foreachBatch(load)
 
 
-def load_folder_continuously(
-    spark: SparkSession, job: Job, stores: Stores | None = None, piece_bytes: int = PIECE_BYTES
-) -> DataStreamWriter:
+def load_folder_continuously(spark: SparkSession, job: Job, stores: Stores | None = None) -> DataStreamWriter:
     """`load_continuously` from the job's landing folder. The stream only names large files; many tasks read each."""
     job = located(spark, job)
-    files, is_small = watch_folder(spark, job.source_uri), F.col("size_bytes") <= piece_bytes
+    files, is_small = watch_folder(spark, job.source_uri), F.col("size_bytes") <= piece_bytes(spark)
     arrivals = files.where(is_small).unionByName(files.where(~is_small).drop("content"), allowMissingColumns=True)
-    landing = partial(StoredLanding, piece_bytes=piece_bytes)
-    return load_continuously(arrivals, job, stores or Stores.of(spark, job), landing)
+    return load_continuously(arrivals, job, stores or Stores.of(spark, job), StoredLanding)
 
 
 def announce_new_content(files: DataFrame, ledger: DataFrame, queue_location: str) -> DataStreamWriter:

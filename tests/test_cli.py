@@ -5,6 +5,7 @@ import json
 import pytest
 
 from landfall.cli import main
+from landfall.reports.live import REPORTS
 from tests.support.compare import assert_rows
 
 
@@ -42,6 +43,18 @@ def test_a_dataset_from_its_first_plan_to_its_expiry(site, job_file, capsys):
     assert_rows(site.spark.read.parquet(f"{site.folder}/old/things").select("id"), ["1", "2", "3"])
 
 
+def test_reports_read_what_a_run_wrote(spark, site, job_file):
+    settings = ["--config", job_file, "--run-log", f"{site.folder}/log"]
+    site.deliver({"a.csv": b"id\n1\n2\n3,surplus"})
+    assert main(["run", *settings]) == 0
+    assert main(["report", "runs", "--config", job_file]) == 2
+    for name in REPORTS:
+        assert main(["report", name, *settings, "--output", f"{site.folder}/{name}"]) == 0
+    rows = {name: spark.read.parquet(f"{site.folder}/{name}").collect() for name in REPORTS}
+    assert (rows["runs"][0].outcome, rows["batches"][0].batch_rows, rows["damage"][0].records) == ("finished", 2, 1)
+    assert {name for name in REPORTS if len(rows[name]) != 1} == {"overlaps", "failures"}
+
+
 def test_a_csv_file_is_split(site, capsys):
     site.deliver({"a.csv": b"id\n1\n2\n3"})
     assert main(["split", "--input", f"{site.landing}/a.csv", "--output", f"{site.folder}/out", "--chunks", "2"]) == 0

@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from landfall.ingest import load_job
 from landfall.runtime import checkpoint
 from landfall.sources import FolderLanding
+from landfall.sources.folder import PIECE_BYTES_SETTING
 from tests.support.awkward_lake import parquet_bytes
 from tests.support.compare import assert_rows
 from tests.support.model import File, read_file
 
-PIECE_BYTES = 64
 COLUMNS = ("id", "text", "nested")
 
 
+@pytest.fixture(autouse=True)
+def tiny_pieces(settings):
+    settings({PIECE_BYTES_SETTING: "64"})
+
+
 def awkward_text(dice: random.Random, alphabet: str) -> str:
     return "".join(dice.choices(alphabet, k=dice.choice([0, 3, 10, 150])))
 
@@ -45,7 +50,7 @@ def json_records() -> list[dict]:
 def check_load(site, files: dict[str, bytes], **settings) -> None:
     job = replace(site.job, csv_delimiter=",", **settings)
     site.deliver(files)
-    load_job(site.spark, job, landing=FolderLanding(site.spark, [job], piece_bytes=PIECE_BYTES))
+    load_job(site.spark, job)
     rows, corrupt = [], []
     for name, content in files.items():
         plain = gzip.decompress(content) if name.endswith(".gz") else content
@@ -106,7 +111,7 @@ def test_a_broken_json_array_is_one_malformed_record(site):
 
 def test_no_task_gets_a_whole_json_array(spark, site):
     site.deliver({"a.json": json.dumps(json_records()).encode()})
-    landing = FolderLanding(spark, [replace(site.job, json_multiline=True)], piece_bytes=PIECE_BYTES)
+    landing = FolderLanding(spark, [replace(site.job, json_multiline=True)])
     blocks = landing.read(checkpoint(landing.inventory()))
     total, most = blocks.agg(F.sum("well_formed"), F.max("well_formed")).first()
     assert total == 100 and most <= 2

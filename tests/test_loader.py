@@ -6,6 +6,7 @@ import json
 import os
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from landfall.config import JobError
 from landfall.functions.lineage import raw_lineage
 from landfall.ingest import Run, RunStats, load_job, run_job, run_jobs
 from landfall.ingest.columns import as_table
+from landfall.ingest.typed_source import load_typed_source
 from landfall.reports.runs import run_outcomes
 from landfall.runtime import checkpoint, concurrently
 from landfall.schemas import LINEAGE_TYPES, source_columns
@@ -213,6 +215,17 @@ def test_stable_row_ids_survive_a_forced_reload(spark, site):
     assert_rows(site.raw("id", "_source_row_uuid"), before)
 
 
+def test_a_typed_export_is_taken_over_once_despite_a_crash(spark, site):
+    part = parquet_bytes({"id": [1, 2], "_run_id": [True, None]})
+    site.deliver({"a.parquet": part, "b.parquet": part})
+    take_over = partial(load_typed_source, spark, site.job.job_id, site.job.source_uri, site.stores)
+    with stopping(Table, "append", 1), pytest.raises(Stopped):
+        take_over()
+    take_over()
+    assert_rows(site.raw(*take_over(), "_record_seq"), [("1", "true", 0), ("2", None, 1)] * 2)
+    assert site.ledger_names() == ["a.parquet", "b.parquet"]
+
+
 def test_the_run_log_tells_how_each_run_went(spark, site):
     site.stores = Stores.of(spark, site.job, run_log_location=f"{site.folder}/log")
     site.load({"a.csv": b"id\n1"}, Run("first"))

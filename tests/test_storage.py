@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.storage import Table
-from landfall.storage.filesystem import FileSystem
+from landfall.storage.filesystem import FileSystem, task_filesystem
 from landfall.storage.lock import FolderLock, LockError
 from tests.support.compare import assert_rows
 from tests.support.site import Stopped, files_by_partition, frame, stopping
@@ -89,6 +89,20 @@ def test_merging_updates_and_inserts(spark, tmp_path):
     assert untouched in table.data_files()
 
 
+@pytest.mark.parametrize(
+    ("uri", "kind", "path"),
+    [
+        ("file:/in/100% a?.csv", "local", "/in/100% a?.csv"),
+        ("abfss://landing@lake.dfs.core.windows.net/in/100% a?.csv", "abfs", "landing/in/100% a?.csv"),
+    ],
+)
+def test_tasks_take_addresses_literally(monkeypatch, uri, kind, path):
+    # The key is made up for the test, and nothing is contacted with it.
+    monkeypatch.setenv("AZURE_STORAGE_ACCOUNT_KEY", "none")
+    filesystem, found = task_filesystem(uri)
+    assert (filesystem.type_name, found) == (kind, path)
+
+
 def test_contenders_that_share_only_a_folder_take_turns(spark, tmp_path):
     files, inside = FileSystem(spark, str(tmp_path)), []
 

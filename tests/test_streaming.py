@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.schemas import LEDGER_SCHEMA, LINEAGE_SCHEMA, QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
+from landfall.sources.folder import PIECE_BYTES_SETTING
 from landfall.storage import Table, run_log_table
 from landfall.streaming.arrivals import load_folder_continuously
 from landfall.streaming.monitors import (
@@ -53,10 +54,10 @@ def test_a_watched_folder_loads_each_content_once(spark, site, catch_up):
 
 
 def test_a_large_file_never_travels_in_one_row_of_the_stream(spark, site, settings, catch_up):
-    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    settings({"spark.sql.sources.binaryFile.maxLength": "100", PIECE_BYTES_SETTING: "100"})
     numbers = list(map(str, range(200)))
     site.deliver({"large.csv": "\n".join(["id", *numbers]).encode(), "small.csv": b"id\nsmall"})
-    catch_up(load_folder_continuously(spark, site.job, piece_bytes=100))
+    catch_up(load_folder_continuously(spark, site.job))
     assert_rows(site.raw("_record_seq", "id"), [*enumerate(numbers), (0, "small")])
 
 
