@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.jobs import per_job
 from landfall.operators.skew import row_bytes
 from landfall.runtime import cached
 from landfall.sources.csv_files import read_csv
@@ -36,7 +35,6 @@ class FileGroup:
         kind: Their format.
         is_packed: They are compressed.
         is_large: Each is too much for one task.
-        is_large_document: Each is also a single JSON document, so it cannot be cut at line ends.
         size_bytes: About how much text they hold.
         listing_bytes: About how much memory their listing takes.
         sieve: Their `landfall.sources.sieve`.
@@ -47,7 +45,6 @@ class FileGroup:
     kind: str
     is_packed: bool
     is_large: bool
-    is_large_document: bool
     files: int
     size_bytes: int
     listing_bytes: int
@@ -76,12 +73,10 @@ def group_files(inventory: DataFrame, jobs: Sequence[Job], piece_bytes: float) -
     """The groups among the inventory's files that are not empty. A file is large above ``piece_bytes``."""
     unpacked_bytes = F.expr(f"size_bytes * nvl2(codec, {UNPACKED_PER_PACKED_BYTE}, 1)")
     text_bytes = unpacked_bytes * F.expr(f"if(detected_format = 'parquet', {TEXT_PER_PARQUET_BYTE}, 1)")
-    is_document = (F.col("detected_format") == "json") & per_job(jobs, lambda job: job.json_multiline)
     ways = {
         "kind": F.col("detected_format"),
         "is_packed": F.isnotnull("codec"),
         "is_large": unpacked_bytes > piece_bytes,
-        "is_large_document": (unpacked_bytes > piece_bytes) & is_document,
     }
     filled = inventory.selectExpr("*", "0L as piece").where("size_bytes > 0")
     measured = filled.groupBy(*(way.alias(name) for name, way in ways.items())).agg(

@@ -3,35 +3,51 @@
 from contextlib import ExitStack
 from dataclasses import replace
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from landfall.config import Job
+from landfall.functions.jobs import per_job
 from landfall.operators.joins import lookup_join
+from landfall.operators.union import union_all
 from landfall.runtime import checkpoint, scratch_folder
 from landfall.sources.array_pieces import fetch_array_pieces
 from landfall.sources.groups import FileGroup, hold
-from landfall.sources.packed import unpacked_copies
+from landfall.sources.packed import plain_copies
 from landfall.sources.parquet_files import read_row_groups
 from landfall.sources.pieces import fetch_pieces, number_through_pieces
-from landfall.storage.filesystem import FileSystem
+from landfall.storage.filesystem import FileSystem, open_in_task
+
+_LOOK_AHEAD_BYTES = 2**20
 
 
 def read_large(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
     """The blocks of a group of large files. With ``held``, their records are numbered through whole files."""
-    if group.is_packed:
-        group = _unpacked(group, held)
+    if group.is_packed or (group.kind == "csv" and any(map(_wide_encoding, group.jobs))):
+        group = _as_plain_copies(group, held)
     if group.kind == "parquet":
         blocks = hold(read_row_groups(group.listing, piece_bytes, group.tasks), held)
-    elif group.is_large_document:
-        blocks = _read_documents(group, piece_bytes, held)
     else:
-        blocks = _read_records(group, piece_bytes, held)
+        blocks = (_read_lines if group.kind == "csv" else _read_json)(group, piece_bytes, held)
     return blocks if held is None else number_through_pieces(blocks)
 
 
-def _read_records(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
+def _read_lines(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
     return hold(group.parse(fetch_pieces(group.listing, group.jobs, group.kind, piece_bytes, group.tasks)), held)
 
 
+def _read_json(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
+    """A file is a single document if its job says so, and also if it has only one line."""
+    is_document = per_job(group.jobs, lambda job: job.json_multiline) | F.pandas_udf(_are_one_line, "boolean")("uri")
+    files = checkpoint(group.listing.repartition(min(group.files, group.tasks)).withColumn("is_document", is_document))
+    parts = []
+    for (documents,) in files.select("is_document").distinct().collect():
+        alike = replace(group, listing=files.where(F.col("is_document") == documents).drop("is_document"))
+        parts.append((_read_documents if documents else _read_lines)(alike, piece_bytes, held))
+    return union_all(parts)
+
+
 def _read_documents(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
     """Arrays of objects are read in pieces. Any other document is a single record, which one task must take."""
     file = ["job_id", "uri"]
@@ -39,17 +55,36 @@ def _read_documents(group: FileGroup, piece_bytes: int, held: ExitStack | None)
     others = checkpoint(blocks.where("malformed > 0").select(*file).distinct())
     if others.isEmpty():
         return blocks
-    whole = _read_records(replace(group, listing=group.listing.join(others, file, "left_semi")), piece_bytes, held)
+    whole = _read_lines(replace(group, listing=group.listing.join(others, file, "left_semi")), piece_bytes, held)
     return lookup_join(blocks, others, file, "left_anti", spread_by="piece").unionByName(whole)
 
 
-def _unpacked(group: FileGroup, held: ExitStack | None) -> FileGroup:
-    """The group with plain copies in place of its compressed files. The copies last as long as ``held``."""
+def _as_plain_copies(group: FileGroup, held: ExitStack | None) -> FileGroup:
+    """The group with copies that can be cut at any line feed in place of its files. They last as long as ``held``."""
     spark = group.listing.sparkSession
-    folder = scratch_folder(spark, "unpacked")
+    folder = scratch_folder(spark, "plain-copies")
     files = FileSystem(spark, folder)
     files.make_folder(folder)
     if held is not None:
         held.callback(files.remove_own, folder)
-    copies = unpacked_copies(group.listing, files.qualify(folder), min(group.files, group.tasks))
-    return replace(group, listing=copies, is_packed=False)
+    encoding = per_job(group.jobs, lambda job: _wide_encoding(job) if group.kind == "csv" else None).cast("string")
+    copies = plain_copies(group.listing, encoding, files.qualify(folder), min(group.files, group.tasks))
+    jobs = [replace(job, csv_encoding="utf-8") if _wide_encoding(job) else job for job in group.jobs]
+    return replace(group, listing=copies, jobs=jobs, is_packed=False)
+
+
+def _wide_encoding(job: Job) -> str | None:
+    """The job's CSV encoding if, as in UTF-16, a quote or a line feed is not the byte that it is in ASCII."""
+    return None if '"\n'.encode(job.csv_encoding).endswith(b'"\n') else job.csv_encoding
+
+
+def _are_one_line(uris: pd.Series) -> pd.Series:
+    def is_one_line(uri: str) -> bool:
+        with open_in_task(uri) as file:
+            before_last_byte = max(file.size() - 1, 0)
+            while data := file.read(min(_LOOK_AHEAD_BYTES, before_last_byte - file.tell())):
+                if b"\n" in data:
+                    return False
+        return True
+
+    return uris.map(is_one_line)

@@ -1,6 +1,6 @@
 """Unpack compressed files. Their identity stays the hash of the bytes as they were delivered."""
 
-import shutil
+import io
 import uuid
 
 import pandas as pd
@@ -25,14 +25,15 @@ def try_unpack(content: Column, codec: Column) -> Column:
     return F.pandas_udf(_unpacked_or_null, "binary")(F.when(F.isnotnull(codec), content), codec)
 
 
-def unpacked_copies(listing: DataFrame, folder: str, tasks: int) -> DataFrame:
-    """Stream large stored files into plain copies in ``folder``, and point ``uri`` and ``size_bytes`` at those.
+def plain_copies(listing: DataFrame, encoding: Column, folder: str, tasks: int) -> DataFrame:
+    """Stream large stored files into copies in ``folder``, and point ``uri`` and ``size_bytes`` at those.
 
-    A compressed stream can only be read from its start, but its copy can be parsed by many tasks.
+    A file is unpacked if it has a ``codec``, and turned into UTF-8 if it has an ``encoding``. It can
+    only be read from its start, but its copy can be parsed by many tasks.
     """
     copy = F.pandas_udf(_copies, "uri string, size_bytes bigint").asNondeterministic()
-    copied = checkpoint(listing.repartition(tasks).withColumn("copy", copy("uri", "codec", F.lit(folder))))
-    return copied.selectExpr("* except (uri, size_bytes, copy)", "copy.*").where("size_bytes > 0")
+    copied = checkpoint(listing.repartition(tasks).withColumn("copy", copy("uri", "codec", encoding, F.lit(folder))))
+    return copied.selectExpr("* except (uri, size_bytes, copy)", "copy.*")
 
 
 def _unpack(content: bytes, codec: str) -> bytes:
@@ -57,13 +58,16 @@ def _unpacked(uris: pd.Series, contents: pd.Series, codecs: pd.Series) -> pd.Ser
     return pd.Series(map(unpack, uris, contents, codecs), dtype=object)
 
 
-def _copies(uris: pd.Series, codecs: pd.Series, folders: pd.Series) -> pd.DataFrame:
-    def copy(uri: str, codec: str, folder: str) -> tuple[str, int]:
+def _copies(uris: pd.Series, codecs: pd.Series, encodings: pd.Series, folders: pd.Series) -> pd.DataFrame:
+    def copy(uri: str, codec: str | None, encoding: str | None, folder: str) -> tuple[str, int]:
         # Each attempt of a task writes a file of its own.
         address = f"{folder}/{uuid.uuid4().hex}"
         filesystem, path = task_filesystem(address)
-        with naming_file(uri), open_in_task(uri) as packed, filesystem.open_output_stream(path) as plain:
-            shutil.copyfileobj(pa.CompressedInputStream(packed, codec), plain, COPY_BYTES)
+        with naming_file(uri), open_in_task(uri) as stored, filesystem.open_output_stream(path) as plain:
+            source = pa.CompressedInputStream(stored, codec) if codec else stored
+            source = io.TextIOWrapper(source, encoding, "replace", newline="") if encoding else source
+            while data := source.read(COPY_BYTES):
+                plain.write(data.encode() if encoding else data)
             return address, plain.tell()
 
-    return pd.DataFrame(map(copy, uris, codecs, folders), columns=["uri", "size_bytes"])
+    return pd.DataFrame(map(copy, uris, codecs, encodings, folders), columns=["uri", "size_bytes"])

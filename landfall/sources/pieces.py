@@ -28,14 +28,14 @@ LONGEST_QUOTED_VALUE = 64 * 2**20
 def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes: int, tasks: int) -> DataFrame:
     """One row per ``piece`` of each listed ``csv`` or ``json`` file, with its ``content``.
 
-    A file stays in one piece if it is a single JSON document or in an encoding such as UTF-16, where
-    the byte for a line feed is also part of other characters.
+    A file stays in one piece if its job takes it for a single JSON document.
     """
     is_csv = kind == "csv"
-    can_cut = per_job(jobs, lambda job: _extends_ascii(job.csv_encoding) if is_csv else not job.json_multiline)
-    ranges = byte_ranges(listing, F.when(can_cut, piece_bytes).otherwise(F.col("size_bytes")), tasks).withColumns(
+    can_cut = per_job(jobs, lambda job: is_csv or not job.json_multiline)
+    length = F.when(can_cut, piece_bytes).otherwise(F.col("size_bytes") + 1)
+    ranges = byte_ranges(listing, length, tasks).withColumns(
         {
-            "_multiline": can_cut & per_job(jobs, lambda job: is_csv and job.csv_multiline),
+            "_multiline": per_job(jobs, lambda job: is_csv and job.csv_multiline),
             "_quotes": F.lit(0),
             "_quotes_before": F.lit(0),
         }
@@ -49,7 +49,7 @@ def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes
 
 def byte_ranges(listing: DataFrame, length: Column, tasks: int) -> DataFrame:
     """Each listed file once per ``piece`` of ``_length`` bytes, dealt out to the tasks."""
-    pieces = F.expr("explode(sequence(0L, (size_bytes - 1) div _length))")
+    pieces = F.expr("explode(sequence(0L, greatest(size_bytes - 1, 0) div _length))")
     return deal_pieces(listing.withColumn("_length", length).withColumn("piece", pieces), tasks)
 
 
@@ -94,10 +94,6 @@ def number_through_pieces(blocks: DataFrame) -> DataFrame:
     return placed.withColumn("first_seq", F.expr("first_seq + records_before"))
 
 
-def _extends_ascii(encoding: str) -> bool:
-    return '"\n'.encode(encoding).endswith(b'"\n')
-
-
 def _count_quotes(uris: pd.Series, pieces: pd.Series, lengths: pd.Series) -> pd.Series:
     def count(uri: str, piece: int, length: int) -> int:
         with open_in_task(uri) as file:

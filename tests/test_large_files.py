@@ -74,14 +74,22 @@ def test_csv_with_quoted_line_ends(site, as_if_large):
 
 
 def test_csv_in_an_encoding_that_cannot_be_cut_at_a_byte(site):
-    check_load(site, {"a.csv": csv_file("aĊ").decode("utf-8-sig").encode("utf-16")}, csv_encoding="utf-16")
+    wide = csv_file("aĊ").decode("utf-8-sig").encode("utf-16")
+    check_load(site, {"a.csv": wide, "cut.csv.gz": gzip.compress(wide[:-1])}, csv_encoding="utf-16")
 
 
 def test_json_lines(site):
     lines = [json.dumps(record) for record in json_records()]
     damaged = [line[:-1] if number % 9 else "\ufeff" + line for number, line in enumerate(lines)]
     one_line = json.dumps(json_records()).encode()
-    check_load(site, {"a.jsonl": "\n".join(lines + damaged).encode(), "one_line.json": one_line})
+    files = {
+        "many_lines.jsonl": "\n".join(lines + damaged).encode(),
+        "two_long_lines.json": one_line + b"\n" + one_line,
+        "one_line.json": one_line + b"\r\n",
+        "one_cut_line.json": one_line[:-1],
+        "nothing.json.gz": gzip.compress(b""),
+    }
+    check_load(site, files)
 
 
 def test_json_arrays(site, as_if_large):
@@ -109,9 +117,10 @@ def test_a_broken_json_array_is_one_malformed_record(site):
     check_load(site, files, json_multiline=True)
 
 
-def test_no_task_gets_a_whole_json_array(spark, site):
+@pytest.mark.parametrize("multiline", [True, False])
+def test_no_task_gets_a_whole_json_array(spark, site, multiline):
     site.deliver({"a.json": json.dumps(json_records()).encode()})
-    landing = FolderLanding(spark, [replace(site.job, json_multiline=True)])
+    landing = FolderLanding(spark, [replace(site.job, json_multiline=multiline)])
     blocks = landing.read(checkpoint(landing.inventory()))
     total, most = blocks.agg(F.sum("well_formed"), F.max("well_formed")).first()
     assert total == 100 and most <= 2
