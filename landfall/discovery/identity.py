@@ -13,25 +13,27 @@ from landfall.sources import visible_files
 def identity_groups(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each known hash with its group: all hashes that a chain of shared names leads to.
 
-    Empty content is left out, since every marker file has it. A name links its hashes to the smallest
-    of them instead of to each other, so a name that is sent daily adds one link per day.
+    Empty content is left out, since every marker file has it. A name's hashes are not paired: each is
+    tied to the smallest of them, the name's anchor. Only hashes with several names link anchors, so
+    the graph to be searched stays small, however often a name is sent again.
     """
     named = ["file_name", "content_hash"]
     pairs = visible_files(files).select(*named).unionByName(ledger.select(*named))
     pairs = checkpoint(pairs.distinct().where(F.col("content_hash") != EMPTY_CONTENT_HASH))
     anchors = pairs.groupBy("file_name").agg(F.min("content_hash").alias("anchor"))
-    links = lookup_join(pairs, anchors, ["file_name"], "inner", spread_by="content_hash")
-    roots = component_roots(links.select("content_hash", "anchor")).withColumnRenamed("node", "content_hash")
-
-    # Every name is counted once, at its anchor.
-    members = (
-        pairs.selectExpr("content_hash", "0 as names")
-        .unionByName(anchors.selectExpr("anchor as content_hash", "1 as names"))
-        .groupBy("content_hash")
-        .agg(F.sum("names").alias("names"))
-        .join(roots, "content_hash", "left")
+    ties = lookup_join(pairs, anchors, ["file_name"], "inner", spread_by="content_hash")
+    hashes = checkpoint(
+        ties.groupBy("content_hash").agg(
+            F.expr("min(anchor) as node"),
+            F.expr("min(anchor) < max(anchor) as is_link"),
+            # Every name is counted once, at its anchor.
+            F.expr("count_if(anchor = content_hash) as names"),
+        )
     )
-    members = checkpoint(members.selectExpr("content_hash", "names", "coalesce(root, content_hash) as group_hash"))
+    links = lookup_join(ties, hashes.where("is_link"), ["content_hash"], "inner", spread_by="file_name")
+    roots = component_roots(links.select("anchor", "node"))
+    members = lookup_join(hashes, roots, ["node"], "left", spread_by="content_hash")
+    members = members.withColumn("group_hash", F.coalesce("root", "node"))
     sizes = members.groupBy("group_hash").agg(F.count("*").alias("group_hashes"), F.sum("names").alias("group_names"))
     return lookup_join(members, sizes, ["group_hash"], "inner", spread_by="content_hash").select(
         "content_hash", "group_hash", "group_hashes", "group_names"

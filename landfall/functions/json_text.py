@@ -15,6 +15,8 @@ _ESCAPE = re.compile(r"\\(?:u(?i:d[89ab]..)\\u(?i:d[c-f]..)|(u(?i:d[89a-f][0-9a-
 class Number(str):
     """A JSON number, kept as it is spelled."""
 
+    __slots__ = ()
+
 
 def decoder() -> json.JSONDecoder:
     """A strict decoder that gives numbers as `Number` and rejects ``NaN`` and ``Infinity``."""
@@ -27,8 +29,9 @@ def document_objects(document: str, reader: json.JSONDecoder) -> list[dict] | No
         value = reader.decode(mend_escapes(document))
     except (ValueError, RecursionError):
         return None
-    objects = value if type(value) is list else [value]
-    return objects if all(type(element) is dict for element in objects) else None
+    if type(value) is dict:
+        return [value]
+    return value if type(value) is list and all(type(element) is dict for element in value) else None
 
 
 def mend_escapes(document: str) -> str:
@@ -54,7 +57,7 @@ def compact(value: object) -> str:
         members = [f"{encode_basestring(key)}:{compact(value[key])}" for key in sorted(value) if value[key] is not None]
         return "{" + ",".join(members) + "}"
     if kind is list:
-        return "[" + ",".join([compact(element) for element in value]) + "]"
+        return "[" + ",".join(map(compact, value)) + "]"
     return "null" if value is None else "true" if value else "false"
 
 

@@ -15,6 +15,7 @@ from landfall.schemas import (
     QUARANTINE_SCHEMA,
     RUN_LOG_SCHEMA,
 )
+from landfall.storage.filesystem import FileSystem
 from landfall.storage.lock import holding
 from landfall.storage.table import Table
 
@@ -67,7 +68,7 @@ class Stores:
     catalog: Table | None = None
 
     def __post_init__(self):
-        folders = sorted(f"{table.location}/" for table in vars(self).values() if table)
+        folders = self._folders()
         for outer, inner in zip(folders, folders[1:]):
             if inner.startswith(outer):
                 raise JobError(f"{inner} lies within {outer}, which would make that table unreadable")
@@ -88,10 +89,18 @@ class Stores:
         """
         raw = raw_table(spark, job.table_location)
         parent = raw.location.rpartition("/")[0]
-        return cls(
+        stores = cls(
             raw,
             quarantine_table(spark, quarantine_location or f"{parent}/{QUARANTINE_FOLDER}"),
             ledger_table(spark, ledger_location or f"{parent}/{LEDGER_FOLDER}"),
             run_log_table(spark, run_log_location) if run_log_location else None,
             catalog_table(spark, f"{catalog_location}/{job.job_id}") if catalog_location else None,
         )
+        landing = FileSystem(spark, job.source_uri).qualify(job.source_uri).removesuffix("/") + "/"
+        for folder in stores._folders():
+            if folder == landing or (job.takes_subfolders and folder.startswith(landing)):
+                raise JobError(f"job {job.job_id!r} would load its own output from {folder}")
+        return stores
+
+    def _folders(self) -> list[str]:
+        return sorted(f"{table.location}/" for table in vars(self).values() if table)

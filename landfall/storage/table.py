@@ -1,4 +1,4 @@
-"""A table that is nothing but a folder of Parquet files, readable by any engine."""
+"""A table that is nothing but a folder of Parquet files."""
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence

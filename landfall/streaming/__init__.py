@@ -3,4 +3,7 @@
 Each function takes streaming frames and returns a ``DataStreamWriter``; the caller adds the trigger
 and the checkpoint location and starts it. None uses a watermark, so nothing is ever too late, and
 every sink gives the same result if a batch is delivered again after a stop.
+
+Spark's file source sees only new files. A stream that reads a raw table or the quarantine therefore
+gets rows again when a repair or a compaction rewrites them, and never learns of deletions.
 """

@@ -32,7 +32,11 @@ def released_rows(table: Table) -> DataFrame:
 
 
 def release_when_committed(rows: DataFrame, ledger: DataFrame, table: Table) -> DataStreamWriter:
-    """Release each raw row as soon as both it and a load entry for its file have arrived, in whichever order."""
+    """Release each raw row as soon as both it and a load entry for its file have arrived, in whichever order.
+
+    An entry names a content, not a run. So rows that the stream saw of a crashed run are released too
+    once their file is loaded again; with ``stable_row_ids`` consumers can tell them for repeats.
+    """
     entries = load_entries(ledger).selectExpr(f"content_hash as {_HASH}", "'loaded' as _state")
     arrivals = rows.withColumn("_state", F.lit("waiting")).unionByName(entries, allowMissingColumns=True)
     return arrivals.writeStream.foreachBatch(lambda batch, batch_no: _release(batch, batch_no, table))

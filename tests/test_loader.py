@@ -254,6 +254,8 @@ def test_nothing_is_written_unless_all_jobs_can_start(spark, site):
         run_job(spark, [site.job, replace(site.job, job_id="z", table_name="things")], site.job.job_id)
     with pytest.raises(JobError, match="lies within"):
         run_job(spark, [site.job], site.job.job_id, f"{site.job.table_location}/ledger")
+    with pytest.raises(JobError, match="its own output"):
+        run_jobs(spark, [replace(site.job, source_uri=str(site.folder), source_pattern="**")])
     with pytest.raises(FileNotFoundError):
         run_jobs(spark, [site.job, replace(site.job, job_id="z", source_uri=f"{site.folder}/nowhere")])
     assert not (site.folder / "lake").exists()

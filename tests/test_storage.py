@@ -35,8 +35,9 @@ def doomed(spark):
 
 
 def test_a_missing_table_reads_as_empty_and_is_not_created(spark, tmp_path):
-    rows = Table(spark, str(tmp_path / "table"), SCHEMA).read()
-    assert rows.isEmpty() and rows.columns == ["key", "value", "day"]
+    table = Table(spark, str(tmp_path / "table"), SCHEMA)
+    assert table.read().isEmpty() and table.read().columns == ["key", "value", "day"]
+    assert table.read_columns(["note"]).columns == ["note", "key", "value", "day"]
     assert not (tmp_path / "table").exists()
 
 
