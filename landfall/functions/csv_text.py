@@ -35,24 +35,19 @@ def split_records(text: Column, dialect: Column) -> Column:
     return F.filter(records, has_text)
 
 
-def written_fields(record: Column, dialect: Column) -> Column:
-    """The fields of one record, with their quotes."""
-    return F.when(record.contains('"'), _quoted_split(record, dialect)).otherwise(F.split(record, dialect["separator"]))
+def split_fields(record: Column, dialect: Column) -> Column:
+    """The fields of one record, without their quotes. Nothing is trimmed."""
+    unquoted = F.transform(_quoted_split(record, dialect), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, dialect["separator"]))
 
 
 def count_fields(record: Column, dialect: Column) -> Column:
-    """How many `written_fields` a record has. Most records need not be split for that."""
+    """How many `split_fields` a record has. Most records need not be split for that."""
     delimiter = dialect["delimiter"]
     delimiters = (F.octet_length(record) - F.octet_length(F.replace(record, delimiter))) / F.octet_length(delimiter)
     return F.when(record.contains('"'), F.size(_quoted_split(record, dialect))).otherwise(delimiters.cast("int") + 1)
 
 
-def field_value(field: Column) -> Column:
-    """A written field without its quotes. An empty one, quoted or not, is null; nothing is trimmed."""
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
-
-
 def join_fields(values: Column) -> Column:
     """An array of texts as one comma-separated record that reads back unchanged, but for empty strings."""
     record = F.array_join(F.transform(values, _quote_if_needed), ",", "")
@@ -64,6 +59,11 @@ def _quoted_split(record: Column, dialect: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, dialect["delimiter"]), dialect["field"])
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).otherwise(field)
+
+
 def _quote(value: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
 

@@ -32,13 +32,12 @@ def header_signatures(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
     jobs = [job for job in jobs if job.csv_header]
     signatures = checkpoint(
         with_records(job_files(files, jobs).where("detected_format = 'csv'"), jobs)
-        .withColumn("names", F.expr("transform(first_fields, name -> coalesce(name, ''))"))
-        .groupBy("job_id", F.array_join("names", "|").alias("signature"))
+        .groupBy("job_id", F.array_join("first_fields", "|").alias("signature"))
         .agg(
             F.count("*").alias("files"),
             F.min("modified_at").alias("first_seen"),
             F.max("modified_at").alias("last_seen"),
-            F.min(F.sort_array(F.array_distinct("names"))).alias("name_set"),
+            F.min(F.sort_array(F.array_distinct("first_fields"))).alias("name_set"),
         )
     ).where("signature is not null")
     # One row per configured job, so it is safe to broadcast.

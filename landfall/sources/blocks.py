@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.csv_text import DIALECT_TYPE, field_value, written_fields
+from landfall.functions.csv_text import DIALECT_TYPE, split_fields
 
 RECORDS_PER_BLOCK = 2_000
 BYTES_PER_BATCH = 4 * 2**20
@@ -61,7 +61,7 @@ def well_formed_records(blocks: DataFrame) -> DataFrame:
 
     `value_at` and `named_value` give its values.
     """
-    fields = F.coalesce("record.rows", written_fields(F.col("record.lines"), F.col("dialect")))
+    fields = F.coalesce("record.rows", split_fields(F.col("record.lines"), F.col("dialect")))
     return (
         blocks.selectExpr("*", "posexplode(arrays_zip(rows, lines)) as (record_no, record)")
         .withColumn("fields", fields)
@@ -70,9 +70,9 @@ def well_formed_records(blocks: DataFrame) -> DataFrame:
 
 
 def value_at(place: Column) -> Column:
-    """A record's value at a 0-based place among its ``columns``; null if it has none there."""
+    """A record's value at a 0-based place among its ``columns``; null if it has none there, or an empty CSV field."""
     field = F.get("fields", place)
-    return F.when(F.isnull("dialect"), field).otherwise(field_value(field))
+    return F.when(F.isnull("dialect") | (field != ""), field)
 
 
 def place_of(name: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.csv_text import count_fields, csv_dialect, field_value, split_records, written_fields
+from landfall.functions.csv_text import count_fields, csv_dialect, split_fields, split_records
 from landfall.functions.files import has_extension, unpacked_name
 from landfall.functions.jobs import per_job
 from landfall.functions.text import decode
@@ -18,12 +18,11 @@ def read_csv(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
     Every ``piece`` of a file after the first starts with a copy of the file's first record.
     """
     has_header = per_job(jobs, lambda job: job.csv_header)
-    from_header = F.expr("transform(first_fields, name -> coalesce(name, ''))")
     numbered = F.expr("transform(first_fields, (value, place) -> concat('_c', place))")
     misfits = F.filter("records", lambda record: count_fields(record, F.col("dialect")) != F.size("first_fields"))
     checked = with_records(files, jobs).withColumns(
         {
-            "columns": F.when(has_header, from_header).otherwise(numbered),
+            "columns": F.when(has_header, F.col("first_fields")).otherwise(numbered),
             "corrupt_records": F.when(per_job(jobs, lambda job: job.csv_lenient), F.array()).otherwise(misfits),
             "skipped": (has_header | F.expr("piece > 0")).cast("int"),
         }
@@ -52,7 +51,7 @@ def with_records(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
     dialect = per_job(jobs, lambda job: (job.csv_delimiter, job.csv_multiline), lambda options: _dialect(*options))
 
     def described(records: Column) -> Column:
-        first_fields = F.transform(written_fields(F.get(records, 0), dialect), field_value)
+        first_fields = split_fields(F.get(records, 0), dialect)
         return F.struct(dialect.alias("dialect"), records.alias("records"), first_fields.alias("first_fields"))
 
     return files.select("*", F.inline(F.transform(F.array(split_records(text, dialect)), described))).drop("content")

@@ -14,14 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.arrow_text import plain_texts
-from landfall.functions.csv_text import (
-    count_fields,
-    csv_dialect,
-    field_value,
-    join_fields,
-    split_records,
-    written_fields,
-)
+from landfall.functions.csv_text import count_fields, csv_dialect, join_fields, split_fields, split_records
 from landfall.functions.files import format_by_extension, format_by_magic, glob_regex, storage_scheme
 from landfall.functions.json_text import decoder, document_objects, member_texts
 from landfall.functions.plain_text import plain_text_columns
@@ -77,10 +70,10 @@ def test_csv_from_pythons_writer_reads_back(spark, delimiter):
     dialect = csv_dialect(delimiter, multiline=True)
 
     def read(record):
-        return F.struct(count_fields(record, dialect), F.transform(written_fields(record, dialect), field_value))
+        return F.struct(count_fields(record, dialect), split_fields(record, dialect))
 
     (found,) = evaluate(spark, F.transform(split_records(F.col("value"), dialect), read), [text.getvalue()])
-    assert found == [(4, [value or None for value in record]) for record in records]
+    assert found == [(4, record) for record in records]
 
 
 @pytest.mark.parametrize("width", [1, 3])
@@ -93,7 +86,7 @@ def test_joined_fields_read_back_in_pythons_reader(spark, width):
 def test_a_very_long_quoted_value_does_not_exhaust_the_stack(spark):
     value = 'a"\n' * 200_000
     dialect = csv_dialect(",", multiline=True)
-    fields = F.transform(written_fields(split_records(F.col("value"), dialect)[0], dialect), field_value)
+    fields = split_fields(split_records(F.col("value"), dialect)[0], dialect)
     assert evaluate(spark, fields, ['1,"' + value.replace('"', '""') + '"']) == [["1", value]]
 
 

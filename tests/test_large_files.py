@@ -16,6 +16,7 @@ from landfall.ingest import load_job
 from landfall.runtime import checkpoint
 from landfall.sources import FolderLanding
 from landfall.sources.folder import PIECE_BYTES_SETTING
+from landfall.storage import Table
 from tests.support.awkward_lake import parquet_bytes
 from tests.support.compare import assert_rows
 from tests.support.model import File, read_file
@@ -126,6 +127,20 @@ def test_no_task_gets_a_whole_json_array(spark, site, multiline):
     assert total == 100 and most <= 2
 
 
+def test_losing_all_shuffled_and_cached_data_before_each_write_changes_nothing(spark, site, monkeypatch):
+    append, environment = Table.append, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def append_after_losing_the_executor(table: Table, rows) -> None:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().removeRdd(cached)
+        append(table, rows)
+
+    monkeypatch.setattr(Table, "append", append_after_losing_the_executor)
+    files = {"a.csv.gz": gzip.compress(csv_file('a,"\n')), "b.json": json.dumps(json_records()).encode(), "c": b"id\n1"}
+    check_load(site, files, csv_multiline=True)
+
+
 def test_parquet_files_of_several_schemas(site, as_if_large):
     numbers = range(50)
     files = {

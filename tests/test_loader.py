@@ -15,7 +15,7 @@ import pytest
 from landfall.config import JobError
 from landfall.functions.lineage import raw_lineage
 from landfall.ingest import Run, RunStats, load_job, run_job, run_jobs
-from landfall.ingest.columns import as_table
+from landfall.ingest.columns import MAX_COLUMNS, OVERFLOW_COLUMN, as_table
 from landfall.ingest.typed_source import load_typed_source
 from landfall.reports.runs import run_outcomes
 from landfall.runtime import checkpoint, concurrently
@@ -189,6 +189,21 @@ def test_no_value_is_lost_under_empty_repeated_or_reserved_names(site):
     assert_rows(raw.select(names), [("1", "2", "3", "4", "5"), ("6", "7", None, None, None)])
 
 
+def test_any_text_can_name_a_column(site):
+    names = [" ", "*", "a\nb", "\0", "a=b/c", "`", "'", "${x}", "x" * 100_000]
+    site.load({"a.json": json.dumps(dict(zip(names, range(9)))).encode()})
+    raw = site.stores.raw.read()
+    assert source_columns(raw.columns) == names and raw.first()[:9] == tuple("012345678")
+
+
+def test_a_file_with_more_columns_than_the_limit_loads_whole(site):
+    names = [f"c{number:04}" for number in range(MAX_COLUMNS + 2)]
+    site.load({"wide.csv": (",".join(names) + "\n").encode() * 2})
+    row = site.stores.raw.read().first()
+    overflow = [pair["value"] for pair in json.loads(row[OVERFLOW_COLUMN])]
+    assert [*row[:MAX_COLUMNS], *overflow] == names
+
+
 def test_no_content_fails_a_run(site):
     odd = {
         "quotes.csv": b'id,name\n1,a"b\n2,"open\n3,"x"y',
