@@ -157,9 +157,10 @@ def _repeated_keys(bucket: pa.Table) -> pa.Table:
 
 def _neighbourhoods(sharing: DataFrame, store: Store) -> DataFrame:
     """Each document's ``id`` and ``size`` once for every ``centre`` (a sketch and its id) of its rarer keys."""
-    holders = sharing.withColumn("key", F.explode("shared"))
+    # This is computed ahead of the explode, or every key would carry the whole array of its sketch.
     typical_first = F.struct(-F.size("shared") / F.col("n_keys"), "id", "sketch")
-    keys = holders.groupBy("key").agg(F.count("*").alias("holders"), F.min(typical_first).alias("centre"))
+    holders = sharing.withColumn("rank", typical_first).select("sketch", "rank", F.explode("shared").alias("key"))
+    keys = holders.groupBy("key").agg(F.count("*").alias("holders"), F.min("rank").alias("centre"))
     keys = store(keys.where("holders > 1").withColumn("centre", F.struct("centre.sketch", "centre.id")))
     counted = salted_join(holders.select("sketch", "key"), keys, ["key"], "inner", spread_by="sketch")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "key", "centre")))["centre"]
