@@ -31,7 +31,8 @@ from landfall.functions.text import column
 from landfall.llm.frames import shuffle_partitions, stored
 from landfall.llm.texts import balanced_slices, cut, sorted_distinct, valid_text
 from landfall.llm.tokenizer import ENCODE_BATCH_BYTES, SharedTokenizer
-from landfall.storage.filesystem import FileSystem, literal_path, task_filesystem
+from landfall.storage.filesystem import FileSystem, literal_path
+from landfall.storage.task_files import TaskFiles
 
 # Stands for a null id in the files.
 NO_ID = np.iinfo(np.int64).min
@@ -69,17 +70,19 @@ def write_token_files(
     if files.exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds a corpus already")
     files.make_folder(folder)
+    storage = TaskFiles.of(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            yield _write_shard(chain([first], batches), folder, tokenizer, end_id, token_bytes)
+            yield _write_shard(chain([first], batches), storage, folder, tokenizer, end_id, token_bytes)
 
     rows = documents.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
     order = ["id", F.xxhash64("text")]
     in_order = rows.repartitionByRange(shards or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     written = in_order.withColumn("text", valid_text(F.col("text"))).mapInArrow(write, _SHARD_SCHEMA)
     up_to_here = Window.orderBy("shard")
-    bases = {f"{unit}_base": F.sum(f"n_{unit}s").over(up_to_here) - F.col(f"n_{unit}s") for unit in ("token", "document")}
+    counts = {"token_base": F.col("n_tokens"), "document_base": F.col("n_documents")}
+    bases = {name: F.sum(count).over(up_to_here) - count for name, count in counts.items()}
     return stored(written.withColumns(bases), f"{folder}/manifest")
 
 
@@ -88,12 +91,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``token_ids`` holds the ids as little-endian unsigned 32-bit numbers, whatever their width in the files.
     """
-    folder = FileSystem(spark, folder).qualify(folder)
+    folder, storage = FileSystem(spark, folder).qualify(folder), TaskFiles.of(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from Shard(folder, entry).batches()
+                yield from Shard(storage, folder, entry).batches()
 
     manifest = spark.read.parquet(literal_path(f"{folder}/manifest"))
     one_by_one = manifest.repartition(max(manifest.count(), 1))
@@ -103,12 +106,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 class Shard:
     """The files of one manifest ``entry`` as arrays. They are mapped into memory, or fetched from an object store."""
 
-    def __init__(self, folder: str, entry: dict):
+    def __init__(self, storage: TaskFiles, folder: str, entry: dict):
         stem = f"{folder}/{entry['name']}"
         self.base = entry["token_base"]
-        self.tokens = _open_array(f"{stem}.tokens", f"<u{entry['token_bytes']}", entry["n_tokens"])
-        self.offsets = _open_array(f"{stem}.offsets", "<i8", entry["n_documents"] + 1)
-        self.ids = _open_array(f"{stem}.documents", "<i8", entry["n_documents"])
+        self.tokens = _open_array(storage, f"{stem}.tokens", f"<u{entry['token_bytes']}", entry["n_tokens"])
+        self.offsets = _open_array(storage, f"{stem}.offsets", "<i8", entry["n_documents"] + 1)
+        self.ids = _open_array(storage, f"{stem}.documents", "<i8", entry["n_documents"])
 
     def batches(self) -> Iterator[pa.RecordBatch]:
         """The shard's documents as `read_token_files` returns them."""
@@ -128,9 +131,10 @@ class Shard:
 class TokenCorpus:
     """Random access to a written corpus, for a training process that has no Spark session."""
 
-    def __init__(self, folder: str):
-        filesystem, path = task_filesystem(f"{folder}/manifest")
-        self._folder, self._manifest = folder, pq.read_table(path, filesystem=filesystem).sort_by("shard")
+    def __init__(self, folder: str, storage: TaskFiles | None = None):
+        self._folder, self._storage = folder, storage or TaskFiles()
+        filesystem, path = self._storage.locate(f"{folder}/manifest")
+        self._manifest = pq.read_table(path, filesystem=filesystem).sort_by("shard")
 
     def __len__(self) -> int:
         return int(self._manifest["n_documents"].to_numpy().sum())
@@ -141,16 +145,21 @@ class TokenCorpus:
             raise IndexError(position)
         number = self._manifest["document_base"].to_numpy().searchsorted(position, "right") - 1
         entry = self._manifest.slice(number, 1).to_pylist()[0]
-        shard, place = Shard(self._folder, entry), position - entry["document_base"]
+        shard, place = Shard(self._storage, self._folder, entry), position - entry["document_base"]
         return shard.tokens[shard.offsets[place] : shard.offsets[place + 1]]
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: SharedTokenizer, end_id: int, token_bytes: int
+    batches: Iterator[pa.RecordBatch],
+    storage: TaskFiles,
+    folder: str,
+    tokenizer: SharedTokenizer,
+    end_id: int,
+    token_bytes: int,
 ) -> pa.RecordBatch:
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
-    filesystem, stem = task_filesystem(f"{folder}/{name}")
+    filesystem, stem = storage.locate(f"{folder}/{name}")
     n_documents = n_tokens = 0
     with ExitStack() as opened:
         tokens, offsets, ids = (
@@ -170,8 +179,8 @@ def _write_shard(
     return pa.RecordBatch.from_pylist([entry])
 
 
-def _open_array(uri: str, kind: str, length: int) -> np.ndarray:
-    filesystem, path = task_filesystem(uri)
+def _open_array(storage: TaskFiles, uri: str, kind: str, length: int) -> np.ndarray:
+    filesystem, path = storage.locate(uri)
     with pa.memory_map(path) if isinstance(filesystem, LocalFileSystem) else filesystem.open_input_file(path) as file:
         content = file.read_buffer()
     if content.size != length * np.dtype(kind).itemsize:
