@@ -13,25 +13,17 @@ from landfall.sources.blocks import place_of, value_at, well_formed_records
 SOURCE_PREFIX = "src_"
 UNNAMED_COLUMN = "unnamed"
 
-# Files that use data as keys can bring any number of names. The rarest of them do not become
-# columns; their values are kept in OVERFLOW_COLUMN as a JSON array of names and values.
-MAX_COLUMNS = 2_000
-OVERFLOW_COLUMN = "other_columns"
 
-
-def as_table(blocks: DataFrame, lineage: Sequence[Column], max_columns: int = MAX_COLUMNS) -> DataFrame:
+def as_table(blocks: DataFrame, lineage: Sequence[Column]) -> DataFrame:
     """The well-formed records with one string column for every name that they use, followed by ``lineage``.
 
     Names stay as they are written, except where Spark could not tell them apart: spellings that
     differ by case alone share a column, and a name that one file uses again gets ``_2``, ``_3``...
     """
-    names = _most_used_names(blocks, max_columns + 1)
-    kept = sorted(names[:max_columns], key=lambda found: (found.place, -found.uses, found.name))
-    taken = {found.name.lower() for found in kept} | set(LINEAGE_COLUMNS)
-    places = _places_by_column(blocks, kept, taken)
+    names = sorted(_names(blocks), key=lambda found: (found.place, -found.uses, found.name))
+    taken = {found.name.lower() for found in names} | set(LINEAGE_COLUMNS)
+    places = _places_by_column(blocks, names, taken)
     values = {name: value_at(F.get("places", number)) for number, name in enumerate(places)}
-    if len(names) > max_columns:
-        values[_free_name(OVERFLOW_COLUMN, taken)] = _values_outside([found.name for found in kept])
     placed = blocks.withColumn("places", F.array(*places.values()).cast("array<int>"))
     return well_formed_records(placed).select(*wide_projection(values), *lineage)
 
@@ -55,7 +47,7 @@ def wide_projection(values: Mapping[str, Column]) -> list[Column]:
     ]
 
 
-def _most_used_names(blocks: DataFrame, how_many: int) -> list[Row]:
+def _names(blocks: DataFrame) -> list[Row]:
     return (
         blocks.where("well_formed > 0")
         .groupBy("columns")
@@ -67,8 +59,7 @@ def _most_used_names(blocks: DataFrame, how_many: int) -> list[Row]:
             F.expr("min(place) as place"),
             F.expr("bool_or(array_position(columns, name) <= place) as repeats"),
         )
-        .orderBy(F.desc("uses"), "name")
-        .take(how_many)
+        .collect()
     )
 
 
@@ -109,9 +100,3 @@ def _free_name(wanted: str, taken: set[str]) -> str:
         name = f"{wanted}_{number}"
     taken.add(name.lower())
     return name
-
-
-def _values_outside(names: list[str]) -> Column:
-    pairs = F.transform("columns", lambda name, place: F.struct(name.alias("name"), value_at(place).alias("value")))
-    others = F.filter(pairs, lambda pair: F.isnotnull(pair["value"]) & ~pair["name"].isin(names))
-    return F.nullif(F.to_json(others), F.lit("[]"))
