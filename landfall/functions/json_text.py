@@ -10,6 +10,7 @@ from json.encoder import encode_basestring
 
 # One escape: a surrogate pair, half of one (the group), or any other.
 _ESCAPE = re.compile(r"\\(?:u(?i:d[89ab]..)\\u(?i:d[c-f]..)|(u(?i:d[89a-f][0-9a-f]{2}))|.)")
+_SPACE = re.compile(r"[ \t\r\n]*")
 
 
 class Number(str):
@@ -18,16 +19,55 @@ class Number(str):
     __slots__ = ()
 
 
+# Like numbers, these are written as they are.
+_COMMA, _COLON, _END_OBJECT, _END_ARRAY = map(Number, ",:}]")
+
+
+class _AnyDepthDecoder(json.JSONDecoder):
+    """Falls back on a stack of its own for a document that is nested too deeply for Python's."""
+
+    def raw_decode(self, s: str, idx: int = 0) -> tuple[object, int]:
+        try:
+            return super().raw_decode(s, idx)
+        except RecursionError:
+            return self._decode_by_stack(s, idx)
+
+    def _decode_by_stack(self, text: str, at: int) -> tuple[object, int]:
+        outermost = []
+        unclosed, key = [outermost], None
+        while True:
+            at = _SPACE.match(text, at).end()
+            is_opened = text.startswith(("{", "["), at)
+            value, at = ({} if text[at] == "{" else [], at + 1) if is_opened else super().raw_decode(text, at)
+            if type(unclosed[-1]) is dict:
+                unclosed[-1][key] = value
+            else:
+                unclosed[-1].append(value)
+            unclosed += [value] if is_opened else []
+            while len(unclosed) > 1:
+                at = _SPACE.match(text, at).end()
+                if not text.startswith("}" if type(unclosed[-1]) is dict else "]", at):
+                    break
+                unclosed.pop()
+                at, is_opened = at + 1, False
+            else:
+                return outermost[0], at
+            at = at if is_opened else _after(",", text, at)
+            if type(unclosed[-1]) is dict:
+                key, at = super().raw_decode(text, _after('"', text, at) - 1)
+                at = _after(":", text, at)
+
+
 def decoder() -> json.JSONDecoder:
-    """A strict decoder that gives numbers as `Number` and rejects ``NaN`` and ``Infinity``."""
-    return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_reject)
+    """A strict decoder for any depth that gives numbers as `Number` and rejects ``NaN`` and ``Infinity``."""
+    return _AnyDepthDecoder(parse_int=Number, parse_float=Number, parse_constant=_reject)
 
 
 def document_objects(document: str, reader: json.JSONDecoder) -> list[dict] | None:
     """The records of a document that is an object or an array of objects; ``None`` for any other text."""
     try:
         value = reader.decode(mend_escapes(document))
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
     if type(value) is dict:
         return [value]
@@ -47,18 +87,36 @@ def member_texts(members: dict) -> dict[str, str | None]:
 
 
 def compact(value: object) -> str:
-    """JSON without white space, with sorted keys and without null members."""
-    kind = type(value)
-    if kind is str:
-        return encode_basestring(value)
-    if kind is Number:
-        return value
-    if kind is dict:
-        members = [f"{encode_basestring(key)}:{compact(value[key])}" for key in sorted(value) if value[key] is not None]
-        return "{" + ",".join(members) + "}"
-    if kind is list:
-        return "[" + ",".join(map(compact, value)) + "]"
-    return "null" if value is None else "true" if value else "false"
+    """JSON of any depth without white space, with sorted keys and without null members."""
+    written, waiting = [], [value]
+    while waiting:
+        value = waiting.pop()
+        kind = type(value)
+        if kind is Number:
+            written.append(value)
+        elif kind is str:
+            written.append(encode_basestring(value))
+        elif kind is dict or kind is list:
+            written.append("{" if kind is dict else "[")
+            waiting.append(_END_OBJECT if kind is dict else _END_ARRAY)
+            if kind is dict:
+                for key in sorted(value, reverse=True):
+                    waiting += () if value[key] is None else (value[key], _COLON, key, _COMMA)
+            else:
+                for element in reversed(value):
+                    waiting += (element, _COMMA)
+            if waiting[-1] is _COMMA:
+                waiting.pop()
+        else:
+            written.append("null" if value is None else "true" if value else "false")
+    return "".join(written)
+
+
+def _after(mark: str, text: str, at: int) -> int:
+    at = _SPACE.match(text, at).end()
+    if not text.startswith(mark, at):
+        raise ValueError(f"{mark} is missing at {at}")
+    return at + 1
 
 
 def _reject(constant: str) -> None:

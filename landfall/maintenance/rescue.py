@@ -90,7 +90,7 @@ def _leading_objects(text: str) -> Iterator[dict]:
         try:
             members, end = reader.raw_decode(text, start.end())
             yield member_texts(members)
-        except (ValueError, RecursionError):
+        except ValueError:
             return
         start = _NEXT_ELEMENT.match(text, end)
 
@@ -98,6 +98,6 @@ def _leading_objects(text: str) -> Iterator[dict]:
 def _is_valid_json(text: str, reader: json.JSONDecoder) -> bool:
     try:
         reader.decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return False
     return True

@@ -57,10 +57,7 @@ def _records(texts: Iterable[str]) -> Iterator[dict | str]:
     reader = decoder()
     for text in texts:
         objects = document_objects(text, reader)
-        try:
-            yield from [text] if objects is None else list(map(member_texts, objects))
-        except RecursionError:
-            yield text
+        yield from [text] if objects is None else map(member_texts, objects)
 
 
 def _without_final_line_end(text: Column) -> Column:
