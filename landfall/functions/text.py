@@ -34,11 +34,20 @@ def decode(content: Column, encoding: str = "utf-8") -> Column:
     # Spark knows few other character sets, and in those it fails on bytes that do not decode.
     @F.pandas_udf("string")
     def decoded(contents: pd.Series) -> pd.Series:
-        return contents.map(lambda data: data.decode(codec, "replace"), na_action="ignore")
+        return contents.map(lambda data: data.decode(with_byte_order(codec, data), "replace"), na_action="ignore")
 
     return decoded(body)
 
 
+def with_byte_order(encoding: str, head: bytes) -> str:
+    """The codec for bytes that start like ``head``. UTF-16 and UTF-32 without a byte-order mark are big-endian."""
+    codec = codecs.lookup(encoding).name
+    if codec not in ("utf-16", "utf-32"):
+        return codec
+    marks = tuple("\ufeff".encode(f"{codec}-{order}") for order in ("le", "be"))
+    return codec if head.startswith(marks) else f"{codec}-be"
+
+
 def has_text(text: Column) -> Column:
     """Whether there is anything but white space."""
     return F.rlike(text, F.lit(r"\S"))

@@ -69,6 +69,8 @@ def format_of(file: File, job: dict) -> str:
 
 
 def text_of(content: bytes, encoding: str = "utf-8") -> str:
+    if encoding == "utf-16" and content[:2] not in (b"\xff\xfe", b"\xfe\xff"):
+        encoding = "utf-16-be"
     return content.removeprefix(b"\xef\xbb\xbf").decode(encoding, "replace")
 
 

@@ -19,7 +19,7 @@ from landfall.functions.files import format_by_extension, format_by_magic, glob_
 from landfall.functions.json_text import decoder, document_objects, member_texts
 from landfall.functions.plain_text import plain_text_columns
 from landfall.functions.text import decode, fully_matches
-from tests.support.model import double_text
+from tests.support.model import double_text, text_of
 from tests.support.site import frame
 
 
@@ -56,9 +56,9 @@ def test_unknown_schemes_count_as_files(spark):
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "iso-8859-1", "cp1252", "utf-16"])
-def test_any_bytes_decode_as_in_python(spark, encoding):
+def test_any_bytes_decode_as_in_the_model(spark, encoding):
     contents = [b"", "Süd £".encode(encoding), b"a\xffb", b"\x81", b"cut \xe2\x82", b"\xe2\x82a", b"\xc0\x80"]
-    expected = [content.decode(encoding, "replace") for content in contents]
+    expected = [text_of(content, encoding) for content in contents]
     assert evaluate(spark, decode(F.col("value"), encoding), contents, "binary") == expected
 
 
@@ -102,6 +102,18 @@ def test_other_json_documents_are_malformed(document):
     assert document_objects(document, decoder()) is None
 
 
+@pytest.mark.parametrize(
+    "core",
+    ['{"b" : [ ], "a":{ }, "n": null}', '[1.10 , "x"]', "[1,]", "[,1]", '{"a"}', '{"a":1,}', "{1:2}", "[1 2]", "[}"],
+)
+def test_depth_changes_nothing_in_the_reading_of_json(core):
+    def stored(depth: int) -> str | None:
+        objects = document_objects('{"k":' + '[{"k":' * depth + core + "}]" * depth + "}", decoder())
+        return objects and member_texts(objects[0])["k"].removeprefix('[{"k":' * depth).removesuffix("}]" * depth)
+
+    assert stored(2_500) == stored(50_000) == stored(0)
+
+
 def test_doubles_get_the_fewest_digits_in_both_readers(spark):
     dice = random.Random(1)
     values = [0.0, -0.0, 1.0, 1e7, 9999999.5, 1e-3, 9.9e-4, 2e23, 1e23, float("inf"), float("-inf"), float("nan")]
