@@ -18,8 +18,9 @@ class Job:
     """Settings of one job.
 
     Attributes:
-        source_uri: The landing folder.
-        source_pattern: Glob on the file name (``*``, ``?``, ``[abc]``, ``[!a-c]``); case matters.
+        source_uri: The landing folder, or a single file.
+        source_pattern: Glob on the file name (``*``, ``?``, ``[abc]``, ``[!a-c]``); case matters. With
+            slashes it must match the whole path below the landing folder, part by part.
         source_format: ``csv``, ``json`` or ``parquet`` for all files, or ``None`` to decide file by file.
         source_subfolders: Whether subfolders count. By default they do on object stores; elsewhere
             only if the pattern holds ``**``, which there takes every name at any depth.
@@ -31,6 +32,8 @@ class Job:
         json_multiline: A file is one JSON document instead of one document per line.
         stable_row_ids: Derive row ids from file hash and position, so that a reload repeats them.
         instalment_bytes: Commit after about this much input. By default it depends on the size of the cluster.
+        source_object: The name of the one file to load from the folder; set where ``source_uri`` turns out
+            to be a file. If subfolders count, so does every path that starts with it, as on object stores.
     """
 
     job_id: str
@@ -51,6 +54,7 @@ class Job:
     json_multiline: bool = False
     stable_row_ids: bool = False
     instalment_bytes: int | None = None
+    source_object: str | None = None
 
     @property
     def forced_format(self) -> str | None:
@@ -65,15 +69,17 @@ class Job:
     @property
     def takes_subfolders(self) -> bool:
         """Whether files below the first level of the landing folder belong to the job."""
+        if "/" in self.name_pattern:
+            return True
         if self.source_subfolders is not None:
             return self.source_subfolders
         return self._on_object_store or "**" in self.source_pattern
 
     @property
     def name_pattern(self) -> str:
-        """The glob that a file's name must match."""
+        """The glob that a file's name, or with slashes its path, must match."""
         takes_all = self.source_subfolders is None and not self._on_object_store and "**" in self.source_pattern
-        return "*" if takes_all else self.source_pattern
+        return "*" if takes_all else self.source_pattern.removeprefix("**/")
 
     @property
     def _on_object_store(self) -> bool:

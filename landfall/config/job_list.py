@@ -1,9 +1,11 @@
 """Read a list of jobs from a YAML or JSON file or from a table, and check it as a whole."""
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import MISSING, fields
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -33,20 +35,36 @@ SETTING_PATHS = {
     "options.csv.multiline": "csv_multiline",
     "options.csv.lenient": "csv_lenient",
     "options.json.multiline": "json_multiline",
+    "options.json_opts.multiline": "json_multiline",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def read_job_file(path: str | Path) -> list[Job]:
     """The validated jobs under the key ``jobs`` of a YAML file, or of a JSON file if its name ends in ``.json``."""
-    path = Path(path)
-    text = path.read_text(encoding="utf-8")
-    document = _parse_json(text) if path.suffix.lower() == ".json" else _parse_yaml(text)
+    return parse_job_file(Path(path).read_text(encoding="utf-8"), str(path))
+
+
+def parse_job_file(text: str, name: str) -> list[Job]:
+    """`read_job_file` for a file with this ``name`` whose ``text`` was fetched from elsewhere."""
+    document = _parse_json(text) if name.lower().endswith(".json") else _parse_yaml(text)
     entries = document.get("jobs") if isinstance(document, dict) else None
     if not entries or not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
-        raise JobError(f"{path} needs a key 'jobs' with a list of at least one job")
+        raise JobError(f"{name} needs a key 'jobs' with a list of at least one job")
     return validate_jobs([_job_from_entry(entry) for entry in entries])
 
 
+def job_entry(job: Job) -> dict:
+    """A job as it stands in the list of a job file, without the settings that have their default."""
+    entry, defaults = {}, {setting.name: setting.default for setting in fields(Job)}
+    for path, name in SETTING_PATHS.items():
+        if name in defaults and getattr(job, name) != defaults.pop(name):
+            *sections, key = path.split(".")
+            reduce(lambda outer, inner: outer.setdefault(inner, {}), sections, entry)[key] = getattr(job, name)
+    return entry
+
+
 def jobs_from_table(table: DataFrame) -> list[Job]:
     """The jobs of a table whose columns are named like the fields of `Job`, ordered by id."""
     settings = [setting.name for setting in fields(Job) if setting.name in table.columns]
@@ -97,11 +115,12 @@ def _parse_yaml(text: str) -> object:
 def _job_from_entry(entry: dict) -> Job:
     given = dict(_leaves(entry))
     required = {setting.name for setting in fields(Job) if setting.default is MISSING}
-    problems = [f"unknown setting {path}" for path in given if path not in SETTING_PATHS]
-    problems += [f"{path} is missing" for path, name in SETTING_PATHS.items() if name in required and path not in given]
-    if problems:
-        raise JobError(f"job {entry.get('job_id')!r}: {'; '.join(problems)}")
-    return Job(**{SETTING_PATHS[path]: value for path, value in given.items()})
+    missing = [f"{path} is missing" for path, name in SETTING_PATHS.items() if name in required and path not in given]
+    if missing:
+        raise JobError(f"job {entry.get('job_id')!r}: {'; '.join(missing)}")
+    for path in sorted(given.keys() - SETTING_PATHS.keys()):
+        _log.warning("job %r: ignoring the unknown setting %s", entry["job_id"], path)
+    return Job(**{SETTING_PATHS[path]: value for path, value in given.items() if path in SETTING_PATHS})
 
 
 def _leaves(section: dict, prefix: str = "") -> Iterator[tuple[str, object]]:

@@ -68,5 +68,9 @@ def detected_format(jobs: Sequence[Job], name: str, content: str) -> Column:
 
 
 def _claim_regex(job: Job) -> str:
-    subfolders = "(?s:.*/)?+" if job.takes_subfolders else ""
-    return rf"\A{literal_regex(job.source_folder)}{subfolders}(?![._]){glob_regex(job.name_pattern)}\z"
+    *folders, name = map(glob_regex, job.name_pattern.split("/"))
+    subfolders = "".join(f"{folder}/" for folder in folders) or ("(?s:.*/)?+" if job.takes_subfolders else "")
+    named = ""
+    if job.source_object:
+        named = f"(?={literal_regex(job.source_object)}" + (")" if job.takes_subfolders else r"\z)")
+    return rf"\A{literal_regex(job.source_folder)}{named}{subfolders}(?![._]){name}\z"

@@ -76,12 +76,18 @@ def test_json_job_file_gets_the_defaults(tmp_path):
     assert read_job_file(tmp_path / "jobs.json") == [JOB]
 
 
+def test_another_spelling_of_the_json_options_counts_and_unknown_keys_only_warn(tmp_path, caplog):
+    entry = ENTRY | {"owner": "us", "options": {"json_opts": {"multiline": True}, "csv": {"delimeter": ";"}}}
+    (tmp_path / "jobs.json").write_text(json.dumps({"jobs": [entry]}))
+    assert read_job_file(tmp_path / "jobs.json") == [replace(JOB, json_multiline=True)]
+    assert "unknown setting options.csv.delimeter" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("text", "message"),
     [
         ("{", "not valid JSON"),
         ('{"jobs": []}', "at least one job"),
-        (json.dumps({"jobs": [ENTRY | {"options": {"csv": {"delimeter": ";"}}}]}), "unknown setting options.csv"),
         (json.dumps({"jobs": [ENTRY | {"source": {}}]}), "source.uri is missing"),
     ],
 )
