@@ -16,7 +16,11 @@ _ACCEPTED = {
 
 
 def order_items(orders: DataFrame) -> DataFrame:
-    """One typed row per element of the JSON array in ``items``. A member of the wrong JSON type gives null."""
+    """One typed row per element of the JSON array in ``items``. A member of the wrong JSON type gives null.
+
+    Of a repeated key the last value counts, as in the loader. Spark offers that only as a setting of the session.
+    """
+    orders.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     elements = _parse_strictly("items", "array<variant>")
     express = _member(F.col("shipping"), "express", "boolean")
     item = F.col("item")
