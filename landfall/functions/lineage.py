@@ -2,7 +2,7 @@
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ class Run:
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     started_at: datetime = field(default_factory=utc_now)
 
+    @property
+    def ingestion_date(self) -> date:
+        """The UTC date under which the run's rows are stored."""
+        return (self.started_at.astimezone(UTC) if self.started_at.tzinfo else self.started_at).date()
+
 
 def batch_id(job_id: Column | str, run_id: Column | str) -> Column:
     """The id shared by all rows that one run of one job wrote."""

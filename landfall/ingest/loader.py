@@ -3,7 +3,7 @@
 All files of a run go through each step together, so the number of Spark jobs does not depend on the
 number of files. A run writes the raw table, then the quarantine, then the ledger. Only the ledger
 entry commits a file: after a stop anywhere before it, the next run finds the file pending and
-deletes whatever rows the stopped run left.
+deletes whatever rows the stopped run left, which `landfall.ingest.recovery` locates.
 """
 
 import logging
@@ -21,16 +21,19 @@ from pyspark.sql import functions as F
 from landfall.config import Job
 from landfall.functions.lineage import Run, load_entry, quarantine_lineage, raw_lineage, stable_row_id
 from landfall.ingest.columns import as_table
+from landfall.ingest.recovery import Recovery
 from landfall.ingest.run_log import RunLog
 from landfall.operators.union import union_all
 from landfall.plans.contents import distinct_contents, instalments, left_to_first_job
 from landfall.runtime import checkpoint, concurrently
 from landfall.sources import FolderLanding, Landing
 from landfall.sources.blocks import malformed_records
+from landfall.sources.groups import text_bytes
 from landfall.storage import Stores, taking_turn
 
-# Tasks are merged before a write until each has about this many rows, to avoid tiny files.
-MIN_ROWS_PER_FILE = 50_000
+# Tasks are merged before a write until each has about so many rows or so much text, to avoid tiny files.
+ROWS_PER_WRITER = 50_000
+BYTES_PER_WRITER = 16 * 2**20
 
 # Unless a job says otherwise, a run commits after this much input per core.
 INSTALMENT_BYTES_PER_CORE = 2**30
@@ -66,6 +69,16 @@ class Load:
     stores: Stores
     force: bool = False
 
+    @classmethod
+    def of_folder(cls, job: Job, stores: Stores, force: bool = False) -> "Load":
+        """A load from the job's landing folder. A forced one takes no hash on trust from the catalog."""
+        return cls(job, FolderLanding(stores.raw.spark, [job], None if force else stores.catalog), stores, force)
+
+
+class _Recoveries(NamedTuple):
+    raw: Recovery
+    quarantine: Recovery
+
 
 class _Parsed(NamedTuple):
     """The rows that some files give, or ``None`` for a store that gets none."""
@@ -97,8 +110,7 @@ def load_job(
         force: Load all files whatever the ledger says, replacing their stored rows.
     """
     stores = stores or Stores.of(spark, job)
-    load = Load(job, landing or FolderLanding(spark, [job], stores.catalog), stores, force)
-    return load_together([load], run)[0]
+    return load_together([Load(job, landing, stores, force) if landing else Load.of_folder(job, stores, force)], run)[0]
 
 
 def load_together(loads: Sequence[Load], run: Run | None = None) -> list[RunStats]:
@@ -115,7 +127,11 @@ def load_together(loads: Sequence[Load], run: Run | None = None) -> list[RunStat
                 log.note_run("started")
                 planning.enter_context(log.noting_failure())
             contents = _plan(loads, ledger.read())
-        return concurrently(ledger.spark, [partial(_carry_out, load, log, contents) for load, log in zip(loads, logs)])
+        steps = []
+        for load, log in zip(loads, logs):
+            recoveries = _Recoveries(Recovery(load.stores.raw, ledger), Recovery(load.stores.quarantine, ledger))
+            steps.append(partial(_carry_out, load, log, contents, recoveries))
+        return concurrently(ledger.spark, steps)
 
 
 def raw_rows(blocks: DataFrame, run: Run, stable_row_ids: bool = False) -> DataFrame:
@@ -137,58 +153,60 @@ def _plan(loads: Sequence[Load], ledger: DataFrame) -> DataFrame:
     return checkpoint(left_to_first_job(contents, [load.job.job_id for load in loads]))
 
 
-def _carry_out(load: Load, log: RunLog, contents: DataFrame) -> RunStats:
-    job, stores = load.job, load.stores
+def _carry_out(load: Load, log: RunLog, contents: DataFrame, recoveries: _Recoveries) -> RunStats:
+    job, stores, run = load.job, load.stores, log.run
     contents = contents.where(F.col("job_id") == job.job_id)
     budget = job.instalment_bytes or INSTALMENT_BYTES_PER_CORE * contents.sparkSession.sparkContext.defaultParallelism
     with log.noting_failure():
-        found, skipped, loaded, pending_bytes = contents.selectExpr(
+        found, skipped, loaded, pending_bytes, pending_text = contents.withColumn("text", text_bytes()).selectExpr(
             "coalesce(sum(copies), 0)",
             "coalesce(sum(copies) filter (where is_loaded), 0)",
             "count_if(not is_loaded)",
             "sum(size_bytes) filter (where not is_loaded)",
+            "sum(text) filter (where not is_loaded)",
         ).collect()[0]
-        log.note_plan(contents, stores.raw)
+        log.note_plan(contents, stores.raw, recoveries.raw)
         written = Counter()
-        for files in instalments(contents.where("not is_loaded"), pending_bytes, budget) if loaded else ():
-            written.update(_store_records(load, files, log.run))
-            stores.ledger.append(_few_files(files.select(load_entry(log.run)), loaded))
+        for files in instalments(contents.where("not is_loaded"), loaded, pending_bytes, budget) if loaded else ():
+            with recoveries.raw.writing(run), recoveries.quarantine.writing(run):
+                written.update(_store_records(load, files, pending_text, run, recoveries))
+                stores.ledger.append(_few_files(files.select(load_entry(run)), loaded))
             log.note_files("loaded", files)
     log.note_run("finished")
     stats = RunStats(found, skipped, found - skipped - loaded, loaded, **written)
-    _log.info("run %s of %s: %s", log.run.run_id, job.job_id, stats)
+    _log.info("run %s of %s: %s", run.run_id, job.job_id, stats)
     return stats
 
 
-def _store_records(load: Load, files: DataFrame, run: Run) -> dict[str, int]:
-    """Put the records of the files in place of any rows that are stored of them."""
+def _store_records(load: Load, files: DataFrame, most_text: int, run: Run, recoveries: _Recoveries) -> dict[str, int]:
+    """Put the records of the files, which have about ``most_text`` bytes or less, in place of their stored rows."""
     raw, quarantine = load.stores.raw, load.stores.quarantine
     hashes = files.selectExpr("content_hash as _source_file_hash")
     with ExitStack() as held:
-        parse = partial(_parse, load, files, run, held)
+        parse = partial(_parse, load, files, most_text, run, held)
         if load.force:
             # These stored rows are committed, so they go only in the step that brings their successors.
             parsed = parse()
             stale = raw.replace(hashes, parsed.raw)
             quarantine.replace(hashes, parsed.quarantine)
         else:
-            steps = [parse, partial(raw.delete, hashes), partial(quarantine.delete, hashes)]
-            parsed, stale, _ = concurrently(raw.spark, steps)
+            purges = [partial(recovery.purge, hashes) for recovery in recoveries]
+            parsed, stale, _ = concurrently(raw.spark, [parse, *purges])
             raw.append(parsed.raw)
             quarantine.append(parsed.quarantine)
     return {"files_recovered": stale.keys, "rows_loaded": parsed.rows_loaded, "corrupt_rows": parsed.corrupt_rows}
 
 
-def _parse(load: Load, files: DataFrame, run: Run, held: ExitStack) -> _Parsed:
+def _parse(load: Load, files: DataFrame, most_text: int, run: Run, held: ExitStack) -> _Parsed:
     blocks = held.enter_context(load.landing.parsed(files))
     well_formed, malformed = blocks.selectExpr("nvl(sum(well_formed), 0)", "nvl(sum(malformed), 0)").collect()[0]
     return _Parsed(
-        _few_files(raw_rows(blocks, run, load.job.stable_row_ids), well_formed) if well_formed else None,
+        _few_files(raw_rows(blocks, run, load.job.stable_row_ids), well_formed, most_text) if well_formed else None,
         quarantine_rows(blocks, run).hint("rebalance") if malformed else None,
         well_formed,
         malformed,
     )
 
 
-def _few_files(rows: DataFrame, count: int) -> DataFrame:
-    return rows.coalesce(math.ceil(count / MIN_ROWS_PER_FILE))
+def _few_files(rows: DataFrame, count: int, size_bytes: int = 0) -> DataFrame:
+    return rows.coalesce(math.ceil(max(count / ROWS_PER_WRITER, size_bytes / BYTES_PER_WRITER)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landfall.config import Job
 from landfall.functions.lineage import Run
 from landfall.functions.times import moment, utc_now
+from landfall.ingest.recovery import Recovery
 from landfall.operators.ordered import with_total_position
 from landfall.storage import Table
 
@@ -37,13 +38,15 @@ class RunLog:
             self.note_run("failed", f"{type(error).__name__}: {str(error).strip()}")
             raise
 
-    def note_plan(self, contents: DataFrame, raw: Table) -> None:
+    def note_plan(self, contents: DataFrame, raw: Table, recovery: Recovery) -> None:
         """Log the contents that are ``skipped``, and those that are ``recovered`` from rows already in ``raw``."""
         if self._table is None:
             return
-        stored = raw.read_columns().selectExpr("_source_file_hash as content_hash").distinct()
+        pending = contents.where("not is_loaded")
+        places = recovery.places(pending.selectExpr("content_hash as _source_file_hash"))
+        stored = raw.read_columns(paths=places).selectExpr("_source_file_hash as content_hash").distinct()
         self.note_files("skipped", contents.where("is_loaded"))
-        self.note_files("recovered", contents.where("not is_loaded").join(stored, "content_hash", "left_semi"))
+        self.note_files("recovered", pending.join(stored, "content_hash", "left_semi"))
 
     def note_files(self, event: str, files: DataFrame) -> None:
         """Log one event for each of the files."""

@@ -7,13 +7,15 @@ from landfall.functions.files import file_name, scanned_uri
 from landfall.functions.lineage import Run, load_entry, raw_lineage
 from landfall.functions.plain_text import plain_text_columns
 from landfall.ingest.columns import stored_name, wide_projection
+from landfall.ingest.recovery import Recovery
 from landfall.operators.commits import loaded_hashes
 from landfall.operators.joins import lookup_join
 from landfall.runtime import checkpoint
 from landfall.schemas import LINEAGE_COLUMNS
-from landfall.sources.folder import stored_fingerprint
+from landfall.sources.folder import stored_files, streamed_fingerprints
+from landfall.sources.pieces import confirm_unchanged
 from landfall.storage import Stores, taking_turn
-from landfall.storage.filesystem import listed_files, literal_path
+from landfall.storage.filesystem import literal_path, scan_files
 
 
 def load_typed_source(
@@ -33,19 +35,23 @@ def load_typed_source(
     taken = {name.lower() for name in (*source.columns, *LINEAGE_COLUMNS)}
     texts = {stored_name(name, taken): F.col("texts")[name] for name in source.columns}
     with taking_turn(stores.ledger):
-        files = checkpoint(_hashed_files(source).join(loaded_hashes(stores.ledger.read()), "content_hash", "left_anti"))
+        loaded = loaded_hashes(stores.ledger.read())
+        files = checkpoint(_hashed_files(spark, location).join(loaded, "content_hash", "left_anti"))
         if not files.isEmpty():
-            stores.raw.delete(files.selectExpr("content_hash as _source_file_hash").distinct())
+            recovery = Recovery(stores.raw, stores.ledger)
+            recovery.purge(files.selectExpr("content_hash as _source_file_hash").distinct())
             rows = lookup_join(_placed_texts(source), files, ["uri"], "inner", spread_by="record_seq")
             rows = rows.withColumn("job_id", F.lit(job_id))
-            stores.raw.append(rows.select(*wide_projection(texts), *raw_lineage(run)))
-            stores.ledger.append(files.select(load_entry(run)).hint("rebalance"))
+            with recovery.writing(run):
+                stores.raw.append(rows.select(*wide_projection(texts), *raw_lineage(run)))
+                confirm_unchanged(files.withColumnRenamed("modified_at", "listed_with"))
+                stores.ledger.append(files.select(load_entry(run)).hint("rebalance"))
     return list(texts)
 
 
-def _hashed_files(source: DataFrame) -> DataFrame:
-    content_hash = stored_fingerprint("uri")["content_hash"]
-    return listed_files(source).withColumns({"file_name": file_name("uri"), "content_hash": content_hash})
+def _hashed_files(spark: SparkSession, location: str) -> DataFrame:
+    files = streamed_fingerprints(stored_files(scan_files(spark, [location], "binaryFile")))
+    return files.withColumn("file_name", file_name("uri"))
 
 
 def _placed_texts(source: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from landfall.functions.plain_text import plain_text_columns
 from landfall.functions.text import column
 from landfall.operators.ordered import with_total_position
 from landfall.runtime import scratch_folder
-from landfall.storage.filesystem import COPY_BYTES, FileSystem, literal_path, task_filesystem
+from landfall.storage.filesystem import FileSystem, literal_path
+from landfall.storage.task_files import COPY_BYTES, TaskFiles
 
 
 def split_csv_file(spark: SparkSession, location: str, folder: str, chunks: int, multiline: bool = False) -> list[str]:
@@ -56,7 +57,15 @@ def write_csv_chunks(
         .text(parts, lineSep="\n")
     )
     output.make_folder(folder)
-    written = F.pandas_udf(_join_parts, "string")(
+    storage = TaskFiles.of(spark)
+
+    @F.pandas_udf("string")
+    def join_parts(headers: pd.Series, part_folders: pd.Series, addresses: pd.Series) -> pd.Series:
+        for header, part_folder, address in zip(headers, part_folders, addresses):
+            _write_chunk(storage, header, part_folder, address)
+        return addresses
+
+    written = join_parts(
         join_fields(F.lit(list(columns))),
         F.concat(F.lit(f"{scratch.qualify(parts)}/chunk="), "id"),
         F.concat(F.lit(f"{output.qualify(folder)}/{stem}_chunk_"), "id", F.lit(".csv")),
@@ -66,16 +75,10 @@ def write_csv_chunks(
     return addresses
 
 
-def _join_parts(headers: pd.Series, part_folders: pd.Series, addresses: pd.Series) -> pd.Series:
-    for header, part_folder, address in zip(headers, part_folders, addresses):
-        _write_chunk(header, part_folder, address)
-    return addresses
-
-
-def _write_chunk(header: str, part_folder: str, address: str) -> None:
+def _write_chunk(storage: TaskFiles, header: str, part_folder: str, address: str) -> None:
     """Write one file under a hidden name and then give it its own, so that no loader sees half of it."""
-    scratch, parts_path = task_filesystem(part_folder)
-    output, target = task_filesystem(address)
+    scratch, parts_path = storage.locate(part_folder)
+    output, target = storage.locate(address)
     listed = scratch.get_file_info(FileSelector(parts_path, allow_not_found=True))
     numbered = [(re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", part.base_name), part.path) for part in listed]
     unfinished = f"{target.rpartition('/')[0]}/_{uuid.uuid4().hex}"

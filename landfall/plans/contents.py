@@ -9,6 +9,9 @@ from landfall.operators.commits import with_is_loaded
 from landfall.operators.ordered import Sum, row_count, with_running
 from landfall.runtime import checkpoint
 
+# So many descriptions of files fit a broadcast, and so many addresses can be handed to a scan.
+FILES_PER_INSTALMENT = 150_000
+
 
 def distinct_contents(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
     """One inventory row per job and hash, with the number of ``copies`` and whether the hash ``is_loaded``.
@@ -41,13 +44,14 @@ def oldest_first(pending: DataFrame) -> DataFrame:
     return checkpoint(with_running(pending, ["job_id"], ["modified_at", "uri"], running))
 
 
-def instalments(pending: DataFrame, pending_bytes: int, budget_bytes: int) -> list[DataFrame]:
-    """One job's pending files in parts of about ``budget_bytes``, oldest first.
+def instalments(pending: DataFrame, files: int, pending_bytes: int, budget_bytes: int) -> list[DataFrame]:
+    """One job's pending files in parts of about ``budget_bytes`` and `FILES_PER_INSTALMENT` at most, oldest first.
 
     A run commits part by part. That bounds what the executors hold, and a stop late in a large
     backfill costs only the part that was under way.
     """
-    if pending_bytes <= budget_bytes:
+    if pending_bytes <= budget_bytes and files <= FILES_PER_INSTALMENT:
         return [pending]
-    queue = oldest_first(pending).withColumn("part", F.expr(f"bytes_before div {budget_bytes}"))
+    limits_passed = F.expr(f"bytes_before div {budget_bytes} + files_before div {FILES_PER_INSTALMENT}")
+    queue = oldest_first(pending).withColumn("part", limits_passed)
     return [queue.where(F.col("part") == part) for (part,) in sorted(queue.select("part").distinct().collect())]

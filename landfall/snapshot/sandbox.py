@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import cached_property, partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from landfall.runtime import concurrently, scratch_folder
 from landfall.schemas import PARTITION_COLUMN
 from landfall.snapshot.tables import Snapshot
 from landfall.storage import Stores, Table, ledger_table, quarantine_table, raw_table
-from landfall.storage.filesystem import FileSystem, task_filesystem
+from landfall.storage.filesystem import FileSystem
 from landfall.storage.stores import LEDGER_FOLDER, QUARANTINE_FOLDER
+from landfall.storage.task_files import TaskFiles
 
 
 class Sandbox:
@@ -77,35 +79,46 @@ class Sandbox:
 
     def deliver(self, landing_files: DataFrame, job_ids: Sequence[str]) -> None:
         """Let the executors write the rows of ``landing_files`` that lie in these jobs' folders as real files."""
+        self._write_files(self.relocated(landing_files, job_ids))
+
+    def deliver_blocks(self, blocks: DataFrame, job_ids: Sequence[str]) -> None:
+        """`deliver` files of any size, each given as blocks of ``content`` in the order of their ``block_id``."""
+        self._write_files(self.relocated(blocks, job_ids).repartition("uri").sortWithinPartitions("uri", "block_id"))
+
+    def relocated(self, files: DataFrame, job_ids: Sequence[str]) -> DataFrame:
+        """The rows whose ``uri`` lies in the folders of these jobs, with the ``uri`` that it has in the sandbox."""
         whole_folders = [
             replace(self.snapshot.job(job_id), source_pattern="*", source_subfolders=True) for job_id in job_ids
         ]
         for job_id in job_ids:
             self.files.make_folder(self.job(job_id).source_uri)
         within_folder = F.substr("uri", per_job(whole_folders, lambda job: len(job.source_folder) + 1))
-        (
-            landing_files.withColumn("job_id", F.explode(claiming_jobs(whole_folders, "uri")))
-            .select(F.concat_ws("/", F.lit(f"{self.root}/landing"), "job_id", within_folder).alias("uri"), "content")
-            .mapInArrow(_write_files, "files bigint")
-            .write.format("noop")
-            .mode("append")
-            .save()
-        )
+        claimed = files.withColumn("job_id", F.explode(claiming_jobs(whole_folders, "uri")))
+        return claimed.withColumn("uri", F.concat_ws("/", F.lit(f"{self.root}/landing"), "job_id", within_folder))
+
+    def discard(self, folder: str) -> None:
+        """Delete a folder within the sandbox, all of which this run has made."""
+        if not self.files.qualify(folder).startswith(f"{self.root}/"):
+            raise ValueError(f"{folder} does not belong to the sandbox")
+        self.files.remove_own(folder)
 
     def _restore_raw(self, dataset: str) -> None:
         self.raw(dataset).append(self.snapshot.raw(dataset).hint("rebalance", PARTITION_COLUMN))
 
-
-def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A retried task writes the same bytes to the same addresses again."""
-    folders = {}
-    for batch in batches:
-        for uri, content in zip(batch["uri"].to_pylist(), batch["content"]):
-            folder, name = posixpath.split(uri)
-            if folder not in folders:
-                folders[folder] = task_filesystem(folder)
-                folders[folder][0].create_dir(folders[folder][1])
-            filesystem, path = folders[folder]
-            with filesystem.open_output_stream(f"{path}/{name}", compression=None) as file:
-                file.write(content.as_buffer())
-        yield pa.record_batch({"files": [batch.num_rows]})
+    def _write_files(self, files: DataFrame) -> None:
+        """Neighbouring rows with one ``uri`` make one file. A retried task writes the same bytes again."""
+        storage = TaskFiles.of(self.spark)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folders, rows = {}, (row for batch in batches for row in zip(batch["uri"].to_pylist(), batch["content"]))
+            for (folder, name), parts in groupby(rows, lambda row: posixpath.split(row[0])):
+                if folder not in folders:
+                    folders[folder] = storage.locate(folder)
+                    folders[folder][0].create_dir(folders[folder][1])
+                filesystem, path = folders[folder]
+                with filesystem.open_output_stream(f"{path}/{name}", compression=None) as file:
+                    for _, content in parts:
+                        file.write(content.as_buffer())
+            yield pa.record_batch({"folders": [len(folders)]})
+
+        files.select("uri", "content").mapInArrow(write, "folders bigint").write.format("noop").mode("append").save()

@@ -32,6 +32,7 @@ class Snapshot:
 
     They are ``ingest_jobs``, ``landing_files`` (one row per file, with its bytes), ``file_ledger``,
     ``quarantine``, ``run_log`` and one ``raw_<dataset>`` for every dataset that has been loaded.
+    It may also have ``added_jobs``, whose files lie in tables of their own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -45,12 +46,21 @@ class Snapshot:
     @cached_property
     def jobs(self) -> list[Job]:
         """All jobs, ordered by id. Loads and reports on a snapshot both take the files' bytes as they are."""
-        jobs = jobs_from_table(self._read("ingest_jobs", JOBS_SCHEMA))
-        return [replace(job, decompress=False) for job in jobs]
+        return self._jobs("ingest_jobs")
+
+    @cached_property
+    def added_jobs(self) -> list[Job]:
+        """Further jobs, which have never run and which reports leave out."""
+        return self._jobs("added_jobs")
 
     def job(self, job_id: str) -> Job:
-        """The job with this id."""
-        return select_jobs(self.jobs, [job_id])[0]
+        """The job, or else the added job, with this id."""
+        is_usual = any(job.job_id == job_id for job in self.jobs)
+        return select_jobs(self.jobs if is_usual else self.added_jobs, [job_id])[0]
+
+    def table(self, name: str) -> DataFrame:
+        """Any table, with the columns that it has."""
+        return self.spark.read.parquet(self.location(name))
 
     @cached_property
     def landing_files(self) -> DataFrame:
@@ -85,7 +95,7 @@ class Snapshot:
 
     def raw(self, dataset: str) -> DataFrame:
         """The raw table of one dataset."""
-        return self.spark.read.parquet(self.location(_RAW_PREFIX + dataset))
+        return self.table(_RAW_PREFIX + dataset)
 
     def committed(self, dataset: str) -> DataFrame:
         """The rows of a raw table whose file the ledger has as loaded."""
@@ -107,5 +117,8 @@ class Snapshot:
         """The jobs whose dataset has a raw table."""
         return [job for job in self.jobs if job.dataset in self.datasets]
 
+    def _jobs(self, table: str) -> list[Job]:
+        return [replace(job, decompress=False) for job in jobs_from_table(self._read(table, JOBS_SCHEMA))]
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(table))

@@ -9,14 +9,20 @@ Data Analytics" (SIGMOD 2019), who describe this as the two-pass approach.
 import re
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.pieces import byte_ranges, deal_pieces, over_earlier_pieces, unchanged_file, with_fetched_content
-from landfall.storage.filesystem import open_in_task
+from landfall.sources.pieces import (
+    byte_ranges,
+    deal_pieces,
+    over_earlier_pieces,
+    up_to_next_piece,
+    with_fetched_content,
+    with_finding,
+)
 
-_OUTLINE_TYPE = "quotes bigint, cases array<struct<depth_change bigint, object_at bigint, object_depth bigint>>"
+_OUTLINE_TYPE = "struct<quotes bigint, cases array<struct<depth_change bigint, object_at bigint, object_depth bigint>>>"
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
 _JSON_SPACE = b" \t\r\n"
 
@@ -26,32 +32,23 @@ def fetch_array_pieces(listing: DataFrame, piece_bytes: int, tasks: int) -> Data
 
     If all pieces are arrays of objects, so is the document. If one is not, the document must be read whole.
     """
-    outline = F.pandas_udf(_outlines, _OUTLINE_TYPE).asNondeterministic()
-    in_order = Window.partitionBy("job_id", "uri").orderBy("piece")
     pieces = (
-        byte_ranges(listing, F.lit(piece_bytes), tasks)
-        .withColumn("_outline", outline("uri", "piece", "_length"))
+        with_finding(byte_ranges(listing, piece_bytes, tasks), "_outline", _OUTLINE_TYPE, _outline)
         .withColumn("_case", F.get("_outline.cases", (over_earlier_pieces("_outline.quotes") % 2).cast("int")))
         .withColumn("_depth", over_earlier_pieces("_case.depth_change") + F.col("_case.object_depth"))
-        .where("piece = 0 or _depth = 1")
-        .withColumn("_start", F.expr("if(piece = 0, 0, _case.object_at)"))
-        .withColumn("_end", F.coalesce(F.lead("_start").over(in_order), "size_bytes"))
+        .withColumn("_start", F.expr("case when piece = 0 then 0 when _depth = 1 then _case.object_at end"))
         .drop("_outline", "_case", "_depth")
     )
-    return with_fetched_content(deal_pieces(pieces, tasks), listing.columns, _read_elements)
+    return with_fetched_content(deal_pieces(up_to_next_piece(pieces), tasks), listing.columns, _read_elements)
 
 
-def _outlines(uris: pd.Series, pieces: pd.Series, lengths: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_outline, uris, pieces * lengths, lengths), columns=["quotes", "cases"])
-
-
-def _outline(uri: str, start: int, length: int) -> tuple[int, list[dict]]:
+def _outline(file: pa.NativeFile, piece: dict) -> tuple[int, list[dict]]:
     """A range's quotes, and its brackets if it starts outside a string and if it starts inside one."""
-    with open_in_task(uri) as file:
-        # The range is widened over backslashes, so that no escape is cut in two.
-        while start and file.read_at(1, start - 1) == b"\\":
-            start, length = start - 1, length + 1
-        codes = np.frombuffer(_ESCAPE.sub(b"__", file.read_at(length, start)), np.uint8)
+    start, length = piece["piece"] * piece["_length"], piece["_length"]
+    # The range is widened over backslashes, so that no escape is cut in two.
+    while start and file.read_at(1, start - 1) == b"\\":
+        start, length = start - 1, length + 1
+    codes = np.frombuffer(_ESCAPE.sub(b"__", file.read_at(length, start)), np.uint8)
     offsets = np.flatnonzero(np.isin(codes, list(b'"[]{}')))
     marks = codes[offsets]
     is_quote = marks == ord('"')
@@ -69,9 +66,8 @@ def _outline(uri: str, start: int, length: int) -> tuple[int, list[dict]]:
     return int(is_quote.sum()), [case(is_even), case(~is_even)]
 
 
-def _read_elements(piece: dict) -> bytes:
-    with unchanged_file(piece) as file:
-        elements = file.read_at(piece["_end"] - piece["_start"], piece["_start"])
+def _read_elements(file: pa.NativeFile, piece: dict) -> bytes:
+    elements = file.read_at(piece["_end"] - piece["_start"], piece["_start"])
     if piece["_end"] < piece["size_bytes"]:
         before, _, after = elements.rpartition(b",")
         if before.rstrip(_JSON_SPACE).endswith(b"}") and not after.strip(_JSON_SPACE):

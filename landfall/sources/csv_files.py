@@ -1,6 +1,6 @@
 """Read CSV files, each under its own header, without leaving the JVM and without a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +57,22 @@ def with_records(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
     return files.select("*", F.inline(F.transform(F.array(split_records(text, dialect)), described))).drop("content")
 
 
+def delimiter_bytes(jobs: Sequence[Job]) -> Column:
+    """A file's delimiter as it is stored, in an encoding that extends ASCII."""
+
+    def encoded(options: tuple[str | None, str]) -> Column:
+        delimiter, encoding = options
+        mark = "".encode(encoding)
+        return _by_delimiter(delimiter, lambda text: F.lit(text.encode(encoding).removeprefix(mark)))
+
+    return per_job(jobs, lambda job: (job.csv_delimiter, job.csv_encoding), encoded)
+
+
 def _dialect(delimiter: str | None, multiline: bool) -> Column:
+    return _by_delimiter(delimiter, lambda text: csv_dialect(text, multiline))
+
+
+def _by_delimiter(delimiter: str | None, build: Callable[[str], Column]) -> Column:
     if delimiter is not None:
-        return csv_dialect(delimiter, multiline)
-    is_tsv = has_extension(unpacked_name("file_name"), "tsv")
-    return F.when(is_tsv, csv_dialect("\t", multiline)).otherwise(csv_dialect(",", multiline))
+        return build(delimiter)
+    return F.when(has_extension(unpacked_name("file_name"), "tsv"), build("\t")).otherwise(build(","))

@@ -3,9 +3,11 @@
 import hashlib
 from collections.abc import Sequence
 from contextlib import ExitStack
+from dataclasses import replace
+from functools import cached_property
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import Job
@@ -15,16 +17,16 @@ from landfall.functions.times import utc_time
 from landfall.runtime import checkpoint
 from landfall.sources.groups import FileGroup
 from landfall.sources.landing import INVENTORY_COLUMNS, Landing, assign_jobs
-from landfall.sources.large_files import read_large
-from landfall.sources.sieve import passes, sieve_of_files
+from landfall.sources.large_files import read_in_parts
+from landfall.sources.pieces import with_finding
+from landfall.sources.sieve import passes, summary_of_files
 from landfall.storage import Table
-from landfall.storage.filesystem import COPY_BYTES, FileSystem, listed_files, literal_path, open_in_task
+from landfall.storage.filesystem import FileSystem, scan_files
+from landfall.storage.task_files import COPY_BYTES
 
 PIECE_BYTES_SETTING = "spark.landfall.pieceBytes"
 DEFAULT_PIECE_BYTES = 8 * 2**20
 
-SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-
 # What the storage tells about a file without opening it.
 _VERSION = ["uri", "modified_at", "size_bytes"]
 
@@ -42,21 +44,24 @@ class StoredLanding(Landing):
 
     def inventory(self) -> DataFrame:
         """One row per job and file of that job."""
-        named = self._hashed().withColumn("file_name", file_name("uri"))
+        named = self.hashed.withColumn("file_name", file_name("uri"))
         return assign_jobs(named, self.jobs, "head").selectExpr(*INVENTORY_COLUMNS)
 
-    def _hashed(self) -> DataFrame:
+    @cached_property
+    def hashed(self) -> DataFrame:
+        """Address, time, size, ``content_hash`` and ``head`` of every file."""
         return self._fingerprints(self._files, self._stored)
 
     def _fingerprints(self, small_files: DataFrame, listed: DataFrame) -> DataFrame:
-        """``content_hash`` and ``head`` of the ``small_files``, and of those ``listed`` files that are large."""
+        """`hashed` for the ``small_files``, and for those ``listed`` files that are large."""
         head = F.substring("content", 1, MAGIC_LENGTH)
         small = small_files.select(*_VERSION, content_hash("content").alias("content_hash"), head.alias("head"))
-        large = listed.where(f"size_bytes > {self.piece_bytes}").withColumn("fingerprint", stored_fingerprint("uri"))
-        return small.unionByName(large.selectExpr(*_VERSION, "fingerprint.*"))
+        return small.unionByName(streamed_fingerprints(listed.where(f"size_bytes > {self.piece_bytes}")))
 
     def _read_group(self, group: FileGroup, held: ExitStack | None) -> DataFrame:
-        return read_large(group, self.piece_bytes, held) if group.is_large else super()._read_group(group, held)
+        if group.is_large or (group.kind == "parquet" and not group.is_packed):
+            return read_in_parts(group, self.piece_bytes, held)
+        return super()._read_group(group, held)
 
     def _with_content(self, group: FileGroup) -> DataFrame:
         unchanged = content_hash("content") == F.col("content_hash")
@@ -67,8 +72,6 @@ class StoredLanding(Landing):
 class FolderLanding(StoredLanding):
     """The jobs' landing folders as they are listed at this moment. A missing folder is an error.
 
-    As everywhere in Spark, subfolders whose name starts with a dot or an underscore are passed over.
-
     Args:
         catalog: A `landfall.storage.catalog_table` in which to remember hashes. A file is then only
             hashed again if its size or modification time has changed.
@@ -76,29 +79,51 @@ class FolderLanding(StoredLanding):
 
     def __init__(self, spark: SparkSession, jobs: Sequence[Job], catalog: Table | None = None):
         jobs = [located(spark, job) for job in jobs]
-        folders = _outermost({job.source_folder for job in jobs})
-        self._scan = spark.read.load(list(map(literal_path, folders)), "binaryFile", **SCAN_OPTIONS)
+        roots, empty_files = _what_scans_miss(spark, jobs)
+        self._empty = empty_files.where(claimed_by_any(jobs, "uri"))
         self._catalog = catalog
-        super().__init__(stored_files(self._scan), jobs)
+        super().__init__(stored_files(scan_files(spark, roots, "binaryFile")), jobs)
 
-    def _hashed(self) -> DataFrame:
-        """A scan yields no row for an empty file, so those come from the listing, without a ``modified_at``."""
-        hashed = super()._hashed() if self._catalog is None else self._from_catalog()
-        files = listed_files(self._scan).join(hashed.hint("shuffle_hash"), "uri", "left")
-        return files.fillna({"size_bytes": 0, "content_hash": EMPTY_CONTENT_HASH})
-
-    def _from_catalog(self) -> DataFrame:
-        """Hash the files that the catalog lacks and add them to it."""
-        listed = self._stored.select(*_VERSION)
+    @cached_property
+    def hashed(self) -> DataFrame:
+        """Each file also has a ``state``: to the catalog it was ``new``, ``changed`` or ``unchanged``."""
+        if self._catalog is None:
+            return self._hash_all()
         with self._catalog.locked():
-            unknown = checkpoint(listed.join(self._catalog.read(), _VERSION, "left_anti"))
-            sieve = unknown.agg(sieve_of_files()).collect()[0][0]
-            if sieve.oldest is not None:
-                # The rows are tiny, but each large file among them is a long piece of work.
-                dealt = unknown.repartition(self.spark.sparkContext.defaultParallelism)
-                hashed = self._fingerprints(self._files.where(passes(sieve)), dealt)
-                self._catalog.append(checkpoint(hashed).join(unknown, "uri", "left_semi").hint("rebalance"))
-            return self._catalog.read().join(listed, _VERSION, "left_semi")
+            if self._catalog.has_data():
+                return self._hash_what_changed()
+            hashed = checkpoint(self._hash_all().hint("rebalance"))
+            self._catalog.append(hashed.drop("state"))
+            return hashed
+
+    def _hash_all(self) -> DataFrame:
+        return self._with_empty(self._fingerprints(self._files, self._stored)).withColumn("state", F.lit("new"))
+
+    def _with_empty(self, hashed: DataFrame) -> DataFrame:
+        empty = self._empty.withColumns({"content_hash": F.lit(EMPTY_CONTENT_HASH), "head": F.lit(b"")})
+        return hashed.unionByName(empty)
+
+    def _hash_what_changed(self) -> DataFrame:
+        entries = self._catalog.read().select("uri", F.struct("*").alias("entry"))
+        state = (
+            F.when(F.isnull("entry"), "new")
+            .when(F.expr("entry.modified_at = modified_at and entry.size_bytes = size_bytes"), "unchanged")
+            .otherwise("changed")
+        )
+        listed = self._stored.select(*_VERSION).unionByName(self._empty).join(entries, "uri", "left")
+        compared = checkpoint(listed.select(*_VERSION, "entry.content_hash", "entry.head", state.alias("state")))
+        unknown = compared.where("state != 'unchanged'")
+        summary, changed = unknown.agg(summary_of_files(), F.expr("count_if(state = 'changed')")).collect()[0]
+        if not summary.files:
+            return compared
+        # The rows are tiny, but each large file among them is a long piece of work.
+        dealt = unknown.repartition(self.spark.sparkContext.defaultParallelism)
+        hashed = checkpoint(self._with_empty(self._fingerprints(self._files.where(passes(unknown, summary)), dealt)))
+        fresh = hashed.join(unknown.select("uri", "state"), "uri")
+        if changed:
+            self._catalog.delete(unknown.where("state = 'changed'").select("uri"))
+        self._catalog.append(fresh.drop("state").hint("rebalance"))
+        return compared.where("state = 'unchanged'").unionByName(fresh)
 
 
 def piece_bytes(spark: SparkSession) -> int:
@@ -107,11 +132,14 @@ def piece_bytes(spark: SparkSession) -> int:
 
 
 def located(spark: SparkSession, job: Job) -> Job:
-    """The job with the full address of its landing folder, as scans report it. A missing folder is an error."""
+    """The job with the full address of its landing folder, as scans report it. A missing source is an error."""
     files = FileSystem(spark, job.source_uri)
     if not files.exists(job.source_uri):
         raise FileNotFoundError(f"the landing folder {job.source_uri} does not exist")
-    return job.reading_from(files.qualify(job.source_uri))
+    if files.is_folder(job.source_uri):
+        return job.reading_from(files.qualify(job.source_uri))
+    folder, _, name = files.qualify(job.source_uri).rpartition("/")
+    return replace(job.reading_from(f"{folder}/"), source_object=name)
 
 
 def stored_files(scan: DataFrame) -> DataFrame:
@@ -124,24 +152,39 @@ def stored_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def stored_fingerprint(uri: Column | str) -> Column:
-    """The ``content_hash`` and the ``head`` of a stored file of any size, which is read as a stream."""
-    # Spark never copies a nondeterministic expression into a filter or a join, so the file is read once.
-    return F.pandas_udf(_streamed_fingerprints, "content_hash string, head binary").asNondeterministic()(uri)
+def streamed_fingerprints(files: DataFrame) -> DataFrame:
+    """Address, time, size, ``content_hash`` and ``head`` of `stored_files` of any size, each read as a stream."""
+    listed = files.selectExpr(*_VERSION, "modified_at as listed_with")
+    hashed = with_finding(listed, "fingerprint", "struct<content_hash string, head binary>", _fingerprint)
+    return hashed.select(*_VERSION, "fingerprint.*")
 
 
-def _outermost(folders: set[str]) -> list[str]:
-    """The folders that lie within none of the others, so that no file is listed twice."""
-    return sorted(folder for folder in folders if not folder.startswith(tuple(folders - {folder})))
+def _fingerprint(file: pa.NativeFile, row: dict) -> dict:
+    head = file.read(MAGIC_LENGTH)
+    digest = hashlib.sha256(head)
+    while data := file.read(COPY_BYTES):
+        digest.update(data)
+    return {"content_hash": digest.hexdigest(), "head": head}
 
 
-def _streamed_fingerprints(uris: pd.Series) -> pd.DataFrame:
-    def fingerprint(uri: str) -> tuple[str, bytes]:
-        with open_in_task(uri) as file:
-            head = file.read(MAGIC_LENGTH)
-            digest = hashlib.sha256(head)
-            while data := file.read(COPY_BYTES):
-                digest.update(data)
-        return digest.hexdigest(), head
+def _what_scans_miss(spark: SparkSession, jobs: Sequence[Job]) -> tuple[list[str], DataFrame]:
+    """The roots from which a scan reaches all files of the jobs, and the empty files, for which it has no row.
 
-    return pd.DataFrame(map(fingerprint, uris), columns=["content_hash", "head"])
+    A scan passes over subfolders whose name starts with a dot or an underscore, unless they are roots.
+    """
+    roots, empty = set(), {}
+    for job in jobs:
+        files, starts = FileSystem(spark, job.source_uri), [job.source_uri]
+        if job.source_object:
+            wanted = job.source_folder + job.source_object
+            starts = [entry.address for entry in files.entries(starts) if entry.address.startswith(wanted)]
+        roots.update(starts)
+        for entry in files.walk(starts) if job.takes_subfolders else files.entries(starts):
+            if entry.is_folder and job.takes_subfolders and entry.name.startswith((".", "_")):
+                roots.add(entry.address)
+            elif not entry.is_folder and not entry.size_bytes:
+                empty[entry.address] = entry.modified_millis
+    times = pa.array(empty.values(), pa.timestamp("ms")).cast(pa.timestamp("us"))
+    listing = pa.table([pa.array(empty.keys(), pa.string()), times], _VERSION[:2])
+    empty_files = spark.createDataFrame(listing, "uri string, modified_at timestamp_ntz")
+    return sorted(roots), empty_files.selectExpr("*", "0L as size_bytes")

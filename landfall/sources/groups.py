@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.operators.skew import row_bytes
+from landfall.operators.joins import salted_join
+from landfall.operators.skew import fits_broadcast, row_bytes
 from landfall.runtime import cached
 from landfall.sources.csv_files import read_csv
 from landfall.sources.json_files import read_json
 from landfall.sources.packed import UNPACKED_PER_PACKED_BYTE
 from landfall.sources.parquet_files import read_parquet
-from landfall.sources.sieve import sieve_of_files
+from landfall.sources.sieve import summary_of_files
 
 LEAST_BYTES_PER_TASK = 4 * 2**20
 MOST_BYTES_PER_TASK = 128 * 2**20
@@ -37,7 +38,7 @@ class FileGroup:
         is_large: Each is too much for one task.
         size_bytes: About how much text they hold.
         listing_bytes: About how much memory their listing takes.
-        sieve: Their `landfall.sources.sieve`.
+        summary: What a `landfall.sources.sieve` for them starts from.
     """
 
     listing: DataFrame
@@ -48,7 +49,7 @@ class FileGroup:
     files: int
     size_bytes: int
     listing_bytes: int
-    sieve: Row
+    summary: Row
 
     @property
     def tasks(self) -> int:
@@ -57,6 +58,22 @@ class FileGroup:
         wanted = TASKS_PER_CORE * self.listing.sparkSession.sparkContext.defaultParallelism
         return math.ceil(max(work / MOST_BYTES_PER_TASK, min(work / LEAST_BYTES_PER_TASK, wanted)))
 
+    @property
+    def dealt(self) -> DataFrame:
+        """The listing spread over tasks, for work that opens each file."""
+        return self.listing.repartition(min(self.files, self.tasks))
+
+    def addresses(self) -> list[str]:
+        """The files as a source of Spark must be given them."""
+        return sorted({uri for (uri,) in self.listing.select("uri").collect()})
+
+    def described(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add to rows with a ``uri`` the columns of the listing that they lack."""
+        listing = self.listing.drop(*set(rows.columns) - {"uri"})
+        if fits_broadcast(rows.sparkSession, self.listing_bytes):
+            return rows.join(F.broadcast(listing), "uri")
+        return salted_join(rows, listing, ["uri"], "inner", spread_by=spread_by)
+
     def parse(self, files: DataFrame) -> DataFrame:
         """The blocks in the ``content`` of the group's files, or of their pieces."""
         if self.kind == "parquet":
@@ -69,24 +86,31 @@ def hold(blocks: DataFrame, held: ExitStack | None) -> DataFrame:
     return blocks if held is None else held.enter_context(cached(blocks))
 
 
+def text_bytes() -> Column:
+    """About how much text the file of an inventory row holds."""
+    return _unpacked_bytes() * F.expr(f"if(detected_format = 'parquet', {TEXT_PER_PARQUET_BYTE}, 1)")
+
+
 def group_files(inventory: DataFrame, jobs: Sequence[Job], piece_bytes: float) -> list[FileGroup]:
     """The groups among the inventory's files that are not empty. A file is large above ``piece_bytes``."""
-    unpacked_bytes = F.expr(f"size_bytes * nvl2(codec, {UNPACKED_PER_PACKED_BYTE}, 1)")
-    text_bytes = unpacked_bytes * F.expr(f"if(detected_format = 'parquet', {TEXT_PER_PARQUET_BYTE}, 1)")
     ways = {
         "kind": F.col("detected_format"),
         "is_packed": F.isnotnull("codec"),
-        "is_large": unpacked_bytes > piece_bytes,
+        "is_large": _unpacked_bytes() > piece_bytes,
     }
-    filled = inventory.selectExpr("*", "0L as piece").where("size_bytes > 0")
+    filled = inventory.selectExpr("*", "0L as piece", "modified_at as listed_with").where("size_bytes > 0")
     measured = filled.groupBy(*(way.alias(name) for name, way in ways.items())).agg(
         F.expr("count(*) as files"),
-        F.sum(text_bytes).alias("size_bytes"),
+        F.sum(text_bytes()).alias("size_bytes"),
         F.sum(row_bytes(inventory.columns)).alias("listing_bytes"),
-        sieve_of_files().alias("sieve"),
+        summary_of_files().alias("summary"),
     )
 
     def members(group: Row) -> DataFrame:
         return filled.where(F.struct(*ways.values()) == F.struct(*(F.lit(group[name]) for name in ways)))
 
     return [FileGroup(members(group), jobs, **group.asDict()) for group in sorted(measured.collect())]
+
+
+def _unpacked_bytes() -> Column:
+    return F.expr(f"size_bytes * nvl2(codec, {UNPACKED_PER_PACKED_BYTE}, 1)")

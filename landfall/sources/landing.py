@@ -110,7 +110,8 @@ class Landing:
 
     def _with_content(self, group: FileGroup) -> DataFrame:
         """The group's files with their bytes, which stay where the scan finds them if the listing is small."""
-        candidates = self._files.where(claimed_by_any(self.jobs, "uri") & passes(group.sieve)).select("uri", "content")
+        is_candidate = claimed_by_any(self.jobs, "uri") & passes(group.listing, group.summary)
+        candidates = self._files.where(is_candidate).select("uri", "content")
         if fits_broadcast(self.spark, group.listing_bytes):
             return candidates.join(F.broadcast(group.listing), "uri").coalesce(group.tasks)
         return candidates.repartition(group.tasks, "uri").join(group.listing.hint("shuffle_hash"), "uri")

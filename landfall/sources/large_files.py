@@ -1,9 +1,9 @@
-"""Read stored files that are too large for one task."""
+"""Read stored files in parts: text that is too large for one task, and Parquet of any size."""
 
 from contextlib import ExitStack
 from dataclasses import replace
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,39 +13,60 @@ from landfall.operators.joins import lookup_join
 from landfall.operators.union import union_all
 from landfall.runtime import checkpoint, scratch_folder
 from landfall.sources.array_pieces import fetch_array_pieces
+from landfall.sources.csv_files import delimiter_bytes
 from landfall.sources.groups import FileGroup, hold
+from landfall.sources.line_pieces import UNPACKED_BY_NAME, scan_line_pieces
 from landfall.sources.packed import plain_copies
 from landfall.sources.parquet_files import read_row_groups
-from landfall.sources.pieces import fetch_pieces, number_through_pieces
-from landfall.storage.filesystem import FileSystem, open_in_task
+from landfall.sources.parquet_scans import scan_by_layout
+from landfall.sources.pieces import confirm_unchanged, number_through_pieces, with_fetched_content, with_finding
+from landfall.sources.quoted_pieces import fetch_quoted_pieces
+from landfall.storage.filesystem import FileSystem
 
 _LOOK_AHEAD_BYTES = 2**20
 
 
-def read_large(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
-    """The blocks of a group of large files. With ``held``, their records are numbered through whole files."""
-    if group.is_packed or (group.kind == "csv" and any(map(_wide_encoding, group.jobs))):
-        group = _as_plain_copies(group, held)
+def read_in_parts(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
+    """The blocks of a group of files. With ``held``, their records are numbered through whole files.
+
+    No task sees enough of such a file to check its hash. Instead, ``held`` fails at its end if a
+    file's size or modification time is no longer the one with which it was hashed.
+    """
+    if held is not None:
+        held.push(lambda failure, *_: None if failure else confirm_unchanged(group.dealt))
+    if group.is_packed or (group.kind == "csv" and any(map(_foreign_encoding, group.jobs))):
+        return _read_copies(group, piece_bytes, held)
+    return _read_plain(group, piece_bytes, held)
+
+
+def _read_plain(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
     if group.kind == "parquet":
-        blocks = hold(read_row_groups(group.listing, piece_bytes, group.tasks), held)
-    else:
-        blocks = (_read_lines if group.kind == "csv" else _read_json)(group, piece_bytes, held)
-    return blocks if held is None else number_through_pieces(blocks)
+        return _read_parquet(group, piece_bytes, held)
+    spans_lines = per_job(group.jobs, lambda job: job.csv_multiline if group.kind == "csv" else job.json_multiline)
+    files = checkpoint(with_finding(group.dealt.withColumn("_spans_lines", spans_lines), "_way", "string", _way_to_cut))
+    readers = {"lines": _read_lines, "quoted": _read_quoted, "document": _read_documents, "copy": _read_copies}
+    parts = []
+    for (way,) in files.select("_way").distinct().collect():
+        alike = replace(group, listing=files.where(F.col("_way") == way).drop("_spans_lines", "_way"))
+        parts.append(readers[way](alike, piece_bytes, held))
+    return union_all(parts)
+
+
+def _read_parquet(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
+    scanned, others = scan_by_layout(group)
+    if others is None:
+        return scanned
+    decoded = _numbered(hold(read_row_groups(others, piece_bytes, group.tasks), held), held)
+    return decoded if scanned is None else scanned.unionByName(decoded.select(*scanned.columns))
 
 
 def _read_lines(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
-    return hold(group.parse(fetch_pieces(group.listing, group.jobs, group.kind, piece_bytes, group.tasks)), held)
+    return _numbered(hold(group.parse(scan_line_pieces(group, piece_bytes)), held), held)
 
 
-def _read_json(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
-    """A file is a single document if its job says so, and also if it has only one line."""
-    is_document = per_job(group.jobs, lambda job: job.json_multiline) | F.pandas_udf(_are_one_line, "boolean")("uri")
-    files = checkpoint(group.listing.repartition(min(group.files, group.tasks)).withColumn("is_document", is_document))
-    parts = []
-    for (documents,) in files.select("is_document").distinct().collect():
-        alike = replace(group, listing=files.where(F.col("is_document") == documents).drop("is_document"))
-        parts.append((_read_documents if documents else _read_lines)(alike, piece_bytes, held))
-    return union_all(parts)
+def _read_quoted(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
+    pieces = fetch_quoted_pieces(group.listing, delimiter_bytes(group.jobs), piece_bytes, group.tasks)
+    return _numbered(hold(group.parse(pieces), held), held)
 
 
 def _read_documents(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
@@ -53,38 +74,51 @@ def _read_documents(group: FileGroup, piece_bytes: int, held: ExitStack | None)
     file = ["job_id", "uri"]
     blocks = hold(group.parse(fetch_array_pieces(group.listing, piece_bytes, group.tasks)), held)
     others = checkpoint(blocks.where("malformed > 0").select(*file).distinct())
-    if others.isEmpty():
-        return blocks
-    whole = _read_lines(replace(group, listing=group.listing.join(others, file, "left_semi")), piece_bytes, held)
-    return lookup_join(blocks, others, file, "left_anti", spread_by="piece").unionByName(whole)
+    if not others.isEmpty():
+        listing = replace(group, listing=group.listing.join(others, file, "left_semi")).dealt
+        whole = hold(group.parse(with_fetched_content(listing, listing.columns, lambda stored, _: stored.read())), held)
+        blocks = lookup_join(blocks, others, file, "left_anti", spread_by="piece").unionByName(whole)
+    return _numbered(blocks, held)
 
 
-def _as_plain_copies(group: FileGroup, held: ExitStack | None) -> FileGroup:
-    """The group with copies that can be cut at any line feed in place of its files. They last as long as ``held``."""
+def _read_copies(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
+    """Read copies that can be cut at any line feed in place of the files. They last as long as ``held``."""
     spark = group.listing.sparkSession
     folder = scratch_folder(spark, "plain-copies")
     files = FileSystem(spark, folder)
     files.make_folder(folder)
     if held is not None:
         held.callback(files.remove_own, folder)
-    encoding = per_job(group.jobs, lambda job: _wide_encoding(job) if group.kind == "csv" else None).cast("string")
-    copies = plain_copies(group.listing, encoding, files.qualify(folder), min(group.files, group.tasks))
-    jobs = [replace(job, csv_encoding="utf-8") if _wide_encoding(job) else job for job in group.jobs]
-    return replace(group, listing=copies, jobs=jobs, is_packed=False)
+    encoding = per_job(group.jobs, lambda job: _foreign_encoding(job) if group.kind == "csv" else None).cast("string")
+    copies = plain_copies(group.dealt, encoding, files.qualify(folder))
+    jobs = [replace(job, csv_encoding="utf-8") if _foreign_encoding(job) else job for job in group.jobs]
+    return _read_plain(replace(group, listing=copies, jobs=jobs, is_packed=False), piece_bytes, held)
+
+
+def _numbered(blocks: DataFrame, held: ExitStack | None) -> DataFrame:
+    return blocks if held is None else number_through_pieces(blocks)
+
 
+def _foreign_encoding(job: Job) -> str | None:
+    """The job's CSV encoding if, as in UTF-16 or Shift JIS, a byte below 128 need not be that ASCII character."""
+    marks = '\n",|'
+    probes = (bytes([lead]) + mark.encode() for lead in range(128, 256) for mark in marks)
+    is_transparent = all(probe.decode(job.csv_encoding, "replace").endswith(chr(probe[1])) for probe in probes)
+    return None if is_transparent else job.csv_encoding
 
-def _wide_encoding(job: Job) -> str | None:
-    """The job's CSV encoding if, as in UTF-16, a quote or a line feed is not the byte that it is in ASCII."""
-    return None if '"\n'.encode(job.csv_encoding).endswith(b'"\n') else job.csv_encoding
 
+def _way_to_cut(file: pa.NativeFile, row: dict) -> str:
+    is_json, size = row["detected_format"] == "json", file.size()
+    if row["_spans_lines"] or (is_json and _is_one_line(file)):
+        return "document" if is_json else "quoted"
+    # The text source would not tell whether a last carriage return belongs to a line end.
+    is_misread = row["uri"].lower().endswith(UNPACKED_BY_NAME) or (size and file.read_at(1, size - 1) == b"\r")
+    return "copy" if is_misread else "lines"
 
-def _are_one_line(uris: pd.Series) -> pd.Series:
-    def is_one_line(uri: str) -> bool:
-        with open_in_task(uri) as file:
-            before_last_byte = max(file.size() - 1, 0)
-            while data := file.read(min(_LOOK_AHEAD_BYTES, before_last_byte - file.tell())):
-                if b"\n" in data:
-                    return False
-        return True
 
-    return uris.map(is_one_line)
+def _is_one_line(file: pa.NativeFile) -> bool:
+    before_last_byte = max(file.size() - 1, 0)
+    while data := file.read(min(_LOOK_AHEAD_BYTES, before_last_byte - file.tell())):
+        if b"\n" in data:
+            return False
+    return True

@@ -2,14 +2,18 @@
 
 import io
 import uuid
+from codecs import BOM_UTF8
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.text import with_byte_order
 from landfall.runtime import checkpoint
-from landfall.storage.filesystem import COPY_BYTES, naming_file, open_in_task, task_filesystem
+from landfall.sources.pieces import with_finding
+from landfall.storage.task_files import COPY_BYTES, TaskFiles, naming_file
 
 # What a compressed text file is assumed to grow to, when its tasks are sized.
 UNPACKED_PER_PACKED_BYTE = 8
@@ -25,15 +29,28 @@ def try_unpack(content: Column, codec: Column) -> Column:
     return F.pandas_udf(_unpacked_or_null, "binary")(F.when(F.isnotnull(codec), content), codec)
 
 
-def plain_copies(listing: DataFrame, encoding: Column, folder: str, tasks: int) -> DataFrame:
+def plain_copies(listing: DataFrame, encoding: Column, folder: str) -> DataFrame:
     """Stream large stored files into copies in ``folder``, and point ``uri`` and ``size_bytes`` at those.
 
     A file is unpacked if it has a ``codec``, and turned into UTF-8 if it has an ``encoding``. It can
     only be read from its start, but its copy can be parsed by many tasks.
     """
-    copy = F.pandas_udf(_copies, "uri string, size_bytes bigint").asNondeterministic()
-    copied = checkpoint(listing.repartition(tasks).withColumn("copy", copy("uri", "codec", encoding, F.lit(folder))))
-    return copied.selectExpr("* except (uri, size_bytes, copy)", "copy.*")
+    storage = TaskFiles.of(listing.sparkSession)
+
+    def copy(stored: pa.NativeFile, row: dict) -> dict:
+        # Each attempt of a task writes a file of its own.
+        address, data = f"{folder}/{uuid.uuid4().hex}", b""
+        filesystem, path = storage.locate(address)
+        with filesystem.open_output_stream(path) as plain:
+            for data in _plain_bytes(stored, row["codec"], row["_encoding"]):
+                plain.write(data)
+            # A last carriage return is text, and a line end after it makes that plain to every reader.
+            plain.write(b"\r\n" if data.endswith(b"\r") else b"")
+            return {"uri": address, "size_bytes": plain.tell()}
+
+    described = "struct<uri string, size_bytes bigint, listed_with timestamp_ntz>"
+    copied = checkpoint(with_finding(listing.withColumn("_encoding", encoding), "copy", described, copy))
+    return copied.selectExpr("* except (uri, size_bytes, listed_with, _encoding, copy)", "copy.*")
 
 
 def _unpack(content: bytes, codec: str) -> bytes:
@@ -58,16 +75,14 @@ def _unpacked(uris: pd.Series, contents: pd.Series, codecs: pd.Series) -> pd.Ser
     return pd.Series(map(unpack, uris, contents, codecs), dtype=object)
 
 
-def _copies(uris: pd.Series, codecs: pd.Series, encodings: pd.Series, folders: pd.Series) -> pd.DataFrame:
-    def copy(uri: str, codec: str | None, encoding: str | None, folder: str) -> tuple[str, int]:
-        # Each attempt of a task writes a file of its own.
-        address = f"{folder}/{uuid.uuid4().hex}"
-        filesystem, path = task_filesystem(address)
-        with naming_file(uri), open_in_task(uri) as stored, filesystem.open_output_stream(path) as plain:
-            source = pa.CompressedInputStream(stored, codec) if codec else stored
-            source = io.TextIOWrapper(source, encoding, "replace", newline="") if encoding else source
-            while data := source.read(COPY_BYTES):
-                plain.write(data.encode() if encoding else data)
-            return address, plain.tell()
-
-    return pd.DataFrame(map(copy, uris, codecs, encodings, folders), columns=["uri", "size_bytes"])
+def _plain_bytes(stored: pa.NativeFile, codec: str | None, encoding: str | None) -> Iterator[bytes]:
+    source = io.BufferedReader(pa.CompressedInputStream(stored, codec) if codec else stored)
+    if encoding is None:
+        yield from iter(lambda: source.read(COPY_BYTES), b"")
+        return
+    if source.peek(len(BOM_UTF8)).startswith(BOM_UTF8):
+        source.read(len(BOM_UTF8))
+    text = io.TextIOWrapper(source, with_byte_order(encoding, source.peek(4)), "replace", newline="")
+    # Readers drop one leading mark, which must not be a U+FEFF that belongs to the text.
+    yield BOM_UTF8
+    yield from iter(lambda: text.read(COPY_BYTES).encode(), b"")

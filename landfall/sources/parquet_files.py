@@ -1,14 +1,13 @@
-"""Read Parquet files whose columns and column types differ from file to file.
+"""Decode with Arrow the Parquet that `landfall.sources.parquet_scans` cannot give to Spark's own reader.
 
-Spark's own reader needs one schema per scan, and refuses some types, such as times in nanoseconds.
-So the tasks open the files with Arrow, which turns whole columns into text.
+That is content which comes as a value instead of a file, and files with types that Spark refuses,
+such as times in nanoseconds. Both readers spell values alike.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.arrow_text import plain_texts
 from landfall.sources.blocks import RECORDS_PER_BLOCK, Block, parse_in_python
-from landfall.sources.pieces import deal_pieces, unchanged_file
-from landfall.storage.filesystem import naming_file, open_in_task
+from landfall.sources.pieces import deal_pieces, with_finding
+from landfall.storage.task_files import TaskFiles, naming_file
 
 
 def read_parquet(files: DataFrame) -> DataFrame:
@@ -27,20 +26,21 @@ def read_parquet(files: DataFrame) -> DataFrame:
 
 def read_row_groups(listing: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     """Like `read_parquet`, for stored files of any size. Each ``piece`` of a file is a run of its row groups."""
-    runs = F.pandas_udf(_row_group_runs, "array<array<int>>")("uri", F.lit(piece_bytes))
-    pieces = listing.repartition(tasks).drop("piece").select("*", F.posexplode(runs).alias("piece", "row_groups"))
-    return parse_in_python(deal_pieces(pieces, tasks), F.struct("uri", "size_bytes", "row_groups"), _piece_blocks)
+    storage = TaskFiles.of(listing.sparkSession)
 
-
-def _row_group_runs(uris: pd.Series, run_bytes: pd.Series) -> pd.Series:
-    def runs(uri: str, length: int) -> list[list[int]]:
-        with naming_file(uri), open_in_task(uri) as file:
-            footer = pq.read_metadata(file)
+    def runs(file: pa.NativeFile, row: dict) -> list[list[int]]:
+        footer = pq.read_metadata(file)
         groups = range(footer.num_row_groups)
         starts = np.cumsum([0, *(footer.row_group(group).total_byte_size for group in groups)])
-        return [list(run) for _, run in groupby(groups, lambda group: starts[group] // length)]
+        return [list(run) for _, run in groupby(groups, lambda group: starts[group] // piece_bytes)]
+
+    def piece_blocks(piece: dict) -> Iterator[Block]:
+        with storage.open_unchanged(piece["uri"], piece["size_bytes"], piece["listed_with"]) as file:
+            yield from _blocks(file, piece["row_groups"])
 
-    return pd.Series(map(runs, uris, run_bytes), dtype=object)
+    files = with_finding(listing.repartition(tasks).drop("piece"), "runs", "array<array<int>>", runs)
+    pieces = deal_pieces(files.selectExpr("* except (runs)", "posexplode(runs) as (piece, row_groups)"), tasks)
+    return parse_in_python(pieces, F.struct("uri", "size_bytes", "listed_with", "row_groups"), piece_blocks)
 
 
 def _content_blocks(file: dict) -> Iterator[Block]:
@@ -48,11 +48,6 @@ def _content_blocks(file: dict) -> Iterator[Block]:
         yield from _blocks(pa.BufferReader(file["content"]))
 
 
-def _piece_blocks(piece: dict) -> Iterator[Block]:
-    with naming_file(piece["uri"]), unchanged_file(piece) as file:
-        yield from _blocks(file, piece["row_groups"])
-
-
 def _blocks(file: pa.NativeFile, row_groups: list[int] | None = None) -> Iterator[Block]:
     parquet = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
     for batch in parquet.iter_batches(RECORDS_PER_BLOCK, row_groups, use_threads=False):

@@ -1,89 +1,82 @@
-"""Cut large text files into pieces of whole records, so that many tasks share one file.
+"""What all ways of sharing one stored file among many tasks have in common.
 
-Spark's own readers split a file only if no value spans lines, and tell neither a record's position
-nor its file's header. Here a piece is a byte range moved forward to the next record boundary, with
-the file's first record put in front; the readers for small files then take it like any other file.
+A *piece* holds whole records and can be parsed like a small file. The frames here have one row per
+file or piece, with its ``uri``, its ``size_bytes`` and the time that it was ``listed_with``. Every read
+fails if the file no longer has these.
 """
 
-import codecs
-import io
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from landfall.config import Job
-from landfall.functions.jobs import per_job
 from landfall.operators.joins import lookup_join
-from landfall.storage.filesystem import naming_file, open_in_task
-
-# A quote that is not closed within this many bytes is taken to be a stray one.
-LONGEST_QUOTED_VALUE = 64 * 2**20
-
-
-def fetch_pieces(listing: DataFrame, jobs: Sequence[Job], kind: str, piece_bytes: int, tasks: int) -> DataFrame:
-    """One row per ``piece`` of each listed ``csv`` or ``json`` file, with its ``content``.
-
-    A file stays in one piece if its job takes it for a single JSON document.
-    """
-    is_csv = kind == "csv"
-    can_cut = per_job(jobs, lambda job: is_csv or not job.json_multiline)
-    length = F.when(can_cut, piece_bytes).otherwise(F.col("size_bytes") + 1)
-    ranges = byte_ranges(listing, length, tasks).withColumns(
-        {
-            "_multiline": per_job(jobs, lambda job: is_csv and job.csv_multiline),
-            "_quotes": F.lit(0),
-            "_quotes_before": F.lit(0),
-        }
-    )
-    if is_csv and any(job.csv_multiline for job in jobs):
-        # A range starts inside a quoted value exactly if an odd number of quotes comes before it.
-        counted = ranges.withColumn("_quotes", F.pandas_udf(_count_quotes, "bigint")("uri", "piece", "_length"))
-        ranges = deal_pieces(counted.withColumn("_quotes_before", over_earlier_pieces("_quotes")), tasks)
-    return with_fetched_content(ranges, listing.columns, partial(_read_piece, is_csv=is_csv))
-
-
-def byte_ranges(listing: DataFrame, length: Column, tasks: int) -> DataFrame:
-    """Each listed file once per ``piece`` of ``_length`` bytes, dealt out to the tasks."""
-    pieces = F.expr("explode(sequence(0L, greatest(size_bytes - 1, 0) div _length))")
-    return deal_pieces(listing.withColumn("_length", length).withColumn("piece", pieces), tasks)
+from landfall.storage.task_files import TaskFiles
 
+# Gets an open file and its row.
+FileWork = Callable[[pa.NativeFile, dict], object]
 
-def deal_pieces(pieces: DataFrame, tasks: int) -> DataFrame:
-    """Give the pieces of each file to one task after the other, which is more even than hashing them."""
-    return pieces.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash(uri)) + piece, {tasks}))"))
 
+def with_finding(files: DataFrame, name: str, result_type: str, look: FileWork) -> DataFrame:
+    """Add the column ``name`` with what ``look`` finds in the file of each row."""
+    storage, arrow_type = TaskFiles.of(files.sparkSession), to_arrow_type(DataType.fromDDL(result_type))
 
-def over_earlier_pieces(amount: Column | str) -> Column:
-    """The sum of ``amount`` over the earlier pieces of a file, in a frame with one row per piece."""
-    earlier = Window.partitionBy("job_id", "uri").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    @F.arrow_udf(result_type)
+    def look_into(rows: pa.Array) -> pa.Array:
+        return pa.array([work_on(storage, row, look) for row in rows.to_pylist()], arrow_type)
+
+    # Spark never copies a nondeterministic expression into a filter or a join, so each file is opened once.
+    return files.withColumn(name, look_into.asNondeterministic()(F.struct(*files.columns)))
 
 
-def with_fetched_content(pieces: DataFrame, kept: list[str], read: Callable[[dict], bytes]) -> DataFrame:
+def with_fetched_content(pieces: DataFrame, kept: list[str], read: FileWork) -> DataFrame:
     """The ``kept`` columns and the ``content`` that ``read`` gets for each row. A task holds one piece at a time."""
+    storage = TaskFiles.of(pieces.sparkSession)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, piece in enumerate(batch.to_pylist()):
-                with naming_file(piece["uri"]):
-                    content = pa.array([read(piece)], pa.binary())
+                content = pa.array([work_on(storage, piece, read)], pa.binary())
                 yield batch.select(kept).slice(index, 1).append_column("content", content)
 
     return pieces.mapInArrow(fetch, pieces.select(*kept).schema.add("content", "binary"))
 
 
-@contextmanager
-def unchanged_file(piece: dict) -> Iterator[pa.NativeFile]:
-    """Open the file of a piece, unless its size is no longer the listed one."""
-    with open_in_task(piece["uri"]) as file:
-        if file.size() != piece["size_bytes"]:
-            raise OSError(f"{piece['uri']} changed while it was being loaded")
-        yield file
+def work_on(storage: TaskFiles, row: dict, work: FileWork) -> object:
+    """Do some work on the file of a row, within a task."""
+    with storage.open_unchanged(row["uri"], row["size_bytes"], row["listed_with"]) as file:
+        return work(file, row)
+
+
+def confirm_unchanged(files: DataFrame) -> None:
+    """Raise if any of the files is no longer as it was listed."""
+    with_finding(files, "is_unchanged", "boolean", lambda file, row: True).write.format("noop").mode("append").save()
+
+
+def byte_ranges(listing: DataFrame, length: int, tasks: int) -> DataFrame:
+    """Each listed file once per ``piece`` of ``_length`` bytes, dealt out to the tasks."""
+    pieces = F.expr("explode(sequence(0L, greatest(size_bytes - 1, 0) div _length))")
+    return deal_pieces(listing.withColumn("_length", F.lit(length)).withColumn("piece", pieces), tasks)
+
+
+def deal_pieces(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Give the pieces of each file to one task after the other, which is more even than hashing them."""
+    return pieces.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash(uri)) + piece, {tasks}))"))
+
+
+def over_earlier_pieces(amount: Column | str, combine: Callable[..., Column] = F.sum) -> Column:
+    """The sum of ``amount`` over the earlier pieces of a file, or 0, in a frame with one row per piece."""
+    earlier = Window.partitionBy("job_id", "uri").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(combine(amount).over(earlier), F.lit(0))
+
+
+def up_to_next_piece(pieces: DataFrame) -> DataFrame:
+    """Give each piece that has a ``_start`` the ``_end`` where the next such piece starts, and drop the others."""
+    following = F.lead("_start").over(Window.partitionBy("job_id", "uri").orderBy("piece"))
+    return pieces.where("_start is not null").withColumn("_end", F.coalesce(following, "size_bytes"))
 
 
 def number_through_pieces(blocks: DataFrame) -> DataFrame:
@@ -92,52 +85,3 @@ def number_through_pieces(blocks: DataFrame) -> DataFrame:
     offsets = blocks.groupBy(*piece).agg(over_earlier_pieces(F.sum("well_formed")).alias("records_before"))
     placed = lookup_join(blocks, offsets, piece, "inner", spread_by="first_seq")
     return placed.withColumn("first_seq", F.expr("first_seq + records_before"))
-
-
-def _count_quotes(uris: pd.Series, pieces: pd.Series, lengths: pd.Series) -> pd.Series:
-    def count(uri: str, piece: int, length: int) -> int:
-        with open_in_task(uri) as file:
-            return file.read_at(length, piece * length).count(b'"')
-
-    return pd.Series(map(count, uris, pieces, lengths), dtype="int64")
-
-
-def _read_piece(byte_range: dict, is_csv: bool) -> bytes:
-    piece, length, size, multiline = (byte_range[name] for name in ("piece", "_length", "size_bytes", "_multiline"))
-    with unchanged_file(byte_range) as file:
-        if length >= size:
-            return file.read()
-        source = io.BufferedReader(file, 2**16)
-        source.seek(piece * length)
-        if piece and not source.readline(length).endswith(b"\n"):
-            # The range lies within one long line, which an earlier piece takes.
-            return b""
-
-        def boundary(offset: int, quotes: int) -> int:
-            return _record_end(source, min(offset, size), quotes, multiline)
-
-        lead = b""
-        while is_csv and not lead.removeprefix(codecs.BOM_UTF8).strip() and len(lead) < size:
-            lead = _read_range(source, 0, boundary(len(lead), 0))
-        before = byte_range["_quotes_before"]
-        start = max(boundary(piece * length, before) if piece else 0, len(lead))
-        end = max(boundary((piece + 1) * length, before + byte_range["_quotes"]), start)
-        # A blank line keeps a byte-order mark in the middle of the file from passing for a leading one.
-        return (lead or (b"\n" if piece else b"")) + _read_range(source, start, end)
-
-
-def _read_range(source: io.BufferedReader, start: int, end: int) -> bytes:
-    source.seek(start)
-    return source.read(end - start)
-
-
-def _record_end(source: io.BufferedReader, offset: int, quotes: int, multiline: bool) -> int:
-    """Where the record that holds the byte at ``offset`` ends, given how many ``quotes`` come before that byte."""
-    source.seek(offset)
-    line = source.readline()
-    line_end = source.tell()
-    while multiline and (quotes := quotes + line.count(b'"')) % 2:
-        line = source.readline()
-        if not line or source.tell() - offset > LONGEST_QUOTED_VALUE:
-            return line_end
-    return source.tell()

@@ -1,25 +1,37 @@
 """Keep a scan from opening files that are not wanted, without handing it the list of those that are.
 
-A sieve sums up any number of files in 4 kB: their span of modification times, and a bit for the hash
-of each address. It needs nothing but what the listing tells, so Spark applies it before it opens a file.
+A sieve sums up files by their span of modification times and a bit for the hash of each address. It
+takes four bytes per file and passes about 3% of the others. It needs nothing but what the listing
+tells, so Spark applies it before it opens a file.
 """
 
-from pyspark.sql import Column, Row
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.functions.times import moment
 
-# Spark's bitmaps have 32,768 bits.
-_SLOT = "int(pmod(xxhash64(uri), 32768))"
+# Spark's bitmaps have 32,768 bits. Beyond MAX_BITMAPS, which hold four million files, a sieve gets coarser.
+BITMAP_BITS = 32_768
+FILES_PER_BITMAP = 1_000
+MAX_BITMAPS = 4_096
+
+_BITMAP = f"bitmap_construct_agg(pmod(xxhash64(uri), {BITMAP_BITS}))"
 
 
-def sieve_of_files() -> Column:
-    """The aggregate that sums up rows with ``uri`` and ``modified_at``."""
-    return F.expr(f"(min(modified_at) as oldest, max(modified_at) as newest, bitmap_construct_agg({_SLOT}) as slots)")
+def summary_of_files() -> Column:
+    """The aggregate over rows with ``uri`` and ``modified_at`` that `passes` starts from."""
+    return F.expr(f"(count(*) as files, min(modified_at) as oldest, max(modified_at) as newest, {_BITMAP} as bits)")
 
 
-def passes(sieve: Row) -> Column:
-    """True for all files that went into the sieve, and false for most others."""
-    its_byte = f"int(conv(hex(substring(X'{sieve.slots.hex()}', int({_SLOT} div 8) + 1, 1)), 16, 10))"
-    in_time = F.col("modified_at").between(moment(sieve.oldest), moment(sieve.newest))
-    return in_time & F.expr(f"getbit({its_byte}, {_SLOT} % 8) = 1")
+def passes(files: DataFrame, summary: Row) -> Column:
+    """True for all ``files``, and false for most others. For a few files their ``summary`` is all that it takes."""
+    count, bits = min(math.ceil(summary.files / FILES_PER_BITMAP), MAX_BITMAPS), bytes(summary.bits)
+    slot = f"int(pmod(xxhash64(uri), {count * BITMAP_BITS}))"
+    if count > 1:
+        bitmaps = dict(files.groupBy(F.expr(f"{slot} div {BITMAP_BITS}")).agg(F.expr(_BITMAP)).collect())
+        bits = b"".join(bitmaps.get(number, bytes(BITMAP_BITS // 8)) for number in range(count))
+    its_byte = F.conv(F.hex(F.substr(F.lit(bits), F.expr(f"int({slot} div 8) + 1"), F.lit(1))), 16, 10).cast("int")
+    in_time = F.col("modified_at").between(moment(summary.oldest), moment(summary.newest))
+    return in_time & (F.getbit(its_byte, F.expr(f"{slot} % 8")) == 1)

@@ -1,25 +1,47 @@
 """File operations that the DataFrame API lacks, on any storage that Spark can reach."""
 
-import os
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
+from typing import NamedTuple
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.files import scanned_uri
+SCAN_OPTIONS = {
+    "recursiveFileLookup": True,
+    "ignoreCorruptFiles": False,
+    "ignoreMissingFiles": False,
+    # Hadoop's usual client for local files fails on a name with a colon, when it looks for a checksum file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
-# How much of a file a task holds at a time while it streams the file.
-COPY_BYTES = 8 * 2**20
+FOLDERS_AT_ONCE = 256
+CONCURRENT_LISTINGS = 8
+
+
+class Entry(NamedTuple):
+    """A file or a folder as a listing shows it."""
+
+    address: str
+    is_folder: bool
+    size_bytes: int
+    modified_millis: int
+
+    @property
+    def name(self) -> str:
+        """What follows the last slash."""
+        return self.address.rpartition("/")[2]
 
 
 class FileSystem:
     """The Hadoop file system of one location, with the session's credentials. For names and markers, not data."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -36,6 +58,39 @@ class FileSystem:
         """Whether there is a file or folder at the location."""
         return self._hadoop.exists(self._path(location))
 
+    def is_folder(self, location: str) -> bool:
+        """Whether an existing location is a folder."""
+        return self._hadoop.getFileStatus(self._path(location)).isDirectory()
+
+    def count_entries(self, folder: str) -> int:
+        """How many files and folders lie directly within a folder."""
+        return len(self._hadoop.listStatus(self._path(folder)))
+
+    def entries(self, folders: Sequence[str]) -> Iterator[Entry]:
+        """What lies directly within some existing folders, hidden or not. A file stands for itself."""
+        collections = getattr(self._jvm, "org.apache.commons.collections4.CollectionUtils")
+        join = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join
+        iterate = getattr(self._jvm, "org.apache.commons.collections4.IteratorUtils").getIterator
+        for some in batched(folders, FOLDERS_AT_ONCE):
+            statuses = getattr(self._jvm, "java.util.ArrayList")()
+            with ThreadPoolExecutor(CONCURRENT_LISTINGS) as pool:
+                for listed in pool.map(lambda folder: self._hadoop.listStatus(self._path(folder)), some):
+                    collections.addAll(statuses, iterate(listed))
+            # A call into the JVM for every entry would take longer than the listing, so each field comes in one.
+            getters = ("getPath", "isDirectory", "getLen", "getModificationTime") if len(statuses) else ()
+            fields = [join(collections.collect(statuses, self._getter(name)), "\0").split("\0") for name in getters]
+            for address, is_folder, size, time in zip(*fields):
+                yield Entry(address, is_folder == "true", int(size), int(time))
+
+    def walk(self, folders: Sequence[str]) -> Iterator[Entry]:
+        """The `entries` of some folders at every depth."""
+        while folders:
+            level, folders = folders, []
+            for entry in self.entries(level):
+                yield entry
+                if entry.is_folder:
+                    folders.append(entry.address)
+
     def visible_names(self, folder: str) -> set[str]:
         """The names within a folder that Spark takes for data; none if the folder does not exist."""
         names = {status.getPath().getName() for status in self._list(folder)}
@@ -68,6 +123,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def publish_text(self, location: str, text: str) -> None:
+        """Write a new small file under a hidden name first, so that nobody sees a part of it."""
+        folder, _, name = location.rpartition("/")
+        self.write_text(f"{folder}/_{name}", text)
+        self.move(f"{folder}/_{name}", location)
+
     def read_text(self, location: str) -> str:
         """Read a small file."""
         stream = self._hadoop.open(self._path(location))
@@ -80,51 +141,29 @@ class FileSystem:
         """Delete a file or folder that the caller itself created, under a name of its own making, in this run."""
         self._hadoop.delete(self._path(location), True)
 
+    def _getter(self, name: str) -> JavaObject:
+        """A method of Hadoop's file status as a function that the JVM can map over a list."""
+        classes = ("org.apache.hadoop.fs.FileStatus", "org.apache.commons.collections4.Transformer")
+        status, function = (getattr(self._jvm, kind)._java_lang_class for kind in classes)
+        invokers = getattr(self._jvm, "org.apache.commons.lang3.function.MethodInvokers")
+        return invokers.asInterfaceInstance(function, status.getMethod(name, None))
+
     def _list(self, folder: str) -> list:
         path = self._path(folder)
         statuses = self._hadoop.listStatus(path) if self._hadoop.exists(path) else ()
         return [statuses[index] for index in range(len(statuses))]
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that a scan has listed, empty ones included.
+def scan_files(spark: SparkSession, locations: Sequence[str], source: str, **options: object) -> DataFrame:
+    """Read some files, and all that Spark finds below some folders. The locations are taken literally."""
+    return spark.read.load(list(locations), source, __globPaths__=False, **SCAN_OPTIONS, **options)
 
-    This is ``scan.inputFiles()``, but handed to the executors without passing through Python.
-    """
-    spark = scan.sparkSession
-    in_index = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    addresses = spark._jsc.parallelize(getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(in_index))
-    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(addresses.rdd(), encoder).toDF(), spark)
-    return listed.select(scanned_uri("value").alias("uri"))
+
+def plain_address(scanned: str) -> str:
+    """An address that a scan reported percent-encoded, spelled as `FileSystem.qualify` does."""
+    return unquote(scanned).replace(":///", ":/", 1)
 
 
 def literal_path(location: str) -> str:
     """A location escaped so that Spark's readers take none of its characters for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
-
-
-def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path for a literal address, for Python tasks, which have no Hadoop client."""
-    scheme, authority, path = re.fullmatch(r"(?:([a-z][a-z0-9]*):)?(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
-    if scheme in (None, "file"):
-        return arrow_fs.LocalFileSystem(), path
-    if scheme == "abfss" and (account_key := os.environ.get("AZURE_STORAGE_ACCOUNT_KEY")):
-        container, _, host = authority.partition("@")
-        return arrow_fs.AzureFileSystem(host.partition(".")[0], account_key=account_key), container + path
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}")
-
-
-def open_in_task(uri: str) -> pa.NativeFile:
-    """Open a stored file for reading from within a Python task."""
-    filesystem, path = task_filesystem(uri)
-    return filesystem.open_input_file(path)
-
-
-@contextmanager
-def naming_file(uri: str) -> Iterator[None]:
-    """Let an error in reading a file tell which file it was."""
-    try:
-        yield
-    except (pa.ArrowException, OSError) as error:
-        raise OSError(f"cannot read {uri}: {error}") from error

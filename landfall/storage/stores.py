@@ -22,6 +22,7 @@ from landfall.storage.table import Table
 # Names of the default folders beside a job's raw table.
 LEDGER_FOLDER = "watermark"
 QUARANTINE_FOLDER = "bronze_corrupt"
+CATALOG_FOLDER = "landing_catalog"
 
 
 def raw_table(spark: SparkSession, location: str) -> Table:
@@ -83,7 +84,7 @@ class Stores:
         run_log_location: str | None = None,
         catalog_location: str | None = None,
     ) -> "Stores":
-        """The stores of ``job``. Ledger and quarantine default to folders beside its raw table, the others to none.
+        """The stores of ``job``. They default to folders beside its raw table, but for the run log, which is optional.
 
         Each job keeps its catalog in a subfolder of ``catalog_location``.
         """
@@ -94,7 +95,7 @@ class Stores:
             quarantine_table(spark, quarantine_location or f"{parent}/{QUARANTINE_FOLDER}"),
             ledger_table(spark, ledger_location or f"{parent}/{LEDGER_FOLDER}"),
             run_log_table(spark, run_log_location) if run_log_location else None,
-            catalog_table(spark, f"{catalog_location}/{job.job_id}") if catalog_location else None,
+            catalog_table(spark, f"{catalog_location or f'{parent}/{CATALOG_FOLDER}'}/{job.job_id}"),
         )
         landing = FileSystem(spark, job.source_uri).qualify(job.source_uri).removesuffix("/") + "/"
         for folder in stores._folders():

@@ -23,7 +23,7 @@ class Swap:
     """One exchange of files within the table folder at ``location``."""
 
     def __init__(self, files: FileSystem, location: str, swap_id: str | None = None):
-        swap_id = swap_id or f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        swap_id = swap_id or f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
         self._files = files
         self._location = location
         self._note = f"{location}/_pending/{swap_id}"
@@ -37,9 +37,7 @@ class Swap:
 
     def decide(self, old_files: Sequence[str]) -> None:
         """Record that whatever is staged replaces ``old_files``, given relative to the table."""
-        folder, name = posixpath.split(self._note)
-        self._files.write_text(f"{folder}/_{name}", json.dumps(list(old_files)))
-        self._files.move(f"{folder}/_{name}", self._note)
+        self._files.publish_text(self._note, json.dumps(list(old_files)))
 
     def complete(self) -> None:
         """Make the moves that are still to be made. Safe to repeat after a stop."""

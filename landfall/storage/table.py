@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +13,29 @@ from landfall.functions.text import column, quoted
 from landfall.functions.times import utc_instant, utc_time
 from landfall.operators.joins import lookup_join
 from landfall.runtime import empty_frame
-from landfall.storage.filesystem import FileSystem, literal_path
+from landfall.storage.filesystem import FileSystem, literal_path, plain_address
 from landfall.storage.lock import confirm_held_locks, holding
 from landfall.storage.swap import Swap
 
+# Deletes and compactions take as many partitions at a time as have about so many data files.
+FILES_PER_STEP = 20_000
+
 _ROW_INDEX = "_landfall_row_index"
 _DATA_FILES = "[^._]*"
 
 
 @dataclass(frozen=True)
-class Matches:
-    """Where the rows with certain keys are stored.
-
-    Attributes:
-        rows: How many rows have one of the keys.
-        keys: How many of the keys have rows.
-        files: The data files that hold such rows.
-        shared_files: Those of them that also hold other rows.
-    """
+class Removed:
+    """How many ``rows`` had one of certain keys, and how many of the ``keys`` had rows."""
 
     rows: int = 0
     keys: int = 0
+
+
+@dataclass(frozen=True)
+class Matches(Removed):
+    """Also the data ``files`` that hold such rows, and the ``shared_files`` among them, which hold others too."""
+
     files: list[str] = field(default_factory=list)
     shared_files: list[str] = field(default_factory=list)
 
@@ -88,9 +89,29 @@ class Table:
         folders = (f"{self.location}/{self.partition_by}={value}" for value in values)
         return list(filter(self.files.exists, folders))
 
+    def partition_groups(self, folders: Sequence[str] | None = None) -> list[list[str]]:
+        """All partition folders, or the given ones, in groups of about `FILES_PER_STEP` files. None is divided."""
+        groups, files = [], FILES_PER_STEP
+        for folder in self.partition_folders(*self.partition_values()) if folders is None else folders:
+            if files >= FILES_PER_STEP:
+                groups.append([])
+                files = 0
+            groups[-1].append(folder)
+            files += self.files.count_entries(folder)
+        return groups
+
+    def last_rewrite(self) -> str:
+        """A name that changes with every rewrite, but not with an append."""
+        return max(self.files.visible_names(f"{self.location}/_replaced"), default="")
+
+    def retired_folders(self) -> list[str]:
+        """The folders within the table that hold replaced data files, or those of writes that never finished."""
+        entries = self.files.entries([self.location]) if self.files.exists(self.location) else ()
+        return [entry.address for entry in entries if entry.name.startswith(("_replaced", "_staged", "_abandoned-"))]
+
     def data_files(self, paths: Sequence[str] | None = None) -> list[str]:
         """The addresses of all data files, or of those in some partition folders."""
-        return [_plain_address(address) for address in self.read_columns(paths=paths).inputFiles()]
+        return [plain_address(address) for address in self.read_columns(paths=paths).inputFiles()]
 
     @contextmanager
     def locked(self) -> Iterator[None]:
@@ -113,10 +134,10 @@ class Table:
                 confirm_held_locks()
                 self._write(rows, self.location)
 
-    def replace(self, keys: DataFrame, rows: DataFrame | None) -> Matches:
-        """Delete the rows that have one of the distinct ``keys`` and add ``rows``, in one step."""
+    def replace(self, keys: DataFrame, rows: DataFrame | None, paths: Sequence[str] | None = None) -> Removed:
+        """Delete rows with one of the distinct ``keys``, anywhere or in ``paths``, and add ``rows``, in one step."""
         with self.locked():
-            matches = self.find(keys)
+            matches = self.find(keys, paths)
             if matches.shared_files:
                 stored = self.read(matches.shared_files)
                 stored = stored.withColumn(_ROW_INDEX, stored.metadataColumn("_metadata")["row_index"])
@@ -128,19 +149,33 @@ class Table:
                 self.append(rows)
             return matches
 
-    def delete(self, keys: DataFrame) -> Matches:
-        """Delete the rows that have one of the distinct ``keys``."""
-        return self.replace(keys, None)
-
-    def merge(self, updates: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: ``combine`` gets the updates with the rows of the files they touch, and leaves one row per key."""
+    def delete(self, keys: DataFrame, paths: Sequence[str] | None = None) -> Removed:
+        """Delete the rows that have one of the distinct ``keys``, in one of the `partition_groups` after the other."""
+        with self.locked():
+            groups = self.partition_groups(paths) if self.partition_by else []
+            if len(groups) <= 1:
+                return self.replace(keys, None, paths)
+            stored = self.read_columns(paths=paths).select(*keys.columns).distinct()
+            found = keys.join(stored, keys.columns, "left_semi").count()
+            return Removed(sum(self.replace(keys, None, group).rows for group in groups), found)
+
+    def merge(
+        self,
+        updates: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        cluster_by: Sequence[str] = (),
+    ) -> None:
+        """Upsert: ``combine`` gets the updates with the rows of the files they touch, and leaves one row per key.
+
+        Only the partitions of the updates are searched, so a key must stay in its partition. New files
+        hold ranges of ``cluster_by``, by default of the keys, so that updates that belong together touch few.
+        """
         with self.locked():
-            touched = []
-            if self.has_data():
-                stored = self.read_columns().select("_metadata.file_path", *keys)
-                updated = stored.join(updates.select(*keys).distinct(), list(keys), "left_semi")
-                touched = [_plain_address(path) for (path,) in updated.select("file_path").distinct().collect()]
-            self.rewrite(touched, combine(self.read(touched).unionByName(updates)))
+            touched = self._files_with(updates, list(keys)) if self.has_data() else []
+            order = [*filter(None, [self.partition_by]), *(cluster_by or keys)]
+            merged = combine(self.read(touched).unionByName(updates))
+            self.rewrite(touched, merged.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def overwrite(self, rows: DataFrame, paths: Sequence[str] | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of some partition folders. They may be computed from those."""
@@ -186,14 +221,25 @@ class Table:
         if not by_file:
             return Matches()
         total = by_file.pop(None)
-        shared = [_plain_address(address) for address, tally in by_file.items() if tally.shared]
-        return Matches(total.matching, total.found, list(map(_plain_address, by_file)), shared)
+        shared = [plain_address(address) for address, tally in by_file.items() if tally.shared]
+        return Matches(total.matching, total.found, list(map(plain_address, by_file)), shared)
 
     def has_data(self) -> bool:
         """Whether the folder holds anything but hidden files."""
         data_names = f"{{{_DATA_FILES},{self.partition_by}=*}}" if self.partition_by else _DATA_FILES
         return self.files.first_match(self.location, data_names) is not None
 
+    def _files_with(self, rows: DataFrame, keys: list[str]) -> list[str]:
+        """The data files that hold keys of ``rows``. The span of the first key lets the scan skip row groups."""
+        partitions = F.collect_set(self.partition_by) if self.partition_by else F.lit(None)
+        least, greatest, values = rows.agg(F.min(keys[0]), F.max(keys[0]), partitions).collect()[0]
+        paths = self.partition_folders(*values) if self.partition_by else None
+        if least is None or paths == []:
+            return []
+        stored = self.read_columns(paths=paths).select("_metadata.file_path", *keys)
+        updated = stored.where(F.col(keys[0]).between(least, greatest)).join(rows.select(*keys), keys, "left_semi")
+        return [plain_address(path) for (path,) in updated.select("file_path").distinct().collect()]
+
     def _read(self, paths: Sequence[str] | None, schema: str, from_footers: bool = False) -> DataFrame:
         if paths is None:
             paths = [self.location] if self.has_data() else []
@@ -242,8 +288,3 @@ def locked(*tables: Table) -> Iterator[None]:
 
 def _zoned_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "timestamp"]
-
-
-def _plain_address(scanned: str) -> str:
-    """An address that a scan reported, spelled like a table's ``location``."""
-    return unquote(scanned).replace(":///", ":/", 1)

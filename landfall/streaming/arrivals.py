@@ -9,18 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from landfall.config import Job
 from landfall.functions.jobs import claimed_by_any
 from landfall.ingest import load_job
-from landfall.operators.commits import loaded_hashes
+from landfall.operators.commits import load_entries
+from landfall.operators.joins import lookup_join
+from landfall.runtime import checkpoint
 from landfall.sources import Landing, visible_files
-from landfall.sources.folder import SCAN_OPTIONS, StoredLanding, located, piece_bytes, stored_files
-from landfall.storage import Stores
-from landfall.storage.filesystem import literal_path
-
-# Over how many state partitions the copies of one content are spread at most.
-COPY_SPREAD = 64
+from landfall.sources.folder import StoredLanding, located, piece_bytes, stored_files
+from landfall.storage import Stores, Table
+from landfall.storage.filesystem import SCAN_OPTIONS, literal_path
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the non-empty files that appear below a folder, as `landfall.sources.folder.stored_files`."""
+    """A stream of the non-empty files that appear below a folder, as `landfall.sources.folder.stored_files`.
+
+    Spark's file stream does not look into subfolders named ``_*`` or ``.*``; a scheduled run loads those.
+    """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     # By default Spark passes over files that are a week older than the newest.
     scan = spark.readStream.load(literal_path(folder), "binaryFile", schema, maxFileAge="36500d", **SCAN_OPTIONS)
@@ -50,19 +52,18 @@ def load_folder_continuously(spark: SparkSession, job: Job, stores: Stores | Non
     return load_continuously(arrivals, job, stores or Stores.of(spark, job), StoredLanding)
 
 
-def announce_new_content(files: DataFrame, ledger: DataFrame, queue_location: str) -> DataStreamWriter:
-    """Append hash and size of each content to a Parquet queue when it first arrives, unless it is loaded already.
+def announce_new_content(files: DataFrame, ledger: DataFrame, queue: Table) -> DataStreamWriter:
+    """Append hash and size of each content to a ``queue`` when it first arrives, unless it is loaded already.
 
-    Streaming deduplication does not thin out rows before its shuffle, so a first, salted step keeps
-    the copies of a very common file from all going to one task.
+    The queue is its own memory, so the stream keeps no state, and a batch that is delivered again adds
+    nothing. Copies are merged before any shuffle, and of ledger and queue only the batch's hashes go on.
     """
-    content = ["content_hash", "size_bytes"]
-    first_arrivals = (
-        visible_files(files)
-        .select(*content, F.pmod(F.xxhash64("uri"), F.lit(COPY_SPREAD)).alias("salt"))
-        .dropDuplicates(["content_hash", "salt"])
-        .select(*content)
-        .dropDuplicates(["content_hash"])
-    )
-    new = first_arrivals.join(loaded_hashes(ledger), "content_hash", "left_anti")
-    return new.writeStream.format("parquet").option("path", queue_location)
+
+    def announce(batch: DataFrame, batch_no: int) -> None:
+        arrived = checkpoint(batch.distinct())
+        with queue.locked():
+            history = load_entries(ledger).select("content_hash").union(queue.read().select("content_hash"))
+            known = lookup_join(history, arrived, ["content_hash"], "left_semi", spread_by="content_hash")
+            queue.append(arrived.join(known, "content_hash", "left_anti"))
+
+    return visible_files(files).select("content_hash", "size_bytes").writeStream.foreachBatch(announce)

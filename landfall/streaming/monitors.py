@@ -5,7 +5,7 @@ The upserts carry totals, not increments, so a batch that is delivered again cou
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,13 +14,18 @@ from landfall.reports.malformed import row_counts
 from landfall.runtime import checkpoint
 from landfall.storage import Table
 
-CORRUPT_RATE_SCHEMA = "job_id string, hour_start timestamp_ntz, raw_rows bigint, corrupt_rows bigint, alert boolean"
+_RATE_SCHEMA = "job_id string, hour_start timestamp_ntz, raw_rows bigint, corrupt_rows bigint, alert boolean, day date"
 RUN_STATE_SCHEMA = (
     "run_id string, first_line int, last_line struct<line_no int, event string, logged_at timestamp_ntz>, "
     "last_named struct<line_no int, file_name string>, has_ended boolean, lines_by_segment map<bigint, bigint>"
 )
 
 
+def corrupt_rate_table(spark: SparkSession, location: str) -> Table:
+    """The table that `watch_corrupt_rate` keeps. It has a folder per ``day``, and a batch rewrites only its days."""
+    return Table(spark, location, _RATE_SCHEMA, partition_by="day")
+
+
 def watch_corrupt_rate(
     raw_streams: Iterable[DataFrame], quarantine: DataFrame, rates: Table, alert_percent: int = 5
 ) -> DataStreamWriter:
@@ -29,7 +34,8 @@ def watch_corrupt_rate(
     hourly = hourly.withColumn("alert", F.expr(f"100 * corrupt_rows > {alert_percent} * (raw_rows + corrupt_rows)"))
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        rates.merge(checkpoint(changed), ["job_id", "hour_start"], _fullest_counts)
+        dated = changed.withColumn("day", F.col("hour_start").cast("date"))
+        rates.merge(checkpoint(dated), ["job_id", "hour_start"], _fullest_counts)
 
     return hourly.writeStream.outputMode("update").foreachBatch(upsert)
 
@@ -50,7 +56,7 @@ def watch_runs(run_log: DataFrame, states: Table) -> DataStreamWriter:
     updates = segments.withColumn("lines_by_segment", F.create_map("segment", "lines")).drop("segment", "lines")
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        states.merge(checkpoint(changed), ["run_id"], _combined_states)
+        states.merge(checkpoint(changed), ["run_id"], _combined_states, ["last_line.logged_at", "run_id"])
 
     return updates.writeStream.outputMode("update").foreachBatch(upsert)
 
@@ -76,7 +82,8 @@ def run_status(states: Table) -> DataFrame:
 def _fullest_counts(versions: DataFrame) -> DataFrame:
     """Counts only grow, so the greatest are the newest."""
     newest = F.max(F.struct("raw_rows", "corrupt_rows", "alert")).alias("newest")
-    return versions.groupBy("job_id", "hour_start").agg(newest).select("job_id", "hour_start", "newest.*")
+    hour = ("job_id", "hour_start", "day")
+    return versions.groupBy(*hour).agg(newest).select(*hour, "newest.*")
 
 
 def _combined_states(versions: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from landfall.snapshot import Sandbox
 from landfall.snapshot.datasets import INSURANCE_COLUMNS
 from landfall.streaming.arrivals import announce_new_content, load_continuously
 from landfall.streaming.monitors import (
-    CORRUPT_RATE_SCHEMA,
     RUN_STATE_SCHEMA,
+    corrupt_rate_table,
     run_status,
     watch_corrupt_rate,
     watch_runs,
@@ -30,7 +30,7 @@ def stream_new_content(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The work queue after announcing each content that is not loaded yet, once."""
     sandbox = Sandbox(spark, sf_dir)
     lake, queue = sandbox.snapshot, sandbox.table("work_queue", "content_hash string, size_bytes bigint")
-    replay([lake.landing_files], lambda files: announce_new_content(files, lake.ledger, queue.location))
+    replay([lake.landing_files], lambda files: announce_new_content(files, lake.ledger, queue))
     return queue.read()
 
 
@@ -47,11 +47,11 @@ def stream_committed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_corrupt_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw and quarantined rows per job and hour, with an alert where more than 5% are malformed."""
     sandbox = Sandbox(spark, sf_dir)
-    lake, rates = sandbox.snapshot, sandbox.table("corrupt_rates", CORRUPT_RATE_SCHEMA)
+    lake, rates = sandbox.snapshot, corrupt_rate_table(spark, sandbox.location("corrupt_rates"))
     stores = (lake.quarantine, *lake.raw_lineage.values())
     written = [rows.select("_batch_id", "_ingestion_timestamp") for rows in stores]
     replay(written, lambda quarantine, *raw_streams: watch_corrupt_rate(raw_streams, quarantine, rates))
-    return rates.read()
+    return rates.read().drop("day")
 
 
 def stream_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:

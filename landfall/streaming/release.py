@@ -51,7 +51,11 @@ def _release(batch: DataFrame, batch_no: int, table: Table) -> None:
         entries = batch.where("_state = 'loaded'").distinct()
         # Rows of crashed runs wait for ever, so only the files that this batch's entries concern are rewritten.
         concerned = table.find(entries.select(_HASH), table.partition_folders("waiting")).files
-        known = table.read([*concerned, *table.partition_folders("loaded")]).drop("_batch_no").unionByName(batch)
+        # Earlier entries can only release rows that have just arrived, so the rest of them is not shuffled.
+        arrived = batch.where("_state = 'waiting'").select(_HASH).distinct()
+        earlier = table.read(table.partition_folders("loaded"))
+        earlier = lookup_join(earlier, arrived, [_HASH], "left_semi", spread_by="_batch_no")
+        known = table.read(concerned).unionByName(earlier).drop("_batch_no").unionByName(batch)
         loaded = known.where("_state = 'loaded'").select(_HASH, F.lit("released").alias("_state")).distinct()
         candidates = known.where("_state = 'waiting'").drop("_state")
         outcome = (

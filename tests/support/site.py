@@ -24,7 +24,7 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping(owner: type, method: str, after_calls: int) -> Iterator[None]:
+def stopping(owner: object, method: str, after_calls: int) -> Iterator[None]:
     """Let a method work so many times, and raise `Stopped` from then on."""
     original, calls = getattr(owner, method), count()
 

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import json
+import os
 import random
 from dataclasses import asdict, replace
 from decimal import Decimal
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from landfall.ingest import load_job
 from landfall.runtime import checkpoint
 from landfall.sources import FolderLanding
+from landfall.sources.blocks import malformed_records, well_formed_records
 from landfall.sources.folder import PIECE_BYTES_SETTING
 from landfall.storage import Table
 from tests.support.awkward_lake import parquet_bytes
@@ -76,7 +78,8 @@ def test_csv_with_quoted_line_ends(site, as_if_large):
 
 def test_csv_in_an_encoding_that_cannot_be_cut_at_a_byte(site):
     wide = csv_file("aĊ").decode("utf-8-sig").encode("utf-16")
-    check_load(site, {"a.csv": wide, "cut.csv.gz": gzip.compress(wide[:-1])}, csv_encoding="utf-16")
+    unmarked = wide.decode("utf-16").encode("utf-16-be")
+    check_load(site, {"a.csv": wide, "b.csv": unmarked, "cut.csv.gz": gzip.compress(wide[:-1])}, csv_encoding="utf-16")
 
 
 def test_json_lines(site):
@@ -150,3 +153,61 @@ def test_parquet_files_of_several_schemas(site, as_if_large):
         "no_rows.parquet": parquet_bytes({"id": pa.array([], pa.string())}),
     }
     check_load(site, files)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_the_piece_size_changes_no_record_even_with_misplaced_quotes(spark, site, settings, multiline):
+    dice, parts = random.Random(5), [b"a", b"bcdefg", b",", b",", b"\n", b"\r\n", b"\r", b" ", b'""', b"\xef\xbb\xbf"]
+    for number in range(40):
+        weights = [1] * len(parts) + [dice.choice([0.002, 0.05, 1])] * 2
+        body = b"".join(dice.choices([*parts, b'"', b',"'], weights, k=dice.choice([200, 2_500])))
+        start = dice.choice([b"", b"\xef\xbb\xbf", b" \n" * 100]) + dice.choice([b"id,text\n", b'"id,text\n'])
+        site.deliver({f"{number}.{dice.choice(['csv'] * 9 + ['gz'])}": start + body})
+    results = []
+    for piece_bytes in (2**30, 4_096, 64):
+        settings({PIECE_BYTES_SETTING: str(piece_bytes), "spark.sql.files.openCostInBytes": "0"})
+        landing = FolderLanding(spark, [replace(site.job, source_format="csv", csv_multiline=multiline)])
+        with landing.parsed(checkpoint(landing.inventory())) as blocks:
+            rows = well_formed_records(blocks).select("file_name", "record_seq", "columns", "fields")
+            corrupt = malformed_records(blocks).select("file_name", "corrupt_record")
+            results.append((sorted(rows.collect()), sorted(corrupt.collect())))
+    assert all(results[0]) and results[0] == results[1] == results[2]
+
+
+def test_a_header_beyond_the_first_split_is_found(site, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"})
+    lines = b"".join(b"%d,x\n" % number for number in range(40))
+    check_load(site, {f"{blanks}.csv": b"\n" * blanks + b"id,text\n" + lines for blanks in (92, 93, 100, 101)})
+
+
+@pytest.mark.parametrize("name", ["a.csv", "a.csv.gz", "a.parquet"])
+@pytest.mark.parametrize("moment", ["catalog", "quarantine"], ids=["before reading", "after reading"])
+def test_an_overwrite_of_equal_length_fails_the_run(site, monkeypatch, name, moment):
+    content = parquet_bytes({"id": [1]}) if name.endswith("parquet") else csv_file("ab")
+    site.deliver({name: gzip.compress(content) if name.endswith(".gz") else content})
+    append = getattr(site.stores, moment).append
+
+    def append_and_overwrite(rows) -> None:
+        append(rows)
+        os.utime(site.landing / name, (1, 1))
+
+    monkeypatch.setattr(getattr(site.stores, moment), "append", append_and_overwrite)
+    with pytest.raises(Exception, match=f"{name} changed while"):
+        site.load()
+    assert site.ledger_names() == []
+
+
+def test_files_of_all_sizes_load_from_a_mount_that_only_hadoop_knows(site, settings):
+    settings({"fs.viewfs.mounttable.landfall.link./in": site.landing.as_uri(), PIECE_BYTES_SETTING: "2000"})
+    lines = "\n".join(map(json.dumps, json_records())).encode()
+    files = {"a.csv": csv_file("ab"), "b.json": lines, "c.parquet": parquet_bytes({"id": pa.array(range(500))})}
+    files |= {"d.csv": b"id\n1", "e.json": b'{"id": 1}', "f.parquet": parquet_bytes({"id": [1]})}
+    check_load(site, files, source_uri="viewfs://landfall/in")
+
+
+def test_spark_itself_decodes_the_parquet_that_it_can_read(spark, site):
+    site.deliver({"a.parquet": parquet_bytes({"id": [1]}), "b.parquet": parquet_bytes({"id": [[0.5]]})})
+    landing = FolderLanding(spark, [site.job])
+    blocks = landing.read(checkpoint(landing.inventory()))
+    assert "Arrow" not in blocks._jdf.queryExecution().executedPlan().toString()
+    assert_rows(blocks.select("rows"), [([["1"]],), ([["[0.5]"]],)])

@@ -13,15 +13,13 @@ import pyarrow as pa
 import pytest
 
 from landfall.config import JobError
-from landfall.functions.lineage import raw_lineage
 from landfall.ingest import Run, RunStats, load_job, run_job, run_jobs
-from landfall.ingest.columns import MAX_COLUMNS, OVERFLOW_COLUMN, as_table
 from landfall.ingest.typed_source import load_typed_source
 from landfall.reports.runs import run_outcomes
 from landfall.runtime import checkpoint, concurrently
 from landfall.schemas import LINEAGE_TYPES, source_columns
 from landfall.sources import FolderLanding
-from landfall.storage import Stores, Table
+from landfall.storage import Stores
 from tests.support.awkward_lake import parquet_bytes
 from tests.support.compare import assert_rows
 from tests.support.site import Stopped, stopping
@@ -29,9 +27,6 @@ from tests.support.site import Stopped, stopping
 MIXED = {"a.csv": b"id,name\n1,Ada\n2,Bo\n3\n", "b.json": b'{"id": 4, "name": "Cy"}', "c.csv": b"name,id\nDi,5"}
 MIXED_ROWS = [("1", "Ada"), ("2", "Bo"), ("4", "Cy"), ("5", "Di")]
 
-# To the raw table, the quarantine and the ledger.
-APPENDS_PER_INSTALMENT = 3
-
 
 def stored_files(folder: Path) -> dict[Path, float]:
     return {path: path.stat().st_mtime for path in folder.rglob("*") if path.is_file()}
@@ -49,14 +44,17 @@ def test_mixed_formats_load_into_one_table_with_lineage(site):
     )
     assert site.quarantined() == ["3"]
     assert site.ledger_names() == ["b.json", "c.csv", "copy.csv", "empty"]
-    assert sorted(os.listdir(site.folder / "lake")) == ["bronze_corrupt", "things", "watermark"]
+    assert sorted(os.listdir(site.folder / "lake")) == ["bronze_corrupt", "landing_catalog", "things", "watermark"]
 
 
 def test_a_run_with_nothing_new_writes_nothing(site):
     site.load(MIXED)
     before = stored_files(site.folder / "lake")
-    assert site.load({"renamed.csv": MIXED["a.csv"]}) == RunStats(files_found=4, files_skipped=4)
+    assert site.load() == RunStats(files_found=3, files_skipped=3)
     assert stored_files(site.folder / "lake") == before
+    assert site.load({"renamed.csv": MIXED["a.csv"]}) == RunStats(files_found=4, files_skipped=4)
+    changed = stored_files(site.folder / "lake").items() ^ before.items()
+    assert all("landing_catalog" in path.parts for path, _ in changed)
 
 
 def test_columns_of_later_runs_are_null_in_older_rows(site):
@@ -65,12 +63,12 @@ def test_columns_of_later_runs_are_null_in_older_rows(site):
     assert_rows(site.raw("id", "city"), [("1", None), ("2", "Oslo")])
 
 
-@pytest.mark.parametrize("writes", range(APPENDS_PER_INSTALMENT))
-def test_a_run_after_a_crash_ends_like_a_clean_one(site, writes):
-    with stopping(Table, "append", writes), pytest.raises(Stopped):
+@pytest.mark.parametrize("store", ["raw", "quarantine", "ledger"])
+def test_a_run_after_a_crash_ends_like_a_clean_one(site, store):
+    with stopping(getattr(site.stores, store), "append", 0), pytest.raises(Stopped):
         site.load(MIXED)
     assert site.ledger_names() == []
-    assert site.load().files_recovered == (3 if writes else 0)
+    assert site.load().files_recovered == (0 if store == "raw" else 3)
     assert_rows(site.raw("id", "name"), MIXED_ROWS)
     assert (site.quarantined(), site.ledger_names()) == (["3"], sorted(MIXED))
 
@@ -100,7 +98,7 @@ def test_stores_that_another_writer_began_with_zoned_times_stay_readable(spark,
 
 def test_a_stopped_backfill_keeps_the_instalments_that_it_finished(site):
     files = {f"{number}.csv": f"id\n{number}\n".encode() for number in range(4)}
-    with stopping(Table, "append", APPENDS_PER_INSTALMENT + 1), pytest.raises(Stopped):
+    with stopping(site.stores.quarantine, "append", 1), pytest.raises(Stopped):
         site.load(files, instalment_bytes=10)
     assert site.load() == RunStats(files_found=4, files_skipped=2, files_loaded=2, files_recovered=2, rows_loaded=2)
     assert_rows(site.raw("id"), ["0", "1", "2", "3"])
@@ -196,12 +194,12 @@ def test_any_text_can_name_a_column(site):
     assert source_columns(raw.columns) == names and raw.first()[:9] == tuple("012345678")
 
 
-def test_a_file_with_more_columns_than_the_limit_loads_whole(site):
-    names = [f"c{number:04}" for number in range(MAX_COLUMNS + 2)]
-    site.load({"wide.csv": (",".join(names) + "\n").encode() * 2})
-    row = site.stores.raw.read().first()
-    overflow = [pair["value"] for pair in json.loads(row[OVERFLOW_COLUMN])]
-    assert [*row[:MAX_COLUMNS], *overflow] == names
+def test_a_very_wide_file_gets_all_its_columns_and_takes_none_from_others(site):
+    names = [f"c{number:04}" for number in range(2_100)]
+    site.load(MIXED | {"wide.csv": (",".join(names) + "\n").encode() * 9})
+    rows = [row.asDict() for row in site.stores.raw.read().collect()]
+    assert sorted((row["id"], row["name"]) for row in rows if row["id"]) == MIXED_ROWS
+    assert [[row[name] for name in names] for row in rows if not row["id"]] == [names] * 8
 
 
 def test_no_content_fails_a_run(site):
@@ -215,12 +213,38 @@ def test_no_content_fails_a_run(site):
     assert (stats.files_loaded, stats.rows_loaded + stats.corrupt_rows) == (4, 6)
 
 
-def test_names_beyond_the_column_limit_keep_their_values(spark, site):
-    site.deliver({"a.json": b"\n".join(json.dumps({"id": n, f"key_{n}": n}).encode() for n in range(40))})
-    landing = FolderLanding(spark, [site.job])
-    table = as_table(landing.read(checkpoint(landing.inventory())), raw_lineage(Run()), max_columns=1)
-    expected = [(str(n), f'[{{"name":"key_{n}","value":"{n}"}}]') for n in range(40)]
-    assert_rows(table.select(source_columns(table.columns)), expected)
+def test_json_of_any_depth_is_a_record(site):
+    nested = "[" * 5_000 + "]" * 5_000
+    site.load({"a.jsonl": f'{{"id": {nested}}}\n{{"id": {nested[1:]}}}'.encode()})
+    assert site.raw("id").first().id == nested and len(site.quarantined()) == 1
+
+
+def test_only_its_own_name_hides_a_file(site):
+    names = ["_late/a.csv", ".in/b.csv", "e_10:00:00.csv", "x/_y/.z/c:[1].csv", "_k=v/d.csv", "_late/_hidden.csv"]
+    files = {name: f"id\n{number}".encode() for number, name in enumerate(names)}
+    assert site.load(files | {".in/empty": b""}, source_pattern="**").files_found == 6
+    assert_rows(site.raw("id"), "01234")
+
+
+@pytest.mark.parametrize(
+    ("address", "settings", "loaded"),
+    [
+        ("", {"source_pattern": "20*/*.csv"}, "2"),
+        ("a.csv", {}, "0"),
+        ("a.csv", {"source_subfolders": True}, "015"),
+    ],
+    ids=["pattern with a folder", "one file", "one object and those that start like it"],
+)
+def test_a_job_may_take_a_part_of_a_folder(site, address, settings, loaded):
+    names = ["a.csv", "a.csv.2", "2025/b.csv", "2025/deeper/c.csv", "x2025/d.csv", "a.csv.d/e.csv", "2025/_f.csv"]
+    files = {name: f"id\n{number}".encode() for number, name in enumerate(names)}
+    site.load(files, source_uri=f"{site.landing}/{address}", **settings)
+    assert_rows(site.raw("id"), loaded)
+
+
+def test_few_but_wide_rows_are_written_by_several_tasks(site):
+    site.load({f"{number}.csv": b"text\n" + (b"%d" % number * 100_000 + b"\n") * 60 for number in range(8)})
+    assert len(site.stores.raw.data_files()) == 3
 
 
 def test_stable_row_ids_survive_a_forced_reload(spark, site):
@@ -234,7 +258,7 @@ def test_a_typed_export_is_taken_over_once_despite_a_crash(spark, site):
     part = parquet_bytes({"id": [1, 2], "_run_id": [True, None]})
     site.deliver({"a.parquet": part, "b.parquet": part})
     take_over = partial(load_typed_source, spark, site.job.job_id, site.job.source_uri, site.stores)
-    with stopping(Table, "append", 1), pytest.raises(Stopped):
+    with stopping(site.stores.ledger, "append", 0), pytest.raises(Stopped):
         take_over()
     take_over()
     assert_rows(site.raw(*take_over(), "_record_seq"), [("1", "true", 0), ("2", None, 1)] * 2)
@@ -250,8 +274,7 @@ def test_the_run_log_tells_how_each_run_went(spark, site):
     assert_rows(outcomes, [("first", 1, 0, "finished"), ("second", 0, 1, "failed")])
 
 
-def test_the_catalog_spares_unchanged_files_from_being_hashed_again(spark, site):
-    site.stores = Stores.of(spark, site.job, catalog_location=f"{site.folder}/catalog")
+def test_the_catalog_spares_unchanged_files_from_being_hashed_again(site):
     site.load({"a.csv": b"id\n1", "empty": b""})
     stamp = (site.landing / "a.csv").stat().st_mtime_ns
     site.deliver({"a.csv": b"id\n2"})

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.storage import Table
-from landfall.storage.filesystem import FileSystem, task_filesystem
+from landfall.storage import table as tables
+from landfall.storage.filesystem import FileSystem
 from landfall.storage.lock import FolderLock, LockError
+from landfall.storage.task_files import TaskFiles
 from tests.support.compare import assert_rows
 from tests.support.site import Stopped, files_by_partition, frame, stopping
 
@@ -51,6 +53,14 @@ def test_deleting_touches_only_the_files_concerned(spark, tmp_path, doomed):
     assert table.delete(doomed).rows == 0 and files_by_partition(table) == after
 
 
+def test_a_large_deletion_takes_a_few_partitions_at_a_time(spark, tmp_path, doomed, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_PER_STEP", 2)
+    table = filled_table(spark, tmp_path)
+    assert table.delete(doomed) == tables.Removed(rows=3, keys=1)
+    assert_rows(table.read(), SURVIVORS)
+    assert len(list((tmp_path / "_replaced").iterdir())) == 2
+
+
 def test_replaced_files_are_kept(spark, tmp_path, doomed):
     filled_table(spark, tmp_path).delete(doomed)
     (replaced,) = (tmp_path / "_replaced").iterdir()
@@ -95,12 +105,16 @@ def test_merging_updates_and_inserts(spark, tmp_path):
     [
         ("file:/in/100% a?.csv", "local", "/in/100% a?.csv"),
         ("abfss://landing@lake.dfs.core.windows.net/in/100% a?.csv", "abfs", "landing/in/100% a?.csv"),
+        ("s3a://landing/in/100% a?.csv", "s3", "landing/in/100% a?.csv"),
+        ("viewfs://lake/data/in/100% a?.csv", "local", "/mounted here/100% a?.csv"),
     ],
 )
-def test_tasks_take_addresses_literally(monkeypatch, uri, kind, path):
-    # The key is made up for the test, and nothing is contacted with it.
-    monkeypatch.setenv("AZURE_STORAGE_ACCOUNT_KEY", "none")
-    filesystem, found = task_filesystem(uri)
+def test_tasks_take_addresses_literally_and_settings_from_hadoop(spark, settings, uri, kind, path):
+    # The keys are made up for the test, and nothing is contacted with them.
+    settings({f"fs.s3a.{name}": "none" for name in ("access.key", "bucket.landing.secret.key", "endpoint.region")})
+    settings({"fs.azure.account.key.lake.dfs.core.windows.net": "none"})
+    settings({"fs.viewfs.mounttable.lake.link./data/in": "file:///mounted%20here"})
+    filesystem, found = TaskFiles.of(spark).locate(uri)
     assert (filesystem.type_name, found) == (kind, path)
 
 

@@ -11,15 +11,15 @@ from landfall.sources.folder import PIECE_BYTES_SETTING
 from landfall.storage import Table, run_log_table
 from landfall.streaming.arrivals import load_folder_continuously
 from landfall.streaming.monitors import (
-    CORRUPT_RATE_SCHEMA,
     RUN_STATE_SCHEMA,
+    corrupt_rate_table,
     run_status,
     watch_corrupt_rate,
     watch_runs,
 )
 from landfall.streaming.release import release_table, release_when_committed, released_rows
 from tests.support.compare import assert_rows
-from tests.support.site import Stopped, frame
+from tests.support.site import Stopped, files_by_partition, frame
 
 
 @pytest.fixture
@@ -76,18 +76,20 @@ def test_rows_wait_for_their_entry_and_are_released_once(spark, site, catch_up):
     assert_rows(released_rows(feed).select("id"), ["1", "2", "4"])
 
 
-def test_hourly_counts_survive_a_repeated_batch(spark, site, catch_up):
-    site.store_rows(*((str(number), "a", "r", 1) for number in range(19)))
+def test_hourly_counts_survive_a_repeated_batch_and_spare_other_days(spark, site, catch_up):
+    site.store_rows(*((str(number), "a", "r", 1) for number in range(19)), ("other", "b", "r", 2))
     site.store_corrupt(("bad", "a", "r"))
     raw = spark.readStream.schema(LINEAGE_SCHEMA).parquet(site.stores.raw.location)
     quarantine = spark.readStream.schema(QUARANTINE_SCHEMA).parquet(site.stores.quarantine.location)
-    rates = Table(spark, f"{site.folder}/rates", CORRUPT_RATE_SCHEMA)
+    rates = corrupt_rate_table(spark, f"{site.folder}/rates")
     writer = watch_corrupt_rate([raw], quarantine, rates)
     catch_up(writer)
-    assert_rows(rates.read(), [("things_raw", datetime(2025, 1, 1), 19, 1, False)])
+    other_day, before = ("things_raw", datetime(2025, 1, 2), 1, 0, False), files_by_partition(rates)
+    assert_rows(rates.read().drop("day"), [("things_raw", datetime(2025, 1, 1), 19, 1, False), other_day])
     site.store_corrupt(("bad", "a", "r"))
     catch_up(writer, dying_after=(rates, "merge"))
-    assert_rows(rates.read(), [("things_raw", datetime(2025, 1, 1), 19, 2, True)])
+    assert_rows(rates.read().drop("day"), [("things_raw", datetime(2025, 1, 1), 19, 2, True), other_day])
+    assert files_by_partition(rates)["2025-01-02"] == before["2025-01-02"]
 
 
 def test_late_and_repeated_lines_count_once(spark, tmp_path, catch_up):
