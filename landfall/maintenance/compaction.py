@@ -1,6 +1,7 @@
 """Merge the small files that appends leave in a raw table."""
 
 import itertools
+from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -22,11 +23,12 @@ _STRETCH_ROWS = 1024
 _STRETCH, _FIRST, _FILES = "_landfall_stretch", "_landfall_first", "_landfall_files"
 
 
-def data_file_sizes(raw: Table) -> DataFrame:
-    """``uri``, ``size_bytes`` and ingestion date of each data file, from the listing alone."""
-    if not raw.has_data():
+def data_file_sizes(raw: Table, folders: Sequence[str] | None = None) -> DataFrame:
+    """``uri``, ``size_bytes`` and ingestion date of all data files, or those in some folders, from the listing."""
+    if folders == [] or not raw.has_data():
         return empty_frame(raw.spark, f"uri string, size_bytes bigint, {PARTITION_COLUMN} date")
-    listing = raw.spark.read.format("binaryFile").load(literal_path(raw.location))
+    paths = list(map(literal_path, folders or [raw.location]))
+    listing = raw.spark.read.load(paths, "binaryFile", basePath=raw.location)
     return listing.select(
         scanned_uri("_metadata.file_path").alias("uri"),
         F.col("length").alias("size_bytes"),
@@ -41,17 +43,22 @@ def compact_dates(raw: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     is written by as many tasks as it gets files. Merged files are smaller than their parts, so the
     dates are measured again until all are within the limit.
     """
-    merged = []
     with raw.locked():
-        while wanted := _files_wanted(files := data_file_sizes(raw), target_bytes):
-            small = files.where(F.col(PARTITION_COLUMN).isin(*wanted) & (F.col("size_bytes") < target_bytes))
-            addresses = [address for (address,) in small.select("uri").collect()]
-            if merged and len(addresses) >= merged[-1]:
-                raise RuntimeError(f"{raw.location} got no fewer files; is spark.sql.files.maxRecordsPerFile set?")
-            rows = raw.read(raw.partition_folders(*wanted))
-            rows = rows.where(rows.metadataColumn("_metadata")["file_size"] < target_bytes)
-            raw.rewrite(addresses, _one_task_per_file(rows, wanted))
-            merged.append(len(addresses))
+        return sum(_compact_group(raw, folders, target_bytes) for folders in raw.partition_groups())
+
+
+def _compact_group(raw: Table, folders: Sequence[str], target_bytes: int) -> int:
+    merged = []
+    while wanted := _files_wanted(files := data_file_sizes(raw, folders), target_bytes):
+        small = files.where(F.col(PARTITION_COLUMN).isin(*wanted) & (F.col("size_bytes") < target_bytes))
+        addresses = [address for (address,) in small.select("uri").collect()]
+        if merged and len(addresses) >= merged[-1]:
+            raise RuntimeError(f"{raw.location} got no fewer files; is spark.sql.files.maxRecordsPerFile set?")
+        rows = raw.read(raw.partition_folders(*wanted))
+        rows = rows.where(rows.metadataColumn("_metadata")["file_size"] < target_bytes)
+        raw.rewrite(addresses, _one_task_per_file(rows, wanted))
+        merged.append(len(addresses))
+        folders = list(filter(raw.files.exists, folders))
     return sum(merged)
 
 

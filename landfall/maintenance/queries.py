@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.ingest import run_jobs
+from landfall.maintenance.erasure import erase_people
 from landfall.maintenance.ledger import keep_earliest_entries, restore_entries
 from landfall.maintenance.repair import keep_latest_loads, purge_uncommitted, release_mismatched, roll_back_unfinished
 from landfall.maintenance.rescue import replay_json_lines, salvage_arrays
 from landfall.maintenance.retention import archive_dates
-from landfall.operators.tallies import with_tallies
+from landfall.operators.tallies import tally_by_hash, with_tallies
 from landfall.operators.union import union_all
 from landfall.runtime import concurrently
 from landfall.schemas import LINEAGE_COLUMNS, PARTITION_COLUMN
@@ -21,6 +22,7 @@ from landfall.sources import FolderLanding
 from landfall.sources.blocks import named_value
 
 RAW_RETENTION = timedelta(days=60)
+ERASED_DOMAIN, GUEST_ID = "dov.example", "1"
 
 
 def purge_partial_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,6 +97,20 @@ def expire_raw_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def erase_customer_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each source file lost, store by store, when everyone with an address at `ERASED_DOMAIN` was erased."""
+    sandbox = Sandbox(spark, sf_dir).restore(raw=["customers", "orders"], quarantine=True)
+    tables = {f"raw_{dataset}": sandbox.raw(dataset) for dataset in ("customers", "orders")}
+    tables["quarantine"] = sandbox.quarantine
+    erase_people(*tables.values(), ERASED_DOMAIN, dispose=sandbox.discard, shared_ids=[GUEST_ID])
+    return union_all(
+        tally_by_hash({"rows_before": sandbox.snapshot.table(name), "rows_left": table.read_columns()}).selectExpr(
+            f"'{name}' as store", "content_hash", "rows_before - rows_left as rows_erased", "rows_left"
+        )
+        for name, table in tables.items()
+    )
+
+
 def replay_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The committed customer records in quarantine, with the values of those that a replay repaired and moved."""
     stores = Sandbox(spark, sf_dir).restore(raw=["customers"], ledger=True, quarantine=True).stores("customers")

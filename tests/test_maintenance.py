@@ -5,14 +5,22 @@ The quarantined records are made up for the tests.
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.text import quoted
 from landfall.ingest import Run
 from landfall.maintenance.compaction import compact_dates, data_file_sizes
+from landfall.maintenance.erasure import erase_people
 from landfall.maintenance.ledger import keep_earliest_entries
-from landfall.maintenance.repair import Deleted, keep_latest_loads, purge_uncommitted, roll_back_unfinished
+from landfall.maintenance.repair import (
+    Deleted,
+    keep_latest_loads,
+    purge_uncommitted,
+    release_mismatched,
+    roll_back_unfinished,
+)
 from landfall.maintenance.rescue import replay_json_lines
 from landfall.maintenance.retention import archive_dates
 from landfall.refine.customers import current_customers_table, merge_month, rejected_customers_table
@@ -20,10 +28,11 @@ from landfall.refine.sql import CURRENT_CUSTOMERS
 from landfall.runtime import checkpoint
 from landfall.schemas import RUN_LOG_SCHEMA
 from landfall.snapshot import Snapshot
+from landfall.sources import FolderLanding
 from landfall.storage import Table, raw_table
 from landfall.storage.filesystem import FileSystem
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.site import Stopped, files_by_partition, frame, stopping
+from tests.support.site import Site, Stopped, files_by_partition, frame, stopping
 
 
 def test_purge_spares_other_dates_and_finishes_after_a_stop(site):
@@ -132,6 +141,41 @@ def test_expiry_completes_a_date_that_the_archive_has_in_part(spark, site):
     assert_rows(site.raw("id"), ["4"])
 
 
+def test_a_reload_undoes_neither_a_replay_nor_an_expiry_but_mends_a_loss(spark, site):
+    stores = site.stores
+    site.load({"old.csv": b"id\n0"}, Run("old", datetime(2025, 1, 1)))
+    site.load({"a.jsonl": b'{"id": 1}\nINFO {"id": 2}', "lost.csv": b"id\n3\n4,surplus"})
+    replay_json_lines(stores, site.job.job_id)
+    archive_dates(stores.raw, raw_table(spark, f"{site.folder}/archive"), date(2025, 1, 2))
+    stores.raw.delete(frame(spark, [("lost.csv",)], "_source_file_name string"))
+    landing = FolderLanding(spark, [site.job])
+    assert release_mismatched(landing, {"things": stores.raw}, stores.quarantine, stores.ledger).count() == 1
+    assert site.load().files_loaded == 1
+    assert_rows(site.raw("id"), "123")
+    assert site.quarantined() == ["4,surplus"]
+
+
+@pytest.mark.parametrize("rewrites", [1, 2])
+def test_an_erasure_that_was_stopped_finds_the_same_people_and_leaves_no_copy(spark, site, rewrites):
+    people = b"id,email\n7,Kim@GONE.example\n 7 ,kim@new.example\n1,guest@gone.example\n1,\n,x@gone.example\n,\n8,\n"
+    site.load({"people.csv": people + b"9,cut@gone.example,surplus\nkept"})
+    (site.folder / "orders").mkdir()
+    orders = Site(spark, site.folder / "orders")
+    orders.load({"orders.csv": b"customer_id,note\n7 ,for kim\n1,\n8,\n07,"})
+
+    def erase() -> None:
+        tables = site.stores.raw, orders.stores.raw, site.stores.quarantine
+        erase_people(*tables, "gone.example", dispose=site.stores.raw.files.remove_own, shared_ids=["1"])
+
+    with stopping(Table, "rewrite", rewrites), pytest.raises(Stopped):
+        erase()
+    erase()
+    assert_rows(site.raw("id"), [("1",), (None,), ("8",)])
+    assert_rows(orders.raw("customer_id"), [("1",), ("8",), ("07",)])
+    stored = str([pq.ParquetFile(path).read().to_pylist() for path in site.folder.rglob("*.parquet")]).lower()
+    assert site.quarantined() == ["kept"] and "kim" not in stored and "gone.example" not in stored
+
+
 def test_months_can_be_merged_in_any_order_and_twice(spark, awkward_lake, tmp_path):
     rows = Snapshot(spark, awkward_lake).committed("customers")
     current = current_customers_table(spark, f"{tmp_path}/current")
