@@ -1,12 +1,16 @@
 """Loads rehearsed on a snapshot: each restores what it needs into a sandbox, runs there and reads the result back."""
 
+import json
 from dataclasses import astuple, fields, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import Job, validate_jobs
+from landfall.config.job_list import job_entry, parse_job_file
+from landfall.functions.jobs import claimed_by_any
 from landfall.functions.lineage import Run
 from landfall.functions.text import column
 from landfall.functions.times import moment
@@ -16,8 +20,9 @@ from landfall.ingest.typed_source import load_typed_source
 from landfall.operators.chunks import write_csv_chunks
 from landfall.operators.joins import lookup_join
 from landfall.operators.tallies import tally_by_hash, with_tallies
+from landfall.operators.union import union_all
 from landfall.plans.contents import pending_files
-from landfall.runtime import checkpoint
+from landfall.runtime import checkpoint, concurrently
 from landfall.schemas import LINEAGE_COLUMNS, LOAD_ORDER, source_columns
 from landfall.snapshot import Sandbox
 from landfall.snapshot.datasets import CUSTOMER_COLUMNS, INSURANCE_COLUMNS, ORDER_COLUMNS
@@ -94,6 +99,57 @@ def ingest_compressed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stores.raw.read_columns(INSURANCE_COLUMNS).select(*RECORD_ORIGIN, *INSURANCE_COLUMNS)
 
 
+def ingest_large_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scans and manifests from CSV, JSON-lines and JSON-array files, some of which many tasks must share."""
+    columns = ("shipment_id", "customer_id", "remark", "weight", "shipped_on", "route")
+
+    def load(job_id: str) -> DataFrame:
+        sandbox = Sandbox(spark, sf_dir).restore(ledger=True)
+        job = sandbox.job(job_id)
+        sandbox.deliver_blocks(sandbox.snapshot.table("bulk_blocks"), [job_id])
+        load_job(spark, job, run=REHEARSAL_RUN)
+        raw = sandbox.raw(job.dataset).read_columns(columns)
+        return raw.select(F.lit(job_id).alias("job_id"), *RECORD_ORIGIN, *columns)
+
+    return union_all(concurrently(spark, [partial(load, job_id) for job_id in ("scans_raw", "manifests_raw")]))
+
+
+def ingest_utf16_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Members from CSV files in UTF-16 of either byte order."""
+    sandbox, columns = Sandbox(spark, sf_dir).restore(ledger=True), ("member_id", "name", "city", "remark", "joined_on")
+    job = sandbox.job("members_raw")
+    sandbox.deliver(sandbox.snapshot.table("utf16_files"), [job.job_id])
+    load_job(spark, job, run=REHEARSAL_RUN)
+    return sandbox.raw(job.dataset).read_columns(columns).select(*RECORD_ORIGIN, *columns)
+
+
+def ingest_selected_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What three jobs of a job file load, each into new stores of its own.
+
+    One has a pattern with folder parts, and one the address of a single file, its largest. The third
+    spells its JSON options ``json_opts`` and has a key that means nothing to the loader.
+    """
+    job_ids = ("dropzone_raw", "app_events_raw", "orders_raw")
+    sandbox = Sandbox(spark, sf_dir).restore(landing=job_ids)
+    jobs = (replace(sandbox.job(job_id), table_location=sandbox.location(f"{job_id}/raw")) for job_id in job_ids)
+    dropzone, events, orders = map(job_entry, jobs)
+    dropzone["source"]["pattern"] = "s*/2025-03/upload_*"
+    events["source"]["uri"] += _largest_file(sandbox, events["job_id"])
+    options = orders.setdefault("options", {})
+    options["json_opts"], orders["owner"] = options.pop("json", {}), "order team"
+    job_file = f"{sandbox.root}/jobs.json"
+    sandbox.files.write_text(job_file, json.dumps({"jobs": [dropzone, events, orders]}, indent=2))
+
+    def load(job: Job) -> DataFrame:
+        stores = Stores.of(spark, job)
+        load_job(spark, job, stores, REHEARSAL_RUN)
+        loaded = _ledger_with_rows(stores).withColumn("job_id", F.lit(job.job_id))
+        return loaded.select("job_id", "content_hash", "file_name", "raw_rows", "quarantine_rows")
+
+    written_jobs = parse_job_file(sandbox.files.read_text(job_file), job_file)
+    return union_all(concurrently(spark, [partial(load, job) for job in written_jobs]))
+
+
 def ingest_unknown_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every value loaded from a drop zone of files with unknown formats and columns, one row per value."""
     sandbox = Sandbox(spark, sf_dir).restore(landing=["dropzone_raw"], ledger=True)
@@ -147,7 +203,7 @@ def first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, sf_dir).restore(landing=["customers_raw"])
     job = sandbox.job("customers_raw")
     load_job(spark, job, run=REHEARSAL_RUN)
-    return _ledger_with_rows(sandbox, job)
+    return _ledger_with_rows(sandbox.stores(job.dataset))
 
 
 def ingest_arrival_waves(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -160,7 +216,7 @@ def ingest_arrival_waves(spark: SparkSession, sf_dir: str) -> DataFrame:
         sandbox.deliver(undelivered.where(has_arrived), [job.job_id])
         undelivered = undelivered.where(~has_arrived)
         load_job(spark, job, run=Run(started_at=run_time))
-    return _ledger_with_rows(sandbox, job).selectExpr(
+    return _ledger_with_rows(sandbox.stores(job.dataset)).selectExpr(
         "content_hash", "date(ingestion_timestamp) as run_date", "file_name", "raw_rows", "quarantine_rows"
     )
 
@@ -231,6 +287,14 @@ def _load_into_new(spark: SparkSession, sf_dir: str, job_id: str, columns: list[
     return sandbox.raw(job.dataset).read_columns(columns).select(*RECORD_ORIGIN, *columns)
 
 
-def _ledger_with_rows(sandbox: Sandbox, job: Job) -> DataFrame:
-    stored = {"raw_rows": sandbox.raw(job.dataset).read_columns(), "quarantine_rows": sandbox.quarantine.read()}
-    return with_tallies(sandbox.ledger.read(), stored)
+def _ledger_with_rows(stores: Stores) -> DataFrame:
+    stored = {"raw_rows": stores.raw.read_columns(), "quarantine_rows": stores.quarantine.read()}
+    return with_tallies(stores.ledger.read(), stored)
+
+
+def _largest_file(sandbox: Sandbox, job_id: str) -> str:
+    """The path of a job's largest file below its folder; empty if it has none."""
+    job = sandbox.snapshot.job(job_id)
+    files = sandbox.snapshot.landing_files.where(claimed_by_any([job], "uri"))
+    (uri,) = files.selectExpr("max(struct(length(content), uri)).uri").collect()[0]
+    return (uri or "").removeprefix(job.source_folder)

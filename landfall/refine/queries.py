@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.ingest import load_job
+from landfall.ingest.queries import REHEARSAL_RUN
+from landfall.operators.commits import committed_rows
 from landfall.refine.charges import predict_charges
 from landfall.refine.customers import city_history, current_customers_table, merge_by_month, rejected_customers_table
 from landfall.refine.insurance import REJECTED_SCHEMA, TYPED_SCHEMA, publish_typed, typed_values
+from landfall.refine.order_totals import TOTALED_COLUMNS, latest_orders_table, order_totals_table, refresh_totals
 from landfall.refine.orders import early_orders, order_items
 from landfall.snapshot import Sandbox, Snapshot
 
@@ -48,6 +52,20 @@ def orders_ahead_of_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return early_orders(lake.committed("orders"), lake.committed("customers"))
 
 
+def refresh_daily_order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders per day and status: summed up from the stored orders, then refreshed for a load of the new files."""
+    sandbox = Sandbox(spark, sf_dir)
+    job = sandbox.job("orders_raw")
+    raw = sandbox.restore(landing=[job.job_id], raw=[job.dataset], ledger=True, quarantine=True).raw(job.dataset)
+    latest = latest_orders_table(spark, sandbox.location("latest_orders"))
+    totals = order_totals_table(spark, sandbox.location("order_totals"))
+    refresh_totals(committed_rows(raw.read_columns(TOTALED_COLUMNS), sandbox.ledger.read()), latest, totals)
+    load_job(spark, job, run=REHEARSAL_RUN)
+    new_rows = raw.read_columns(TOTALED_COLUMNS, raw.partition_folders(REHEARSAL_RUN.ingestion_date))
+    refresh_totals(committed_rows(new_rows, sandbox.ledger.read()), latest, totals)
+    return totals.read().drop("_group")
+
+
 def predict_insurance_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted charges for rows without an amount, and for held-out rows to judge the predictions by."""
     held_out = F.substring("_source_row_uuid", 1, 1).isin("0", "1", "2")
