@@ -213,7 +213,7 @@ def _scan(documents: DataFrame, text_column: str, benchmark: DataFrame, width: i
 
 def _row_key() -> Column:
     """Tells rows apart by all their columns, so that copies of a text under other ids make no hot key."""
-    return F.sha2(F.col("row").cast("string"), 256)
+    return F.sha2(F.to_json("row"), 256)
 
 
 def _findings(rows: DataFrame, windows: DataFrame) -> DataFrame:
