@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     on_jobs.add_argument("--ledger", "--watermark", help="ledger folder (default: 'watermark' beside the raw table)")
     on_jobs.add_argument("--quarantine", help="quarantine folder (default: 'bronze_corrupt' beside the raw table)")
     on_jobs.add_argument("--run-log", help="folder of the run log (default: keep none)")
-    on_jobs.add_argument("--catalog", help="folder in which to remember file hashes (default: hash all files again)")
+    on_jobs.add_argument("--catalog", help="folder of file hashes (default: 'landing_catalog' beside the raw table)")
 
     parser = argparse.ArgumentParser(prog="landfall", description=__doc__)
     commands = parser.add_subparsers(required=True)
