@@ -18,6 +18,7 @@ from landfall.runtime import checkpoint
 from landfall.sources.groups import FileGroup
 from landfall.sources.landing import INVENTORY_COLUMNS, Landing, assign_jobs
 from landfall.sources.large_files import read_in_parts
+from landfall.sources.packed import UNPACKED_PER_PACKED_BYTE, unpacks_beyond
 from landfall.sources.pieces import with_finding
 from landfall.sources.sieve import passes, summary_of_files
 from landfall.storage import Table
@@ -61,6 +62,13 @@ class StoredLanding(Landing):
     def _read_group(self, group: FileGroup, held: ExitStack | None) -> DataFrame:
         if group.is_large or (group.kind == "parquet" and not group.is_packed):
             return read_in_parts(group, self.piece_bytes, held)
+        if group.is_packed:
+            is_swelling = unpacks_beyond(UNPACKED_PER_PACKED_BYTE * self.piece_bytes)
+            swelling = checkpoint(self._with_content(group).where(is_swelling).drop("content"))
+            if not swelling.isEmpty():
+                others = replace(group, listing=group.listing.join(swelling, ["job_id", "uri"], "left_anti"))
+                in_parts = read_in_parts(replace(group, listing=swelling), self.piece_bytes, held)
+                return in_parts.unionByName(super()._read_group(others, held), allowMissingColumns=True)
         return super()._read_group(group, held)
 
     def _with_content(self, group: FileGroup) -> DataFrame:

@@ -18,12 +18,31 @@ from landfall.storage.task_files import COPY_BYTES, TaskFiles, naming_file
 # What a compressed text file is assumed to grow to, when its tasks are sized.
 UNPACKED_PER_PACKED_BYTE = 8
 
+_PROBE_BYTES = 2**18
+
 
 def with_unpacked_content(files: DataFrame) -> DataFrame:
     """Replace the ``content`` of small files by what their ``codec`` makes of it."""
     return files.withColumn("content", F.pandas_udf(_unpacked, "binary")("uri", "content", "codec"))
 
 
+def unpacks_beyond(limit: int) -> Column:
+    """Whether a file's ``content`` grows to more than ``limit`` bytes. No more than that is ever unpacked."""
+
+    def grows(uri: str, content: bytes, codec: str) -> bool:
+        with naming_file(uri):
+            source, size = pa.CompressedInputStream(pa.BufferReader(content), codec), 0
+            while size <= limit and (data := source.read(_PROBE_BYTES)):
+                size += len(data)
+        return size > limit
+
+    @F.pandas_udf("boolean")
+    def grow(uris: pd.Series, contents: pd.Series, codecs: pd.Series) -> pd.Series:
+        return pd.Series(map(grows, uris, contents, codecs), dtype=bool)
+
+    return grow("uri", "content", "codec")
+
+
 def try_unpack(content: Column, codec: Column) -> Column:
     """What ``codec`` makes of the bytes; null if there is no codec or they are damaged."""
     return F.pandas_udf(_unpacked_or_null, "binary")(F.when(F.isnotnull(codec), content), codec)

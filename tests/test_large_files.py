@@ -174,6 +174,13 @@ def test_the_piece_size_changes_no_record_even_with_misplaced_quotes(spark, site
     assert all(results[0]) and results[0] == results[1] == results[2]
 
 
+def test_a_small_file_that_unpacks_to_a_large_one_is_shared_too(spark, site, settings):
+    settings({PIECE_BYTES_SETTING: "2000"})
+    check_load(site, {"a.csv.gz": gzip.compress(b"id\n" + b"1\n" * 20_000), "b.csv.gz": gzip.compress(b"id\n2")})
+    landing = FolderLanding(spark, [site.job])
+    assert landing.read(checkpoint(landing.inventory())).agg(F.max("well_formed")).first()[0] <= 1_000
+
+
 def test_a_header_beyond_the_first_split_is_found(site, settings):
     settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"})
     lines = b"".join(b"%d,x\n" % number for number in range(40))
