@@ -35,6 +35,13 @@ def split_records(text: Column, dialect: Column) -> Column:
     return F.filter(records, has_text)
 
 
+def leading_record(text: Column, dialect: Column) -> Column:
+    """The first of `split_records`, found without a look at the others; blank if there is none."""
+    record = F.coalesce(dialect["record"], F.lit(r"(?:[^\r\n]++|\r(?!\n))++"))
+    pattern = F.concat(F.lit(r"\A(?:[^\S\n]*+\n)*+("), record, F.lit(")"))
+    return F.call_function("regexp_extract", text, pattern)
+
+
 def split_fields(record: Column, dialect: Column) -> Column:
     """The fields of one record, without their quotes. Nothing is trimmed."""
     unquoted = F.transform(_quoted_split(record, dialect), _unquote)

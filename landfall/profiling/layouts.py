@@ -17,7 +17,7 @@ from landfall.runtime import checkpoint
 from landfall.schemas import source_columns
 from landfall.sources import Landing, job_files
 from landfall.sources.blocks import value_at, well_formed_records
-from landfall.sources.csv_files import with_records
+from landfall.sources.csv_files import header_fields
 from landfall.sources.json_files import documents
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean", type(None): "null"}
@@ -31,7 +31,9 @@ def header_signatures(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
     """
     jobs = [job for job in jobs if job.csv_header]
     signatures = checkpoint(
-        with_records(job_files(files, jobs).where("detected_format = 'csv'"), jobs)
+        job_files(files, jobs)
+        .where("detected_format = 'csv'")
+        .withColumn("first_fields", header_fields(jobs))
         .groupBy("job_id", F.array_join("first_fields", "|").alias("signature"))
         .agg(
             F.count("*").alias("files"),

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import Job
-from landfall.functions.csv_text import count_fields, csv_dialect, split_fields, split_records
+from landfall.functions.csv_text import count_fields, csv_dialect, leading_record, split_fields, split_records
 from landfall.functions.files import has_extension, unpacked_name
 from landfall.functions.jobs import per_job
-from landfall.functions.text import decode
+from landfall.functions.text import decode, has_text
 
 
 def read_csv(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
@@ -47,8 +47,7 @@ def with_records(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
     They come out of a generator because the optimizer pushes no filter below one. It would otherwise
     copy the split of the whole file into the check of every record, which takes quadratic time.
     """
-    text = per_job(jobs, lambda job: job.csv_encoding, lambda encoding: decode(F.col("content"), encoding))
-    dialect = per_job(jobs, lambda job: (job.csv_delimiter, job.csv_multiline), lambda options: _dialect(*options))
+    text, dialect = _text_and_dialect(jobs)
 
     def described(records: Column) -> Column:
         first_fields = split_fields(F.get(records, 0), dialect)
@@ -57,6 +56,13 @@ def with_records(files: DataFrame, jobs: Sequence[Job]) -> DataFrame:
     return files.select("*", F.inline(F.transform(F.array(split_records(text, dialect)), described))).drop("content")
 
 
+def header_fields(jobs: Sequence[Job]) -> Column:
+    """The fields of a file's first record; null if it has none."""
+    text, dialect = _text_and_dialect(jobs)
+    found = F.filter(F.array(leading_record(text, dialect)), has_text)
+    return F.get(F.transform(found, lambda record: split_fields(record, dialect)), 0)
+
+
 def delimiter_bytes(jobs: Sequence[Job]) -> Column:
     """A file's delimiter as it is stored, in an encoding that extends ASCII."""
 
@@ -68,6 +74,11 @@ def delimiter_bytes(jobs: Sequence[Job]) -> Column:
     return per_job(jobs, lambda job: (job.csv_delimiter, job.csv_encoding), encoded)
 
 
+def _text_and_dialect(jobs: Sequence[Job]) -> tuple[Column, Column]:
+    text = per_job(jobs, lambda job: job.csv_encoding, lambda encoding: decode(F.col("content"), encoding))
+    return text, per_job(jobs, lambda job: (job.csv_delimiter, job.csv_multiline), lambda options: _dialect(*options))
+
+
 def _dialect(delimiter: str | None, multiline: bool) -> Column:
     return _by_delimiter(delimiter, lambda text: csv_dialect(text, multiline))
 
