@@ -165,7 +165,7 @@ def _carry_out(load: Load, log: RunLog, contents: DataFrame, recoveries: _Recove
             "sum(size_bytes) filter (where not is_loaded)",
             "sum(text) filter (where not is_loaded)",
         ).collect()[0]
-        log.note_plan(contents, stores.raw, recoveries.raw)
+        log.note_plan(contents, stores.raw, None if load.force else recoveries.raw)
         written = Counter()
         for files in instalments(contents.where("not is_loaded"), loaded, pending_bytes, budget) if loaded else ():
             with recoveries.raw.writing(run), recoveries.quarantine.writing(run):

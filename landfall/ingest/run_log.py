@@ -38,12 +38,15 @@ class RunLog:
             self.note_run("failed", f"{type(error).__name__}: {str(error).strip()}")
             raise
 
-    def note_plan(self, contents: DataFrame, raw: Table, recovery: Recovery) -> None:
-        """Log the contents that are ``skipped``, and those that are ``recovered`` from rows already in ``raw``."""
+    def note_plan(self, contents: DataFrame, raw: Table, recovery: Recovery | None) -> None:
+        """Log the contents that are ``skipped``, and those that are ``recovered`` from rows already in ``raw``.
+
+        Without a ``recovery``, as when committed rows are replaced too, all of the table is searched for those.
+        """
         if self._table is None:
             return
         pending = contents.where("not is_loaded")
-        places = recovery.places(pending.selectExpr("content_hash as _source_file_hash"))
+        places = recovery and recovery.places(pending.selectExpr("content_hash as _source_file_hash"))
         stored = raw.read_columns(paths=places).selectExpr("_source_file_hash as content_hash").distinct()
         self.note_files("skipped", contents.where("is_loaded"))
         self.note_files("recovered", pending.join(stored, "content_hash", "left_semi"))

@@ -1,6 +1,6 @@
 """Repairs touch only what they must, change nothing the second time, and can be stopped and run again.
 
-The quarantined records are made up for the tests.
+The people and the quarantined records are made up for the tests.
 """
 
 from datetime import date, datetime
