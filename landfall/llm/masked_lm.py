@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import column
 from landfall.llm.frames import interim_tables
-from landfall.llm.texts import BATCH_BYTES, Texts, balanced_slices, map_texts, struct_of, valid_text
+from landfall.llm.texts import BATCH_BYTES, Texts, balanced_slices, map_batches, map_texts, struct_of, valid_text
 from landfall.llm.window_network import Trainer, WindowNetwork
 
 # Changes are shuffled in blocks of so many parameters, and first added up among so many tasks.
@@ -119,7 +119,7 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, in
                 words, counts = np.unique(Texts.lower_case(batch[0][rows]).words().hashes(), return_counts=True)
                 yield pa.record_batch({"word": words.view(np.int64), "uses": counts})
 
-    partial = texts.select(valid_text(F.col("text"))).mapInArrow(count, "word long, uses long")
+    partial = map_batches(texts.select(valid_text(F.col("text"))), count, "word long, uses long")
     with interim_tables(texts.sparkSession) as store:
         counts = store(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
         common = counts.where("uses > 1").orderBy(F.desc("uses"), "word").limit(size).toArrow()
@@ -145,7 +145,7 @@ def _train_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, seed:
             blocks = np.split(change, range(BLOCK_PARAMETERS, len(change), BLOCK_PARAMETERS))
             yield _change_rows([(block, task // TASKS_PER_SUM, examples, part) for block, part in enumerate(blocks)])
 
-    return texts.select(valid_text(F.col("text"))).mapInArrow(train, _CHANGE_SCHEMA)
+    return map_batches(texts.select(valid_text(F.col("text"))), train, _CHANGE_SCHEMA)
 
 
 def _change_rows(rows: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:

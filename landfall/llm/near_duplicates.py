@@ -16,6 +16,7 @@ to very many others, without being linked to them, have to be compared with all
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import column
 from landfall.llm.frames import Store, interim_tables, shuffle_partitions, stored, with_ids, without_ids
 from landfall.llm.parity_sketch import FREE_KEY_BITS, Similarity, set_digest
-from landfall.llm.texts import BATCH_BYTES, Texts, balanced_slices, cut, valid_text
+from landfall.llm.texts import BATCH_BYTES, Texts, balanced_slices, cut, map_batches, valid_text
 from landfall.operators.components import component_roots
 from landfall.operators.joins import salted_join
 
@@ -93,7 +94,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 yield pa.record_batch(dict(zip(_SKETCH_FIELDS, zip(*found))))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _SKETCH_FIELDS.items())
-    sketches = texts.withColumn("text", valid_text(F.col("text"))).mapInArrow(sketch, schema)
+    sketches = map_batches(texts.withColumn("text", valid_text(F.col("text"))), sketch, schema)
     return sketches.withColumn("sketch", F.monotonically_increasing_id())
 
 
@@ -110,7 +111,7 @@ def _sharing_sketches(sketches: DataFrame, copies: DataFrame) -> DataFrame:
     total = sketches.agg(F.sum("n_keys")).first()[0] or 0
     buckets = max(total // KEYS_PER_BUCKET, 4 * shuffle_partitions(sketches.sparkSession))
     distinct = without_ids(sketches.select("sketch", "keys"), "sketch", copies.select(F.col("sketch").alias("id")))
-    dealt = distinct.mapInArrow(lambda batches: _deal_keys(batches, buckets), "bucket long, block long, entries binary")
+    dealt = map_batches(distinct, partial(_deal_keys, buckets=buckets), "bucket long, block long, entries binary")
     repeats = dealt.groupBy("bucket").applyInArrow(_repeated_keys, "sketch long, key long")
     shared = repeats.groupBy("sketch").agg(F.collect_set("key").alias("shared"))
     return shared.join(sketches.drop("digest", "keys"), "sketch").where("size(shared) > spare")

@@ -8,9 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How much text Spark hands to Python at a time, and how much of that is worked on at a time.
+TRANSFER_BYTES = 8 * 2**20
 BATCH_BYTES = 2**20
 
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finalizer.
@@ -215,13 +217,27 @@ def valid_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def map_texts(
-    compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str, **batch_limits: int
-) -> Column:
+def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str, **batch_limits: int) -> Column:
     """Apply ``compute`` to `balanced_slices` of a column of texts. It returns one value for each text."""
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in balanced_slices(texts, **batch_limits)])
 
+    _limit_transfers(SparkSession.active())
     return over_texts(valid_text(text))
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows as long as documents."""
+    _limit_transfers(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches to `TRANSFER_BYTES`.
+
+    With Spark's default of 64 MB, the copies of a batch take some hundred megabytes per core outside the heap.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > TRANSFER_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TRANSFER_BYTES)

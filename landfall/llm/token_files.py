@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import column
 from landfall.llm.frames import shuffle_partitions, stored
-from landfall.llm.texts import balanced_slices, cut, sorted_distinct, valid_text
+from landfall.llm.texts import balanced_slices, cut, map_batches, sorted_distinct, valid_text
 from landfall.llm.tokenizer import ENCODE_BATCH_BYTES, SharedTokenizer
 from landfall.storage.filesystem import FileSystem, literal_path
 from landfall.storage.task_files import TaskFiles
@@ -79,7 +79,7 @@ def write_token_files(
     rows = documents.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
     order = ["id", F.xxhash64("text")]
     in_order = rows.repartitionByRange(shards or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    written = in_order.withColumn("text", valid_text(F.col("text"))).mapInArrow(write, _SHARD_SCHEMA)
+    written = map_batches(in_order.withColumn("text", valid_text(F.col("text"))), write, _SHARD_SCHEMA)
     up_to_here = Window.orderBy("shard")
     counts = {"token_base": F.col("n_tokens"), "document_base": F.col("n_documents")}
     bases = {name: F.sum(count).over(up_to_here) - count for name, count in counts.items()}
@@ -175,6 +175,7 @@ def _write_shard(
                 ids.write(pc.fill_null(batch["id"][rows], NO_ID).to_numpy().astype("<i8"))
                 n_documents += len(lengths)
                 n_tokens += len(encoded) + len(lengths)
+    pa.default_memory_pool().release_unused()
     entry = {"shard": shard, "name": name, "token_bytes": token_bytes, "n_documents": n_documents, "n_tokens": n_tokens}
     return pa.RecordBatch.from_pylist([entry])
 

@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 from landfall.llm.texts import NOT_SPACE, Texts, balanced_slices, borders, byte_class, cut
 
 # How much text is cut into pieces at a time, goes into one call of the library, and a worker remembers.
-ENCODE_BATCH_BYTES = 8 * 2**20
+ENCODE_BATCH_BYTES = 10 * 2**20
 CALL_BYTES = 2**18
 MEMORY_BYTES = 48 * 2**20
 

@@ -30,6 +30,7 @@ from landfall.llm.texts import (
     borders,
     byte_class,
     lists_of,
+    map_batches,
     map_texts,
     owners,
     scramble,
@@ -167,7 +168,7 @@ def _tallies(examples: DataFrame) -> DataFrame:
                 tallies = np.bincount(2 * codes + is_toxic[numbers[is_new[numbers]]], minlength=2 * len(features))
                 yield pa.record_batch({"feature": features, "clean": tallies[::2], "toxic": tallies[1::2]})
 
-    tallies = examples.select("text", "toxic").mapInArrow(count, "feature long, clean long, toxic long")
+    tallies = map_batches(examples.select("text", "toxic"), count, "feature long, clean long, toxic long")
     return tallies.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
