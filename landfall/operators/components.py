@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import salted_join
 from landfall.operators.skew import least_hot_rows
 from landfall.runtime import checkpoint
+from landfall.storage.interim import interim_tables
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,14 +21,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low").distinct()
-    while True:
-        edges = checkpoint(edges)
-        unsettled, greatest_degree = _progress(edges)
-        if not unsettled:
-            return edges.selectExpr("high as node", "low as root")
-        salted = greatest_degree >= least_hot_rows(edges.sparkSession)
-        edges = _large_star(edges, salted)
-        edges = _small_star(checkpoint(edges) if salted else edges, salted)
+    with interim_tables(links.sparkSession) as store:
+        while True:
+            edges = store(edges)
+            unsettled, greatest_degree = _progress(edges)
+            if not unsettled:
+                return checkpoint(edges.selectExpr("high as node", "low as root"))
+            salted = greatest_degree >= least_hot_rows(edges.sparkSession)
+            edges = _large_star(edges, salted)
+            edges = _small_star(store(edges) if salted else edges, salted)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
