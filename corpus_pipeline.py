@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.decontamination import drop_contaminated
-from landfall.llm.frames import stored
 from landfall.llm.language import fit_languages, keep_identified
 from landfall.llm.mixing import mix_sources
 from landfall.llm.near_duplicates import drop_near_duplicates
 from landfall.llm.queries import MIX_SETTINGS, export_tokens, rotating_weights, table
 from landfall.runtime import scratch_folder
+from landfall.storage.interim import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
