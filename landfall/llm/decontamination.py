@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
-from landfall.llm.frames import interim_tables, stored
 from landfall.llm.spans import replace_spans
 from landfall.llm.texts import (
     WORD_BYTES,
@@ -37,6 +36,7 @@ from landfall.llm.texts import (
     valid_text,
 )
 from landfall.operators.union import union_all
+from landfall.storage.interim import interim_tables, stored
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 * 2**20

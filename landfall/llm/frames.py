@@ -1,8 +1,4 @@
-"""Steps on whole frames that several operators share: interim tables, bounded samples and selection by id."""
-
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+"""Steps on whole frames that several operators share: seeded draws, bounded samples and selection by id."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +6,12 @@ from pyspark.sql import functions as F
 from landfall.functions.text import column
 from landfall.operators.bloom import build_filter, with_might_contain
 from landfall.operators.skew import is_small
-from landfall.runtime import scratch_folder
-from landfall.storage.filesystem import FileSystem, literal_path
-
-Store = Callable[[DataFrame], DataFrame]
+from landfall.storage.interim import stored
 
 # A sample is first thinned to so many times its bound, and then cut to the bound exactly.
 OVERDRAW = 1.5
 
 
-def stored(frame: DataFrame, location: str | None = None) -> DataFrame:
-    """Write a frame as Parquet, by default to shared scratch space, and read it again.
-
-    The table outlives lost executors, is read by columns, and has a size that the planner knows.
-    """
-    location = location or scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(location))
-
-
-@contextmanager
-def interim_tables(spark: SparkSession) -> Iterator[Store]:
-    """A variant of `stored` whose tables are deleted at the end of the block."""
-    folder = scratch_folder(spark, "interim")
-    try:
-        yield lambda frame: stored(frame, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        FileSystem(spark, folder).remove_own(folder)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session has follow a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
-from landfall.llm.frames import interim_tables, stored
+from landfall.storage.interim import interim_tables, stored
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 

@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
-from landfall.llm.frames import Store, interim_tables, shuffle_partitions, stored, with_ids, without_ids
+from landfall.llm.frames import shuffle_partitions, with_ids, without_ids
 from landfall.llm.parity_sketch import FREE_KEY_BITS, Similarity, set_digest
 from landfall.llm.texts import BATCH_BYTES, Texts, balanced_slices, cut, map_batches, valid_text
 from landfall.operators.components import component_roots
 from landfall.operators.joins import salted_join
+from landfall.storage.interim import Store, interim_tables, stored
 
 KEYS_PER_BUCKET = 2**21
 
@@ -36,6 +37,7 @@ KEYS_PER_BUCKET = 2**21
 DOCUMENT_WEIGHT = 256
 MIN_TILE_WEIGHT, MAX_TILE_WEIGHT = 2**15, 2**21
 
+_MEETING = "struct(centre.sketch, least(tile, other), greatest(tile, other)) as task"
 _SKETCH_FIELDS = {"id": "long", "size": "long", "digest": "binary", "n_keys": "long", "spare": "long", "keys": "binary"}
 
 
@@ -58,19 +60,35 @@ def near_duplicate_groups(
     Args:
         max_tile_weight: About how many shingles a task holds of one tile. It affects only speed and memory.
     """
-    texts = documents.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
-    texts = texts.where("id is not null")
     with interim_tables(documents.sparkSession) as store:
-        sketches = store(_sketches(texts, similarity))
-        copies = store(_copies(sketches, store))
-        members = store(_neighbourhoods(store(_sharing_sketches(sketches, copies)), store))
-        roots = _Tiling(members, texts, similarity, max_tile_weight, store).roots(copies.select("id", "original"))
+        sketches, copies, tiling = _prepare(documents, id_column, text_column, similarity, max_tile_weight, store)
+        roots = tiling.roots(copies.select("id", "original"))
         sizes = sketches.groupBy("id").agg(F.max("size").alias("n_shingles"))
         grouped = sizes.join(roots.withColumnRenamed("node", "id"), "id", "left")
         component = F.coalesce("root", "id").alias("component_id")
         return stored(grouped.select(F.col("id").alias(id_column), "n_shingles", component))
 
 
+def similar_pairs(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    max_tile_weight: int = MAX_TILE_WEIGHT,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The links behind `near_duplicate_groups`, which also says how odd rows count: ``low``, ``high`` and ``jaccard``.
+
+    Documents with equal sets are linked only to the least of them, which stands for all in the links
+    between different sets. None of those is left out, so they can be many more than the documents.
+    """
+    with interim_tables(documents.sparkSession) as store:
+        _, copies, tiling = _prepare(documents, id_column, text_column, similarity, max_tile_weight, store)
+        links = tiling.all_links().union(copies.select("original", "id", F.lit(1.0))).where("one != other")
+        ends = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
+        return stored(links.groupBy(*ends).agg(F.max("jaccard").alias("jaccard")))
+
+
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -80,6 +98,18 @@ def drop_near_duplicates(
     return without_ids(documents, id_column, stored(surplus))
 
 
+def _prepare(
+    documents: DataFrame, id_column: str, text_column: str, similarity: Similarity, max_tile_weight: int, store: Store
+) -> tuple[DataFrame, DataFrame, "_Tiling"]:
+    """All sketches, the copies among them, and the candidates ready to be compared."""
+    texts = documents.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
+    texts = texts.where("id is not null")
+    sketches = store(_sketches(texts, similarity))
+    copies = store(_copies(sketches, store))
+    members = store(_neighbourhoods(store(_sharing_sketches(sketches, copies)), store))
+    return sketches, copies, _Tiling(members, texts, similarity, max_tile_weight, store)
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document and band, numbered as ``sketch``. An empty set gets one row without keys."""
 
@@ -180,27 +210,35 @@ class _Tiling:
         self._texts = store(needed.withColumn("text", valid_text(F.col("text"))))
         fair_share = (self._members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(texts.sparkSession)
         self._tile_weight = min(max(fair_share, MIN_TILE_WEIGHT), max_weight)
+        counts = [self._tiles(F.lit(True)).alias("tiles"), F.count("*").alias("members")]
+        self._sizes = store(self._members.groupBy("centre").agg(*counts).where("members > 1").drop("members"))
 
     def roots(self, known_links: DataFrame) -> DataFrame:
         """Each linked ``node`` with the least id of its group as ``root``, unless it is that itself."""
-        counts = [self._tiles(F.lit(True)).alias("tiles"), F.count("*").alias("members")]
-        sizes = self._store(self._members.groupBy("centre").agg(*counts).where("members > 1").drop("members"))
-        roots = component_roots(self._links(self._within_tiles(sizes)).union(known_links))
-        divided = sizes.where("tiles > 1")
+        roots = component_roots(self._links(self._within_tiles(), spanning=True).drop("jaccard").union(known_links))
+        divided = self._sizes.where("tiles > 1")
         if divided.isEmpty():
             return roots
-        further = self._store(self._links(self._across_tiles(divided, roots)))
+        further = self._store(self._links(self._across_tiles(divided, roots), spanning=True).drop("jaccard"))
         return roots if further.isEmpty() else component_roots(further.union(roots))
 
+    def all_links(self) -> DataFrame:
+        """Every similar pair at least once, as ``one``, ``other`` and ``jaccard``. All tiles of a centre meet."""
+        meetings = self._seated().selectExpr("*", "explode(sequence(0, tiles - 1)) as other")
+        return self._links(meetings.selectExpr(_MEETING, "id", "if(tile = other, id, tile) as root"), spanning=False)
+
     def _tiles(self, condition: Column) -> Column:
         return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0)) / self._tile_weight)
 
-    def _within_tiles(self, sizes: DataFrame) -> DataFrame:
+    def _seated(self) -> DataFrame:
+        members = salted_join(self._members, self._sizes, ["centre"], "inner", spread_by="id")
+        return members.select("centre", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), "id", "tiles")
+
+    def _within_tiles(self) -> DataFrame:
         """Every member sits in one tile of its neighbourhood, and the centre in all."""
-        members = salted_join(self._members, sizes, ["centre"], "inner", spread_by="id")
-        seated = members.select("centre", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), "id")
-        centres = sizes.where("tiles > 1").selectExpr("centre", "explode(sequence(0, tiles - 1)) as tile", "centre.id")
-        return seated.union(centres).selectExpr("struct(centre.sketch, tile) as task", "id", "id as root")
+        divided = self._sizes.where("tiles > 1")
+        centres = divided.selectExpr("centre", "explode(sequence(0, tiles - 1)) as tile", "centre.id", "tiles")
+        return self._seated().union(centres).selectExpr("struct(centre.sketch, tile) as task", "id", "id as root")
 
     def _across_tiles(self, divided: DataFrame, roots: DataFrame) -> DataFrame:
         """Members outside the centre's group get tiles of their own, each of which meets every tile."""
@@ -217,18 +255,19 @@ class _Tiling:
             "if(is_loose, pmod(xxhash64(id), loose), loose + pmod(xxhash64(id), settled)) as tile",
             "explode(sequence(0, loose + if(is_loose, settled, 0) - 1)) as other",
         )
-        task = F.struct("centre.sketch", F.least("tile", "other"), F.greatest("tile", "other"))
-        return seated.select(task.alias("task"), "id", "root")
+        return seated.selectExpr(_MEETING, "id", "root")
 
-    def _links(self, seats: DataFrame) -> DataFrame:
-        """The links between groups that each ``task`` finds among its documents."""
+    def _links(self, seats: DataFrame, spanning: bool) -> DataFrame:
+        """The links that each ``task`` finds between those of its documents that differ in their ``root``."""
         similarity = self._similarity
 
         def compare(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("root")
-            roots, sets = tile["root"].to_numpy(), list(similarity.shingle_sets(tile["text"].combine_chunks()))
-            ends = roots[np.array(list(similarity.spanning_links(sets, roots)), np.int64).reshape(-1, 2)]
-            return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
-
-        seated = seats.join(self._texts, "id").select("task", "root", "text")
-        return seated.groupBy("task").applyInArrow(compare, "one long, other long")
+            ids = tile["root" if spanning else "id"].to_pylist()
+            sets = list(similarity.shingle_sets(tile["text"].combine_chunks()))
+            links = similarity.links(sets, tile["root"].to_numpy(), spanning)
+            rows = [{"one": ids[one], "other": ids[other], "jaccard": jaccard} for one, other, jaccard in links]
+            return pa.Table.from_pylist(rows, pa.schema({"one": "int64", "other": "int64", "jaccard": "double"}))
+
+        seated = seats.join(self._texts, "id").select("task", "id", "root", "text")
+        return seated.groupBy("task").applyInArrow(compare, "one long, other long, jaccard double")

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import column
 from landfall.llm.binary_codes import CodeBook, MultiIndex, hamming
-from landfall.llm.frames import bounded_sample, interim_tables
+from landfall.llm.frames import bounded_sample
 from landfall.runtime import empty_frame
+from landfall.storage.interim import interim_tables
 
 # Gets a shard's vectors, a block's vectors, and how many rows each query needs; yields each query's candidates.
 Retrieval = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterable[np.ndarray]]
 
+# Fewer queries would not pay for indexing a shard, even if cores stand idle.
+LEAST_BLOCK = 256
+
 RESULT_SCHEMA = "query_id long, rank int, neighbour_id long, score double"
 
 
@@ -39,7 +43,7 @@ class SearchSettings:
         sample_rows: The bound on the sample of rows from which the codes are learned.
         sample_queries: The bound on the sample of queries on which the radius is measured.
         shard_values: About how many vector components a task holds of the rows.
-        block_queries: About how many queries a task answers.
+        block_queries: About how many queries a task answers at most. The rows are shuffled once per block.
     """
 
     bits: int = 128
@@ -47,7 +51,7 @@ class SearchSettings:
     sample_rows: int = 10_000
     sample_queries: int = 200
     shard_values: int = 2**22
-    block_queries: int = 512
+    block_queries: int = 16_384
 
 
 def nearest_neighbours(
@@ -140,7 +144,8 @@ class _Search:
     def run(self, queries: DataFrame, query_count: int, retrieve: Retrieval) -> DataFrame:
         """The best of the candidates that ``retrieve`` finds in all shards."""
         k, dimensions, shards = self.k, self.dimensions, self._shards
-        blocks = query_count // self.settings.block_queries + 1
+        to_fill_cores = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / shards)
+        blocks = max(query_count // self.settings.block_queries + 1, min(to_fill_cores, query_count // LEAST_BLOCK))
 
         def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _rank_candidates(shard, block, retrieve, k, dimensions)

@@ -84,10 +84,12 @@ class Similarity:
             keys = scramble(parts[chosen] + (chosen * 64 + band + 1).astype(np.uint64) * GOLDEN)
             yield keys << FREE_KEY_BITS, len(keys) - difference - 1
 
-    def spanning_links(self, sets: Sequence[np.ndarray], groups: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Just enough similar pairs of ``sets`` to connect all that are connected, given their known ``groups``.
+    def links(self, sets: Sequence[np.ndarray], groups: np.ndarray, spanning: bool) -> Iterator[tuple[int, int, float]]:
+        """The similar pairs among ``sets`` of different ``groups``, each with its Jaccard index.
 
-        Sets of one group are not compared, so a thousand near copies cost about a thousand comparisons.
+        Args:
+            spanning: Let every link join its two groups. That leaves just enough links to connect all
+                that is connected, and a thousand near copies cost about a thousand comparisons.
         """
         sizes, groups = np.array([len(shingles) for shingles in sets]), groups.copy()
         folded = _folded_sketches(sets, sizes)
@@ -96,13 +98,15 @@ class Similarity:
             distances = np.bitwise_count(folded[others] ^ folded[one]).sum(1, dtype=np.int64)
             bounds = np.maximum(distances, np.abs(sizes[others] - sizes[one]))
             for other in others[self.allows(bounds, sizes[others] + sizes[one])].tolist():
-                if groups[other] != groups[one] and self._verify(sets[one], sets[other]):
-                    groups[groups == groups[other]] = groups[one]
-                    yield one, other
+                if groups[other] != groups[one] and (jaccard := self._verify(sets[one], sets[other])):
+                    yield one, other, jaccard
+                    if spanning:
+                        groups[groups == groups[other]] = groups[one]
 
-    def _verify(self, first: np.ndarray, second: np.ndarray) -> bool:
+    def _verify(self, first: np.ndarray, second: np.ndarray) -> float | None:
+        both_sizes = len(first) + len(second)
         common = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
-        return self.allows(len(first) + len(second) - 2 * common, len(first) + len(second))
+        return common / (both_sizes - common) if self.allows(both_sizes - 2 * common, both_sizes) else None
 
 
 def set_digest(shingles: np.ndarray) -> bytes:

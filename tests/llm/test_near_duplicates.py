@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from landfall.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from landfall.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from landfall.llm.parity_sketch import Similarity
 from tests.llm.corpus import as_tuples, frame, prose, words
 
@@ -81,6 +81,18 @@ def test_small_tiles_and_salted_joins_lose_no_link(spark, as_if_large):
     assert as_tuples(near_duplicate_groups(frame(spark, _rows()), max_tile_weight=2_000)) == _expected(_rows())
 
 
+def test_pairs_hold_every_link_between_different_sets_and_one_for_each_copy(spark):
+    originals, expected = {}, []
+    for number, text in sorted({row for row in _rows() if row[0] is not None and _shingles(row[1])}):
+        original = originals.setdefault(frozenset(_shingles(text)), number)
+        expected += [(original, number, 1.0)] * (original != number)
+    for (one, low), (other, high) in combinations(originals.items(), 2):
+        common = len(one & other)
+        if 100 * common >= 80 * (union := len(one) + len(other) - common):
+            expected.append((low, high, common / union))
+    assert as_tuples(similar_pairs(frame(spark, _rows()), max_tile_weight=8_000)) == sorted(expected, key=repr)
+
+
 def test_the_least_id_of_each_group_stays(spark):
     text, other = prose(random.Random(1), 80), prose(random.Random(2), 80)
     rows = [(5, text), (2, text + " end"), (7, other), (9, other), (9, "a second text")]
