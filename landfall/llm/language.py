@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
-from landfall.llm.frames import OVERDRAW, draw, interim_tables
+from landfall.llm.frames import OVERDRAW, draw
 from landfall.llm.texts import Texts, lists_of, map_texts, owners, struct_of
+from landfall.storage.interim import interim_tables
 
 UNDETERMINED = "und"
 
@@ -124,7 +125,7 @@ def fit_languages(
     the model calls every text ``und``.
 
     Args:
-        max_examples: The bound on the sample of whole texts per language.
+        max_examples: The bound on the sample of whole texts for each side of a contest, be it a language or a family.
         feature_bits: N-grams are hashed to 2 ** ``feature_bits`` features, which bounds an example's size.
     """
     labelled = documents.select(column(label_column).cast("string").alias("label"), column(text_column).alias("text"))
@@ -136,7 +137,8 @@ def fit_languages(
         for label in labels:
             members.setdefault(family_of.get(label), []).append(label)
         learned = tuple(map(tuple, members.values()))
-        return LanguageModel(learned, _train_machines(examples, _contests(learned), feature_bits), feature_bits)
+        weights = _train_machines(examples, _contests(learned), max_examples, feature_bits)
+    return LanguageModel(learned, weights, feature_bits)
 
 
 def _profiles(texts: pa.Array, feature_bits: int) -> np.ndarray:
@@ -198,21 +200,21 @@ def _examples(labelled: DataFrame, max_examples: int, feature_bits: int) -> Data
     return profiled.withColumn("rank", rank).where(F.col("rank") <= max_examples)
 
 
-def _train_machines(examples: DataFrame, contests: Sequence[tuple], feature_bits: int) -> np.ndarray:
+def _train_machines(examples: DataFrame, contests: Sequence[tuple], max_examples: int, feature_bits: int) -> np.ndarray:
     def train(rows: pa.Table) -> pa.Table:
         weights = _support_vector_machine(rows, 2**feature_bits)
         return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()]})
 
     weights = np.zeros((len(contests), 2**feature_bits), np.float32)
     entries = [
-        {"contest": number, "label": label, "side": side}
+        {"contest": number, "label": label, "side": side, "quota": max(max_examples // len(labels), 1)}
         for number, sides in enumerate(contests)
         for side, labels in zip((1, -1), sides)
         for label in labels
     ]
     if entries:
         line_up = examples.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
-        entered = examples.join(F.broadcast(line_up), "label")
+        entered = examples.join(F.broadcast(line_up), "label").where("rank <= quota")
         by_contest = entered.repartition(4 * len(contests), "contest").groupBy("contest")
         for row in by_contest.applyInArrow(train, "contest long, weights binary").collect():
             weights[row.contest] = np.frombuffer(row.weights, np.float32)
