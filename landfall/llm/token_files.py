@@ -28,15 +28,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
-from landfall.llm.frames import shuffle_partitions, stored
+from landfall.llm.frames import shuffle_partitions
 from landfall.llm.texts import balanced_slices, cut, map_batches, sorted_distinct, valid_text
 from landfall.llm.tokenizer import ENCODE_BATCH_BYTES, SharedTokenizer
 from landfall.storage.filesystem import FileSystem, literal_path
+from landfall.storage.interim import stored
 from landfall.storage.task_files import TaskFiles
 
 # Stands for a null id in the files.
 NO_ID = np.iinfo(np.int64).min
-READ_BATCH_TOKENS = 2**21
+READ_BATCH_TOKENS = 2**20
 
 _SHARD_SCHEMA = "shard long, name string, token_bytes long, n_documents long, n_tokens long"
 

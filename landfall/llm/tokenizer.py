@@ -9,6 +9,8 @@ encoding several times faster. A vocabulary whose boundaries are not known gets
 import json
 import os
 import re
+from array import array
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -19,12 +21,13 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from landfall.llm.texts import NOT_SPACE, Texts, balanced_slices, borders, byte_class, cut
+from landfall.llm.texts import NOT_SPACE, Spans, Texts, balanced_slices, borders, byte_class, cut, ranges
 
 # How much text is cut into pieces at a time, goes into one call of the library, and a worker remembers.
-ENCODE_BATCH_BYTES = 10 * 2**20
-CALL_BYTES = 2**18
-MEMORY_BYTES = 48 * 2**20
+ENCODE_BATCH_BYTES = 2**20
+CALL_BYTES = 2**16
+MEMORY_BYTES = 36 * 2**20
+MEMORY_SLOTS = 3 * 2**20
 
 _ALPHANUMERIC = byte_class(lambda byte: byte.isascii() and byte.isalnum())
 _PUNCTUATION = byte_class(lambda byte: byte in ".,;:!?")
@@ -114,47 +117,72 @@ class _SentencePieceModel:
 _LIBRARIES = {".json": _JsonTokenizer, ".model": _SentencePieceModel}
 
 
+class _Memory:
+    """Pieces and their ids in flat arrays that only grow. Entry 0 is the empty piece.
+
+    A slot of the hash table names the last entry that fell into it, so a collision only forgets a piece.
+    """
+
+    def __init__(self, vocabulary_size: int):
+        self._slots = np.zeros(MEMORY_SLOTS, np.int32)
+        self._pieces, self._ids = bytearray(), array("H" if vocabulary_size <= 2**16 else "I")
+        self._piece_edges, self._id_edges = array("q", [0, 0]), array("q", [0, 0])
+
+    @property
+    def is_full(self) -> bool:
+        return len(self._pieces) + len(self._ids) * self._ids.itemsize + 16 * len(self._id_edges) > MEMORY_BYTES
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+        """The list of ids for each of some distinct pieces. Those that are new are encoded and remembered."""
+        flat = Texts.of(pieces)
+        slots = Spans(flat, flat.edges[:-1], flat.edges[1:], np.arange(len(flat.edges))).hashes() % MEMORY_SLOTS
+        entries = self._slots[slots]
+        differs = pc.not_equal(cut(self._pieces, np.asarray(self._piece_edges)).take(entries), pieces)
+        new, new_pieces = np.flatnonzero(differs.to_numpy(zero_copy_only=False)), pieces.filter(differs)
+        entries[new] = self._slots[slots[new]] = len(self._id_edges) - 1 + np.arange(len(new))
+        for rows in balanced_slices(new_pieces, CALL_BYTES):
+            texts = new_pieces[rows].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            self._append(Texts.of(new_pieces[rows]), encode(texts))
+        starts, ends = (np.asarray(self._id_edges)[entries + step] for step in (0, 1))
+        ids = np.asarray(self._ids)[ranges(starts, ends - starts)]
+        return pa.LargeListArray.from_arrays(borders(ends - starts), ids)
+
+    def _append(self, pieces: Texts, ids: list[list[int]]) -> None:
+        self._piece_edges.frombytes((len(self._pieces) + pieces.edges[1:]).tobytes())
+        self._id_edges.frombytes((len(self._ids) + np.fromiter(map(len, ids), np.int64).cumsum()).tobytes())
+        self._pieces += pieces.data
+        self._ids.extend(chain.from_iterable(ids))
+
+
 class Encoder:
     """A tokenizer with a bounded memory of the pieces that it has encoded. No special tokens are added."""
 
     def __init__(self, suffix: str, content: bytes):
         self._tokenizer = _LIBRARIES[suffix](content)
         self.vocabulary_size = self._tokenizer.size
-        self._forget()
+        self._memory = None
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        return self._look_up(texts)[1]
+        return self._look_up(texts)[2]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has."""
-        pieces, lengths = self._look_up(texts)
-        return self._ids.take(pieces).flatten().to_numpy(), lengths
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        ids, pieces, lengths = self._look_up(texts)
+        return ids.take(pieces).flatten().to_numpy(), lengths
 
-    def _look_up(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The place in memory of every piece of the texts, and the number of tokens of each text."""
-        if self._pieces.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
+    def _look_up(self, values: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The ids of each distinct piece, the texts as numbers of such pieces, and their lengths in tokens."""
         texts, is_boundary = self._tokenizer.split(values)
         is_boundary[texts.edges] = True
-        edges, known = np.flatnonzero(is_boundary), len(self._pieces)
-        # A dictionary lists values as they first appear, so known pieces keep their places and new ones follow.
-        coded = pa.concat_arrays([self._pieces, cut(texts.data, edges)]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.large_string())
-        encoded = [self._call_library(new[rows]) for rows in balanced_slices(new, CALL_BYTES)]
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *encoded])
-        pieces = coded.indices.to_numpy()[known:]
-        ends = borders(pc.list_value_length(self._ids).to_numpy()[pieces])
-        return pieces, np.diff(ends[edges.searchsorted(texts.edges)])
-
-    def _call_library(self, pieces: pa.Array) -> pa.Array:
-        ids = self._tokenizer.encode(pieces.to_numpy(zero_copy_only=False).tolist())
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return pa.LargeListArray.from_arrays(borders(np.fromiter(map(len, ids), np.int64)), flat)
+        edges = np.flatnonzero(is_boundary)
+        coded = cut(texts.data, edges).dictionary_encode()
+        # The memory is put back only if all went well, so that a failed task leaves none that is half updated.
+        memory, self._memory = self._memory or _Memory(self.vocabulary_size), None
+        ids, pieces = memory.ids_of(coded.dictionary, self._tokenizer.encode), coded.indices.to_numpy()
+        self._memory = None if memory.is_full else memory
+        ends = borders(pc.list_value_length(ids).to_numpy()[pieces])
+        return ids, pieces, np.diff(ends[edges.searchsorted(texts.edges)])
 
 
 class SharedTokenizer:
