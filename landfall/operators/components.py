@@ -44,17 +44,21 @@ def _progress(edges: DataFrame) -> tuple[int, int]:
 
 def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Link each node's greater neighbours to the least node in its neighbourhood."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    least = _least_neighbours(edges, "low")
     return _join(edges, least, "low", "high", salted).selectExpr("high", "coalesce(least, low) as low")
 
 
 def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    linked = _join(edges, least, "high", "low", salted)
+    linked = _join(edges, _least_neighbours(edges, "high"), "high", "low", salted)
     return linked.selectExpr("if(low = least, high, low) as high", "least as low").distinct()
 
 
+def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
+    """The key comes out of an aggregate, so the join shuffles both sides and adaptive execution may split a hot one."""
+    return edges.groupBy(F.col("high").alias("node")).agg(F.min("high").alias(key), F.min("low").alias("least"))
+
+
 def _join(edges: DataFrame, least: DataFrame, key: str, other_end: str, salted: bool) -> DataFrame:
     if salted:
         return salted_join(edges, least, [key], "left", spread_by=other_end)
