@@ -38,7 +38,7 @@ DOCUMENT_WEIGHT = 256
 MIN_TILE_WEIGHT, MAX_TILE_WEIGHT = 2**15, 2**21
 
 _MEETING = "struct(centre.sketch, least(tile, other), greatest(tile, other)) as task"
-_SKETCH_FIELDS = {"id": "long", "size": "long", "digest": "binary", "n_keys": "long", "spare": "long", "keys": "binary"}
+_SKETCH_FIELDS = ("id long", "size long", "digest binary", "band long", "n_keys long", "spare long", "keys binary")
 
 
 def near_duplicate_groups(
@@ -118,22 +118,23 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for rows in balanced_slices(batch["text"], 4 * BATCH_BYTES):
                 found, ids = [], batch["id"][rows].to_pylist()
                 for number, shingles in zip(ids, similarity.shingle_sets(batch["text"][rows])):
-                    digest = set_digest(shingles)
-                    for keys, spare in similarity.sketches(shingles) if len(shingles) else [(shingles, 0)]:
-                        found.append((number, len(shingles), digest, len(keys), spare, keys.tobytes()))
-                yield pa.record_batch(dict(zip(_SKETCH_FIELDS, zip(*found))))
+                    described = number, len(shingles), set_digest(shingles)
+                    by_band = enumerate(similarity.sketches(shingles) if len(shingles) else [(shingles, 0)])
+                    found += [(*described, band, len(keys), spare, keys.tobytes()) for band, (keys, spare) in by_band]
+                yield pa.record_batch(list(zip(*found)), [field.split()[0] for field in _SKETCH_FIELDS])
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in _SKETCH_FIELDS.items())
-    sketches = map_batches(texts.withColumn("text", valid_text(F.col("text"))), sketch, schema)
+    sketches = map_batches(texts.withColumn("text", valid_text(F.col("text"))), sketch, ", ".join(_SKETCH_FIELDS))
     return sketches.withColumn("sketch", F.monotonically_increasing_id())
 
 
 def _copies(sketches: DataFrame, store: Store) -> DataFrame:
-    """The sketches of sets that a document with a lesser id, their ``original``, has too."""
-    sets = sketches.where("size > 0").select("sketch", "id", "digest")
-    repeated = sets.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    originals = store(repeated.where("original < last").drop("last"))
-    return salted_join(sets, originals, ["digest"], "inner", spread_by="id").where("id > original").drop("digest")
+    """Of equal sketches all but one with the least id, which is their ``original``."""
+    same = ["digest", "band"]
+    sets = sketches.where("size > 0").select("sketch", "id", *same)
+    first = F.min("id").alias("original"), F.min_by("sketch", "id").alias("kept")
+    repeated = store(sets.groupBy(*same).agg(*first, F.count("*").alias("times")).where("times > 1"))
+    placed = salted_join(sets, repeated, same, "inner", spread_by="sketch")
+    return placed.where("sketch != kept").select("sketch", "id", "original")
 
 
 def _sharing_sketches(sketches: DataFrame, copies: DataFrame) -> DataFrame:
@@ -141,7 +142,9 @@ def _sharing_sketches(sketches: DataFrame, copies: DataFrame) -> DataFrame:
     total = sketches.agg(F.sum("n_keys")).first()[0] or 0
     buckets = max(total // KEYS_PER_BUCKET, 4 * shuffle_partitions(sketches.sparkSession))
     distinct = without_ids(sketches.select("sketch", "keys"), "sketch", copies.select(F.col("sketch").alias("id")))
-    dealt = map_batches(distinct, partial(_deal_keys, buckets=buckets), "bucket long, block long, entries binary")
+    # Where an entry goes depends on its batch, so a task that is run again must form the same batches.
+    in_order = distinct.sortWithinPartitions("sketch")
+    dealt = map_batches(in_order, partial(_deal_keys, buckets=buckets), "bucket long, block long, entries binary")
     repeats = dealt.groupBy("bucket").applyInArrow(_repeated_keys, "sketch long, key long")
     shared = repeats.groupBy("sketch").agg(F.collect_set("key").alias("shared"))
     return shared.join(sketches.drop("digest", "keys"), "sketch").where("size(shared) > spare")
@@ -207,7 +210,7 @@ class _Tiling:
         self._similarity, self._store = similarity, store
         self._members = members.select("centre", "id", (F.col("size") + DOCUMENT_WEIGHT).alias("weight"))
         needed = with_ids(texts, "id", store(members.select("id").union(members.select("centre.id")).distinct()))
-        self._texts = store(needed.withColumn("text", valid_text(F.col("text"))))
+        self._texts = store(needed.distinct().withColumn("text", valid_text(F.col("text"))))
         fair_share = (self._members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(texts.sparkSession)
         self._tile_weight = min(max(fair_share, MIN_TILE_WEIGHT), max_weight)
         counts = [self._tiles(F.lit(True)).alias("tiles"), F.count("*").alias("members")]

@@ -101,5 +101,11 @@ def test_the_least_id_of_each_group_stays(spark):
     assert as_tuples(drop_near_duplicates(documents)) == as_tuples(kept)
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark):
+    text = prose(random.Random(1), 80)
+    documents = frame(spark, [(4, text)] * 20_000 + [(2, text + " end")])
+    assert as_tuples(near_duplicate_groups(documents)) == [(2, 77, 2), (4, 76, 2)]
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
