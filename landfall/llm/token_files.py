@@ -1,6 +1,6 @@
 """Write documents as flat files of token ids that a trainer can map into memory.
 
-A corpus is a folder of *shards*, which follow each other in the order of the document ids. Each has
+A corpus is a folder of *shards*, whose names sort in the order of the document ids. Each has
 three files of bare little-endian numbers:
 
 - ``.tokens``: the ids of its documents, end to end; 16 bits each if the vocabulary allows, else 32.
@@ -14,9 +14,10 @@ comes last, lists only attempts that succeeded. So a lost executor cannot damage
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
-from itertools import chain, pairwise
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import column
 from landfall.llm.frames import shuffle_partitions
 from landfall.llm.texts import balanced_slices, cut, map_batches, sorted_distinct, valid_text
-from landfall.llm.tokenizer import ENCODE_BATCH_BYTES, SharedTokenizer
+from landfall.llm.tokenizer import ENCODE_BATCH_BYTES, Encoder, SharedTokenizer
 from landfall.storage.filesystem import FileSystem, literal_path
 from landfall.storage.interim import stored
 from landfall.storage.task_files import TaskFiles
@@ -39,7 +40,7 @@ from landfall.storage.task_files import TaskFiles
 NO_ID = np.iinfo(np.int64).min
 READ_BATCH_TOKENS = 2**20
 
-_SHARD_SCHEMA = "shard long, name string, token_bytes long, n_documents long, n_tokens long"
+_SHARD_SCHEMA = "name string, token_type string, n_documents long, n_tokens long"
 
 
 def write_token_files(
@@ -48,7 +49,8 @@ def write_token_files(
     vocabulary_file: str,
     *,
     end_id: int,
-    shards: int | None = None,
+    tasks: int | None = None,
+    shard_tokens: int = 2**26,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -59,13 +61,14 @@ def write_token_files(
     rows give an empty manifest. The texts are shuffled once, to bring them into order.
 
     Args:
-        shards: How many shards to write at most; by default, one per shuffle partition.
+        tasks: How many tasks write; by default, one per shuffle partition.
+        shard_tokens: A task begins a new shard after about so many tokens.
     """
     spark = documents.sparkSession
     tokenizer = SharedTokenizer(spark, vocabulary_file)
     if not 0 <= end_id < 2**32:
         raise ValueError(f"the end id {end_id} is no unsigned 32-bit number")
-    token_bytes = 2 if max(tokenizer.encoder().vocabulary_size - 1, end_id) < 2**16 else 4
+    token_type = "<u2" if max(tokenizer.encoder().vocabulary_size - 1, end_id) < 2**16 else "<u4"
     files = FileSystem(spark, folder)
     folder = files.qualify(folder)
     if files.exists(f"{folder}/manifest"):
@@ -74,14 +77,17 @@ def write_token_files(
     storage = TaskFiles.of(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            yield _write_shard(chain([first], batches), storage, folder, tokenizer, end_id, token_bytes)
+        task, encoded = TaskContext.get().partitionId(), _encode(batches, tokenizer.encoder(), end_id, token_type)
+        for part, runs in groupby(encoded, lambda run: run.tokens_before // shard_tokens):
+            name = f"shard-{task:08d}-{part:08d}-{uuid.uuid4().hex[:12]}"
+            sizes = _write_shard(storage, f"{folder}/{name}", runs)
+            yield pa.RecordBatch.from_pylist([{"name": name, "token_type": token_type} | sizes])
 
     rows = documents.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
     order = ["id", F.xxhash64("text")]
-    in_order = rows.repartitionByRange(shards or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(tasks or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     written = map_batches(in_order.withColumn("text", valid_text(F.col("text"))), write, _SHARD_SCHEMA)
-    up_to_here = Window.orderBy("shard")
+    up_to_here = Window.orderBy("name")
     counts = {"token_base": F.col("n_tokens"), "document_base": F.col("n_documents")}
     bases = {name: F.sum(count).over(up_to_here) - count for name, count in counts.items()}
     return stored(written.withColumns(bases), f"{folder}/manifest")
@@ -110,7 +116,7 @@ class Shard:
     def __init__(self, storage: TaskFiles, folder: str, entry: dict):
         stem = f"{folder}/{entry['name']}"
         self.base = entry["token_base"]
-        self.tokens = _open_array(storage, f"{stem}.tokens", f"<u{entry['token_bytes']}", entry["n_tokens"])
+        self.tokens = _open_array(storage, f"{stem}.tokens", entry["token_type"], entry["n_tokens"])
         self.offsets = _open_array(storage, f"{stem}.offsets", "<i8", entry["n_documents"] + 1)
         self.ids = _open_array(storage, f"{stem}.documents", "<i8", entry["n_documents"])
 
@@ -135,7 +141,7 @@ class TokenCorpus:
     def __init__(self, folder: str, storage: TaskFiles | None = None):
         self._folder, self._storage = folder, storage or TaskFiles()
         filesystem, path = self._storage.locate(f"{folder}/manifest")
-        self._manifest = pq.read_table(path, filesystem=filesystem).sort_by("shard")
+        self._manifest = pq.read_table(path, filesystem=filesystem).sort_by("name")
 
     def __len__(self) -> int:
         return int(self._manifest["n_documents"].to_numpy().sum())
@@ -150,35 +156,41 @@ class TokenCorpus:
         return shard.tokens[shard.offsets[place] : shard.offsets[place + 1]]
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch],
-    storage: TaskFiles,
-    folder: str,
-    tokenizer: SharedTokenizer,
-    end_id: int,
-    token_bytes: int,
-) -> pa.RecordBatch:
-    shard = TaskContext.get().partitionId()
-    name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
-    filesystem, stem = storage.locate(f"{folder}/{name}")
+class _Encoded(NamedTuple):
+    """Some consecutive documents of a task, and how many tokens the task has encoded before them."""
+
+    ids: np.ndarray
+    tokens: np.ndarray
+    lengths: np.ndarray
+    tokens_before: int
+
+
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, kind: str) -> Iterator[_Encoded]:
+    tokens_before = 0
+    for batch in batches:
+        for rows in balanced_slices(batch["text"], ENCODE_BATCH_BYTES):
+            tokens, lengths = encoder.encode(batch["text"][rows])
+            tokens = np.insert(tokens.astype(kind), np.cumsum(lengths), end_id)
+            yield _Encoded(pc.fill_null(batch["id"][rows], NO_ID).to_numpy(), tokens, lengths + 1, tokens_before)
+            tokens_before += len(tokens)
+
+
+def _write_shard(storage: TaskFiles, stem: str, runs: Iterable[_Encoded]) -> dict[str, int]:
+    filesystem, path = storage.locate(stem)
     n_documents = n_tokens = 0
     with ExitStack() as opened:
         tokens, offsets, ids = (
-            opened.enter_context(filesystem.open_output_stream(f"{stem}.{kind}"))
+            opened.enter_context(filesystem.open_output_stream(f"{path}.{kind}"))
             for kind in ("tokens", "offsets", "documents")
         )
         offsets.write(np.zeros(1, "<u8"))
-        for batch in batches:
-            for rows in balanced_slices(batch["text"], ENCODE_BATCH_BYTES):
-                encoded, lengths = tokenizer.encoder().encode(batch["text"][rows])
-                tokens.write(np.insert(encoded.astype(f"<u{token_bytes}"), np.cumsum(lengths), end_id))
-                offsets.write((n_tokens + np.cumsum(lengths + 1)).astype("<u8"))
-                ids.write(pc.fill_null(batch["id"][rows], NO_ID).to_numpy().astype("<i8"))
-                n_documents += len(lengths)
-                n_tokens += len(encoded) + len(lengths)
-    pa.default_memory_pool().release_unused()
-    entry = {"shard": shard, "name": name, "token_bytes": token_bytes, "n_documents": n_documents, "n_tokens": n_tokens}
-    return pa.RecordBatch.from_pylist([entry])
+        for run in runs:
+            tokens.write(run.tokens)
+            offsets.write((n_tokens + np.cumsum(run.lengths)).astype("<u8"))
+            ids.write(run.ids.astype("<i8"))
+            n_documents += len(run.ids)
+            n_tokens += len(run.tokens)
+    return {"n_documents": n_documents, "n_tokens": n_tokens}
 
 
 def _open_array(storage: TaskFiles, uri: str, kind: str, length: int) -> np.ndarray:

@@ -13,7 +13,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landfall.llm import tokenizer
+from landfall.llm import token_files, tokenizer
 from landfall.llm.token_counts import count_tokens
 from landfall.llm.token_files import TokenCorpus, read_token_files, write_token_files
 from landfall.llm.tokenizer import Encoder, vocabulary_path
@@ -69,9 +69,10 @@ def test_counts_equal_those_of_the_library(spark, name):
 
 
 @pytest.mark.parametrize(("end_id", "width"), [(2, 2), (70_000, 4)])
-def test_files_hold_all_documents_in_the_order_of_their_ids(spark, tmp_path, end_id, width):
-    folder = str(tmp_path / "corpus")
-    write_token_files(frame(spark, _rows()), folder, vocabulary_path(BYTE_LEVEL), end_id=end_id, shards=4)
+def test_files_hold_all_documents_in_the_order_of_their_ids(spark, tmp_path, monkeypatch, end_id, width):
+    monkeypatch.setattr(token_files, "ENCODE_BATCH_BYTES", 500)
+    folder, path = str(tmp_path / "corpus"), vocabulary_path(BYTE_LEVEL)
+    assert write_token_files(frame(spark, _rows()), folder, path, end_id=end_id, tasks=4, shard_tokens=300).count() > 4
     rows = sorted(_rows(), key=lambda row: (row[0] is not None, row[0]))
     ids = [[*_library(BYTE_LEVEL)(text or ""), end_id] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
@@ -84,7 +85,7 @@ def test_files_hold_all_documents_in_the_order_of_their_ids(spark, tmp_path, end
     assert sorted(map(tuple, read_token_files(spark, folder).collect()), key=lambda row: row[1]) == expected
     assert [document.tolist() for document in TokenCorpus(folder)] == ids
     with pytest.raises(FileExistsError):
-        write_token_files(frame(spark, []), folder, vocabulary_path(BYTE_LEVEL), end_id=end_id)
+        write_token_files(frame(spark, []), folder, path, end_id=end_id)
 
 
 def test_no_rows(spark, tmp_path):
