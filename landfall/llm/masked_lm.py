@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
-from landfall.llm.frames import interim_tables
 from landfall.llm.texts import BATCH_BYTES, Texts, balanced_slices, map_batches, map_texts, struct_of, valid_text
 from landfall.llm.window_network import Trainer, WindowNetwork
+from landfall.storage.interim import interim_tables
 
 # Changes are shuffled in blocks of so many parameters, and first added up among so many tasks.
 BLOCK_PARAMETERS = 2**13
@@ -142,12 +142,17 @@ def _train_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, seed:
                 examples += len(masked)
         if examples:
             change = trainer.network.parameters - model.network.parameters
-            blocks = np.split(change, range(BLOCK_PARAMETERS, len(change), BLOCK_PARAMETERS))
-            yield _change_rows([(block, task // TASKS_PER_SUM, examples, part) for block, part in enumerate(blocks)])
+            team, blocks = task // TASKS_PER_SUM, _block_count(len(change))
+            yield _change_rows([(block, team, examples, change[block::blocks]) for block in range(blocks)])
 
     return map_batches(texts.select(valid_text(F.col("text"))), train, _CHANGE_SCHEMA)
 
 
+def _block_count(parameters: int) -> int:
+    """Parameters are dealt to the blocks in turn, since those of the common words, which come first, change most."""
+    return -(-parameters // BLOCK_PARAMETERS)
+
+
 def _change_rows(rows: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
     blocks, teams, examples, changes = zip(*rows)
     packed = [change.astype(np.float16).tobytes() for change in changes]
@@ -170,5 +175,5 @@ def _mean_change(changes: DataFrame, parameters: int) -> np.ndarray:
     by_team = changes.repartition("block", "team").mapInArrow(_average, _CHANGE_SCHEMA)
     mean = np.zeros(parameters, np.float32)
     for row in by_team.repartition("block").mapInArrow(_average, _CHANGE_SCHEMA).collect():
-        mean[row.block * BLOCK_PARAMETERS :][:BLOCK_PARAMETERS] = np.frombuffer(row.change, np.float16)
+        mean[row.block :: _block_count(parameters)] = np.frombuffer(row.change, np.float16)
     return mean
