@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,13 +15,41 @@ SOURCE_PREFIX = "src_"
 UNNAMED_COLUMN = "unnamed"
 
 
-def as_table(blocks: DataFrame, lineage: Sequence[Column]) -> DataFrame:
+class Census(NamedTuple):
+    """How many records some blocks hold, and the ``names`` that the well-formed ones use, in column order."""
+
+    well_formed: int
+    malformed: int
+    names: list[Row]
+
+
+def take_census(blocks: DataFrame) -> Census:
+    """Count records and names in one pass. The totals are counted under a null name, which every layout is given."""
+    tallies = (
+        blocks.groupBy("columns")
+        .agg(F.sum("well_formed").alias("records"), F.sum("malformed").alias("malformed"))
+        .selectExpr("*", "posexplode(array_append(if(records > 0, columns, array()), string(null))) as (place, name)")
+        .groupBy("name")
+        .agg(
+            F.expr("sum(records) as uses"),
+            F.expr("sum(malformed) as malformed"),
+            F.expr("min(place) as place"),
+            F.expr("bool_or(array_position(columns, name) <= place) as repeats"),
+        )
+        .collect()
+    )
+    totals = next(((found.uses, found.malformed) for found in tallies if found.name is None), (0, 0))
+    names = [found for found in tallies if found.name is not None]
+    return Census(*totals, sorted(names, key=lambda found: (found.place, -found.uses, found.name)))
+
+
+def as_table(blocks: DataFrame, lineage: Sequence[Column], census: Census | None = None) -> DataFrame:
     """The well-formed records with one string column for every name that they use, followed by ``lineage``.
 
     Names stay as they are written, except where Spark could not tell them apart: spellings that
     differ by case alone share a column, and a name that one file uses again gets ``_2``, ``_3``...
     """
-    names = sorted(_names(blocks), key=lambda found: (found.place, -found.uses, found.name))
+    names = (census or take_census(blocks)).names
     taken = {found.name.lower() for found in names} | set(LINEAGE_COLUMNS)
     places = _places_by_column(blocks, names, taken)
     values = {name: value_at(F.get("places", number)) for number, name in enumerate(places)}
@@ -47,22 +76,6 @@ def wide_projection(values: Mapping[str, Column]) -> list[Column]:
     ]
 
 
-def _names(blocks: DataFrame) -> list[Row]:
-    return (
-        blocks.where("well_formed > 0")
-        .groupBy("columns")
-        .agg(F.sum("well_formed").alias("records"))
-        .selectExpr("*", "posexplode(columns) as (place, name)")
-        .groupBy("name")
-        .agg(
-            F.expr("sum(records) as uses"),
-            F.expr("min(place) as place"),
-            F.expr("bool_or(array_position(columns, name) <= place) as repeats"),
-        )
-        .collect()
-    )
-
-
 def _places_by_column(blocks: DataFrame, names: Sequence[Row], taken: set[str]) -> dict[str, Column]:
     """For each column of the table, where its value stands in the records of a block."""
     spellings = defaultdict(list)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landfall.config import Job
 from landfall.functions.lineage import Run, load_entry, quarantine_lineage, raw_lineage, stable_row_id
-from landfall.ingest.columns import as_table
+from landfall.ingest.columns import Census, as_table, take_census
 from landfall.ingest.recovery import Recovery
 from landfall.ingest.run_log import RunLog
 from landfall.operators.union import union_all
@@ -134,10 +134,10 @@ def load_together(loads: Sequence[Load], run: Run | None = None) -> list[RunStat
         return concurrently(ledger.spark, steps)
 
 
-def raw_rows(blocks: DataFrame, run: Run, stable_row_ids: bool = False) -> DataFrame:
+def raw_rows(blocks: DataFrame, run: Run, stable_row_ids: bool = False, census: Census | None = None) -> DataFrame:
     """The well-formed records as rows of a raw table."""
     row_id = stable_row_id("content_hash", "record_seq") if stable_row_ids else None
-    return as_table(blocks, raw_lineage(run, row_id))
+    return as_table(blocks, raw_lineage(run, row_id), census)
 
 
 def quarantine_rows(blocks: DataFrame, run: Run) -> DataFrame:
@@ -199,9 +199,10 @@ def _store_records(load: Load, files: DataFrame, most_text: int, run: Run, recov
 
 def _parse(load: Load, files: DataFrame, most_text: int, run: Run, held: ExitStack) -> _Parsed:
     blocks = held.enter_context(load.landing.parsed(files))
-    well_formed, malformed = blocks.selectExpr("nvl(sum(well_formed), 0)", "nvl(sum(malformed), 0)").collect()[0]
+    well_formed, malformed, _ = census = take_census(blocks)
+    raw = raw_rows(blocks, run, load.job.stable_row_ids, census) if well_formed else None
     return _Parsed(
-        _few_files(raw_rows(blocks, run, load.job.stable_row_ids), well_formed, most_text) if well_formed else None,
+        _few_files(raw, well_formed, most_text) if well_formed else None,
         quarantine_rows(blocks, run).hint("rebalance") if malformed else None,
         well_formed,
         malformed,
