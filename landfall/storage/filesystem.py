@@ -3,11 +3,12 @@
 import re
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 SCAN_OPTIONS = {
@@ -68,17 +69,15 @@ class FileSystem:
 
     def entries(self, folders: Sequence[str]) -> Iterator[Entry]:
         """What lies directly within some existing folders, hidden or not. A file stands for itself."""
-        collections = getattr(self._jvm, "org.apache.commons.collections4.CollectionUtils")
-        join = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join
-        iterate = getattr(self._jvm, "org.apache.commons.collections4.IteratorUtils").getIterator
+        new_list, iterate, add_all, collect, join, getters = _list_tools(self._jvm)
         for some in batched(folders, FOLDERS_AT_ONCE):
-            statuses = getattr(self._jvm, "java.util.ArrayList")()
+            statuses = new_list()
             with ThreadPoolExecutor(CONCURRENT_LISTINGS) as pool:
-                for listed in pool.map(lambda folder: self._hadoop.listStatus(self._path(folder)), some):
-                    collections.addAll(statuses, iterate(listed))
+                each = pool.map if len(some) > CONCURRENT_LISTINGS else map
+                for listed in each(lambda folder: self._hadoop.listStatus(self._path(folder)), some):
+                    add_all(statuses, iterate(listed))
             # A call into the JVM for every entry would take longer than the listing, so each field comes in one.
-            getters = ("getPath", "isDirectory", "getLen", "getModificationTime") if len(statuses) else ()
-            fields = [join(collections.collect(statuses, self._getter(name)), "\0").split("\0") for name in getters]
+            fields = [join(collect(statuses, getter), "\0").split("\0") for getter in getters] if len(statuses) else []
             for address, is_folder, size, time in zip(*fields):
                 yield Entry(address, is_folder == "true", int(size), int(time))
 
@@ -141,13 +140,6 @@ class FileSystem:
         """Delete a file or folder that the caller itself created, under a name of its own making, in this run."""
         self._hadoop.delete(self._path(location), True)
 
-    def _getter(self, name: str) -> JavaObject:
-        """A method of Hadoop's file status as a function that the JVM can map over a list."""
-        classes = ("org.apache.hadoop.fs.FileStatus", "org.apache.commons.collections4.Transformer")
-        status, function = (getattr(self._jvm, kind)._java_lang_class for kind in classes)
-        invokers = getattr(self._jvm, "org.apache.commons.lang3.function.MethodInvokers")
-        return invokers.asInterfaceInstance(function, status.getMethod(name, None))
-
     def _list(self, folder: str) -> list:
         path = self._path(folder)
         statuses = self._hadoop.listStatus(path) if self._hadoop.exists(path) else ()
@@ -167,3 +159,22 @@ def plain_address(scanned: str) -> str:
 def literal_path(location: str) -> str:
     """A location escaped so that Spark's readers take none of its characters for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+@cache
+def _list_tools(jvm: JVMView) -> tuple:
+    """Java's means to make, fill, map and join a list, and the getters of Hadoop's file status for an `Entry`."""
+    commons = "org.apache.commons"
+    collections = getattr(jvm, f"{commons}.collections4.CollectionUtils")
+    as_function = getattr(jvm, f"{commons}.lang3.function.MethodInvokers").asInterfaceInstance
+    function = getattr(jvm, f"{commons}.collections4.Transformer")._java_lang_class
+    status = getattr(jvm, "org.apache.hadoop.fs.FileStatus")._java_lang_class
+    names = ("getPath", "isDirectory", "getLen", "getModificationTime")
+    return (
+        getattr(jvm, "java.util.ArrayList"),
+        getattr(jvm, f"{commons}.collections4.IteratorUtils").getIterator,
+        collections.addAll,
+        collections.collect,
+        getattr(jvm, f"{commons}.lang3.StringUtils").join,
+        [as_function(function, status.getMethod(name, None)) for name in names],
+    )
