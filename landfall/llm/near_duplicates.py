@@ -92,10 +92,25 @@ def similar_pairs(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows, with all their columns, whose id is the least of its `near_duplicate_groups`, or is null."""
+    """The rows, with all their columns, whose id is the least of its `near_duplicate_groups`.
+
+    Of rows that repeat both id and text only one stays, the same in every run. Rows with a null id all stay.
+    """
     groups = near_duplicate_groups(documents, similarity, id_column=id_column, text_column=text_column)
-    surplus = groups.toDF("id", "n_shingles", "component_id").where("id != component_id").select("id")
-    return without_ids(documents, id_column, stored(surplus))
+    surplus = stored(groups.toDF("id", "n_shingles", "component_id").where("id != component_id").select("id"))
+    uses = documents.groupBy(column(id_column).cast("long").alias("id")).count()
+    repeated = stored(uses.where("count > 1 and id is not null").select("id").join(surplus, "id", "left_anti"))
+    if repeated.isEmpty():
+        return without_ids(documents, id_column, surplus)
+    single = without_ids(documents, id_column, surplus.union(repeated))
+    return single.union(_without_repeats(with_ids(documents, id_column, repeated), id_column, text_column))
+
+
+def _without_repeats(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row per id and text. Each task passes on only one of its own, however many it has."""
+    key = F.struct(column(id_column), F.sha2(valid_text(column(text_column)), 256))
+    packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    return packed.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
 
 
 def _prepare(

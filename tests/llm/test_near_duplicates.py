@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from landfall.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -101,6 +102,15 @@ def test_the_least_id_of_each_group_stays(spark):
     assert as_tuples(drop_near_duplicates(documents)) == as_tuples(kept)
 
 
+def test_one_of_the_rows_that_repeat_an_id_and_its_text_stays(spark):
+    rows = [(1, "a b", source) for source in ("x", "y", None)] * 50
+    rows += [(1, "another text", "x"), (2, "a b", "x"), (2, "a b", "x"), (3, None, "x"), (3, None, "x"), (4, "c", "x")]
+    documents = frame(spark, rows, source=pa.string())
+    kept = as_tuples(drop_near_duplicates(documents))
+    assert [row[:2] for row in kept] == [(1, "a b"), (1, "another text"), (3, None), (4, "c")]
+    assert set(kept) <= set(as_tuples(documents))
+
+
 def test_a_row_that_is_repeated_very_often_is_compared_once(spark):
     text = prose(random.Random(1), 80)
     documents = frame(spark, [(4, text)] * 20_000 + [(2, text + " end")])

@@ -33,6 +33,11 @@ def planted(spark, tmp_path):
     return frame(spark, rows, lang=pa.string(), source=pa.string())
 
 
+def _without(rows: list, gone: set[int]) -> Counter:
+    """A repeated row goes with the copies."""
+    return Counter(row for row in (set(rows) if gone is COPIES else rows) if row.doc_id not in gone)
+
+
 def test_each_stage_takes_effect_and_spares_clean_documents(spark, planted, tmp_path):
     results = [planted]
     for _, stage in corpus_pipeline.STAGES:
@@ -40,7 +45,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, planted, tmp_
     assert all(result.columns == planted.columns for result in results[:-1])
     *filtered, mixed, written = (result.collect() for result in results)
     for before, after, gone in zip(filtered, filtered[1:], (UNREADABLE, COPIES, LEAKS)):
-        assert Counter(after) == Counter(row for row in before if row.doc_id not in gone)
+        assert Counter(after) == _without(before, gone)
 
     copies = Counter(row.source for row in mixed if row.doc_id in range(90))
     assert set(mixed) <= set(filtered[-1]) and copies["c"] > copies["b"] > 0
@@ -50,6 +55,25 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, planted, tmp_
     assert stored_ids == [[*library.encode(text).ids, END_ID] for text in texts] and len(written) == len(mixed)
 
 
+@pytest.mark.parametrize("name, gone", [("near_duplicates", COPIES), ("decontamination", LEAKS)])
+def test_later_filters_take_the_odd_rows_that_earlier_ones_would_drop(spark, planted, tmp_path, name, gone):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, planted, str(tmp_path))
+    assert Counter(kept.collect()) == _without(planted.collect(), gone)
+
+
+def test_mixing_takes_odd_rows(spark, planted, tmp_path):
+    given = Counter(planted.collect())
+    mixed = Counter(corpus_pipeline.mix_to_weights(spark, planted, str(tmp_path)).collect())
+    assert all(row.text and copies <= 2 * given[row] for row, copies in mixed.items())
+    assert [copies for row, copies in mixed.items() if row.source is None] == [2]
+
+
+def test_encoding_takes_odd_rows(spark, planted, tmp_path):
+    written = corpus_pipeline.write_tokens(spark, planted, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in written] == [row.doc_id for row in planted.orderBy("doc_id").collect()]
+    assert [row.doc_id for row in written if row.n_tokens == 1] == [100, 101]
+
+
 def test_no_documents_give_no_tokens(spark, planted, tmp_path):
     planted.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
