@@ -84,9 +84,10 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"name": name, "token_type": token_type} | sizes])
 
     rows = documents.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
-    order = ["id", F.xxhash64("text")]
+    # Equal rows may come in any order, so the partition that each is from can divide a great many of them among tasks.
+    rows, order = rows.withColumn("origin", F.spark_partition_id()), ["id", F.xxhash64("text"), "origin"]
     in_order = rows.repartitionByRange(tasks or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    written = map_batches(in_order.withColumn("text", valid_text(F.col("text"))), write, _SHARD_SCHEMA)
+    written = map_batches(in_order.select("id", valid_text(F.col("text")).alias("text")), write, _SHARD_SCHEMA)
     up_to_here = Window.orderBy("name")
     counts = {"token_base": F.col("n_tokens"), "document_base": F.col("n_documents")}
     bases = {name: F.sum(count).over(up_to_here) - count for name, count in counts.items()}

@@ -88,6 +88,13 @@ def test_files_hold_all_documents_in_the_order_of_their_ids(spark, tmp_path, mon
         write_token_files(frame(spark, []), folder, path, end_id=end_id)
 
 
+def test_very_many_equal_rows_are_divided_among_tasks(spark, tmp_path):
+    rows = spark.range(8_000, numPartitions=8).selectExpr("7 as doc_id", "'one text' as text")
+    manifest = write_token_files(rows, str(tmp_path), vocabulary_path(BYTE_LEVEL), end_id=2, tasks=4)
+    sizes = [shard.n_documents for shard in manifest.collect()]
+    assert sum(sizes) == 8_000 and max(sizes) <= 4_000
+
+
 def test_no_rows(spark, tmp_path):
     nothing, path = frame(spark, []), vocabulary_path(BYTE_LEVEL)
     assert count_tokens(nothing, path).collect() == []
