@@ -19,28 +19,48 @@ from landfall.storage.interim import stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in any of them.
 
-    Texts that are null or have no letter go, and so do all if no document has a label.
+    Texts that are null or have no letter go, and so do all if no document has a label. A null label only
+    keeps a row out of training. Long texts are judged whole, a tie between two languages stays, and repeated
+    rows share their fate. Other columns pass through whatever their names or values. No rows give no rows.
     """
     return keep_identified(docs, fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near duplicates keep the least id. Rows without an id or without words stay."""
+    """Of every group of near duplicates keep the least id, and of a repeated row one.
+
+    Long texts are compared whole, and a pair exactly at the threshold is a group. Null and empty texts are
+    in no group and stay, as do all rows with a null id. Other columns pass through whatever their names or
+    values. No rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a passage of the table ``benchmark``. Null and empty texts stay."""
+    """Drop every document that holds a passage of the table ``benchmark``.
+
+    Long texts are searched whole, null and empty ones stay, and repeated rows share their fate. Other
+    columns pass through whatever their names or values. No rows give no rows.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until the sources have their weights. Texts without words go."""
+    """Leave out or repeat whole documents, however long, until the sources have their weights.
+
+    Null and empty texts go, null is a source like any other, and tied quotients favour the earlier source.
+    Repeated rows and null ids are ordinary documents. Other columns pass through whatever their names or
+    values. No rows give no rows.
+    """
     return mix_sources(docs, rotating_weights, **MIX_SETTINGS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token files, and return its ``folder``, place, length and checksum."""
+    """Write every row, repeats included, to token files, and return its ``folder``, place, length and checksum.
+
+    Long texts are encoded whole, and a null or empty one is just the end id. Null ids come first, and equal
+    ids in the order of their texts' hashes. Other columns are ignored. No rows give an empty corpus.
+    """
     folder = scratch_folder(spark, "tokens")
     return export_tokens(docs, folder).withColumn("folder", F.lit(folder))
 
