@@ -58,6 +58,11 @@ class FileGroup:
         wanted = TASKS_PER_CORE * self.listing.sparkSession.sparkContext.defaultParallelism
         return math.ceil(max(work / MOST_BYTES_PER_TASK, min(work / LEAST_BYTES_PER_TASK, wanted)))
 
+    @property
+    def is_fragmented(self) -> bool:
+        """Whether the files take longer to open than to read."""
+        return self.size_bytes < self.files * FILE_OPEN_BYTES
+
     @property
     def dealt(self) -> DataFrame:
         """The listing spread over tasks, for work that opens each file."""

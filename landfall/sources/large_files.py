@@ -54,6 +54,9 @@ def _read_plain(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> D
 
 def _read_parquet(group: FileGroup, piece_bytes: int, held: ExitStack | None) -> DataFrame:
     scanned, others = scan_by_layout(group)
+    if scanned is not None and group.is_fragmented:
+        # Few rows get few writers, which would open all those files again, one after the other.
+        scanned = hold(scanned, held)
     if others is None:
         return scanned
     decoded = _numbered(hold(read_row_groups(others, piece_bytes, group.tasks), held), held)

@@ -37,26 +37,23 @@ def scan_by_layout(group: FileGroup) -> tuple[DataFrame | None, DataFrame | None
     blocks = others = None
     if alike:
         scans = concurrently(spark, [partial(_scan, spark, uris) for uris in alike[:MAX_SCANS]])
-        blocks = as_blocks(union_all(_as_parsed(scan, group) for scan in scans))
+        blocks = as_blocks(group.described(union_all(scans), spread_by="first_seq"))
     if left := unreadable.union(*alike[MAX_SCANS:]):
         others = group.listing.join(spark.createDataFrame(pa.table({"uri": list(left)})), "uri", "left_semi")
     return blocks, others
 
 
 def _scan(spark: SparkSession, uris: list[str]) -> DataFrame:
-    return scan_files(spark, uris, "parquet", mergeSchema=False)
-
-
-def _as_parsed(scan: DataFrame, group: FileGroup) -> DataFrame:
     """The names are a constant, and the values are pruned where only names or counts are asked for."""
+    scan = scan_files(spark, uris, "parquet", mergeSchema=False)
     origin = scan.metadataColumn("_metadata")
-    rows = scan.select(
+    return scan.select(
         scanned_uri(origin["file_path"]).alias("uri"),
         origin["row_index"].alias("first_seq"),
         F.array(F.array(*plain_text_columns(scan))).alias("rows"),
+        F.lit(scan.columns).alias("columns"),
+        F.array().cast("array<string>").alias("corrupt_records"),
     )
-    constants = {"columns": F.lit(scan.columns), "corrupt_records": F.array().cast("array<string>")}
-    return group.described(rows, spread_by="first_seq").withColumns(constants)
 
 
 def _layout(file: pa.NativeFile, row: dict) -> str | None:

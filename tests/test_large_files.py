@@ -218,3 +218,11 @@ def test_spark_itself_decodes_the_parquet_that_it_can_read(spark, site):
     blocks = landing.read(checkpoint(landing.inventory()))
     assert "Arrow" not in blocks._jdf.queryExecution().executedPlan().toString()
     assert_rows(blocks.select("rows"), [([["1"]],), ([["[0.5]"]],)])
+
+
+def test_tiny_parquet_files_are_read_once_for_all_uses(spark, site):
+    site.deliver({"a.parquet": parquet_bytes({"id": [1]}), "b.parquet": parquet_bytes({"id": [[0.5]]})})
+    landing = FolderLanding(spark, [site.job])
+    with landing.parsed(checkpoint(landing.inventory())) as blocks:
+        assert "InMemoryRelation" in blocks._jdf.queryExecution().optimizedPlan().toString()
+        assert_rows(blocks.select("file_name", "rows"), [("a.parquet", [["1"]]), ("b.parquet", [["[0.5]"]])])
