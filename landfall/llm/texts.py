@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # How much text Spark hands to Python at a time, and how much of that is worked on at a time.
-TRANSFER_BYTES = 8 * 2**20
+TRANSFER_BYTES = 3 * 2**20
 BATCH_BYTES = 2**20
 
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finalizer.
