@@ -26,6 +26,7 @@ from landfall.llm.texts import (
     BATCH_BYTES,
     Spans,
     Texts,
+    WindowHasher,
     balanced_slices,
     borders,
     byte_class,
@@ -38,9 +39,11 @@ from landfall.llm.texts import (
     struct_of,
     valid_text,
 )
-from landfall.storage.interim import interim_tables
+from landfall.storage.interim import Store, interim_tables
 
 STEM_BYTES = range(4, 9)
+# A word's passage takes in so many words on either side.
+PASSAGE_REACH = 2
 
 # A cue must be so many times as common in toxic documents as in others.
 LEAST_ENRICHMENT = 3
@@ -106,8 +109,6 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_documents: int = 50_000,
-    max_cues: int = 2_048,
-    max_cue_hits: int = 2_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -115,25 +116,48 @@ def fit_toxicity(
     """Learn a model from ``labels``, which hold a document's id and 1 if it is toxic, else 0.
 
     Null labels and ids are ignored, and a document with several labels is toxic if any says so.
-    Without examples of both classes the model gives every text the share of toxic ones, or 0.
+    Copies of a text with the same label count once. Every feature that passes the test of evidence is
+    trained, on all sampled texts. Without examples of both classes the model gives every text the share
+    of toxic ones, or 0.
 
     Args:
-        max_documents: The bound on the sample of labelled documents, and so on the broadcast labels.
-        max_cues: How many cues Spark shortlists from all words of that sample.
-        max_cue_hits: The bound on what the optimizer holds: whole documents are taken until their
-            sentences have so many cues.
+        max_documents: The bound on the sample of different labelled texts, whose cues the optimizer holds.
     """
     known = labels.select(column(id_column).alias("id"), (column(label_column).cast("int") > 0).alias("toxic"))
     known = known.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text"))
     with interim_tables(documents.sparkSession) as store:
-        chosen = store(bounded_sample(known, "id", max_documents))
-        examples = texts.join(F.broadcast(chosen), "id").withColumn("text", valid_text(F.col("text")))
-        cues, evidence = _shortlist(store(_tallies(examples)), max_cues)
-        bags = _Bags.of(_within_budget(store(_bags(examples, cues)), max_cue_hits))
+        examples = store(_examples(texts.withColumn("text", valid_text(F.col("text"))), known, max_documents, store))
+        cues, evidence = _candidates(store(_tallies(examples)))
+        bags = _Bags.of(_bags(examples, cues).toArrow().sort_by("draw"))
     return _fit_bags(bags, cues, evidence)
 
 
+def _examples(texts: DataFrame, known: DataFrame, max_documents: int, store: Store) -> DataFrame:
+    """A sample of the different pairs of ``text`` and ``toxic``, each with its least ``id`` and its ``family``."""
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    labelled = texts.select("id", "digest").join(known, "id")
+    different = store(labelled.groupBy("digest", "toxic").agg(F.min("id").alias("id")))
+    chosen = F.broadcast(bounded_sample(different, "id", max_documents))
+    examples = texts.join(chosen, ["id", "digest"]).dropDuplicates(["id", "digest"])
+    return examples.withColumn("family", map_texts(_families, F.col("text"), "long"))
+
+
+def _passages(words: Spans) -> np.ndarray:
+    """A hash of each word together with those around it in its text."""
+    places, rows = np.arange(len(words.starts)), words.rows
+    starts = np.maximum(places - PASSAGE_REACH, words.edges[rows])
+    ends = np.minimum(places + PASSAGE_REACH + 1, words.edges[rows + 1])
+    return (WindowHasher(words)(starts, ends - starts) + words.hashes()).view(np.int64)
+
+
+def _families(texts: pa.Array) -> pa.Array:
+    """The least hash among the passages of each text (MinHash), which most of its near copies share."""
+    words, least = Texts.lower_case(texts).words(), np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, words.rows, _passages(words))
+    return pa.array(least)
+
+
 def _features(words: Spans) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word's number and the hash of either that word or a beginning of it."""
     lengths, heads = words.ends - words.starts, words.heads()
@@ -155,26 +179,46 @@ def _cues_by_sentence(texts: pa.Array, cues: np.ndarray) -> tuple[Spans, np.ndar
     return sentences, *np.divmod(sorted_distinct(holders * base + found[found >= 0]), base)
 
 
+def _first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Spans, np.ndarray, np.ndarray]]:
+    """Slices of examples with their words, and the `_features` of the first use of each word in a text."""
+    for batch in batches:
+        for rows in balanced_slices(batch["text"], 4 * BATCH_BYTES):
+            words = Texts.lower_case(batch["text"][rows]).words()
+            is_new = ~pd.Index(words.hashes() + words.rows.astype(np.uint64)).duplicated()
+            numbers, hashes = _features(words)
+            yield batch[rows], words, numbers[is_new[numbers]], hashes[is_new[numbers]].view(np.int64)
+
+
 def _tallies(examples: DataFrame) -> DataFrame:
-    """How many words of ``toxic`` and of ``clean`` documents have each ``feature``. A word counts once per document."""
+    """How many words of ``toxic`` and of ``clean`` documents have each ``feature``.
+
+    A word counts once per document, and once for all of a family that have it in the same passage. Else the
+    harmless words of many near copies would outweigh the insults of all other documents.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in balanced_slices(batch["text"], 4 * BATCH_BYTES):
-                words = Texts.lower_case(batch["text"][rows]).words()
-                is_toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[words.rows]
-                is_new = ~pd.Index(words.hashes() + words.rows.astype(np.uint64)).duplicated()
-                numbers, hashes = _features(words)
-                codes, features = pd.factorize(hashes[is_new[numbers]].view(np.int64))
-                tallies = np.bincount(2 * codes + is_toxic[numbers[is_new[numbers]]], minlength=2 * len(features))
-                yield pa.record_batch({"feature": features, "clean": tallies[::2], "toxic": tallies[1::2]})
-
-    tallies = map_batches(examples.select("text", "toxic"), count, "feature long, clean long, toxic long")
+        for batch, words, numbers, hashes in _first_uses(batches):
+            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[words.rows[numbers]]
+            codes, features = pd.factorize(hashes)
+            tallies = np.bincount(2 * codes + is_toxic, minlength=2 * len(features))
+            yield pa.record_batch({"feature": features, "clean": tallies[::2], "toxic": tallies[1::2]})
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words, numbers, hashes in _first_uses(batches):
+            rows = words.rows[numbers]
+            origins = _passages(words)[numbers] + batch["family"].to_numpy()[rows]
+            yield pa.record_batch({"origin": origins, "feature": hashes, "toxic": batch["toxic"].take(rows)})
+
+    families = F.broadcast(examples.groupBy("family").count().where("count > 1").select("family"))
+    lone, related = (examples.join(families, "family", how) for how in ("left_anti", "left_semi"))
+    uses = map_batches(related, locate, "origin long, feature long, toxic boolean").distinct()
+    tallies = map_batches(lone, count, "feature long, clean long, toxic long")
+    tallies = tallies.union(uses.selectExpr("feature", "bigint(not toxic)", "bigint(toxic)"))
     return tallies.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _shortlist(tallies: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The enriched features that a likelihood ratio ties most firmly to toxic documents, and that evidence."""
+def _candidates(tallies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All enriched features that a likelihood ratio ties to toxic documents, and that evidence."""
     toxic, clean = (total or 1 for total in tallies.agg(F.sum("toxic"), F.sum("clean")).first())
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     evidence = sum(
@@ -183,8 +227,8 @@ def _shortlist(tallies: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarra
     )
     enriched = tallies.where(F.col("toxic") / toxic >= LEAST_ENRICHMENT * F.col("clean") / clean)
     tested = enriched.withColumn("evidence", evidence).where("toxic > 1 and evidence > 1")
-    best = tested.orderBy(F.desc("evidence"), "feature").limit(max_cues).toArrow()
-    return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    passed = tested.select("feature", "evidence").toArrow().sort_by("feature")
+    return passed["feature"].to_numpy().view(np.uint64), passed["evidence"].to_numpy()
 
 
 def _bags(examples: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -197,13 +241,8 @@ def _bags(examples: DataFrame, cues: np.ndarray) -> DataFrame:
         return struct_of(sentences=sentences.counts, hits=lists_of(hits, rows, len(texts)))
 
     bag = map_texts(compute, F.col("text"), "struct<sentences: long, hits: array<struct<sentence: int, cue: int>>>")
-    return examples.select(draw("id").alias("draw"), "toxic", bag.alias("bag")).select("draw", "toxic", "bag.*")
-
-
-def _within_budget(bags: DataFrame, max_cue_hits: int) -> pa.Table:
-    sizes = bags.select("draw", F.size("hits").alias("hits")).toArrow().sort_by("draw")
-    beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["hits"].to_numpy()) > max_cue_hits]
-    return bags.where(F.col("draw") < float(beyond.min(initial=1.0))).toArrow().sort_by("draw")
+    bags = examples.select(draw("id", "digest").alias("draw"), "toxic", bag.alias("bag"))
+    return bags.select("draw", "toxic", "bag.*")
 
 
 @dataclass(frozen=True)

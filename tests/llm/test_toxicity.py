@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from landfall.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import SYLLABLES, frame, prose
 
 INSULTS = ("zorvex", "quaxxle", "wizhole")
 
@@ -53,6 +53,28 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert one < 1 and both == pytest.approx(one * other)
 
 
+def _long_insulting_copies(exact: int, near: int) -> list[tuple]:
+    chance = random.Random(2)
+    words = ["".join(chance.choices(SYLLABLES, k=5)) + "." * (place % 10 == 9) for place in range(800)]
+    versions = [words] * exact + [[*words[:place], "ba", *words[place + 1 :]] for place in range(near)]
+    return [(1_000 + number, " ".join([*version, INSULTS[0]]), 1) for number, version in enumerate(versions)]
+
+
+def test_copies_of_a_long_toxic_document_do_not_crowd_out_other_insults(spark):
+    labelled = frame(spark, _documents(400, 0) + _long_insulting_copies(150, 150), toxic=pa.int32())
+    rows = _documents(200, 1)
+    found = score_toxicity(frame(spark, rows), fit_toxicity(labelled, labelled)).collect()
+    assert [row.score >= 0.5 for row in found] == [toxic for _, _, toxic in rows]
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    copies = _long_insulting_copies(300, 0)
+    once, often = (frame(spark, _documents(100, 0) + extra, toxic=pa.int32()) for extra in (copies[:1], copies * 2))
+    expected, found = (fit_toxicity(labelled, labelled, max_documents=101) for labelled in (once, often))
+    assert len(found.cues) and found.cues.tolist() == expected.cues.tolist()
+    assert found.weights == pytest.approx(expected.weights)
+
+
 def test_the_sample_keeps_its_bounds(spark):
     labelled = frame(spark, _documents(400, 0), toxic=pa.int32())
     assert not len(fit_toxicity(labelled, labelled, max_documents=1).cues)
