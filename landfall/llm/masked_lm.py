@@ -6,6 +6,11 @@ Scoring", ACL 2020). Text that is unlike the corpus gets a high pseudo-perplexit
 
 Spark counts the words of all documents, and every document takes part in training: in each round the
 tasks train copies of the network on their own partitions, and Spark averages what they changed.
+
+The network has a token for each common word and one for all *rare* ones. The counts of all words stay in
+a table, by which Spark divides the probability of that token among them::
+
+    P(rare word | context) = P(rare token | context) * (uses of the word + 1) / rare_total
 """
 
 from collections.abc import Iterator
@@ -19,48 +24,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
-from landfall.llm.texts import BATCH_BYTES, Texts, balanced_slices, map_batches, map_texts, struct_of, valid_text
+from landfall.llm.texts import (
+    BATCH_BYTES,
+    Texts,
+    balanced_slices,
+    lists_of,
+    map_batches,
+    map_texts,
+    struct_of,
+    valid_text,
+)
 from landfall.llm.window_network import Trainer, WindowNetwork
-from landfall.storage.interim import interim_tables
+from landfall.operators.joins import salted_join
+from landfall.runtime import scratch_folder
+from landfall.storage.filesystem import literal_path
+from landfall.storage.interim import stored
 
 # Changes are shuffled in blocks of so many parameters, and first added up among so many tasks.
 BLOCK_PARAMETERS = 2**13
 TASKS_PER_SUM = 1_024
 
+# Logarithms are added up as whole multiples of this, so that a sum does not depend on the order of a shuffle.
+_LOG_UNIT = 2.0**-28
+
 _CHANGE_SCHEMA = "block long, team long, examples long, change binary"
+_COUNT_SCHEMA = "word long, uses long"
+_SCORE_TYPE = "struct<n_tokens: long, n_rare: long, by_network: double, rare: array<struct<word: long, repeats: long>>>"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A ``network`` over the hashes in ``vocabulary`` and one more token, which ``rare_words`` words share equally."""
+    """A ``network`` over the hashes in ``vocabulary`` and one more token, which all other words share by their counts.
+
+    Attributes:
+        counts_location: The Parquet table of the ``uses`` of every ``word`` of the corpus.
+        rare_total: The uses of all rare words, plus one for each of them and one for a word never seen.
+    """
 
     vocabulary: pd.Index
-    rare_words: int
+    counts_location: str
+    rare_total: int
     network: WindowNetwork
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of a batch with padding around each text, the places of the real ones, and their texts."""
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of a batch with padding around each text, and the places, texts and hashes of the real ones."""
         words, reach = Texts.lower_case(texts).words(), self.network.reach
-        known, rows = self.vocabulary.get_indexer(words.hashes().view(np.int64)), words.rows
+        hashes, rows = words.hashes().view(np.int64), words.rows
+        known = self.vocabulary.get_indexer(hashes)
         stream = np.full(len(known) + reach * (len(texts) + 1), self.network.padding)
         places = np.arange(len(known)) + reach * (rows + 1)
         stream[places] = np.where(known < 0, len(self.vocabulary), known)
-        return stream, places, rows
+        return stream, places, rows, hashes
 
-    def score(self, text: Column) -> Column:
-        """A struct of the text's ``n_tokens``, ``n_rare`` and ``log_likelihood``; see `score_documents`."""
+    def score_tokens(self, text: Column) -> Column:
+        """A struct of ``n_tokens``, ``n_rare``, the tokens' log-likelihood ``by_network``, and the ``rare`` words."""
 
         def compute(texts: pa.Array) -> pa.Array:
-            stream, places, rows = self.tokens(texts)
+            stream, places, rows, hashes = self.tokens(texts)
             is_rare = stream[places] == len(self.vocabulary)
-            scores = self.network.log_probabilities(stream, places) - is_rare * np.log(max(self.rare_words, 1))
+            codes, words = pd.factorize(hashes[is_rare])
+            base = max(len(words), 1)
+            pairs, repeats = np.unique(rows[is_rare] * base + codes, return_counts=True)
+            scores = self.network.log_probabilities(stream, places)
             return struct_of(
                 n_tokens=np.bincount(rows, minlength=len(texts)),
                 n_rare=np.bincount(rows[is_rare], minlength=len(texts)),
-                log_likelihood=np.bincount(rows, scores, len(texts)).astype(np.float64),
+                by_network=np.bincount(rows, scores, len(texts)).astype(np.float64),
+                rare=lists_of(struct_of(word=words[pairs % base], repeats=repeats), pairs // base, len(texts)),
             )
 
-        return map_texts(compute, text, "struct<n_tokens: long, n_rare: long, log_likelihood: double>")
+        return map_texts(compute, text, _SCORE_TYPE)
 
 
 def score_documents(
@@ -68,13 +101,27 @@ def score_documents(
 ) -> DataFrame:
     """One row per input row: its id, ``n_tokens``, ``n_rare``, ``log_likelihood`` and ``pseudo_perplexity``.
 
-    Tokens are the words of the whole text in lower case; ``n_rare`` of them are outside the vocabulary.
-    A text that is null or has no word has log-likelihood 0 and a null perplexity. Nothing is shuffled.
-    Null ids and repeated rows pass through, and other columns are ignored.
+    Tokens are the words of the whole text in lower case; ``n_rare`` of them are outside the network's
+    vocabulary, and are joined to their counts. No text is shuffled, but the network's scores are stored at
+    once, so a stream must be scored batch by batch. A text that is null or has no word has log-likelihood 0
+    and a null perplexity. Null ids and repeated rows pass through, and other columns are ignored.
     """
-    scored = documents.select(column(id_column).alias("id"), model.score(column(text_column)).alias("found"))
-    perplexity = F.exp(-F.try_divide("found.log_likelihood", "found.n_tokens"))
-    return scored.select(F.col("id").alias(id_column), "found.*", perplexity.alias("pseudo_perplexity"))
+    found = documents.select(column(id_column).alias("id"), model.score_tokens(column(text_column)).alias("found"))
+    scored = stored(found.select(F.monotonically_increasing_id().alias("row"), "id", "found.*"))
+    shares = F.coalesce("log_uses", F.lit(0.0)) - F.col("n_rare") * F.log(F.lit(model.rare_total))
+    whole = scored.join(_rare_log_uses(scored, model), "row", "left").select(
+        "id", "n_tokens", "n_rare", (F.col("by_network") + shares).alias("log_likelihood")
+    )
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    return whole.withColumn("pseudo_perplexity", perplexity).withColumnRenamed("id", id_column)
+
+
+def _rare_log_uses(scored: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each ``row`` with rare words, ``log_uses``: the sum of ``log(uses + 1)`` over all their occurrences."""
+    counts = scored.sparkSession.read.schema(_COUNT_SCHEMA).parquet(literal_path(model.counts_location))
+    counted = salted_join(scored.select("row", F.inline("rare")), counts, ["word"], "left", spread_by="row")
+    units = F.rint(F.log1p(F.coalesce("uses", F.lit(0))) / _LOG_UNIT).cast("long")
+    return counted.groupBy("row").agg((F.sum(F.col("repeats") * units) * _LOG_UNIT).alias("log_uses"))
 
 
 def fit_masked_model(
@@ -87,21 +134,25 @@ def fit_masked_model(
     epochs: int = 1,
     rounds_per_epoch: int = 3,
     seed: int = 0,
+    counts_location: str | None = None,
     text_column: str = "text",
 ) -> MaskedModel:
     """Train a model on all ``documents``. Null texts have no words; without any word, all texts score 0.
 
     Args:
         vocabulary_size: How many of the words that occur twice or more get a token. With ``width``, it
-            bounds the model, which travels with every task.
+            bounds the network, which travels with every task. All other words are told apart by their counts.
         reach: How many words the network sees on either side.
         width: The size of its embeddings and of its hidden layer.
         mask_rate: The share of each document's words that an epoch masks and learns from.
         rounds_per_epoch: How often the tasks' copies are averaged in a pass. Each round takes other documents.
+        counts_location: A new folder for the counts of all words, which must last as long as the model is
+            used. By default it lies in shared scratch space.
     """
     texts = documents.select(column(text_column).alias("text"))
-    words, counts, rare_words = _vocabulary(texts, vocabulary_size)
-    model = MaskedModel(pd.Index(words), rare_words, WindowNetwork.untrained(counts, reach, width, seed))
+    location = counts_location or scratch_folder(documents.sparkSession, "word-counts")
+    words, counts, rare_total = _vocabulary(stored(_word_counts(texts), location), vocabulary_size)
+    model = MaskedModel(pd.Index(words), location, rare_total, WindowNetwork.untrained(counts, reach, width, seed))
     for number in range(epochs * rounds_per_epoch if len(words) else 0):
         epoch, turn = divmod(number, rounds_per_epoch)
         share = texts.where(F.pmod(F.xxhash64("text", F.lit(seed + epoch)), F.lit(rounds_per_epoch)) == turn)
@@ -110,8 +161,8 @@ def fit_masked_model(
     return model
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The hashes of the commonest words, their counts followed by that of all others, and how many others there are."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """The hash of every ``word`` and the number of its ``uses``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,13 +170,17 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, in
                 words, counts = np.unique(Texts.lower_case(batch[0][rows]).words().hashes(), return_counts=True)
                 yield pa.record_batch({"word": words.view(np.int64), "uses": counts})
 
-    partial = map_batches(texts.select(valid_text(F.col("text"))), count, "word long, uses long")
-    with interim_tables(texts.sparkSession) as store:
-        counts = store(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-        common = counts.where("uses > 1").orderBy(F.desc("uses"), "word").limit(size).toArrow()
-        different, total = counts.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
+    partial = map_batches(texts.select(valid_text(F.col("text"))), count, _COUNT_SCHEMA)
+    return partial.groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
+def _vocabulary(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The hashes of the commonest words, their counts followed by that of all others, and the ``rare_total``."""
+    common = counts.where("uses > 1").orderBy(F.desc("uses"), "word").limit(size).toArrow()
+    different, total = counts.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
     uses = common["uses"].to_numpy()
-    return common["word"].to_numpy(), np.append(uses, max(total - uses.sum(), 1)), different - len(uses)
+    rare_words, rare_uses = different - len(uses), total - int(uses.sum())
+    return common["word"].to_numpy(), np.append(uses, max(rare_uses, 1)), rare_uses + rare_words + 1
 
 
 def _train_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, seed: tuple[int, int]) -> DataFrame:
@@ -136,7 +191,7 @@ def _train_copies(texts: DataFrame, model: MaskedModel, mask_rate: float, seed:
         trainer, random, examples = Trainer(model.network), np.random.default_rng([*seed, task]), 0
         for batch in batches:
             for rows in balanced_slices(batch[0], 2 * BATCH_BYTES):
-                stream, places, _ = model.tokens(batch[0][rows])
+                stream, places, *_ = model.tokens(batch[0][rows])
                 masked = random.permutation(places[random.random(len(places)) < mask_rate])
                 trainer.learn(stream, masked)
                 examples += len(masked)

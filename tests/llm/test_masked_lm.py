@@ -50,6 +50,19 @@ def test_unseen_text_scores_better_than_the_same_words_shuffled(spark):
     assert empty[1:] == null[1:] == (0, 0, 0.0, None)
 
 
+def test_words_outside_the_network_are_scored_by_their_own_counts(spark, as_if_large):
+    uses = {"ba": 90, "du": 60, "ki": 39, "lo": 9, "me": 1, "unheard": 0}
+    corpus = frame(spark, enumerate(f"{word} " * count for word, count in uses.items())).coalesce(1)
+    model = fit_masked_model(corpus, vocabulary_size=2, epochs=0)
+    texts = frame(spark, [(None, text) for text in [*uses, "ki lo ki ba", "ki lo ki ba"]]).coalesce(2)
+    rows = score_documents(texts, model, id_column="text").collect()
+    chances = {row.text: math.exp(row.log_likelihood) for row in rows}
+    assert [chances[word] / chances["unheard"] for word in ("ki", "lo", "me")] == pytest.approx([40, 10, 2], rel=1e-5)
+    assert sum(chances[word] for word in uses) == pytest.approx(1, rel=1e-5)
+    mixed = math.log(chances["ki"] ** 2 * chances["lo"] * chances["ba"])
+    assert [row.log_likelihood for row in rows if row.n_rare == 3] == pytest.approx([mixed, mixed], rel=1e-5)
+
+
 def test_no_rows(spark):
     nothing = frame(spark, [])
     untrained = fit_masked_model(nothing)
