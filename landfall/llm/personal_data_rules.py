@@ -10,13 +10,15 @@ from dataclasses import dataclass
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Cheap tests on a whole ``text``. A pattern runs only on texts that pass the test which it needs.
+_SPELLED_AT = r"(?i: ?[\[(]at[\])] ?| at )"
+
+# Cheap tests on a whole ``text``. A pattern runs only on texts that pass the test which it needs, so every
+# text that it matches must pass.
 SIGNS = {
     "has_at": "contains(text, '@')",
     "has_digit": "text rlike '[0-9]'",
-    "has_spelled_at": " or ".join(
-        f"contains(text, '{spelling}')" for spelling in ("at]", "at)", "AT]", "AT)", " dot ", " DOT ")
-    ),
+    "has_colon": "contains(text, ':')",
+    "has_spelled_at": f"text rlike r'{_SPELLED_AT}'",
 }
 
 
@@ -53,9 +55,9 @@ _DOT = r"(?:\.| ?[\[(](?i:dot|\.)[\])] ?| (?i:dot) )"
 # Loose formats, which overlap and are often something else. The model chooses among their matches.
 GENERATORS = (
     Pattern("email", "has_at", rf"{_MAILBOX}(?:@| @ |\[@\]){_LABEL}(?:{_DOT}{_LABEL}){{0,5}}+"),
-    Pattern("email", "has_spelled_at", rf"{_MAILBOX}(?i: ?[\[(]at[\])] ?| at ){_LABEL}(?:{_DOT}{_LABEL}){{1,5}}+"),
+    Pattern("email", "has_spelled_at", rf"{_MAILBOX}{_SPELLED_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,5}}+"),
     Pattern("ip", "has_digit", r"[0-9](?<![0-9]{2})[0-9]{0,2}+(?:(?:\.|\[\.\]|\(\.\))[0-9]{1,3}+){3}"),
-    Pattern("ip", "has_digit", r"[0-9A-Fa-f](?<![\w:].)[0-9A-Fa-f]{0,3}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+"),
+    Pattern("ip", "has_colon", r"[0-9A-Fa-f](?<![\w:].)[0-9A-Fa-f]{0,3}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+"),
     Pattern("card", "has_digit", r"[0-9](?<![0-9]{2})[0-9]{12,18}+(?![0-9])"),
     Pattern("card", "has_digit", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[ ./_-]{1,3}[0-9]{4,6}+){2,3}+(?![0-9])"),
     Pattern("phone", "has_digit", r"[+(0-9](?<![0-9]{2})(?:[ ()./-]{0,2}+[0-9]){6,15}(?![0-9])"),

@@ -10,6 +10,7 @@ import pytest
 from landfall.llm.boosting import BoostedTrees
 from landfall.llm.personal_data import find_personal_data, fit_personal_data
 from landfall.llm.personal_data_examples import made_up_annotations
+from landfall.llm.personal_data_rules import GENERATORS, SIGNS
 from tests.llm.corpus import frame
 
 
@@ -70,6 +71,23 @@ def test_the_model_adds_loose_formats_and_spares_look_alikes(spark, model):
     assert [row.redacted for row in found.collect()] == list(cases.values())
 
 
+def test_generators_match_the_same_with_and_without_their_signs(spark):
+    ats = (" at ", " At ", " [At] ", "(aT)", "[at)", "@", " @ ", "[@]")
+    dots = (".", " [dot] ", "(Dot)", " Dot ")
+    addresses = [f"kim{at}example{dot}com" for at in ats for dot in dots]
+    numbers = ["10[.]0[.]0[.]1", "fdab::cafe:beef", "4111111111111111", "4111.1111.1111.1111", "555-310-0199"]
+    texts = frame(spark, enumerate(addresses + numbers))
+    for pattern in GENERATORS:
+        matches = f"regexp_extract_all(text, r'{pattern.regex}', 0)"
+        ungated, gated = zip(*texts.selectExpr(matches, f"if({SIGNS[pattern.needs]}, {matches}, array())").collect())
+        assert any(ungated) and gated == ungated
+
+
+def test_a_spelled_address_is_redacted_in_any_case(spark, model):
+    found = find_personal_data(frame(spark, [(1, "write to kim [At] example [Dot] org")]), model)
+    assert found.first().redacted == "write to [EMAIL]"
+
+
 def test_precision_and_recall_on_unseen_snippets(spark, model):
     unseen = made_up_annotations(spark, 1_000, seed=1).withColumnRenamed("spans", "truth")
     rows = find_personal_data(unseen, model, id_column="truth").collect()
