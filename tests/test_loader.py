@@ -22,6 +22,7 @@ from landfall.sources import FolderLanding
 from landfall.storage import Stores
 from tests.support.awkward_lake import parquet_bytes
 from tests.support.compare import assert_rows
+from tests.support.plans import merges_and_joins
 from tests.support.site import Stopped, stopping
 
 MIXED = {"a.csv": b"id,name\n1,Ada\n2,Bo\n3\n", "b.json": b'{"id": 4, "name": "Cy"}', "c.csv": b"name,id\nDi,5"}
@@ -307,3 +308,12 @@ def test_folders_may_have_glob_characters_spaces_and_percent_signs(spark, site):
     site.load(MIXED)
     load_job(spark, replace(site.job, source_pattern="a.*"), force=True)
     assert_rows(site.raw("id", "name"), MIXED_ROWS)
+
+
+@pytest.mark.parametrize(("extension", "text"), [("csv", b"id\n%d"), ("json", b'{"id": %d}')])
+def test_a_task_joins_the_listing_once_however_many_scan_partitions_it_reads(spark, site, extension, text):
+    site.deliver({f"{number}.{extension}": text % number for number in range(40)})
+    landing = FolderLanding(spark, [site.job])
+    blocks = landing.read(checkpoint(landing.inventory()))
+    assert merges_and_joins(blocks) == ["Coalesce", "BroadcastHashJoin"]
+    assert_rows(blocks.select("file_name", "well_formed"), [(f"{number}.{extension}", 1) for number in range(40)])
