@@ -92,7 +92,7 @@ class FileSystem:
 
     def visible_names(self, folder: str) -> set[str]:
         """The names within a folder that Spark takes for data; none if the folder does not exist."""
-        names = {status.getPath().getName() for status in self._list(folder)}
+        names = {entry.name for entry in self.entries([folder])} if self.exists(folder) else ()
         return {name for name in names if not name.startswith(".") and (not name.startswith("_") or "=" in name)}
 
     def first_match(self, folder: str, glob: str) -> str | None:

@@ -4,8 +4,10 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from unittest.mock import patch
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.sql import functions as F
 
 from landfall.storage import Table
@@ -150,3 +152,14 @@ def test_a_holder_outlasts_its_lease_only_while_it_can_renew_it(spark, tmp_path)
             time.sleep(2.5)
         with pytest.raises(LockError):
             lock.confirm()
+
+
+def test_the_names_in_a_folder_take_no_call_into_the_jvm_per_file(spark, tmp_path):
+    visible = {f"part {number}%20.parquet" for number in range(200)} | {"_day=a"}
+    for name in visible | {"_SUCCESS", ".hidden"}:
+        (tmp_path / name).touch()
+    files = FileSystem(spark, str(tmp_path))
+    with patch.object(JavaMember, "__call__", autospec=True, side_effect=JavaMember.__call__) as calls:
+        assert files.visible_names(str(tmp_path)) == visible
+    assert calls.call_count < 50
+    assert files.visible_names(f"{tmp_path}/missing") == set()
