@@ -226,3 +226,12 @@ def test_tiny_parquet_files_are_read_once_for_all_uses(spark, site):
     with landing.parsed(checkpoint(landing.inventory())) as blocks:
         assert "InMemoryRelation" in blocks._jdf.queryExecution().optimizedPlan().toString()
         assert_rows(blocks.select("file_name", "rows"), [("a.parquet", [["1"]]), ("b.parquet", [["[0.5]"]])])
+
+
+def test_tiny_parquet_files_leave_no_join_to_the_tasks_that_write_them(spark, site):
+    nanoseconds = parquet_bytes({"text": pa.array([0], pa.timestamp("ns"))})
+    site.deliver({"a.parquet": parquet_bytes({"id": [1]}), "b.parquet": nanoseconds})
+    landing = FolderLanding(spark, [site.job])
+    with landing.parsed(checkpoint(landing.inventory())) as blocks:
+        assert "Join Inner" not in blocks._jdf.queryExecution().optimizedPlan().toString()
+        assert_rows(blocks.select("file_name", "first_seq", "well_formed"), [("a.parquet", 0, 1), ("b.parquet", 0, 1)])
