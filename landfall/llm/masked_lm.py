@@ -99,7 +99,7 @@ class MaskedModel:
 def score_documents(
     documents: DataFrame, model: MaskedModel, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per input row: its id, ``n_tokens``, ``n_rare``, ``log_likelihood`` and ``pseudo_perplexity``.
+    """One row per input row, in order: its id, ``n_tokens``, ``n_rare``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     Tokens are the words of the whole text in lower case; ``n_rare`` of them are outside the network's
     vocabulary, and are joined to their counts. No text is shuffled, but the network's scores are stored at
@@ -109,9 +109,8 @@ def score_documents(
     found = documents.select(column(id_column).alias("id"), model.score_tokens(column(text_column)).alias("found"))
     scored = stored(found.select(F.monotonically_increasing_id().alias("row"), "id", "found.*"))
     shares = F.coalesce("log_uses", F.lit(0.0)) - F.col("n_rare") * F.log(F.lit(model.rare_total))
-    whole = scored.join(_rare_log_uses(scored, model), "row", "left").select(
-        "id", "n_tokens", "n_rare", (F.col("by_network") + shares).alias("log_likelihood")
-    )
+    joined = scored.join(_rare_log_uses(scored, model), "row", "left").orderBy("row")
+    whole = joined.select("id", "n_tokens", "n_rare", (F.col("by_network") + shares).alias("log_likelihood"))
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
     return whole.withColumn("pseudo_perplexity", perplexity).withColumnRenamed("id", id_column)
 
