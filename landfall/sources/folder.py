@@ -100,7 +100,7 @@ class FolderLanding(StoredLanding):
         with self._catalog.locked():
             if self._catalog.has_data():
                 return self._hash_what_changed()
-            hashed = checkpoint(self._hash_all().hint("rebalance"))
+            hashed = _gathered(self._hash_all())
             self._catalog.append(hashed.drop("state"))
             return hashed
 
@@ -119,14 +119,14 @@ class FolderLanding(StoredLanding):
             .otherwise("changed")
         )
         listed = self._stored.select(*_VERSION).unionByName(self._empty).join(entries, "uri", "left")
-        compared = checkpoint(listed.select(*_VERSION, "entry.content_hash", "entry.head", state.alias("state")))
+        compared = _gathered(listed.select(*_VERSION, "entry.content_hash", "entry.head", state.alias("state")))
         unknown = compared.where("state != 'unchanged'")
         summary, changed = unknown.agg(summary_of_files(), F.expr("count_if(state = 'changed')")).collect()[0]
         if not summary.files:
             return compared
         # The rows are tiny, but each large file among them is a long piece of work.
         dealt = unknown.repartition(self.spark.sparkContext.defaultParallelism)
-        hashed = checkpoint(self._with_empty(self._fingerprints(self._files.where(passes(unknown, summary)), dealt)))
+        hashed = _gathered(self._with_empty(self._fingerprints(self._files.where(passes(unknown, summary)), dealt)))
         fresh = hashed.join(unknown.select("uri", "state"), "uri")
         if changed:
             self._catalog.delete(unknown.where("state = 'changed'").select("uri"))
@@ -167,6 +167,11 @@ def streamed_fingerprints(files: DataFrame) -> DataFrame:
     return hashed.select(*_VERSION, "fingerprint.*")
 
 
+def _gathered(files: DataFrame) -> DataFrame:
+    """Checkpoint descriptions of files in partitions of their own size. A scan has one for every few dozen files."""
+    return checkpoint(files.hint("rebalance"))
+
+
 def _fingerprint(file: pa.NativeFile, row: dict) -> dict:
     head = file.read(MAGIC_LENGTH)
     digest = hashlib.sha256(head)

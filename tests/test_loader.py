@@ -317,3 +317,16 @@ def test_a_task_joins_the_listing_once_however_many_scan_partitions_it_reads(spa
     blocks = landing.read(checkpoint(landing.inventory()))
     assert merges_and_joins(blocks) == ["Coalesce", "BroadcastHashJoin"]
     assert_rows(blocks.select("file_name", "well_formed"), [(f"{number}.{extension}", 1) for number in range(40)])
+
+
+def test_files_compared_with_the_catalog_do_not_keep_the_partitions_of_their_scan(spark, site, settings):
+    def hashed():
+        return FolderLanding(spark, [site.job], site.stores.catalog).hashed
+
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    site.deliver({f"{number}.csv": b"id\n%d" % number for number in range(20)})
+    hashed()
+    site.deliver({f"{number}.csv": b"id\n%d\n" % number for number in range(15, 30)})
+    files = hashed()
+    assert files.rdd.getNumPartitions() <= 2
+    assert_rows(files.groupBy("state").count(), [("unchanged", 15), ("changed", 5), ("new", 10)])
